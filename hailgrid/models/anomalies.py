@@ -56,8 +56,8 @@ def fit_anomaly_model(described: DataFrame) -> DataFrame:
         f"'{aspect}', BIGINT({context}), BIGINT({value})"
         for aspect, (context, value) in ASPECTS.items()
     )
-    observations = described.selectExpr(f"stack({len(ASPECTS)}, {rows}) AS (aspect, context, value)")
-    counts = observations.groupBy("aspect", "context", "value").count()
+    observed = described.selectExpr(f"stack({len(ASPECTS)}, {rows}) AS (aspect, context, value)")
+    counts = observed.groupBy("aspect", "context", "value").count()
     commonest = F.max("count").over(Window.partitionBy("aspect", "context"))
     return counts.withColumn("surprise", F.log2((commonest + 1) / (F.col("count") + 1)))
 

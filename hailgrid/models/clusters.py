@@ -68,9 +68,11 @@ def cluster_daily_rhythms(
     The search starts by grouping the cells by their busiest part of the day. Clusters are numbered
     in the order of their smallest cell text.
     """
-    shares = (f"count_if(hour = {hour}) / count(*) AS share_{hour}" for hour in range(24))
+    # Declared non-null, which keeps the generated distance code small enough for the JIT compiler.
+    shares = (f"nvl(count_if(hour = {hour}) / count(*), 0) AS share_{hour}" for hour in range(24))
     cells = with_location(city_trips(trips, rules), DROPOFF, decimals).groupBy(*CELL)
-    profiles = cells.agg(grid_text(CELL, decimals).alias("cell"), trip_count(), *map(F.expr, shares))
+    name = grid_text(CELL, decimals).alias("cell")
+    profiles = cells.agg(name, trip_count(), *map(F.expr, shares))
     profiles = materialize(
         profiles.filter(F.col("trip_count") >= min_trips).withColumn("weight", F.lit(1))
     )
@@ -104,7 +106,8 @@ def _period_means(profiles: DataFrame, periods: int) -> list[tuple[float, ...]]:
     for hour, name in enumerate(_HOUR_SHARES.scales):
         totals[hour * len(totals) // 24].append(name)
     # Rounded back to whole trips, so that equal periods tie exactly and the earliest wins.
-    trips = f"array({', '.join(f'rint(trip_count * ({' + '.join(names)}))' for names in totals)})"
+    counts = ", ".join(f"rint(trip_count * ({' + '.join(names)}))" for names in totals)
+    trips = f"array({counts})"
     busiest = F.expr(f"array_position({trips}, array_max({trips})) AS period")
     means = profiles.groupBy(busiest).avg(*_HOUR_SHARES.scales).drop("period")
     return [tuple(row) for row in means.collect()]

@@ -84,14 +84,15 @@ def guess_destinations(model: DataFrame, trips: DataFrame) -> DataFrame:
 def predict_destinations(trips: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> Evaluation:
     """Train up to the end of the chosen year, store the model, and guess for later trips from it.
 
-    The baseline always guesses the city's three commonest destinations.
+    The output folder gets ``model`` and ``predictions``. The baseline always guesses the city's
+    three commonest destinations.
     """
     placed, earlier = with_areas(trips, rules), picked_up_before(date(rules.year + 1, 1, 1))
     model = write_table(fit_destination_model(placed.filter(earlier)), f"{output}/model")
     later = placed.filter(~earlier).select(
         "trip_key", "pickup_datetime", "pickup_cell", "dropoff_cell", "period"
     )
-    guessed = guess_destinations(model, later).drop("period")
+    guessed = write_table(guess_destinations(model, later).drop("period"), f"{output}/predictions")
     own = F.array(*(f"guess_{index + 1}" for index in range(GUESSES)))
     rates = (
         F.avg(holds(F.array_contains(guesses, F.col("dropoff_cell"))).cast("int"))

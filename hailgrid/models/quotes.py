@@ -73,7 +73,7 @@ def fit_fare_model(summary: DataFrame) -> PipelineModel:
 
 
 def quote_fares(model: PipelineModel, trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add ``predicted_fare``, in cents and within the valid range, to trips with ends and a time."""
+    """Add ``predicted_fare``, a valid fare rounded to cents, to trips with ends and a time."""
     inputs = _with_features(with_time_parts(trips).withColumn("km", trip_km()))
     quote = _clamp(F.round("prediction", 2), rules.min_fare + _CENT, rules.max_fare)
     return model.transform(inputs).select(*trips.columns, quote.alias("predicted_fare"))
@@ -82,7 +82,8 @@ def quote_fares(model: PipelineModel, trips: DataFrame, rules: Rules = DEFAULT_R
 def predict_fares(trips: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> Evaluation:
     """Train up to the end of the chosen year, store the model, and quote later trips from it.
 
-    The baseline always quotes the median training fare.
+    The output folder gets ``model`` and ``predictions``. The baseline always quotes the median
+    training fare.
     """
     cutoff = date(rules.year + 1, 1, 1)
     paid = filter_fare_range(city_trips(trips, rules), rules)
@@ -94,6 +95,7 @@ def predict_fares(trips: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -
     else:
         fit_fare_model(summary).write().overwrite().save(f"{output}/model")
         quotes = quote_fares(PipelineModel.load(f"{output}/model"), later, rules)
+    quotes = write_table(quotes, f"{output}/predictions")
     errors = (
         F.percentile_approx(F.abs(F.col("fare_amount") - quote), 0.5)
         for quote in (F.col("predicted_fare"), F.lit(median_fare))

@@ -4,16 +4,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions.conditions import has_key
+from hailgrid.operators.joins import Lookup
 
 
-def latest_per_key(versions: DataFrame) -> DataFrame:
-    """Keep each trip key's row with the latest ``received_at``, then ``delivery_id``.
+def latest_per_key(feed: DataFrame) -> DataFrame:
+    """Keep each trip key's delivery with the latest ``received_at``, then ``delivery_id``.
 
-    Rows without a key are dropped, and rows that were never delivered lose to any that were. Spark
-    cuts each partition to one row per key before the shuffle, so a key sent very often is cheap.
+    Deliveries without a key are dropped. Spark cuts each partition to one row per key before the
+    shuffle, so a key that is sent very often does not burden one task.
     """
     newest_first = Window.partitionBy("trip_key").orderBy(
-        F.desc_nulls_last("received_at"), F.desc_nulls_last("delivery_id")
+        F.desc("received_at"), F.desc("delivery_id")
     )
-    numbered = versions.filter(has_key()).withColumn("age", F.row_number().over(newest_first))
+    numbered = feed.filter(has_key()).withColumn("age", F.row_number().over(newest_first))
     return numbered.filter("age = 1").drop("age")
+
+
+def maybe_delivered(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Narrow trips down to those whose key has the hash of a delivered key, for an exact join.
+
+    Hashes are a fraction of the size of keys, so even a large feed can usually be broadcast, and
+    the bulk of the trips, which no delivery concerns, is never shuffled.
+    """
+    key_hash = F.xxhash64("trip_key").alias("key_hash")
+    delivered = Lookup(deliveries.select(key_hash), ["key_hash"])
+    return delivered.join(trips.select("*", key_hash), "left_semi").drop("key_hash")

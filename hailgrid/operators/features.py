@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from hailgrid.functions.conditions import fits_grid
-from hailgrid.functions.grid import snap_all
+from hailgrid.functions.grid import snap_all, snap_scaled
 from hailgrid.functions.parsing import slice_time_parts
 from hailgrid.operators.columns import fan_out
 from hailgrid.rules import DEFAULT_RULES
@@ -53,8 +53,9 @@ def at_precisions(
     Every precision starts from the original coordinates. Coarsening a finer cell would round
     twice, and put 40.756046 in 40.7561 by way of 40.75605.
     """
-    rows = ([F.lit(n).alias("decimals"), *snap_all(coordinates, names, n)] for n in precisions)
-    return trips.select("*", fan_out(*rows))
+    grids = ([F.lit(n).alias("decimals"), F.lit(10**n).alias("scale")] for n in precisions)
+    steps = {name: snap_scaled(value, "scale") for name, value in zip(names, coordinates)}
+    return trips.select("*", fan_out(*grids)).withColumns(steps).drop("scale")
 
 
 def unpivot_endpoints(trips: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions.literals import double
+from hailgrid.operators.columns import compute_once
 
 Point = tuple[float, ...]
 
@@ -38,14 +39,8 @@ class Space:
 
     def assign(self, points: DataFrame, centres: Sequence[Point]) -> DataFrame:
         """Add the index of the ``nearest`` centre, the lowest in a tie, and ``squared_gap``."""
-        gaps = ", ".join(
-            " + ".join(
-                f"pow(({name} - {double(value)}) * {double(scale)}, 2)"
-                for (name, scale), value in zip(self.scales.items(), centre, strict=True)
-            )
-            for centre in centres
-        )
-        measured = points.withColumn("gaps", F.expr(f"CAST(array({gaps}) AS ARRAY<DOUBLE>)"))
+        gaps = ", ".join(map(self._squared_gap, centres))
+        measured = compute_once(points, gaps=F.expr(f"CAST(array({gaps}) AS ARRAY<DOUBLE>)"))
         return measured.withColumns(
             {
                 "nearest": F.expr("CAST(array_position(gaps, array_min(gaps)) - 1 AS INT)"),
@@ -87,6 +82,12 @@ class Space:
             else:
                 return found
 
+    def _squared_gap(self, centre: Point) -> str:
+        return " + ".join(
+            f"pow(({name} - {double(value)}) * {double(scale)}, 2)"
+            for (name, scale), value in zip(self.scales.items(), centre, strict=True)
+        )
+
     def _farthest(self, points: DataFrame, centres: list[Point], k: int) -> list[Point]:
         apart = self.assign(points, centres).filter("squared_gap > 0")
         ordered = apart.orderBy(F.desc("squared_gap"), *self.scales).select(*self.scales)

@@ -34,6 +34,25 @@ def top_k(
     return frame.withColumn("rank", rank).filter(f"rank <= {k:d}")
 
 
+def top_k_of_few_groups(
+    frame: DataFrame, k: int, measure: str, ties: Sequence[str], within: Sequence[str]
+) -> DataFrame:
+    """:func:`top_k` for an aggregate with large groups, bounded in number by the calendar.
+
+    A histogram of the measure gives each group's cut-off, and one row per group is broadcast to
+    drop what lies below it. Reading the aggregate twice costs far less than rendering and sorting
+    all of it.
+    """
+    levels = frame.groupBy(*within, measure).agg(F.count("*").alias("level_rows"))
+    from_top = Window.partitionBy(*within).orderBy("rank")
+    rows_above = F.sum("level_rows").over(from_top) - F.col("level_rows")
+    reached = top_k(levels, k, measure, [], within).withColumn("rows_above", rows_above)
+    cuts = reached.filter(f"rows_above < {k:d}").groupBy(*within).agg(F.min(measure).alias("cut"))
+    cuts = cuts.select(F.struct(*within).alias("cut_group"), "cut")
+    joined = frame.join(F.broadcast(cuts), F.struct(*within) == F.col("cut_group"))
+    return top_k(joined.filter(f"{measure} >= cut").drop(*cuts.columns), k, measure, ties, within)
+
+
 def top_k_by_count(totals: DataFrame, place: str, k: int = DEFAULT_TOP_K) -> DataFrame:
     """Rank the ``k`` routes or locations with most trips; ties go to the smaller text."""
     return top_k(totals, k, "trip_count", [place]).select("rank", place, "trip_count")

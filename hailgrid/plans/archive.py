@@ -78,6 +78,13 @@ def rerank_totals(
     return ranked.select("file_name", "ranking", "rank", "place", "measure")
 
 
+def measure_monthly_text(
+    spark: SparkSession, source: str, layout: Layout | None = None
+) -> DataFrame:
+    """Count the lines, bytes and files of stored monthly text per layout and month."""
+    return month_sizes(read_stored_lines(spark, source, layout))
+
+
 def import_monthly(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Convert monthly text of all layouts into the typed table ``monthly`` in the output folder.
 
@@ -127,4 +134,4 @@ def export_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines, bytes and files of each analysis's stored output per month."""
-    return month_sizes(read_stored_lines(spark, table_path(data_dir, "monthly_lines")))
+    return measure_monthly_text(spark, table_path(data_dir, "monthly_lines"))

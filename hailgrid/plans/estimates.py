@@ -26,7 +26,7 @@ from hailgrid.workspace import scratch_path
 ROUTE_SKETCH_BITS = 14
 HEAVY_ROUTE_SHARE = 0.002
 # Quantiles are off by at most one in this many ranks.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_500
 FARE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 SAMPLE_FRACTION = 0.01
 
@@ -110,7 +110,7 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and high fares per month and year, to judge the fare cap and the records."""
+    """Typical and high fares per month and year, to assess the fare cap and the records."""
     return estimate_fare_quantiles(read_trips(spark, data_dir))
 
 

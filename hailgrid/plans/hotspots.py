@@ -29,7 +29,7 @@ SQUARE_SHARE_DIVISOR = 200
 def rank_smoothed_peaks(
     trips: DataFrame, k: int = DEFAULT_TOP_K, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Rank locations by the visits to them and their neighbours, leaving out all but local peaks."""
+    """Rank the local peaks of visits to a location and its neighbours together."""
     visits = endpoint_visits(city_trips_of_year(trips, rules), rules.location_decimals)
     cells = _count_locations(visits, rules, "endpoint")
     smoothed = with_neighbourhood(cells, "area_count", F.sum("trip_count"), ["endpoint"])
@@ -100,16 +100,16 @@ def split_into_squares(
         ]
 
     pickups = with_location(city_trips_of_year(trips, rules), PICKUP, SQUARE_DECIMALS)
-    finest = pickups.selectExpr(*corner(*CELL, str(smallest_side))).groupBy("x_min", "y_min").count()
+    cornered = pickups.selectExpr(*corner(*CELL, str(smallest_side)))
+    finest = cornered.groupBy("x_min", "y_min").count()
     squares = (
         finest.withColumn("side", F.explode(F.lit(sides).cast("array<bigint>")))
         .selectExpr(*corner("x_min", "y_min", "side"), "side", "count")
         .groupBy("x_min", "y_min", "side")
         .agg(F.sum("count").alias("trip_count"))
     )
-    siblings = Window.partitionBy(
-        "side", F.expr(f"(x_min - {west}) div (2 * side)"), F.expr(f"(y_min - {south}) div (2 * side)")
-    )
+    parent = [f"(x_min - {west}) div (2 * side)", f"(y_min - {south}) div (2 * side)"]
+    siblings = Window.partitionBy("side", *map(F.expr, parent))
     judged = squares.withColumn("parent_count", F.sum("trip_count").over(siblings)).withColumn(
         "total", finest.agg(F.sum("count")).scalar()
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.conditions import has_key
 from hailgrid.operators.cleaning import filter_year
-from hailgrid.operators.deliveries import latest_per_key
+from hailgrid.operators.deliveries import latest_per_key, maybe_delivered
 from hailgrid.operators.features import with_time_parts
 from hailgrid.operators.joins import Lookup
 from hailgrid.plans.analyses import EXPENSIVE_ROUTES, POPULAR_LOCATIONS
@@ -76,7 +76,7 @@ def apply_deliveries(history: DataFrame, feed: DataFrame, output: str) -> DataFr
         winners.selectExpr("inline(array_append(nvl(old_months, array()), (year, month)))")
     )
     if touched:
-        replaced = Lookup(winners.select("trip_key"), ["trip_key"])
+        replaced = Lookup(winners.dropna(subset="old_months").select("trip_key"), ["trip_key"])
         survivors = replaced.join(table.read(touched), "left_anti")
         table.replace(survivors.unionByName(winners.select(*survivors.columns)), cleared=touched)
     return table.read().select(*TRIP_COLUMNS, "change")
@@ -151,13 +151,13 @@ def _quarantine_keyless(feed: DataFrame, path: str) -> None:
 
 def _newer_than_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:
     """The deliveries that beat their key's stored rows, with the ``old_months`` of those rows."""
-    matches = Lookup(latest.select("trip_key"), ["trip_key"]).join(stored, "left_semi")
-    per_month = matches.select("trip_key", "year", "month", "received_at", "delivery_id", "change")
     # All stored rows of a key have the same origin: the history, or one delivery.
-    rivals = per_month.groupBy("trip_key", "received_at", "delivery_id", "change").agg(
-        F.collect_set(F.struct("year", "month")).alias("old_months")
+    origin = F.struct("received_at", "delivery_id").alias("rival")
+    rivals = (
+        maybe_delivered(stored, latest)
+        .groupBy("trip_key", "change", origin)
+        .agg(F.collect_set(F.struct("year", "month")).alias("old_months"))
     )
-    rivals = rivals.selectExpr("trip_key", "(received_at, delivery_id) AS rival", "change", "old_months")
     newer = latest.join(rivals, "trip_key", "left").filter(
         "rival.delivery_id IS NULL OR (received_at, delivery_id) > rival"
     )
@@ -168,19 +168,22 @@ def _newer_than_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:
 def _fare_changes(
     history: DataFrame, feed: DataFrame, maxima: PartitionedTable, rules: Rules
 ) -> DataFrame:
-    history = with_time_parts(filter_year(history, rules.year)).select(*TRIP_COLUMNS, "month")
-    keyed = feed.filter(has_key())
-    delivered = Lookup(keyed.select("trip_key").distinct(), ["trip_key"])
-    involved = delivered.join(history, "left_semi").select("month").union(
-        with_time_parts(filter_year(keyed, rules.year)).select("month")
-    )
-    affected = F.col("month").isin([month for (month,) in involved.distinct().collect()])
-
-    kept = delivered.join(history.filter(affected), "left_anti").select(*TRIP_COLUMNS)
-    new = EXPENSIVE_ROUTES.monthly(kept.union(latest_per_key(feed).select(*TRIP_COLUMNS)), rules)
-    old = maxima.read().filter(affected)
-    compared = old.withColumnRenamed("max_fare", "old_max_fare").join(
-        new.withColumnRenamed("max_fare", "new_max_fare"), ["month", "route"], "full"
+    history = with_time_parts(filter_year(history, rules.year))
+    latest = materialize(latest_per_key(feed).select(*TRIP_COLUMNS))
+    candidates = maybe_delivered(history, latest).select("trip_key", "month").distinct()
+    amended = materialize(candidates.join(latest.select("trip_key"), "trip_key"))
+    sent = with_time_parts(filter_year(feed.filter(has_key()), rules.year))
+    months = amended.select("month").union(sent.select("month")).distinct()
+    affected = F.col("month").isin([month for (month,) in months.collect()])
+
+    replaced = Lookup(amended.select("trip_key").distinct(), ["trip_key"])
+    kept = replaced.join(history.filter(affected), "left_anti").select(*TRIP_COLUMNS)
+    new = EXPENSIVE_ROUTES.monthly(kept.union(latest), rules).withColumnRenamed("max_fare", "new")
+    old = maxima.read().filter(affected).withColumnRenamed("max_fare", "old")
+    compared = (
+        old.unionByName(new, allowMissingColumns=True)
+        .groupBy("month", "route")
+        .agg(F.max("old").alias("old_max_fare"), F.max("new").alias("new_max_fare"))
     )
     return compared.filter("NOT old_max_fare <=> new_max_fare")
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.functions.conditions import has_route, holds, in_city, is_night, valid_fare
-from hailgrid.functions.grid import grid_text, snap_all
+from hailgrid.functions.grid import grid_text, snap
 from hailgrid.operators.cleaning import typed_trips
+from hailgrid.operators.columns import compute_once
 from hailgrid.operators.features import with_time_parts
 from hailgrid.rules import DEFAULT_RULES, Rules
 from hailgrid.schema import BOTH_ENDS, DROPOFF, PICKUP, TIME_PARTS
@@ -30,9 +31,14 @@ def load_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def grid_trips(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give every trip its time parts, route and locations, and flag the analyses it counts in."""
-    routed, starts_in, ends_in = has_route(), in_city(PICKUP, rules), in_city(DROPOFF, rules)
-    placed = with_time_parts(trips)
-    placed = _with_place(placed, "route", BOTH_ENDS, rules.route_decimals, routed)
+    checked = compute_once(
+        with_time_parts(trips),
+        routed=has_route(),
+        starts_in=in_city(PICKUP, rules),
+        ends_in=in_city(DROPOFF, rules),
+    )
+    routed, starts_in, ends_in = F.col("routed"), F.col("starts_in"), F.col("ends_in")
+    placed = _with_place(checked, "route", BOTH_ENDS, rules.route_decimals, routed)
     placed = _with_place(placed, "pickup_location", PICKUP, rules.location_decimals, starts_in)
     placed = _with_place(placed, "dropoff_location", DROPOFF, rules.location_decimals, ends_in)
     qualifies = {
@@ -54,7 +60,7 @@ def grid_trips(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def store_gridded_trips(trips: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Store :func:`grid_trips` as a base for further questions, and return the rows as stored."""
+    """Store the gridded trips as a base for further questions, and return the rows as stored."""
     return write_table(grid_trips(trips, rules), output, ["year", "month"])
 
 
@@ -71,6 +77,6 @@ def gridded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_place(
     trips: DataFrame, name: str, coordinates: Sequence[str], decimals: int, usable: Column
 ) -> DataFrame:
-    steps = [f"{coordinate}_steps" for coordinate in coordinates]
-    snapped = trips.select("*", *snap_all(coordinates, steps, decimals))
-    return snapped.withColumn(name, F.when(usable, grid_text(steps, decimals))).drop(*steps)
+    steps = {f"{coordinate}_steps": snap(coordinate, decimals) for coordinate in coordinates}
+    text = F.when(usable, grid_text(list(steps), decimals))
+    return compute_once(trips, **steps).withColumn(name, text).drop(*steps)

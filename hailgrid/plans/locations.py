@@ -17,7 +17,7 @@ from hailgrid.operators.features import (
     with_location,
     with_route,
 )
-from hailgrid.operators.ranking import count_standings, top_k
+from hailgrid.operators.ranking import count_standings, top_k_of_few_groups
 from hailgrid.operators.selection import city_dropoffs, city_trips_of_year
 from hailgrid.rules import BLOCK_DECIMALS, DEFAULT_RULES, Rules
 from hailgrid.schema import CELL, DROPOFF, ORIGIN, PICKUP, WHOLE_YEAR
@@ -49,8 +49,8 @@ def compare_night_shares(
     trips: DataFrame, decimals: int = BLOCK_DECIMALS, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each dropoff cell's share of night trips, and its ``lift`` over the city's share."""
-    dropoffs = with_location(city_dropoffs(filter_year(trips, rules.year), rules), DROPOFF, decimals)
-    cells = dropoffs.groupBy(*CELL).agg(
+    dropoffs = city_dropoffs(filter_year(trips, rules.year), rules)
+    cells = with_location(dropoffs, DROPOFF, decimals).groupBy(*CELL).agg(
         trip_count(), F.count_if(is_night(rules)).alias("night_count")
     )
     overall = cells.selectExpr("sum(night_count) / sum(trip_count)").scalar()
@@ -80,7 +80,7 @@ def build_heatmap(
 
 
 def store_heatmap(trips: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Store :func:`build_heatmap` so that a map reads one zoom level and period at a time."""
+    """Store the heatmap so that a map reads one zoom level and period at a time."""
     return write_table(build_heatmap(trips, rules=rules), output, ["decimals", "month"])
 
 
@@ -128,7 +128,7 @@ def find_persistent_hotspots(
     visits = endpoint_visits(city_trips_of_year(trips, rules), rules.location_decimals)
     monthly = visits.groupBy("month", *spot).agg(trip_count())
     named = monthly.withColumn("location", grid_text(CELL, rules.location_decimals))
-    leaders = top_k(named, k, "trip_count", ["location"], within=["month", "endpoint"])
+    leaders = top_k_of_few_groups(named, k, "trip_count", ["location"], ["month", "endpoint"])
     # Consecutive months keep the same distance from their position in the spot's list.
     streak = F.col("month") - F.row_number().over(Window.partitionBy(*spot).orderBy("month"))
     streaks = leaders.withColumn("streak", streak).groupBy(*spot, "location", "streak")

@@ -49,11 +49,8 @@ def find_cheapest_paths(
     if rules.min_fare < 0:
         raise ValueError("cheapest paths need fares that are not negative")
     paid = _cell_trips(filter_fare_range(trips, rules), decimals, rules)
-    legs = materialize(
-        fare_statistics(paid, ["src", "dst"]).select(
-            "src", "dst", F.col("trip_count").alias("weight"), snap("lower_median", 2).alias("cents")
-        )
-    )
+    fares = fare_statistics(paid, ["src", "dst"]).withColumnRenamed("trip_count", "weight")
+    legs = materialize(fares.select("src", "dst", "weight", snap("lower_median", 2).alias("cents")))
     nodes = materialize(node_weights(legs))
     named = nodes.withColumn("cell", cell_id_text("node", decimals))
     source = top_k(named, 1, "out_weight", ["cell"]).selectExpr("node", "0L AS distance")

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.functions import conditions
-from hailgrid.functions.grid import grid_text, snap
+from hailgrid.functions.grid import grid_text, snap_scaled
 from hailgrid.functions.measures import counted_fare, trip_count
-from hailgrid.operators.columns import compute_once, fan_out
+from hailgrid.operators.columns import compute_once
 from hailgrid.operators.features import with_location, with_route
-from hailgrid.operators.ranking import top_k
+from hailgrid.operators.ranking import top_k, top_k_of_few_groups
 from hailgrid.operators.selection import (
     city_dropoffs,
     city_trips_of_year,
@@ -31,36 +31,35 @@ def measure_all_places(trips: DataFrame, rules: Rules, by: Sequence[str] = ()) -
     """The ``ranking, place, measure`` rows of all analyses, from one scan and one shuffle.
 
     The rankings are routes, fares, pickups, dropoffs and nightlife. Each keeps its own cleaning
-    rules. ``trips`` needs its time parts and may be a stream.
+    rules. Fares share the groups of routes, and a location is grouped like a route without a
+    destination. ``trips`` needs its time parts and may be a stream.
     """
-
-    def entry(kind: str, counts_if: Column, steps: Sequence[Column]) -> list[Column]:
-        padded = [*steps, *[F.lit(0).cast("bigint")] * (len(ROUTE) - len(steps))]
-        named = [step.alias(name) for step, name in zip(padded, ROUTE)]
-        return [F.when(counts_if, kind).alias("kind"), *named]
-
-    route = [snap(name, rules.route_decimals) for name in BOTH_ENDS]
-    pickup = [snap(name, rules.location_decimals) for name in PICKUP]
-    dropoff = [snap(name, rules.location_decimals) for name in DROPOFF]
     in_city = conditions.in_city(BOTH_ENDS, rules)
-    entries = fan_out(
-        entry("routes", conditions.has_route(), route),
-        entry("pickups", in_city, pickup),
-        entry("dropoffs", in_city, dropoff),
-        entry("nightlife", conditions.in_city(DROPOFF, rules) & conditions.is_night(rules), dropoff),
-    )
-    counted = trips.select(*by, counted_fare(rules).alias("fare"), entries).dropna(subset="kind")
-    totals = counted.groupBy(*by, "kind", *ROUTE).agg(trip_count(), F.max("fare").alias("fare"))
-    place = F.when(F.col("kind") == "routes", grid_text(ROUTE, rules.route_decimals)).otherwise(
-        grid_text(ORIGIN, rules.location_decimals)
+    counts_in = {
+        "routes": conditions.has_route(),
+        "pickups": in_city,
+        "dropoffs": in_city,
+        "nightlife": conditions.in_city(DROPOFF, rules) & conditions.is_night(rules),
+    }
+    kinds = F.explode(F.array(*(F.when(passes, kind) for kind, passes in counts_in.items())))
+    entries = trips.withColumn("kind", kinds).dropna(subset="kind")
+    ends = [f"IF(kind IN ('routes', 'pickups'), {a}, {b})" for a, b in zip(PICKUP, DROPOFF)]
+    ends += [f"IF(kind = 'routes', {name}, 0)" for name in DROPOFF]
+    scale = f"IF(kind = 'routes', {10**rules.route_decimals}, {10**rules.location_decimals})"
+    chosen = compute_once(entries, scale=F.expr(scale), **dict(zip(ROUTE, map(F.expr, ends))))
+    steps = (snap_scaled(name, "scale").alias(name) for name in ROUTE)
+    totals = chosen.groupBy(*by, "kind", *steps).agg(
+        trip_count(), F.max(counted_fare(rules)).alias("fare")
     )
-    measures = totals.withColumn("place", place).selectExpr(
-        *by,
-        "place",
+    measures = totals.selectExpr(
+        "*",
         """stack(2, kind, CAST(trip_count AS DOUBLE), 'fares', IF(kind = 'routes', fare, NULL))
            AS (ranking, measure)""",
     )
-    return measures.dropna(subset="measure").select(*by, "ranking", "place", "measure")
+    place = F.when(F.col("kind") == "routes", grid_text(ROUTE, rules.route_decimals)).otherwise(
+        grid_text(ORIGIN, rules.location_decimals)
+    )
+    return measures.dropna(subset="measure").select(*by, "ranking", place.alias("place"), "measure")
 
 
 def rank_every_year(
@@ -68,14 +67,14 @@ def rank_every_year(
 ) -> DataFrame:
     """The top ``k`` of every ranking in every pickup year."""
     measures = measure_all_places(dated_trips(trips), rules, by=["year"])
-    ranked = top_k(measures, k, "measure", ["place"], within=["year", "ranking"])
+    ranked = top_k_of_few_groups(measures, k, "measure", ["place"], within=["year", "ranking"])
     return ranked.select("year", "ranking", "rank", "place", "measure")
 
 
 def store_yearly_rankings(
     trips: DataFrame, output: str, k: int = DEFAULT_TOP_K, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store :func:`rank_every_year` partitioned by year, and return the rows as stored."""
+    """Store all rankings of every year, partitioned by year, and return the rows as stored."""
     return write_table(rank_every_year(trips, k, rules), output, ["year"])
 
 
@@ -93,8 +92,8 @@ def rank_routes_per_month(
         "*",
         """stack(2, 'popular', CAST(trip_count AS DOUBLE), 'expensive', max_fare)
            AS (ranking, measure)""",
-    )
-    ranked = top_k(entries.dropna(subset="measure"), k, "measure", ["route"], ["month", "ranking"])
+    ).dropna(subset="measure")
+    ranked = top_k_of_few_groups(entries, k, "measure", ["route"], within=["month", "ranking"])
     return ranked.select("month", "ranking", "rank", "route", "trip_count", "max_fare")
 
 
@@ -139,7 +138,7 @@ def rank_pickups_per_week_hour(
     counts = pickups.groupBy(*slot, *CELL).agg(trip_count())
     named = counts.withColumn("location", grid_text(CELL, rules.location_decimals))
     slots = counts.groupBy(*slot).agg(F.sum("trip_count").alias("slot_trip_count"))
-    ranked = top_k(named, k, "trip_count", ["location"], within=slot).join(slots, slot)
+    ranked = top_k_of_few_groups(named, k, "trip_count", ["location"], slot).join(slots, slot)
     return ranked.select(*slot, "rank", "location", "trip_count", "slot_trip_count")
 
 

@@ -3,7 +3,8 @@ WITH pickups AS (
 ), loads AS (
     SELECT *, (
         SELECT count(*) FROM pickups other
-        WHERE other.location = own.location AND other.t >= own.t AND other.t < own.t + INTERVAL 1 HOUR
+        WHERE other.location = own.location
+          AND other.t >= own.t AND other.t < own.t + INTERVAL 1 HOUR
     ) AS n
     FROM pickups own
 )

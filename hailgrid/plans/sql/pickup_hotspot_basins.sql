@@ -4,7 +4,8 @@ WITH RECURSIVE cells AS (
     WHERE endpoint = 'PICKUP'
     GROUP BY ALL
 ), pointers AS (
-    SELECT own.location, first(other.location ORDER BY other.trip_count DESC, other.location) AS uphill
+    SELECT own.location,
+           first(other.location ORDER BY other.trip_count DESC, other.location) AS uphill
     FROM (SELECT *, unnest([x - 0.0001, x, x + 0.0001]) AS near_x FROM cells) own
     JOIN cells other ON own.near_x = other.x AND abs(own.y - other.y) <= 0.0001
     GROUP BY own.location

@@ -1,5 +1,8 @@
 WITH travelled AS (
-    SELECT year, route, count(*) AS n FROM placed_history WHERE routed AND year IS NOT NULL GROUP BY ALL
+    SELECT year, route, count(*) AS n
+    FROM placed_history
+    WHERE routed AND year IS NOT NULL
+    GROUP BY ALL
 ), judged AS (
     SELECT *,
            EXISTS (FROM travelled e WHERE e.route = t.route AND e.year = t.year - 1) AS kept,

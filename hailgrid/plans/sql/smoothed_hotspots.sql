@@ -16,7 +16,9 @@ WITH cells AS (
     HAVING first(neighbour ORDER BY area_count DESC, neighbour) = adjacent.location
 )
 SELECT endpoint,
-       row_number() OVER (PARTITION BY endpoint ORDER BY area_count DESC, location)::INTEGER AS rank,
+       row_number() OVER (
+           PARTITION BY endpoint ORDER BY area_count DESC, location
+       )::INTEGER AS rank,
        location, trip_count, area_count
 FROM areas JOIN peaks USING (endpoint, location)
 QUALIFY rank <= 5

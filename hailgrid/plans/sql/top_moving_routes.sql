@@ -1,4 +1,6 @@
-SELECT row_number() OVER (ORDER BY count(*) DESC, pickup_location, dropoff_location)::INTEGER AS rank,
+SELECT row_number() OVER (
+           ORDER BY count(*) DESC, pickup_location, dropoff_location
+       )::INTEGER AS rank,
        pickup_location, dropoff_location,
        count(*) AS trip_count,
        count(*) / sum(count(*)) OVER () AS share

@@ -9,7 +9,9 @@ WITH monthly AS (
     SELECT *, 'expensive', max_fare FROM monthly WHERE max_fare IS NOT NULL
 )
 SELECT month, ranking,
-       row_number() OVER (PARTITION BY month, ranking ORDER BY measure DESC, route)::INTEGER AS rank,
+       row_number() OVER (
+           PARTITION BY month, ranking ORDER BY measure DESC, route
+       )::INTEGER AS rank,
        route, trip_count, max_fare
 FROM entries
 QUALIFY rank <= 5

@@ -93,7 +93,11 @@ class PartitionedTable:
             self._publish(change)
 
     def merge(
-        self, rows: DataFrame, keys: Sequence[str], measures: Sequence[Column], batches: Sequence[str]
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        measures: Sequence[Column],
+        batches: Sequence[str],
     ) -> None:
         """Aggregate rows with the stored ones of equal keys, in just the partitions they touch."""
         if not self._applied.exists():

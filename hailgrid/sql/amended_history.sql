@@ -3,7 +3,9 @@ WITH latest AS (
     SELECT * EXCLUDE (delivery_id, received_at, delay, on_time)
     FROM deliveries
     WHERE trip_key <> ''
-    QUALIFY row_number() OVER (PARTITION BY trip_key ORDER BY received_at DESC, delivery_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY trip_key ORDER BY received_at DESC, delivery_id DESC
+    ) = 1
 )
 SELECT *, 'kept' AS change FROM history ANTI JOIN latest USING (trip_key)
 UNION ALL

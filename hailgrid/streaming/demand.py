@@ -25,7 +25,8 @@ class SlidingDemand(OnTimeJob):
         super().__init__(spark, output, rules)
         self.windows = self._table(
             "windows",
-            "window_start TIMESTAMP_NTZ, cell STRING, trip_count BIGINT, total_fare DOUBLE, day DATE",
+            """window_start TIMESTAMP_NTZ, cell STRING, trip_count BIGINT, total_fare DOUBLE,
+               day DATE""",
             ["day"],
         )
 

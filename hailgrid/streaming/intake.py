@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.functions.conditions import has_key, is_header, is_short
-from hailgrid.operators.cleaning import NUMERIC_FIELDS, cast_trips
-from hailgrid.operators.features import with_time_parts
+from hailgrid.operators.cleaning import NUMERIC_FIELDS, cast_trips, trip_records
 from hailgrid.schema import FEED_COLUMNS, FEED_SCHEMA, TRIP_SCHEMA
 from hailgrid.sources.streams import follow_feed, stream_lines
 from hailgrid.sources.tables import table_path
@@ -19,8 +18,8 @@ _LEDGER_COUNTS = {
     "header_count": "kind = 'header'",
     "short_count": "kind = 'short'",
     "loaded_count": "kind = 'loaded'",
-    "numeric_count": f"kind = 'loaded' AND {_ALL_NUMERIC}",
-    "dated_count": "kind = 'loaded' AND year IS NOT NULL AND month IS NOT NULL",
+    "numeric_count": _ALL_NUMERIC,
+    "dated_count": "year IS NOT NULL AND month IS NOT NULL",
 }
 
 
@@ -41,14 +40,18 @@ class TripLoader(StreamJob):
         self.ledger = self._table("ledger", f"file_name STRING, {counts}, batch BIGINT", ["batch"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        kind = F.when(is_header(), "header").when(is_short(), "short").otherwise("loaded")
-        raw = with_time_parts(split_trip_lines(batch)).withColumn("kind", kind)
-        typed = cast_trips(raw).withColumn("line", F.expr("IF(kind = 'short', line, NULL)"))
-        with cached(typed):
-            self.trips.append(typed.filter("kind = 'loaded'"), batch_id)
-            self.quarantine.append(typed.filter("kind = 'short'"), batch_id)
-            counts = (F.expr(f"count_if({test}) AS {name}") for name, test in _LEDGER_COUNTS.items())
-            self.ledger.append(typed.groupBy("file_name").agg(*counts), batch_id)
+        raw = split_trip_lines(batch)
+        self.trips.append(cast_trips(trip_records(raw)), batch_id)
+        # The ledger counts the rows that were stored, so the two cannot disagree.
+        loaded = self.trips.read().filter(F.col("batch") == batch_id)
+        kind = F.when(is_header(), "header").when(is_short(), "short").alias("kind")
+        with cached(raw.select("file_name", "line", kind).dropna(subset="kind")) as skipped:
+            self.quarantine.append(skipped.filter("kind = 'short'"), batch_id)
+            lines = skipped.unionByName(
+                loaded.withColumn("kind", F.lit("loaded")), allowMissingColumns=True
+            )
+            counts = (f"count_if({test}) AS {name}" for name, test in _LEDGER_COUNTS.items())
+            self.ledger.append(lines.groupBy("file_name").agg(*map(F.expr, counts)), batch_id)
 
     def result(self) -> DataFrame:
         """The ledger: how the lines of each file were used."""
@@ -71,34 +74,35 @@ class Deduplicator(StatefulJob):
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         own_group = F.when(~has_key(), F.col("delivery_id")).alias("keyless_id")
+        arrival_order = F.struct("received_at", "delivery_id")
         keys = stream.groupBy("trip_key", own_group).agg(
-            F.min_by(F.struct(*FEED_COLUMNS), F.struct("received_at", "delivery_id")).alias("first"),
+            F.min_by(F.struct(*FEED_COLUMNS), arrival_order).alias("first"),
             F.max("received_at").alias("last_arrival"),
             F.count("*").alias("times"),
         )
         return keys.select("first", "last_arrival", "times")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.deliveries.has_applied(str(batch_id)):
-            return
-        firsts = batch.select("first.*").withColumns(
-            {"arrival_month": F.trunc("received_at", "month"), "batch": F.lit(batch_id)}
-        )
-        # Only a key seen more than once can be stored already, and only within its arrival times.
-        repeated = batch.filter("times > 1")
+        firsts = batch.selectExpr("first.*", "trunc(first.received_at, 'month') AS arrival_month")
+        with cached(self._written_before(batch.filter("times > 1"), batch_id)) as written:
+            displaced = written.filter("delivery_id != first_id")
+            outdated = self.deliveries.partitions_of(displaced)
+            self.deliveries.append(firsts.join(written, "delivery_id", "left_anti"), batch_id)
+            if outdated:
+                others = self.deliveries.read(outdated).join(displaced, "delivery_id", "left_anti")
+                self.deliveries.replace(others, cleared=outdated)
+
+    def _written_before(self, repeated: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches wrote for some keys, searching only the months they arrived in."""
         since, until = repeated.selectExpr(
             "trunc(min(first.received_at), 'month')", "trunc(max(last_arrival), 'month')"
         ).first()
-        recent = self.deliveries.read().filter(F.col("arrival_month").between(since, until))
-        stored = recent.select("trip_key", "delivery_id", "arrival_month", "batch").join(
-            repeated.selectExpr("first.trip_key", "first.delivery_id AS first_id"), "trip_key"
+        recent = self.deliveries.read().filter(
+            F.col("arrival_month").between(since, until) & (F.col("batch") < batch_id) & has_key()
         )
-        with cached(stored):
-            displaced = stored.filter("delivery_id != first_id")
-            outdated = self.deliveries.partitions_of(displaced)
-            survivors = self.deliveries.read(outdated).join(displaced, "delivery_id", "left_anti")
-            unseen = firsts.join(stored, "delivery_id", "left_anti")
-            self.deliveries.replace(survivors.unionByName(unseen), [str(batch_id)], outdated)
+        keys = repeated.selectExpr("first.trip_key", "first.delivery_id AS first_id")
+        written = recent.join(keys, "trip_key")
+        return written.select("delivery_id", "first_id", "arrival_month", "batch")
 
     def result(self) -> DataFrame:
         return self.deliveries.read().select(*FEED_COLUMNS)
