@@ -162,8 +162,11 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("source", help="the landing folder")
             command.add_argument("--every", help="batch interval; default: catch up and stop")
             command.add_argument("--files-per-batch", type=int)
-        for parameter in inspect.signature(job).parameters.values():
+        parameters = inspect.signature(job).parameters
+        for parameter in parameters.values():
             _add_parameter(command, parameter)
+        if "output" not in parameters:
+            command.add_argument("output", help="the folder to write the report to, as Parquet")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
     return parser
 
@@ -183,6 +186,11 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(name, choices=_CHOICES.get(name), help=_HELP.get(name))
     elif name in _CHOICES:
         command.add_argument(_flag(name), choices=_CHOICES[name])
+    elif isinstance(default, tuple):
+        shown = f"[{' '.join(map(str, default))}]"
+        command.add_argument(
+            _flag(name), type=type(default[0]), nargs="+", default=default, help=shown
+        )
     else:
         command.add_argument(_flag(name), type=type(default), default=default, help=f"[{default}]")
 

@@ -17,8 +17,11 @@ def sql_for(query: Callable) -> str | None:
     """The self-contained statement for a named query; None if its result is not exactly defined."""
     package = query.__module__.rpartition(".")[0]
     statement = _read(package, query.__name__)
-    if statement is None:
-        return None
+    return None if statement is None else with_shared_views(statement)
+
+
+def with_shared_views(statement: str) -> str:
+    """Put the definitions of the shared views that a statement reads in front of it."""
     views = _shared_views(statement)
     definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in views.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if views else statement

@@ -2,18 +2,20 @@
 
 A trip is looked at from several aspects, each a value within a context: its fare given its
 distance, say, or its hour given its pickup area. The model is a histogram per aspect and context.
-A value's surprise is how many times rarer it is than the commonest one, in bits, and a trip's
-score is the sum over its aspects. This is the histogram-based outlier score of Goldstein and
-Dengel (2012), with conditional histograms so that it also sees implausible combinations.
+A value's surprise is n bits if one in 2**n trips of its context has a value as rare or rarer,
+which puts all aspects on one scale. A trip's score is a soft maximum of its surprises, so one
+gross fault outweighs several merely uncommon values.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions.grid import cell_id
 from hailgrid.functions.measures import trip_km
 from hailgrid.operators.cleaning import filter_fare_range
-from hailgrid.operators.columns import compute_once
+from hailgrid.operators.columns import compute_once, fan_out
 from hailgrid.operators.features import with_route
 from hailgrid.operators.joins import Lookup
 from hailgrid.operators.selection import city_trips
@@ -33,6 +35,10 @@ ASPECTS = {
     "hour_for_place": ("pickup_area", "day_part"),
     "passengers": ("everywhere", "party"),
 }
+# A value that the model has never seen is rarer than any it can have learned: one in a trillion.
+UNSEEN_SURPRISE = 40.0
+
+_OBSERVATION = ("aspect", "context", "value")
 
 
 def describe_trips(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -52,32 +58,28 @@ def describe_trips(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def fit_anomaly_model(described: DataFrame) -> DataFrame:
     """The ``surprise`` of every ``aspect, context, value`` seen, from one pass over the trips."""
-    rows = ", ".join(
-        f"'{aspect}', BIGINT({context}), BIGINT({value})"
-        for aspect, (context, value) in ASPECTS.items()
-    )
-    observed = described.selectExpr(f"stack({len(ASPECTS)}, {rows}) AS (aspect, context, value)")
-    counts = observed.groupBy("aspect", "context", "value").count()
-    commonest = F.max("count").over(Window.partitionBy("aspect", "context"))
-    return counts.withColumn("surprise", F.log2((commonest + 1) / (F.col("count") + 1)))
+    observed = described.select(fan_out(*map(_observation, ASPECTS)))
+    counts = observed.groupBy(*_OBSERVATION).count()
+    context = Window.partitionBy("aspect", "context")
+    as_rare = F.sum("count").over(context.orderBy("count"))
+    return counts.withColumn("surprise", F.log2(F.sum("count").over(context) / as_rare))
 
 
 def score_anomalies(model: DataFrame, described: DataFrame) -> DataFrame:
-    """Give trips an ``anomaly_score`` and name the aspect that is its ``main_reason``.
-
-    A value that the model has never seen is taken to be twice as rare as the rarest it has.
-    """
-    unseen = model.selectExpr("nvl(max(surprise), 0) + 1").first()[0]
-    scored = described
-    for aspect, keys in ASPECTS.items():
-        histogram = model.filter(F.col("aspect") == aspect).select("context", "value", "surprise")
-        scored = Lookup(histogram.toDF(*keys, aspect), keys).join(scored, "left")
-    strongest = ", ".join(f"({aspect} AS surprise, '{aspect}' AS aspect)" for aspect in ASPECTS)
-    return scored.fillna(unseen, list(ASPECTS)).selectExpr(
+    """Give trips an ``anomaly_score`` in bits and name the aspect that is its ``main_reason``."""
+    surprises = Lookup(model.select(*_OBSERVATION, "surprise"), _OBSERVATION)
+    scored = described.select(*TRIP_COLUMNS, "km", *sorted(set(chain(*ASPECTS.values()))))
+    for aspect in ASPECTS:
+        looked_up = surprises.join(scored.select("*", *_observation(aspect)), "left")
+        scored = looked_up.drop(*_OBSERVATION).withColumnRenamed("surprise", aspect)
+    mean_rarity = f"({' + '.join(f'pow(2, {aspect})' for aspect in ASPECTS)}) / {len(ASPECTS)}"
+    reasons = " ".join(f"WHEN {aspect} THEN '{aspect}'" for aspect in ASPECTS)
+    known = scored.fillna(UNSEEN_SURPRISE, list(ASPECTS))
+    return known.withColumn("strongest", F.greatest(*ASPECTS)).selectExpr(
         *TRIP_COLUMNS,
         "km",
-        f"{' + '.join(ASPECTS)} AS anomaly_score",
-        f"greatest({strongest}).aspect AS main_reason",
+        f"log2({mean_rarity}) AS anomaly_score",
+        f"CASE strongest {reasons} END AS main_reason",
     )
 
 
@@ -90,3 +92,8 @@ def find_anomalies(trips: DataFrame, output: str, rules: Rules = DEFAULT_RULES)
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip that passes the fixed rules, scored by how suspicious it is."""
     return find_anomalies(read_trips(spark, data_dir), scratch_path(spark, "anomaly-model"))
+
+
+def _observation(aspect: str) -> list[Column]:
+    context, value = (F.col(name).cast("bigint") for name in ASPECTS[aspect])
+    return [F.lit(aspect).alias("aspect"), context.alias("context"), value.alias("value")]

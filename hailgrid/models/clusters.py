@@ -16,7 +16,7 @@ from hailgrid.workspace import materialize, small_table
 STANDS = 20
 STAND_TOLERANCE_KM = 0.09
 # Kilometres per degree of longitude and latitude around the city.
-CITY_PLANE = Space({"pickup_longitude": 84.0, "pickup_latitude": 111.0})
+KM_PER_DEGREE = (84.0, 111.0)
 
 RHYTHMS = 4
 MIN_PROFILE_TRIPS = 10
@@ -27,13 +27,17 @@ _HOUR_SHARES = Space({f"share_{hour}": 1.0 for hour in range(24)})
 
 
 def place_stands(
-    trips: DataFrame, stands: int = STANDS, plane: Space = CITY_PLANE, rules: Rules = DEFAULT_RULES
+    trips: DataFrame,
+    stands: int = STANDS,
+    km_per_degree: tuple[float, float] = KM_PER_DEGREE,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Place stands at the means of the pickups nearest to them, numbered from west to east.
 
     The search starts at the busiest areas and does most of its steps on one weighted point per
     block. Only the last steps read the pickups themselves.
     """
+    plane = Space(dict(zip(PICKUP, km_per_degree, strict=True)))
     pickups = city_trips_of_year(trips, rules).select(*PICKUP, F.lit(1).alias("weight"))
     blocks = materialize(
         pickups.groupBy(

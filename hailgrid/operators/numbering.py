@@ -9,26 +9,27 @@ from hailgrid.workspace import materialize
 
 
 def number_blocks(
-    frame: DataFrame, name: str, block: str, within: Sequence[str] = ()
+    frame: DataFrame, name: str, block: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Number rows from 1 per group, by ascending block and then in the order they are read.
 
     A block is a run of rows that one task reads in one piece, such as a file split or a range
-    partition. Each task numbers its own rows, and a table with one row per block supplies the
-    offsets. The task-local numbers are stored first, so that retries cannot change them.
+    partition. Each task numbers its own rows, and a broadcast table with one small row per block
+    supplies the offsets: under a million rows for 100 TB in splits of 128 MB. The task-local
+    numbers are stored first, so that retries cannot change them.
     """
-    keys = [*within, block]
+    keys = [*within, *block]
     placed = materialize(frame.withColumn("position", F.monotonically_increasing_id()))
     blocks = placed.groupBy(*keys).agg(
         F.count("*").alias("block_rows"), F.max("position").alias("last_position")
     )
-    last_number = F.sum("block_rows").over(Window.partitionBy(*within).orderBy(block))
+    last_number = F.sum("block_rows").over(Window.partitionBy(*within).orderBy(*block))
     offsets = blocks.select(*keys, (last_number - F.col("last_position")).alias("shift"))
     numbered = placed.join(F.broadcast(offsets), keys).withColumn(name, F.expr("position + shift"))
-    return numbered.drop("position", "shift", block)
+    return numbered.drop("position", "shift", *block)
 
 
 def number_in_order(frame: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 1 in a total order, using a range-partitioned sort."""
     ranges = frame.orderBy(*order).withColumn("sort_range", F.spark_partition_id())
-    return number_blocks(ranges, name, "sort_range")
+    return number_blocks(ranges, name, ["sort_range"])

@@ -27,7 +27,7 @@ def top_k(
     if not within or k <= 0:
         frame = frame.orderBy(*order).limit(max(k, 0))
     elif k > int(frame.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
-        shard = Window.partitionBy(*within, F.pmod(F.xxhash64(*ties), F.lit(_SHARDS_PER_GROUP)))
+        shard = Window.partitionBy(*within, F.pmod(F.xxhash64(measure, *ties), _SHARDS_PER_GROUP))
         frame = frame.withColumn("rank", F.row_number().over(shard.orderBy(*order)))
         frame = frame.filter(f"rank <= {k:d}")
     rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))

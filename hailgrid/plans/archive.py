@@ -38,9 +38,8 @@ def store_yearly_totals(spark: SparkSession, source: str, output: str) -> DataFr
     totals = monthly.groupBy("layout", *_KEY).agg(*map(merged_measure, _MEASURES))
     lines = totals.select("layout", result_line(_KEY, KEY_SEPARATOR, *_MEASURES))
     replacing_writer(lines, ["layout"]).text(output)
-    stored = spark.read.schema("line string, layout string").text(output)
-    total_key = F.concat_ws(KEY_SEPARATOR, *_KEY).alias("total_key")
-    return parse_total_lines(stored).select("layout", total_key, *_MEASURES)
+    stored = parse_total_lines(read_stored_lines(spark, output))
+    return stored.select("layout", F.concat_ws(KEY_SEPARATOR, *_KEY).alias("total_key"), *_MEASURES)
 
 
 def rerank_totals(
@@ -99,13 +98,18 @@ def import_monthly(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def export_monthly_routes(
-    trips: DataFrame, output: str, files: int = EXPORT_FILES, rules: Rules = DEFAULT_RULES
+    trips: DataFrame,
+    output: str,
+    files: int = EXPORT_FILES,
+    parts_per_file: int = 1,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish monthly route counts as at most ``files`` sorted text files, each month in one.
 
-    Returns every written line with its file index and its position in the file.
+    A file that is too large for one writer can be published as a folder of ``parts_per_file``
+    ordered parts. Returns every written line with its file index and its position in the file.
     """
-    sink_monthly(POPULAR_ROUTES.monthly(trips, rules), output, ROUTES, files)
+    sink_monthly(POPULAR_ROUTES.monthly(trips, rules), output, ROUTES, files, parts_per_file)
     return scan_numbered_lines(trips.sparkSession, output)
 
 

@@ -4,10 +4,13 @@ Each job owns an output folder. Its first run loads the trip history there; late
 the feed. A run that was stopped can simply be started again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailgrid.functions.conditions import has_key
+from hailgrid.functions.conditions import has_key, holds
 from hailgrid.operators.cleaning import filter_year
 from hailgrid.operators.deliveries import latest_per_key, maybe_delivered
 from hailgrid.operators.features import with_time_parts
@@ -19,7 +22,10 @@ from hailgrid.sinks.partitioned import PartitionedTable
 from hailgrid.sources.tables import read_feed, read_trips
 from hailgrid.workspace import materialize, scratch_path
 
+# The names under which tables remember their batches.
 _HISTORY = "history"
+_MERGED_UNTIL = "until-"
+_DAY_BATCH = f"{_MERGED_UNTIL}%Y-%m-%d-%H%M%S.%f"
 
 
 def merge_location_counts(
@@ -27,9 +33,10 @@ def merge_location_counts(
 ) -> DataFrame:
     """Add the feed's visits to the stored monthly location counts, and return the table.
 
-    A batch is all deliveries of one arrival date, so the feed must hold whole days. The table
-    remembers its dates and skips those it has seen; when several are new, as after an outage, they
-    are merged together. ``added_count`` is the part of ``trip_count`` that came from the feed.
+    A batch is the deliveries of one arrival date. The table remembers up to which arrival it has
+    merged each date, so dates may be offered in any order, more than once, and while they still
+    grow. Several new dates, as after an outage, are merged together. ``added_count`` is the part
+    of ``trip_count`` that came from the feed.
     """
     keys = ["month", "endpoint", "location"]
     table = PartitionedTable(
@@ -42,13 +49,13 @@ def merge_location_counts(
         counts = POPULAR_LOCATIONS.monthly(history, rules)
         table.create(counts.withColumn("added_count", F.lit(0)), _HISTORY)
 
-    arrival_date = F.col("received_at").cast("date").cast("string")
-    offered = [day for (day,) in feed.select(arrival_date).distinct().collect()]
-    new_days = sorted(day for day in offered if not table.has_applied(day))
-    if new_days:
-        added = POPULAR_LOCATIONS.monthly(feed.filter(arrival_date.isin(new_days)), rules)
+    unmerged = feed.filter(_arrived_after(table.applied(_MERGED_UNTIL)))
+    days = unmerged.groupBy(_arrival_date()).agg(F.max("received_at").alias("until")).collect()
+    if days:
+        added = POPULAR_LOCATIONS.monthly(unmerged, rules)
         sums = [F.sum(name).alias(name) for name in ("trip_count", "added_count")]
-        table.merge(added.withColumn("added_count", F.col("trip_count")), keys, sums, new_days)
+        batches = [day.until.strftime(_DAY_BATCH) for day in days]
+        table.merge(added.withColumn("added_count", F.col("trip_count")), keys, sums, batches)
     return table.read()
 
 
@@ -136,6 +143,21 @@ def restate_monthly_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     return restate_fares(read_trips(spark, data_dir), read_feed(spark, data_dir), output)
 
 
+def _arrival_date() -> Column:
+    return F.col("received_at").cast("date").alias("arrival_date")
+
+
+def _arrived_after(batches: Sequence[str]) -> Column:
+    """Whether a delivery arrived after the last of the given batches of its date, if any."""
+    if not batches:
+        return F.lit(True)
+    ends = sorted(datetime.strptime(name, _DAY_BATCH) for name in batches)
+    last = {end.date(): str(end) for end in ends}
+    merged_until = F.map_from_arrays(F.lit(list(last)), F.lit(list(last.values())))
+    until = F.try_element_at(merged_until, _arrival_date()).cast("timestamp_ntz")
+    return ~holds(F.col("received_at") <= until)
+
+
 def _quarantine_keyless(feed: DataFrame, path: str) -> None:
     """Keep the deliveries without a key, each once, partitioned by the month of their arrival."""
     table = PartitionedTable(

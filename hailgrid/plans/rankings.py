@@ -132,14 +132,21 @@ def rank_pickups_per_week_hour(
     trips: DataFrame, k: int = DEFAULT_TOP_K, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The busiest pickup locations of each hour of the week; weekday 1 is Monday."""
-    slot = ["weekday", "hour"]
     pickups = with_location(city_trips_of_year(trips, rules), PICKUP, rules.location_decimals)
-    pickups = pickups.withColumn("weekday", F.expr("weekday(pickup_datetime) + 1"))
-    counts = pickups.groupBy(*slot, *CELL).agg(trip_count())
+    # Declared non-null, or the join would add a null filter that makes one side scan again.
+    slot = F.expr("nvl(24 * weekday(pickup_datetime) + hour, 0) AS slot")
+    counts = pickups.groupBy(slot, *CELL).agg(trip_count())
     named = counts.withColumn("location", grid_text(CELL, rules.location_decimals))
-    slots = counts.groupBy(*slot).agg(F.sum("trip_count").alias("slot_trip_count"))
-    ranked = top_k_of_few_groups(named, k, "trip_count", ["location"], slot).join(slots, slot)
-    return ranked.select(*slot, "rank", "location", "trip_count", "slot_trip_count")
+    ranked = top_k_of_few_groups(named, k, "trip_count", ["location"], ["slot"])
+    slots = counts.groupBy("slot").agg(F.sum("trip_count").alias("slot_trip_count"))
+    return ranked.join(slots, "slot").selectExpr(
+        "CAST(slot div 24 + 1 AS INT) AS weekday",
+        "slot % 24 AS hour",
+        "rank",
+        "location",
+        "trip_count",
+        "slot_trip_count",
+    )
 
 
 def rank_nightlife_by_local_clock(

@@ -61,6 +61,10 @@ class PartitionedTable:
         """Whether a change that named this batch has been completed."""
         return (self._applied / batch).exists()
 
+    def applied(self, prefix: str) -> list[str]:
+        """The sorted names of the completed batches that start with a prefix."""
+        return [name for name in self._applied.names() if name.startswith(prefix)]
+
     def create(self, rows: DataFrame, batch: str) -> None:
         """Start the table afresh from one batch, forgetting all earlier rows and batches."""
         write_table(self._conformed(rows), str(self._root), self._partition_by)

@@ -22,6 +22,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def relative_file_name(spark: SparkSession, root: str) -> Column:
     """The path of a scanned row's file below the root folder, or else the file's own name."""
     prefix = StoragePath(spark, root).absolute().rstrip("/") + "/"
-    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    uri = "_metadata.file_path"
+    path = F.expr(f"IF(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})")
     below_root = F.substr(path, F.lit(len(prefix) + 1))
     return F.when(path.startswith(prefix), below_root).otherwise(F.col("_metadata.file_name"))

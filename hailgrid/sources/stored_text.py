@@ -28,10 +28,10 @@ def read_stored_lines(spark: SparkSession, path: str, layout: Layout | None = No
     if is_table(path):
         lines = spark.read.schema(STORED_LINE_SCHEMA).parquet(path)
         return lines if layout is None else lines.filter(F.col("layout") == layout.name)
-    top_folder = F.regexp_extract("file_name", "^(?:layout=)?([^/]*)/", 1)
-    return read_lines(spark, path).withColumn(
-        "layout", top_folder if layout is None else F.lit(layout.name)
-    )
+    if layout is not None:
+        return read_lines(spark, path).withColumn("layout", F.lit(layout.name))
+    top_folder = F.expr("replace(substring_index(file_name, '/', 1), 'layout=')")
+    return compute_once(read_lines(spark, path), layout=top_folder)
 
 
 def parse_monthly_lines(lines: DataFrame) -> DataFrame:
@@ -76,14 +76,16 @@ def scan_ranking(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 
 
 def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``file_index, line_number, line`` from a folder of ``part-NNNNN`` text files."""
+    """Read ``file_index, line_number, line`` from text files written whole or in ordered parts."""
     lines = spark.read.text(path).selectExpr(
-        "CAST(substring_index(substring(_metadata.file_name, 6), '-', 1) AS INT) AS file_index",
+        "*",
+        "CAST(substring_index(substring(_metadata.file_name, 6), '-', 1) AS INT) AS part",
         "_metadata.file_block_start AS split_start",
-        "value AS line",
     )
-    numbered = number_blocks(lines, "line_number", "split_start", within=["file_index"])
-    return numbered.select("file_index", "line_number", "line")
+    if "file_index" not in lines.columns:
+        lines = lines.withColumn("file_index", F.col("part"))
+    numbered = number_blocks(lines, "line_number", ["part", "split_start"], within=["file_index"])
+    return numbered.selectExpr("file_index", "line_number", "value AS line")
 
 
 def _piece(index: int) -> str:

@@ -10,6 +10,7 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hailgrid.schema import FEED_SCHEMA, TRIP_SCHEMA
 
@@ -27,8 +28,14 @@ def is_table(path: str) -> bool:
 
 
 def scan_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table of typed trips, with any columns by which it is partitioned."""
-    return spark.read.schema(TRIP_SCHEMA).parquet(path)
+    """Read a table of typed trips, with any columns by which it is partitioned.
+
+    A table loaded from CSV also stores the ``hour``, which a trip can have without a whole time.
+    """
+    trips = spark.read.schema(f"{TRIP_SCHEMA.toDDL()}, hour INT").parquet(path)
+    if "year" not in trips.columns:
+        return trips.drop("hour")
+    return trips.withColumn("hour", F.coalesce("hour", F.hour("pickup_datetime")))
 
 
 def scan_feed(spark: SparkSession, path: str) -> DataFrame:
