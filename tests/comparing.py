@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -21,7 +22,8 @@ _SPARK_TYPES = {
 }
 
 
-def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
+@cache
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a data folder's tables.
 
     They are copied in, because Parquet statistics leave out NaN and would mislead its filters.
