@@ -46,6 +46,7 @@ JOBS: dict[str, Callable] = {
     "totals": archive.store_yearly_totals,
     "rerank": archive.rerank_totals,
     "month-sizes": archive.measure_monthly_text,
+    "file-balance": archive.compare_file_counts,
     "import-monthly": archive.import_monthly,
     "export-monthly": archive.export_monthly_routes,
     "load": ingest.load_csv,
@@ -58,6 +59,8 @@ JOBS: dict[str, Callable] = {
     "upsert": incremental.apply_deliveries,
     "restate-fares": incremental.restate_fares,
     "yearly-rankings": rankings.store_yearly_rankings,
+    "analyse-all": rankings.rank_csv_in_one_pass,
+    "ties": rankings.measure_ties_at_cut,
     "monthly-rankings": rankings.rank_routes_per_month,
     "moving-routes": rankings.rank_moving_routes,
     "destinations": rankings.rank_destinations,

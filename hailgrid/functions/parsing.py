@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hailgrid.schema import MONTHS
+
 # The accepted spellings. In Java patterns \d and \s match ASCII only.
 DECIMAL_PATTERN = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 INTEGER_PATTERN = r"^\s*+[+-]?\d++\s*+\z"
@@ -44,7 +46,7 @@ def parse_two_digits(text: str, allowed: range) -> Column:
 
 def parse_month(text: str) -> Column:
     """Read a month written ``01`` to ``12``."""
-    return parse_two_digits(text, range(1, 13))
+    return parse_two_digits(text, MONTHS)
 
 
 def slice_time_parts(text: str) -> dict[str, Column]:

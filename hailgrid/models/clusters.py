@@ -1,5 +1,7 @@
 """Clustering pickups into stands, and dropoff areas into kinds of daily rhythm."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def place_stands(
     """Place stands at the means of the pickups nearest to them, numbered from west to east.
 
     The search starts at the busiest areas and does most of its steps on one weighted point per
-    block. Only the last steps read the pickups themselves.
+    block. Only the last steps read the pickups. The result is never worse than the start.
     """
     plane = Space(dict(zip(PICKUP, km_per_degree, strict=True)))
     pickups = city_trips_of_year(trips, rules).select(*PICKUP, F.lit(1).alias("weight"))
@@ -50,7 +52,11 @@ def place_stands(
 
     rough = plane.cluster(blocks, start, stands, STAND_TOLERANCE_KM / 2)
     placed = plane.cluster(pickups, rough.means, stands, STAND_TOLERANCE_KM)
-    if placed.cost > plane.measure(pickups, start).cost:
+    # Pickups lie within half a diagonal of their block's mean on average, which bounds the cost of
+    # the start from below and mostly spares measuring it on the pickups.
+    blur = plane.distance((0, 0), (0.5, 0.5)) / 10**BLOCK_DECIMALS * math.sqrt(sum(placed.weights))
+    surely_better = math.sqrt(placed.cost) + blur <= math.sqrt(plane.measure(blocks, start).cost)
+    if not surely_better and placed.cost > plane.measure(pickups, start).cost:
         placed = plane.cluster(pickups, start, stands, STAND_TOLERANCE_KM)
     numbered = enumerate(zip(placed.centres, placed.weights), start=1)
     return small_table(

@@ -43,6 +43,11 @@ def cast_trips(raw: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     return checked.dropna(subset=list(required)).withColumns(typed).select(*raw.columns)
 
 
+def with_numbers(raw: DataFrame) -> DataFrame:
+    """Type the fare and the coordinates once, for many tests to come, keeping every line."""
+    return compute_once(raw, **{name: parse_double(name) for name in NUMERIC_FIELDS})
+
+
 def typed_trips(raw: DataFrame) -> DataFrame:
     """Turn raw lines into the eight typed trip columns and the time parts, faults and all."""
     return cast_trips(trip_records(raw)).select(*TRIP_COLUMNS, *TIME_PARTS)

@@ -14,6 +14,7 @@ MAX_BROADCAST_NODES = 2_000_000
 
 _WALK_STEPS_PER_CHECKPOINT = 10
 _HOPS_PER_CHECKPOINT = 4
+_MIN_LINKS_PER_TASK = 100_000
 # An extra node, equal to no cell, that holds the probability about to jump.
 _POOL = f"{-(1 << 63)}L"
 
@@ -61,8 +62,7 @@ def random_walk(edges: DataFrame, steps: int, follow: float) -> DataFrame:
         .agg(F.expr(f"{_POOL} AS dst"), F.expr("sum(chance * jump_chance) AS chance"))
     )
 
-    # Partitioned by target once, the links need no shuffle in steps whose scores are broadcast.
-    with cached(materialize(moves.unionByName(refills)).repartition("dst")) as links:
+    with cached(_by_target(moves.unionByName(refills))) as links:
         scores = links.filter(f"src = {_POOL}").selectExpr("dst AS src", "chance AS score")
         for step in range(1, steps + 1):
             arriving = links.join(sized_for_join(scores, node_count), "src").groupBy("dst")
@@ -80,9 +80,8 @@ def shortest_distances(edges: DataFrame, starts: DataFrame, node_count: int) ->
     """
     # A free edge from each node to itself carries what one hop found through the next hops.
     stays = edges.selectExpr("dst AS src", "dst", "0L AS length").distinct()
-    links = edges.select("src", "dst", "length").unionByName(stays).repartition("dst")
     best = materialize(starts.selectExpr("node", "distance", "true AS improved"))
-    with cached(links):
+    with cached(_by_target(edges.select(*stays.columns).union(stays))) as links:
         while best.filter("improved").count():
             reached = best.filter("improved").selectExpr("node AS src", "distance")
             for _ in range(_HOPS_PER_CHECKPOINT):
@@ -120,3 +119,10 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         )
         state = materialize(state.filter("arrived").unionByName(moved.drop("next")))
     return state.drop("arrived").withColumnRenamed("target", "root")
+
+
+def _by_target(links: DataFrame) -> DataFrame:
+    """Partition links by target once, so that steps with a broadcast vector need no shuffle."""
+    links = materialize(links)
+    most_tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return links.repartition(min(links.count() // _MIN_LINKS_PER_TASK + 1, most_tasks), "dst")

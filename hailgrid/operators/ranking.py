@@ -34,6 +34,14 @@ def top_k(
     return frame.withColumn("rank", rank).filter(f"rank <= {k:d}")
 
 
+def top_levels(frame: DataFrame, k: int, measure: str, within: Sequence[str]) -> DataFrame:
+    """Each group's ``k`` highest values of a measure, with ``rank, level_rows, rows_above``."""
+    levels = frame.groupBy(*within, measure).agg(F.count("*").alias("level_rows"))
+    from_top = Window.partitionBy(*within).orderBy("rank")
+    rows_above = F.sum("level_rows").over(from_top) - F.col("level_rows")
+    return top_k(levels, k, measure, [], within).withColumn("rows_above", rows_above)
+
+
 def top_k_of_few_groups(
     frame: DataFrame, k: int, measure: str, ties: Sequence[str], within: Sequence[str]
 ) -> DataFrame:
@@ -43,11 +51,8 @@ def top_k_of_few_groups(
     drop what lies below it. Reading the aggregate twice costs far less than rendering and sorting
     all of it.
     """
-    levels = frame.groupBy(*within, measure).agg(F.count("*").alias("level_rows"))
-    from_top = Window.partitionBy(*within).orderBy("rank")
-    rows_above = F.sum("level_rows").over(from_top) - F.col("level_rows")
-    reached = top_k(levels, k, measure, [], within).withColumn("rows_above", rows_above)
-    cuts = reached.filter(f"rows_above < {k:d}").groupBy(*within).agg(F.min(measure).alias("cut"))
+    reached = top_levels(frame, k, measure, within).filter(f"rows_above < {k:d}")
+    cuts = reached.groupBy(*within).agg(F.min(measure).alias("cut"))
     cuts = cuts.select(F.struct(*within).alias("cut_group"), "cut")
     joined = frame.join(F.broadcast(cuts), F.struct(*within) == F.col("cut_group"))
     return top_k(joined.filter(f"{measure} >= cut").drop(*cuts.columns), k, measure, ties, within)

@@ -53,13 +53,8 @@ class Analysis:
     place_trips: Callable[[DataFrame, Rules], DataFrame]
 
     def parse(self, lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-        """Turn CSV lines into the year's typed trips in which this analysis can read its fields.
-
-        A line of the year has it after a comma, so most other lines are never even split.
-        """
-        candidates = lines.filter(F.col("line").contains(f",{rules.year:04d}"))
-        records = filter_year(trip_records(split_trip_lines(candidates)), rules.year)
-        return cast_trips(records, required=self.fields)
+        """Turn CSV lines into the year's typed trips whose fields this analysis can read."""
+        return cast_trips(records_of_year(lines, rules.year), required=self.fields)
 
     def monthly(self, trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """The measure per month and place."""
@@ -92,6 +87,15 @@ class Analysis:
         return measured.select(*groups, place, layout.measure)
 
 
+def records_of_year(lines: DataFrame, year: int) -> DataFrame:
+    """Split the CSV lines that hold a trip of one year into text fields and time parts.
+
+    Such a line has the year after a comma, so most other lines are never even split.
+    """
+    candidates = lines.filter(F.col("line").contains(f",{year:04d}"))
+    return filter_year(trip_records(split_trip_lines(candidates)), year)
+
+
 def _routes(trips: DataFrame, rules: Rules) -> DataFrame:
     return with_route(filter_nonzero_coords(trips), rules.route_decimals)
 

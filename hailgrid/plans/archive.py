@@ -1,5 +1,7 @@
 """Working with the text that earlier runs stored: merging, re-ranking, importing and exporting."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from hailgrid.operators.aggregates import merged_measure, month_sizes
 from hailgrid.operators.ranking import top_k
 from hailgrid.plans.analyses import POPULAR_ROUTES
 from hailgrid.rules import DEFAULT_RULES, Rules
-from hailgrid.schema import ENDPOINTS
+from hailgrid.schema import ENDPOINTS, MONTHS
 from hailgrid.sinks.tables import replacing_writer, write_table
 from hailgrid.sinks.text import result_line, sink_monthly
 from hailgrid.sources.stored_text import (
@@ -23,6 +25,7 @@ from hailgrid.workspace import materialize, scratch_path
 
 LONG_RANKING = 100
 EXPORT_FILES = 8
+COMPARED_FILE_COUNTS = (6, 8, 12, 16)
 
 _MEASURES = ("trip_count", "max_fare")
 _KEY = ("endpoint", "place")
@@ -84,6 +87,29 @@ def measure_monthly_text(
     return month_sizes(read_stored_lines(spark, source, layout))
 
 
+def compare_file_counts(
+    spark: SparkSession,
+    source: str,
+    file_counts: Sequence[int] = COMPARED_FILE_COUNTS,
+    layout: Layout | None = None,
+) -> DataFrame:
+    """Show how evenly stored monthly text would fill each of several numbers of files.
+
+    Writing lasts as long as the largest file takes, so this finds a good file count without trial
+    runs. ``imbalance`` is the largest file's size over an even share; 1 is best.
+    """
+    months = measure_monthly_text(spark, source, layout).filter(F.col("month").isin(*MONTHS))
+    options = months.withColumn("files", F.explode(F.lit(sorted(set(file_counts)))))
+    sizes = options.groupBy("layout", "files", F.expr("(month - 1) % files")).agg(
+        F.sum("text_bytes").alias("file_bytes")
+    )
+    return sizes.groupBy("layout", "files").agg(
+        F.expr("CAST(count(*) AS INT) AS filled_files"),
+        F.expr("max(file_bytes) AS largest_file_bytes"),
+        F.expr("max(file_bytes) / sum(file_bytes) * files AS imbalance"),
+    )
+
+
 def import_monthly(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Convert monthly text of all layouts into the typed table ``monthly`` in the output folder.
 
@@ -139,3 +165,8 @@ def export_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines, bytes and files of each analysis's stored output per month."""
     return measure_monthly_text(spark, table_path(data_dir, "monthly_lines"))
+
+
+def monthly_file_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each analysis's monthly output would fill 6, 8, 12 and 16 files."""
+    return compare_file_counts(spark, table_path(data_dir, "monthly_lines"))

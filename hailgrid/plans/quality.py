@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions import conditions
-from hailgrid.functions.parsing import parse_double
-from hailgrid.operators.cleaning import NUMERIC_FIELDS
+from hailgrid.operators.cleaning import NUMERIC_FIELDS, with_numbers
 from hailgrid.operators.columns import compute_once, fan_out
 from hailgrid.operators.features import with_time_parts
 from hailgrid.rules import DEFAULT_RULES, Rules
@@ -48,7 +47,8 @@ def quarantine_lines(
         },
         otherwise="sound",
     )
-    judged = compute_once(_with_numbers(scan_trips_csv(spark, source)), reason=verdict)
+    raw = scan_trips_csv(spark, source, origin=True)
+    judged = compute_once(with_numbers(with_time_parts(raw)), reason=verdict)
     faulty = ~F.col("reason").isin("header", "sound")
     # Headers and sound lines lose their identity and collapse into a count before the shuffle,
     # so one pass over the input yields both the quarantine and the tally.
@@ -82,7 +82,7 @@ def count_rejections(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         },
     }
     outcomes = [_first_failure(checks[name], otherwise="kept").alias(name) for name in checks]
-    combinations = _with_numbers(raw).groupBy(*outcomes).count()
+    combinations = with_numbers(with_time_parts(raw)).groupBy(*outcomes).count()
     funnel = (
         combinations.unpivot("count", list(checks), "analysis", "outcome")
         .groupBy("analysis", "outcome")
@@ -148,12 +148,6 @@ def repeated_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_repeated_keys(read_trips(spark, data_dir))
 
 
-def _with_numbers(raw: DataFrame) -> DataFrame:
-    """Type the numeric fields and add the time parts, keeping every line."""
-    numbers = {name: parse_double(name) for name in NUMERIC_FIELDS}
-    return compute_once(with_time_parts(raw), **numbers)
-
-
 def _position_checks(coordinates: tuple[str, ...]) -> dict[str, Column]:
     return {
         "bad_coordinate": conditions.fits_grid(coordinates),

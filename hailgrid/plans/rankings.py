@@ -3,25 +3,28 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions import conditions
 from hailgrid.functions.grid import grid_text, snap_scaled
 from hailgrid.functions.measures import counted_fare, trip_count
+from hailgrid.operators.cleaning import with_numbers
 from hailgrid.operators.columns import compute_once
 from hailgrid.operators.features import with_location, with_route
-from hailgrid.operators.ranking import top_k, top_k_of_few_groups
+from hailgrid.operators.ranking import top_k, top_k_of_few_groups, top_levels
 from hailgrid.operators.selection import (
     city_dropoffs,
     city_trips_of_year,
     dated_trips,
     routed_trips_of_year,
 )
+from hailgrid.plans.analyses import records_of_year
 from hailgrid.rules import DEFAULT_RULES, DEFAULT_TOP_K, Rules
 from hailgrid.schema import BOTH_ENDS, CELL, DESTINATION, DROPOFF, ORIGIN, PICKUP, ROUTE
 from hailgrid.sinks.tables import write_table
-from hailgrid.sources.tables import read_trips
+from hailgrid.sources.lines import read_lines
+from hailgrid.sources.tables import read_trips, table_path
 from hailgrid.workspace import scratch_path
 
 LOCAL_ZONE = "America/New_York"
@@ -78,6 +81,38 @@ def store_yearly_rankings(
     return write_table(rank_every_year(trips, k, rules), output, ["year"])
 
 
+def rank_csv_in_one_pass(
+    spark: SparkSession, source: str, k: int = DEFAULT_TOP_K, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The year's top ``k`` of all four analyses, reading the raw CSV once instead of four times."""
+    records = records_of_year(read_lines(spark, source, origin=False), rules.year)
+    measures = measure_all_places(with_numbers(records.dropna(subset="month")), rules)
+    ranked = top_k_of_few_groups(measures, k, "measure", ["place"], within=["ranking"])
+    return ranked.select("ranking", "rank", "place", "measure")
+
+
+def measure_ties_at_cut(
+    trips: DataFrame, k: int = DEFAULT_TOP_K, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """For every year's rankings, how far the last places are decided by the tie-break alone.
+
+    ``tied_places`` share the ``cut_measure`` of the last rank, and only ``tied_ranked`` of them
+    make the top ``k``. ``next_measure`` is the best one below, null if there is none.
+    """
+    group = ["year", "ranking"]
+    measures = measure_all_places(dated_trips(trips), rules, by=["year"])
+    next_measure = F.lead("measure").over(Window.partitionBy(*group).orderBy("rank"))
+    levels = top_levels(measures, k + 1, "measure", group).withColumn("next_measure", next_measure)
+    at_cut = f"rows_above < {k:d} AND (rows_above + level_rows >= {k:d} OR next_measure IS NULL)"
+    return levels.filter(at_cut).selectExpr(
+        *group,
+        "measure AS cut_measure",
+        "level_rows AS tied_places",
+        f"CAST(least(level_rows, {k:d} - rows_above) AS INT) AS tied_ranked",
+        "next_measure",
+    )
+
+
 def rank_routes_per_month(
     trips: DataFrame, k: int = DEFAULT_TOP_K, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -177,6 +212,16 @@ def all_rankings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_yearly_rankings(read_trips(spark, data_dir), scratch_path(spark, "rankings"))
 
 
+def all_rankings_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top five of all four analyses, from a single pass over the raw CSV."""
+    return rank_csv_in_one_pass(spark, table_path(data_dir, "trip_lines"))
+
+
+def ranking_cut_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many places tie for the last ranks of each top five, to tell firm lists from chance."""
+    return measure_ties_at_cut(read_trips(spark, data_dir))
+
+
 def top_routes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most travelled and five most expensive routes of each month."""
     return rank_routes_per_month(read_trips(spark, data_dir))

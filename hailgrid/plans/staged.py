@@ -21,7 +21,8 @@ from hailgrid.plans.analyses import (
     Analysis,
 )
 from hailgrid.rules import DEFAULT_MONTHLY_FILES, DEFAULT_RULES, DEFAULT_TOP_K, Rules
-from hailgrid.sinks.text import sink_monthly, sink_ranking, sink_totals
+from hailgrid.schema import MONTHS
+from hailgrid.sinks.text import monthly_file_pattern, sink_monthly, sink_ranking, sink_totals
 from hailgrid.sources.lines import read_lines
 from hailgrid.sources.stored_text import read_stored_lines, scan_monthly, scan_ranking, scan_totals
 from hailgrid.sources.tables import table_path
@@ -45,10 +46,7 @@ def run_monthly_stage(
 ) -> DataFrame:
     """Aggregate trip CSV per month into sorted text files, and return the rows as stored."""
     require_apart(spark, source, output)
-    filled_files = min(max(files, 1), 12)
-    parts = math.ceil(StoragePath(spark, source).size() / (filled_files * SOURCE_BYTES_PER_PART))
-    trips = analysis.parse(read_lines(spark, source), rules)
-    sink_monthly(analysis.monthly(trips, rules), output, analysis.layout, files, max(parts, 1))
+    _store_monthly(spark, analysis, source, output, files, rules)
     return scan_monthly(spark, output, analysis.layout)
 
 
@@ -83,12 +81,10 @@ def run_analysis(
     """
     require_apart(spark, source, output)
     monthly_path = f"{output}/monthly"
-    run_monthly_stage(spark, analysis, source, monthly_path, files, rules)
-    ranking = run_ranking_stage(spark, analysis.layout, monthly_path, output, k)
-    sizes = month_sizes(read_stored_lines(spark, monthly_path, analysis.layout))
-    for month, lines, size in sorted(sizes.select("month", "row_count", "text_bytes").collect()):
-        log.info("%s, month %02d: %d lines, %d bytes", analysis.layout.name, month, lines, size)
-    return ranking
+    _store_monthly(spark, analysis, source, monthly_path, files, rules)
+    for month, size in sorted(_bytes_per_month(spark, monthly_path, analysis.layout, files)):
+        log.info("%s, month %02d: %d bytes", analysis.layout.name, month, size)
+    return run_ranking_stage(spark, analysis.layout, monthly_path, output, k)
 
 
 def popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +147,26 @@ def top_nightlife_from_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranking_stage(spark, data_dir, layouts.NIGHTLIFE)
 
 
+def _store_monthly(
+    spark: SparkSession, analysis: Analysis, source: str, output: str, files: int, rules: Rules
+) -> None:
+    filled_files = min(max(files, 1), len(MONTHS))
+    parts = math.ceil(StoragePath(spark, source).size() / (filled_files * SOURCE_BYTES_PER_PART))
+    trips = analysis.parse(read_lines(spark, source, origin=False), rules)
+    sink_monthly(analysis.monthly(trips, rules), output, analysis.layout, files, max(parts, 1))
+
+
+def _bytes_per_month(
+    spark: SparkSession, path: str, layout: layouts.Layout, files: int
+) -> list[tuple[int, int]]:
+    """Months with files of their own are measured without reading them."""
+    if files < len(MONTHS):
+        sizes = month_sizes(read_stored_lines(spark, path, layout))
+        return sizes.select("month", "text_bytes").collect()
+    folder = StoragePath(spark, path)
+    return [(month, (folder / monthly_file_pattern(month - 1)).size()) for month in MONTHS]
+
+
 def _both_stages(spark: SparkSession, data_dir: str, analysis: Analysis) -> DataFrame:
     output = scratch_path(spark, analysis.layout.name)
     return run_analysis(spark, analysis, table_path(data_dir, "trip_lines"), output)

@@ -164,7 +164,7 @@ def location_ranking_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_trips_csv(spark, table_path(data_dir, "trip_lines"))
+    return scan_trips_csv(spark, table_path(data_dir, "trip_lines"), origin=True)
 
 
 def _totals(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:

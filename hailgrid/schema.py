@@ -59,5 +59,6 @@ CELL = ("lon", "lat")
 
 ENDPOINTS = ("PICKUP", "DROPOFF")
 
+MONTHS = range(1, 13)
 # The month number of rows that cover a whole year.
 WHOLE_YEAR = 0

@@ -35,7 +35,7 @@ class PartitionedTable:
         self._applied = self._root / "_applied"
         self._partition_by = list(partition_by)
         self._empty = small_table(spark, [], schema)
-        for change in self._staged.names():
+        for change in self._staged.glob("*"):
             if (self._staged / change / "ready").exists() and not self.has_applied(change):
                 self._publish(change)
 
@@ -48,6 +48,11 @@ class PartitionedTable:
         reader = self._spark.read.schema(self._empty.schema).option("basePath", str(self._root))
         return reader.parquet(*paths).select(*self._empty.columns)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that :meth:`append` stored for one batch."""
+        levels = [f"{name}=*" for name in self._partition_by[:-1]]
+        return self.read(self._root.glob("/".join([*levels, f"batch={batch_id:d}"])))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which some rows belong."""
         levels = (
@@ -62,8 +67,8 @@ class PartitionedTable:
         return (self._applied / batch).exists()
 
     def applied(self, prefix: str) -> list[str]:
-        """The sorted names of the completed batches that start with a prefix."""
-        return [name for name in self._applied.names() if name.startswith(prefix)]
+        """The names of the completed batches that start with a prefix."""
+        return self._applied.glob(f"{prefix}*")
 
     def create(self, rows: DataFrame, batch: str) -> None:
         """Start the table afresh from one batch, forgetting all earlier rows and batches."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.layouts import KEY_SEPARATOR, LABEL_SEPARATOR, VALUE_SEPARATOR, Layout
 from hailgrid.rules import DEFAULT_MONTHLY_FILES
+from hailgrid.schema import MONTHS
 from hailgrid.sinks.tables import replacing_writer
 
 
@@ -37,7 +38,7 @@ def sink_monthly(
         F.expr(f"(month - 1) % {files:d} AS file_index"),
         result_line(key, KEY_SEPARATOR, layout.measure),
     )
-    filled_files = min(files, 12)
+    filled_files = min(files, len(MONTHS))
     if parts_per_file == 1:
         whole = lines.repartitionById(filled_files, "file_index").select("line")
         replacing_writer(whole.sortWithinPartitions("line")).text(path)
@@ -47,6 +48,11 @@ def sink_monthly(
         replacing_writer(ordered, ["file_index"]).text(path)
 
 
+def monthly_file_pattern(index: int) -> str:
+    """A glob pattern for one file that :func:`sink_monthly` wrote, whole or in parts."""
+    return f"{{part-{index:05d}-*,file_index={index}}}"
+
+
 def sink_totals(totals: DataFrame, path: str, layout: Layout) -> None:
     """Write yearly totals, unordered, from as many tasks as hold them."""
     lines = totals.select(result_line(layout.keys, KEY_SEPARATOR, layout.measure))
@@ -55,6 +61,6 @@ def sink_totals(totals: DataFrame, path: str, layout: Layout) -> None:
 
 def sink_ranking(ranking: DataFrame, path: str, layout: Layout) -> None:
     """Write a top-K list as one file in rank order, dropoffs before pickups."""
-    ordered = ranking.repartition(1).sortWithinPartitions(*layout.ranked_within, "rank")
+    ordered = ranking.coalesce(1).sortWithinPartitions(*layout.ranked_within, "rank")
     lines = ordered.select(result_line(layout.keys, LABEL_SEPARATOR, layout.measure))
     replacing_writer(lines).text(path)

@@ -17,6 +17,8 @@ from hailgrid.sources.lines import read_lines
 from hailgrid.sources.tables import is_table
 
 _HAS_ENDPOINT = f"layout = '{LOCATIONS.name}'"
+_KEY = "get(tokens, 0)"
+_VALUE = "get(tokens, 1)"
 
 
 def read_stored_lines(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
@@ -52,26 +54,26 @@ def parse_total_lines(lines: DataFrame) -> DataFrame:
     return _parse(
         lines,
         endpoint=F.expr(f"IF({_HAS_ENDPOINT}, {_piece(0)}, NULL)"),
-        place=F.expr(f"IF({_HAS_ENDPOINT}, {_piece(1)}, key)"),
+        place=F.expr(f"IF({_HAS_ENDPOINT}, {_piece(1)}, {_KEY})"),
     )
 
 
 def scan_monthly(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read one layout's monthly results as month, keys and measure, skipping unreadable lines."""
-    parsed = parse_monthly_lines(read_stored_lines(spark, path, layout))
+    parsed = parse_monthly_lines(_bare_lines(spark, path, layout))
     return _readable_rows(parsed, layout).select("month", *layout.keys, layout.measure)
 
 
 def scan_totals(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read one layout's yearly totals as keys and measure, skipping unreadable lines."""
-    parsed = parse_total_lines(read_stored_lines(spark, path, layout))
+    parsed = parse_total_lines(_bare_lines(spark, path, layout))
     return _readable_rows(parsed, layout).select(*layout.keys, layout.measure)
 
 
 def scan_ranking(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read a stored ranking as keys and measure."""
     as_total = F.replace(F.col("line"), F.lit(LABEL_SEPARATOR), F.lit(KEY_SEPARATOR))
-    parsed = parse_total_lines(read_stored_lines(spark, path, layout).withColumn("line", as_total))
+    parsed = parse_total_lines(_bare_lines(spark, path, layout).withColumn("line", as_total))
     return _readable_rows(parsed, layout).select(*layout.keys, layout.measure)
 
 
@@ -88,32 +90,36 @@ def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("file_index", "line_number", "value AS line")
 
 
+def _bare_lines(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    if is_table(path):
+        lines = read_stored_lines(spark, path, layout)
+    else:
+        lines = read_lines(spark, path, origin=False)
+    return lines.select("line", F.lit(layout.name).alias("layout"))
+
+
 def _piece(index: int) -> str:
     return f"nullif(get(pieces, {index}), '')"
 
 
 def _parse(lines: DataFrame, **key_parts: Column) -> DataFrame:
+    tokenized = compute_once(lines, tokens=F.expr(r"regexp_extract_all(line, r'\S++', 0)"))
     # A key holds no white space, so its separator can become a space. Splitting at a single
     # character saves compiling a pattern for every line.
-    tokens = compute_once(
-        lines.withColumn("key", F.regexp_extract("line", r"^\s*+(\S++)", 1)),
-        pieces=F.expr(f"split(replace(key, '{KEY_SEPARATOR}', ' '), ' ', 4)"),
-        value=F.regexp_extract("line", r"^\s*+\S++\s++(\S++)", 1),
-        key=F.col("key"),
-    )
+    pieces = F.expr(f"split(replace({_KEY}, '{KEY_SEPARATOR}', ' '), ' ', 4)")
     counting = [name for name in LAYOUTS if name != FARES.name]
     parsed = compute_once(
-        tokens,
+        tokenized.withColumn("pieces", pieces),
         **key_parts,
-        trip_count=F.when(F.col("layout").isin(counting), parse_integer("value")),
-        max_fare=F.when(F.col("layout") == FARES.name, parse_double("value")),
+        trip_count=F.when(F.col("layout").isin(counting), parse_integer(_VALUE)),
+        max_fare=F.when(F.col("layout") == FARES.name, parse_double(_VALUE)),
     )
     readable = F.expr(
         f"""place IS NOT NULL
         AND (endpoint IS NOT NULL OR NOT {_HAS_ENDPOINT})
         AND (trip_count IS NOT NULL OR max_fare IS NOT NULL)"""
     )
-    return parsed.withColumn("readable", readable).drop("key", "pieces", "value")
+    return parsed.withColumn("readable", readable).drop("tokens", "pieces")
 
 
 def _readable_rows(parsed: DataFrame, layout: Layout) -> DataFrame:

@@ -23,6 +23,9 @@ def split_trip_lines(lines: DataFrame) -> DataFrame:
     return split.selectExpr("*", *named, "size(fields) AS field_count").drop("fields")
 
 
-def scan_trips_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read trip CSV from a file, a folder or a table of lines, as text fields."""
-    return split_trip_lines(read_lines(spark, path))
+def scan_trips_csv(spark: SparkSession, path: str, origin: bool = False) -> DataFrame:
+    """Read trip CSV from a file, a folder or a table of lines, as text fields.
+
+    With ``origin``, each line also has its ``line_id`` and ``file_name``.
+    """
+    return split_trip_lines(read_lines(spark, path, origin))

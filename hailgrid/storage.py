@@ -34,11 +34,11 @@ class StoragePath:
     def is_file(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a pattern, relative to the folder."""
+        matches = self._fs.globStatus((self / pattern)._path) or []
+        prefix = self.absolute().rstrip("/") + "/"
+        return [match.getPath().toString().removeprefix(prefix) for match in matches]
 
     def size(self) -> int:
         """The bytes stored under this path, which may be a glob pattern."""

@@ -43,7 +43,7 @@ class TripLoader(StreamJob):
         raw = split_trip_lines(batch)
         self.trips.append(cast_trips(trip_records(raw)), batch_id)
         # The ledger counts the rows that were stored, so the two cannot disagree.
-        loaded = self.trips.read().filter(F.col("batch") == batch_id)
+        loaded = self.trips.read_batch(batch_id)
         kind = F.when(is_header(), "header").when(is_short(), "short").alias("kind")
         with cached(raw.select("file_name", "line", kind).dropna(subset="kind")) as skipped:
             self.quarantine.append(skipped.filter("kind = 'short'"), batch_id)

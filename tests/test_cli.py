@@ -42,7 +42,8 @@ def test_a_report_on_a_loaded_table_is_stored_as_parquet(spark, edge_csv, output
     assert cli.main(["load", edge_csv, f"{output}/trips"]) == 0
     assert cli.main(["precisions", f"{output}/trips", f"{output}/report", "--precisions", "1"]) == 0
     report = spark.read.parquet(f"{output}/report")
-    assert report.select("decimals", "top_trip_count").collect() == [(1, 6)]
+    # Six trips share the route, but reports leave out the one without a whole pickup time.
+    assert report.select("decimals", "top_trip_count").collect() == [(1, 5)]
 
 
 def test_a_stream_catches_up_and_stops(spark, small_dir, output):

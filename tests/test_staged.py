@@ -12,6 +12,7 @@ from hailgrid.plans.analyses import ANALYSES, NIGHTLIFE_SPOTS, POPULAR_LOCATIONS
 from hailgrid.plans.ingest import load_csv
 from hailgrid.rules import Box, Rules
 from hailgrid.sources.tables import read_trips, scan_trips
+from tests.brute_force import grouped
 from tests.comparing import assert_same_rows
 from tests.edge_cases import CSV_LINES, RANKING_LINES
 from tests.samples import data_files, trip, trip_frame, write_lines, written_lines
@@ -95,11 +96,17 @@ def test_a_rerun_replaces_all_earlier_output(spark, year_csv, edge_csv, output):
     assert written_lines(f"{output}/ranking") == RANKING_LINES["routes"]
 
 
-def test_the_size_of_each_month_is_reported(spark, year_csv, output, caplog):
+@pytest.mark.parametrize(("files", "bytes_per_part"), [(12, 10**9), (12, 50), (5, 10**9)])
+def test_the_size_of_each_month_is_reported(
+    spark, edge_csv, output, caplog, monkeypatch, files, bytes_per_part
+):
+    monkeypatch.setattr(staged, "SOURCE_BYTES_PER_PART", bytes_per_part)
     with caplog.at_level(logging.INFO, "hailgrid"):
-        staged.run_analysis(spark, POPULAR_ROUTES, year_csv, output)
-    for month, file in enumerate(data_files(f"{output}/monthly"), start=1):
-        assert f"month {month:02d}: 3 lines, {file.stat().st_size} bytes" in caplog.text
+        staged.run_analysis(spark, POPULAR_ROUTES, edge_csv, output, files)
+    months = grouped((line[:2], len(line) + 1) for line in written_lines(f"{output}/monthly"))
+    assert len(months) == 6
+    for month, sizes in months.items():
+        assert f"month {month}: {sum(sizes)} bytes" in caplog.text
 
 
 def test_the_ranking_stage_tolerates_edited_text(spark, tmp_path, output):
