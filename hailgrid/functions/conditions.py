@@ -48,7 +48,7 @@ def nonzero(coordinates: Sequence[str]) -> Column:
 def fits_grid(coordinates: Sequence[str]) -> Column:
     """Whether all coordinates can be snapped. Spark sorts NaN above every limit."""
     limit = double(COORDINATE_LIMIT)
-    return F.expr(" AND ".join(f"{name} > -{limit} AND {name} < {limit}" for name in coordinates))
+    return F.expr(" AND ".join(f"abs({name}) < {limit}" for name in coordinates))
 
 
 def has_route() -> Column:
@@ -69,7 +69,10 @@ def in_box(coordinates: Sequence[str], box: Box) -> Column:
 
 def in_city(coordinates: Sequence[str], rules: Rules) -> Column:
     """Whether positions are recorded and lie in the city's box."""
-    return nonzero(coordinates) & in_box(coordinates, rules.box)
+    box = rules.box
+    inside = in_box(coordinates, box)
+    admits_zero = box.west <= 0 <= box.east or box.south <= 0 <= box.north
+    return inside & nonzero(coordinates) if admits_zero else inside
 
 
 def valid_fare(rules: Rules) -> Column:

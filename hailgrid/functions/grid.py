@@ -18,31 +18,29 @@ _ID_BITS = 32
 _ID_LATITUDE_OFFSET = 1 << (_ID_BITS - 1)
 
 
-def snap(value: str, decimals: int) -> Column:
-    """Round a double's shortest decimal form, half away from zero, to whole grid steps."""
-    return snap_scaled(value, str(10**decimals))
-
-
-def snap_scaled(value: str, scale: str) -> Column:
-    """Like :func:`snap`, with the steps per unit, a power of ten, given by a column or literal.
+def snap_degrees(value: str, decimals: int) -> Column:
+    """Round a coordinate on the globe to whole grid steps: half away from zero, as its text reads.
 
     Scaling and rounding in binary gets ties such as -73.987005 wrong, and a cast to decimal goes
     through text. Comparing the value with the double nearest to the tie gives the decimal answer
-    in plain arithmetic, five times faster; only huge values take the cast.
+    in plain arithmetic, five times faster.
 
-    Values that do not fit the grid must be filtered out or masked. They give 0 rather than null,
-    because joins on nullable keys make Catalyst repeat the whole expression in a null filter.
+    Values that do not fit the grid must be filtered out or masked. Null gives 0, because joins on
+    nullable keys make Catalyst repeat the whole expression in a null filter.
     """
-    below = f"floor({value} * {scale})"
-    side_of_tie = f"signum({value} - ({below} + 0.5D) / {scale})"
-    by_arithmetic = f"{below} + IF(2 * {side_of_tie} > -signum({value}), 1, 0)"
-    by_cast = f"try_cast(round(try_cast({value} AS DECIMAL(24, 10)) * {scale}) AS BIGINT)"
-    return F.expr(f"nvl(IF(abs({value}) < {_EXACT_TIE_LIMIT}, {by_arithmetic}, {by_cast}), 0)")
+    return F.expr(f"nvl({_nearest_step(value, str(10**decimals))}, 0)")
+
+
+def snap(value: str, decimals: int) -> Column:
+    """Like :func:`snap_degrees`, for values of any size that fits the grid."""
+    return snap_scaled(value, str(10**decimals))
 
 
-def snap_all(values: Sequence[str], names: Sequence[str], decimals: int) -> list[Column]:
-    """Snap several coordinates, giving each result a name."""
-    return [snap(value, decimals).alias(name) for value, name in zip(values, names, strict=True)]
+def snap_scaled(value: str, scale: str) -> Column:
+    """Like :func:`snap`, with the steps per unit, a power of ten, given by a column or literal."""
+    by_arithmetic = _nearest_step(value, scale)
+    by_cast = f"try_cast(round(try_cast({value} AS DECIMAL(24, 10)) * {scale}) AS BIGINT)"
+    return F.expr(f"nvl(IF(abs({value}) < {_EXACT_TIE_LIMIT}, {by_arithmetic}, {by_cast}), 0)")
 
 
 def grid_text(steps: Sequence[str], decimals: int) -> Column:
@@ -73,3 +71,9 @@ def cell_id_steps(node: str) -> tuple[str, str]:
 def cell_id_text(node: str, decimals: int) -> Column:
     """Render a cell packed by :func:`cell_id`."""
     return grid_text(cell_id_steps(node), decimals)
+
+
+def _nearest_step(value: str, scale: str) -> str:
+    below = f"floor({value} * {scale})"
+    side_of_tie = f"signum({value} - ({below} + 0.5D) / {scale})"
+    return f"{below} + IF(2 * {side_of_tie} > -signum({value}), 1, 0)"

@@ -16,7 +16,7 @@ from hailgrid.functions.grid import cell_id
 from hailgrid.functions.measures import trip_km
 from hailgrid.operators.cleaning import filter_fare_range
 from hailgrid.operators.columns import compute_once, fan_out
-from hailgrid.operators.features import with_route
+from hailgrid.operators.features import with_city_route
 from hailgrid.operators.joins import Lookup
 from hailgrid.operators.selection import city_trips
 from hailgrid.rules import AREA_DECIMALS, DEFAULT_RULES, Rules
@@ -43,7 +43,7 @@ _OBSERVATION = ("aspect", "context", "value")
 
 def describe_trips(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The trips that pass all fixed rules, with their ``km`` and the columns of the aspects."""
-    paid = with_route(filter_fare_range(city_trips(trips, rules), rules), AREA_DECIMALS)
+    paid = with_city_route(filter_fare_range(city_trips(trips, rules), rules), AREA_DECIMALS)
     return compute_once(
         paid.withColumn("km", trip_km()),
         everywhere=F.lit(0),

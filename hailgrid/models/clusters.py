@@ -5,13 +5,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hailgrid.functions.grid import grid_text, snap_all
+from hailgrid.functions.grid import grid_text, snap_degrees
 from hailgrid.functions.measures import trip_count
-from hailgrid.operators.features import with_location
+from hailgrid.operators.features import with_city_cell
 from hailgrid.operators.kmeans import Clustering, Space
 from hailgrid.operators.selection import city_trips, city_trips_of_year
 from hailgrid.rules import AREA_DECIMALS, BLOCK_DECIMALS, DEFAULT_RULES, Rules
-from hailgrid.schema import CELL, DROPOFF, ORIGIN, PICKUP
+from hailgrid.schema import CELL, DROPOFF, PICKUP
 from hailgrid.sources.tables import read_trips
 from hailgrid.workspace import materialize, small_table
 
@@ -42,9 +42,10 @@ def place_stands(
     plane = Space(dict(zip(PICKUP, km_per_degree, strict=True)))
     pickups = city_trips_of_year(trips, rules).select(*PICKUP, F.lit(1).alias("weight"))
     blocks = materialize(
-        pickups.groupBy(
-            *snap_all(PICKUP, CELL, AREA_DECIMALS), *snap_all(PICKUP, ORIGIN, BLOCK_DECIMALS)
-        ).agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in PICKUP))
+        with_city_cell(pickups, PICKUP, AREA_DECIMALS)
+        .groupBy(*CELL, *(snap_degrees(name, BLOCK_DECIMALS) for name in PICKUP))
+        .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in PICKUP))
+        .select(*CELL, *PICKUP, "weight")
     )
     areas = blocks.groupBy(*CELL).agg(F.sum("weight").alias("weight"))
     busiest = areas.orderBy(F.desc("weight"), *CELL).take(stands)
@@ -80,7 +81,7 @@ def cluster_daily_rhythms(
     """
     # Declared non-null, which keeps the generated distance code small enough for the JIT compiler.
     shares = (f"nvl(count_if(hour = {hour}) / count(*), 0) AS share_{hour}" for hour in range(24))
-    cells = with_location(city_trips(trips, rules), DROPOFF, decimals).groupBy(*CELL)
+    cells = with_city_cell(city_trips(trips, rules), DROPOFF, decimals).groupBy(*CELL)
     name = grid_text(CELL, decimals).alias("cell")
     profiles = cells.agg(name, trip_count(), *map(F.expr, shares))
     profiles = materialize(

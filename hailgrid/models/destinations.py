@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hailgrid.functions.conditions import holds, picked_up_before
 from hailgrid.functions.grid import grid_text
 from hailgrid.models.evaluation import Evaluation, report
-from hailgrid.operators.features import with_route
+from hailgrid.operators.features import with_city_route
 from hailgrid.operators.joins import Lookup
 from hailgrid.operators.ranking import top_k
 from hailgrid.operators.selection import city_trips
@@ -36,7 +36,7 @@ _CONTEXT = ("pickup_cell", "period")
 
 def with_areas(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """City trips with their ``pickup_cell``, ``dropoff_cell`` and ``period`` of the day."""
-    return with_route(city_trips(trips, rules), AREA_DECIMALS).select(
+    return with_city_route(city_trips(trips, rules), AREA_DECIMALS).select(
         "*", *_cells(), F.expr(f"CAST(hour div {HOURS_PER_PERIOD} AS INT) AS period")
     )
 

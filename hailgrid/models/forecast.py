@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hailgrid.functions.conditions import picked_up_before
 from hailgrid.functions.grid import grid_text
 from hailgrid.models.evaluation import Evaluation, report
-from hailgrid.operators.features import with_location
+from hailgrid.operators.features import with_city_cell
 from hailgrid.operators.selection import city_trips
 from hailgrid.rules import AREA_DECIMALS, DEFAULT_RULES, Rules
 from hailgrid.schema import CELL, PICKUP
@@ -37,7 +37,7 @@ def forecast_december(
     The baseline spreads each area's earlier daily rate evenly over the hours.
     """
     known = city_trips(trips.filter(picked_up_before(date(rules.year + 1, 1, 1))), rules)
-    pickups = with_location(known, PICKUP, decimals)
+    pickups = with_city_cell(known, PICKUP, decimals)
     counts = materialize(pickups.groupBy("year", "month", *CELL, "hour").count())
     length_ratio = _DECEMBER_DAYS / (365 + calendar.isleap(rules.year) - _DECEMBER_DAYS)
     season = _december_factor(counts.filter(F.col("year") < rules.year), length_ratio)

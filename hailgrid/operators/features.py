@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from hailgrid.functions.conditions import fits_grid
-from hailgrid.functions.grid import snap_all, snap_scaled
+from hailgrid.functions.grid import snap, snap_degrees, snap_scaled
 from hailgrid.functions.parsing import slice_time_parts
 from hailgrid.operators.columns import fan_out
 from hailgrid.rules import DEFAULT_RULES
@@ -35,14 +35,28 @@ def with_route(trips: DataFrame, decimals: int = DEFAULT_RULES.route_decimals) -
 
     Trips with a missing, NaN or huge coordinate have no route and are dropped.
     """
-    return trips.filter(fits_grid(BOTH_ENDS)).select("*", *snap_all(BOTH_ENDS, ROUTE, decimals))
+    steps = (snap(value, decimals).alias(name) for value, name in zip(BOTH_ENDS, ROUTE))
+    return trips.filter(fits_grid(BOTH_ENDS)).select("*", *steps)
 
 
 def with_location(
     trips: DataFrame, position: Sequence[str], decimals: int = DEFAULT_RULES.location_decimals
 ) -> DataFrame:
     """Add one position as grid steps ``lon, lat``, dropping trips where it cannot be snapped."""
-    return trips.filter(fits_grid(position)).select("*", *snap_all(position, CELL, decimals))
+    steps = (snap(value, decimals).alias(name) for value, name in zip(position, CELL))
+    return trips.filter(fits_grid(position)).select("*", *steps)
+
+
+def with_city_route(trips: DataFrame, decimals: int) -> DataFrame:
+    """A cheaper :func:`with_route` for trips whose ends are known to lie in the city."""
+    steps = (snap_degrees(value, decimals).alias(name) for value, name in zip(BOTH_ENDS, ROUTE))
+    return trips.select("*", *steps)
+
+
+def with_city_cell(trips: DataFrame, position: Sequence[str], decimals: int) -> DataFrame:
+    """A cheaper :func:`with_location` for a position that is known to lie in the city."""
+    steps = (snap_degrees(value, decimals).alias(name) for value, name in zip(position, CELL))
+    return trips.select("*", *steps)
 
 
 def at_precisions(
@@ -69,5 +83,5 @@ def unpivot_endpoints(trips: DataFrame) -> DataFrame:
 
 
 def endpoint_visits(trips: DataFrame, decimals: int) -> DataFrame:
-    """Turn each trip into a visit to each of its ends, with ``endpoint, lon, lat``."""
-    return with_location(unpivot_endpoints(trips), POSITION, decimals).drop(*POSITION)
+    """Turn each city trip into a visit to each of its ends, with ``endpoint, lon, lat``."""
+    return with_city_cell(unpivot_endpoints(trips), POSITION, decimals).drop(*POSITION)

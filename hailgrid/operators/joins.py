@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType
 
 from hailgrid.operators.sketches import maybe_frequent
 from hailgrid.workspace import materialize
@@ -14,7 +14,7 @@ HOT_KEY_SHARE = 0.001
 
 
 class Lookup:
-    """A table of flat columns with one row per key, computed once and measured for joining.
+    """A table with one row per key, computed once and measured for joining.
 
     A table within the size limit is broadcast. Of a larger one only the rows of the at most 1,000
     hot keys are, and the other keys, none with over a thousandth of the rows, meet in a shuffle.
@@ -38,6 +38,10 @@ class Lookup:
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    widths = [str(8 * (len(table.columns) + 1))] + [f"nvl(octet_length({t}), 0)" for t in texts]
+    """Eight bytes per row and field, and for all but numbers the length of their text on top."""
+    widths = [str(8 * (len(table.columns) + 1))] + [
+        f"nvl(octet_length(CAST({field.name} AS STRING)), 0)"
+        for field in table.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
     return table.selectExpr(f"nvl(sum({' + '.join(widths)}), 0)").first()[0]

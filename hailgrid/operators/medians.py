@@ -1,25 +1,36 @@
-"""Exact fare statistics per group, medians included."""
+"""Exact fare statistics per group, medians included.
+
+Trips are first counted per key and fare, so the busiest group is ordered as one row per distinct
+fare rather than one per trip: at most 200,000 rows for fares in cents up to 2,000. Where fares are
+more varied than that, each group is also split into ranges of fares.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailgrid.workspace import materialize
+
+MAX_FARES_PER_TASK = 1_000_000
+
+
+def has_few_fares(trips: DataFrame) -> bool:
+    """Whether one task can order all different fares. On a table this reads a single column."""
+    return trips.select(F.approx_count_distinct("fare_amount")).first()[0] <= MAX_FARES_PER_TASK
+
 
-def fare_statistics(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fare_statistics(trips: DataFrame, keys: Sequence[str], few_fares: bool = False) -> DataFrame:
     """Per key: ``trip_count``, ``total_fare``, ``min_fare``, ``max_fare`` and the middle fares.
 
-    ``lower_median`` and ``upper_median`` are equal for an odd count. Trips are first counted per
-    key and fare, so the busiest group is ordered as one row per distinct fare rather than one per
-    trip: at most 200,000 rows for fares in cents up to 2,000.
+    ``lower_median`` and ``upper_median`` are equal for an odd count. Keys must not be null.
+    ``few_fares``, as found by :func:`has_few_fares`, saves splitting the groups.
     """
     fares = trips.groupBy(*keys, "fare_amount").agg(F.count("*").alias("times"))
-    ascending = Window.partitionBy(*keys).orderBy("fare_amount")
-    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    overall = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = fares.select(
-        "*", F.sum("times").over(so_far).alias("reached"), F.sum("times").over(overall).alias("n")
-    )
+    if few_fares:
+        placed = _counted_up(fares, keys, "fare_amount")
+    else:
+        placed = _counted_by_range(fares, keys)
     return placed.groupBy(*keys).agg(
         F.expr("sum(times) AS trip_count"),
         F.expr("sum(fare_amount * times) AS total_fare"),
@@ -28,3 +39,26 @@ def fare_statistics(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr("min(IF(2 * reached > n, fare_amount, NULL)) AS upper_median"),
         F.expr("max(fare_amount) AS max_fare"),
     )
+
+
+def _counted_up(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add each group's sum of ``times`` as ``n``, and its running sum as ``reached``."""
+    ascending = Window.partitionBy(*keys).orderBy(order)
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    overall = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.select(
+        "*", F.sum("times").over(so_far).alias("reached"), F.sum("times").over(overall).alias("n")
+    )
+
+
+def _counted_by_range(fares: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same as :func:`_counted_up`, from sums within each range of fares and across ranges."""
+    piece = [*keys, "fare_range"]
+    ranges = fares.repartitionByRange(*keys, "fare_amount")
+    ranges = materialize(ranges.withColumn("fare_range", F.spark_partition_id()))
+    sizes = ranges.groupBy(*piece).agg(F.sum("times").alias("times"))
+    across = _counted_up(sizes, keys, "fare_range").selectExpr(
+        *piece, "n", "reached - times AS before"
+    )
+    within = _counted_up(ranges, piece, "fare_amount").drop("n")
+    return within.join(across, piece).withColumn("reached", F.expr("before + reached"))

@@ -3,7 +3,8 @@
 The input is a table of ticks: one row per key and instant, with the instant in ``micros``. Time is
 cut into buckets, and ticks near an edge are copied into the neighbouring bucket, so each bucket
 holds all that its own ticks can see. A busy key is thus spread over as many tasks as it has
-buckets, and the results are exact.
+buckets, and the results are exact. Meters record whole seconds, so a bucket for a span of an hour
+holds about 60,000 ticks at most, however many trips they stand for.
 """
 
 from collections.abc import Sequence

@@ -31,7 +31,7 @@ from hailgrid.operators.cleaning import (
     filter_year,
     trip_records,
 )
-from hailgrid.operators.features import endpoint_visits, with_location, with_route, with_time_parts
+from hailgrid.operators.features import endpoint_visits, with_city_cell, with_route, with_time_parts
 from hailgrid.operators.ranking import rank_totals
 from hailgrid.rules import DEFAULT_RULES, DEFAULT_TOP_K, Rules
 from hailgrid.schema import BOTH_ENDS, CELL, DROPOFF, ROUTE
@@ -112,7 +112,7 @@ def _visits(trips: DataFrame, rules: Rules) -> DataFrame:
 def _night_dropoffs(trips: DataFrame, rules: Rules) -> DataFrame:
     at_night = filter_hour_window(trips, rules)
     in_city = filter_bbox(filter_nonzero_coords(at_night, DROPOFF), DROPOFF, rules.box)
-    return with_location(in_city, DROPOFF, rules.location_decimals)
+    return with_city_cell(in_city, DROPOFF, rules.location_decimals)
 
 
 POPULAR_ROUTES = Analysis(layouts.ROUTES, BOTH_ENDS, _routes)

@@ -60,7 +60,9 @@ def rerank_totals(
     require_apart(spark, source, output)
     lines = read_stored_lines(spark, source, layout)
     if not is_table(source):
-        lines = lines.withColumn("file_name", F.regexp_replace("file_name", "/?part-[^/]*$", ""))
+        folder = F.regexp_replace("file_name", "(^|/)part-[^/]*$", "")
+        source_name = source.rstrip("/").rpartition("/")[2]
+        lines = lines.withColumn("file_name", folder).replace("", source_name, "file_name")
     totals = parse_total_lines(lines).filter("readable")
     totals = totals.select("file_name", "layout", *_KEY, *_MEASURES)
     locations = totals.filter(F.col("layout") == LOCATIONS.name)

@@ -7,7 +7,7 @@ from hailgrid.functions.conditions import in_city
 from hailgrid.functions.grid import grid_text
 from hailgrid.functions.measures import trip_count
 from hailgrid.operators.cleaning import filter_fare_range
-from hailgrid.operators.features import with_location, with_route
+from hailgrid.operators.features import with_city_cell, with_route
 from hailgrid.operators.sampling import stratified_sample
 from hailgrid.operators.selection import (
     city_trips_of_year,
@@ -77,13 +77,14 @@ def estimate_fare_quantiles(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 
 def store_pickup_sketch(trips: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store a summary of fixed size of the year's pickups per location, and return it as stored."""
-    pickups = with_location(city_trips_of_year(trips, rules), PICKUP, rules.location_decimals)
+    pickups = with_city_cell(city_trips_of_year(trips, rules), PICKUP, rules.location_decimals)
     return write_table(count_min_sketch(pickups, CELL), output)
 
 
 def look_up_pickups(sketch: DataFrame, trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Estimate from a stored summary how busy the pickup locations of other trips have been."""
-    wanted = with_location(trips.filter(in_city(BOTH_ENDS, rules)), PICKUP, rules.location_decimals)
+    inside = trips.filter(in_city(BOTH_ENDS, rules))
+    wanted = with_city_cell(inside, PICKUP, rules.location_decimals)
     return count_min_estimates(sketch, wanted, CELL).select(
         grid_text(CELL, rules.location_decimals).alias("location"),
         F.col("estimate").alias("trip_estimate"),

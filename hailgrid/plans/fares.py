@@ -7,9 +7,9 @@ from hailgrid.functions.grid import grid_text
 from hailgrid.functions.measures import day_or_night, trip_count, trip_km
 from hailgrid.operators.cleaning import filter_fare_range
 from hailgrid.operators.columns import compute_once
-from hailgrid.operators.features import with_route
+from hailgrid.operators.features import with_city_route, with_route
 from hailgrid.operators.joins import Lookup
-from hailgrid.operators.medians import fare_statistics
+from hailgrid.operators.medians import fare_statistics, has_few_fares
 from hailgrid.operators.ranking import top_k
 from hailgrid.operators.selection import city_trips, city_trips_of_year, routed_trips_of_year
 from hailgrid.rules import AREA_DECIMALS, DEFAULT_RULES, DEFAULT_TOP_K, Rules
@@ -50,7 +50,7 @@ def list_record_route_trips(
 
 def summarise_route_fares(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every route's revenue and its mean, lowest, exact median and highest fare."""
-    return fare_statistics(_paid_routes(trips, rules), ROUTE).select(
+    return fare_statistics(_paid_routes(trips, rules), ROUTE, has_few_fares(trips)).select(
         grid_text(ROUTE, rules.route_decimals).alias("route"),
         "trip_count",
         "total_fare",
@@ -69,8 +69,8 @@ def flag_unusual_fares(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Trips whose fare is more than ``factor`` times above or below their corridor's median."""
-    paid = with_route(filter_fare_range(city_trips_of_year(trips, rules), rules), decimals)
-    corridors = fare_statistics(paid, ROUTE).withColumnsRenamed(
+    paid = with_city_route(filter_fare_range(city_trips_of_year(trips, rules), rules), decimals)
+    corridors = fare_statistics(paid, ROUTE, has_few_fares(trips)).withColumnsRenamed(
         {"lower_median": "median_fare", "trip_count": "corridor_trip_count"}
     )
     ceiling, floor = F.col("median_fare") * factor, F.col("median_fare") / factor

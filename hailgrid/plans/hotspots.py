@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hailgrid.functions.grid import cell_id, cell_id_text, grid_text
 from hailgrid.functions.measures import trip_count
 from hailgrid.operators.cleaning import filter_hour_window, filter_year
-from hailgrid.operators.features import endpoint_visits, with_location
+from hailgrid.operators.features import endpoint_visits, with_city_cell
 from hailgrid.operators.graph import follow_pointers
 from hailgrid.operators.joins import Lookup
 from hailgrid.operators.neighbours import with_neighbourhood, with_regions
@@ -46,7 +46,7 @@ def join_nightlife_districts(
 ) -> DataFrame:
     """Join touching busy night dropoff locations into districts, named by their smallest text."""
     at_night = filter_hour_window(city_dropoffs(filter_year(trips, rules.year), rules), rules)
-    cells = _count_locations(with_location(at_night, DROPOFF, rules.location_decimals), rules)
+    cells = _count_locations(with_city_cell(at_night, DROPOFF, rules.location_decimals), rules)
     members = with_regions(cells.filter(F.col("trip_count") >= min_trips))
     districts = members.groupBy("region").agg(
         F.min("location").alias("district"),
@@ -59,7 +59,7 @@ def join_nightlife_districts(
 def climb_to_peaks(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Lead each pickup location from busiest neighbour to busiest neighbour up to its peak."""
     decimals = rules.location_decimals
-    pickups = with_location(city_trips_of_year(trips, rules), PICKUP, decimals)
+    pickups = with_city_cell(city_trips_of_year(trips, rules), PICKUP, decimals)
     cells = _count_locations(pickups, rules).withColumn("node", cell_id(*CELL))
     uphill = with_neighbourhood(cells, "best", F.expr("min(struct(-trip_count, location, node))"))
     climbed = follow_pointers(uphill.selectExpr("node", "best.node AS target", "trip_count"))
@@ -99,7 +99,7 @@ def split_into_squares(
             f"{y} - pmod({y} - {south}, {side}) AS y_min",
         ]
 
-    pickups = with_location(city_trips_of_year(trips, rules), PICKUP, SQUARE_DECIMALS)
+    pickups = with_city_cell(city_trips_of_year(trips, rules), PICKUP, SQUARE_DECIMALS)
     cornered = pickups.selectExpr(*corner(*CELL, str(smallest_side)))
     finest = cornered.groupBy("x_min", "y_min").count()
     squares = (

@@ -14,8 +14,8 @@ from hailgrid.operators.features import (
     at_precisions,
     endpoint_visits,
     unpivot_endpoints,
-    with_location,
-    with_route,
+    with_city_cell,
+    with_city_route,
 )
 from hailgrid.operators.ranking import count_standings, top_k_of_few_groups
 from hailgrid.operators.selection import city_dropoffs, city_trips_of_year
@@ -33,7 +33,7 @@ def count_same_place_trips(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     """Locations where trips end as they start: a sign of stands, cancellations or stuck meters."""
     stays = same_place()
     unmoved = F.expr("pickup_longitude = dropoff_longitude AND pickup_latitude = dropoff_latitude")
-    routes = with_route(city_trips_of_year(trips, rules), rules.location_decimals)
+    routes = with_city_route(city_trips_of_year(trips, rules), rules.location_decimals)
     origins = routes.groupBy(*ORIGIN).agg(
         F.count("*").alias("pickup_count"),
         F.count_if(stays).alias("same_place_count"),
@@ -50,7 +50,7 @@ def compare_night_shares(
 ) -> DataFrame:
     """Each dropoff cell's share of night trips, and its ``lift`` over the city's share."""
     dropoffs = city_dropoffs(filter_year(trips, rules.year), rules)
-    cells = with_location(dropoffs, DROPOFF, decimals).groupBy(*CELL).agg(
+    cells = with_city_cell(dropoffs, DROPOFF, decimals).groupBy(*CELL).agg(
         trip_count(), F.count_if(is_night(rules)).alias("night_count")
     )
     overall = cells.selectExpr("sum(night_count) / sum(trip_count)").scalar()
@@ -99,7 +99,7 @@ def trace_monthly_trend(
     trips: DataFrame, decimals: int = BLOCK_DECIMALS, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Twelve rows per pickup cell: its count, change, running total and shared rank by month."""
-    pickups = with_location(city_trips_of_year(trips, rules), PICKUP, decimals)
+    pickups = with_city_cell(city_trips_of_year(trips, rules), PICKUP, decimals)
     counts = pickups.groupBy(*CELL, "month").agg(trip_count())
     standings = F.broadcast(count_standings(counts, within=["month"]))
     years = counts.join(standings, ["month", "trip_count"]).groupBy(*CELL).agg(

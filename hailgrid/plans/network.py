@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from hailgrid.functions.grid import cell_id, cell_id_steps, cell_id_text, snap
 from hailgrid.operators.cleaning import filter_fare_range
 from hailgrid.operators.communities import find_communities
-from hailgrid.operators.features import with_route
+from hailgrid.operators.features import with_city_route
 from hailgrid.operators.graph import node_weights, random_walk, shortest_distances
 from hailgrid.operators.joins import Lookup
-from hailgrid.operators.medians import fare_statistics
+from hailgrid.operators.medians import fare_statistics, has_few_fares
 from hailgrid.operators.ranking import top_k
 from hailgrid.operators.selection import city_trips_of_year
 from hailgrid.rules import BLOCK_DECIMALS, DEFAULT_RULES, Rules
@@ -49,8 +49,9 @@ def find_cheapest_paths(
     if rules.min_fare < 0:
         raise ValueError("cheapest paths need fares that are not negative")
     paid = _cell_trips(filter_fare_range(trips, rules), decimals, rules)
-    fares = fare_statistics(paid, ["src", "dst"]).withColumnRenamed("trip_count", "weight")
-    legs = materialize(fares.select("src", "dst", "weight", snap("lower_median", 2).alias("cents")))
+    fares = fare_statistics(paid, ["src", "dst"], has_few_fares(trips))
+    weight, cents = F.col("trip_count").alias("weight"), snap("lower_median", 2).alias("cents")
+    legs = materialize(fares.select("src", "dst", weight, cents))
     nodes = materialize(node_weights(legs))
     named = nodes.withColumn("cell", cell_id_text("node", decimals))
     source = top_k(named, 1, "out_weight", ["cell"]).selectExpr("node", "0L AS distance")
@@ -99,7 +100,7 @@ def flow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cell_trips(trips: DataFrame, decimals: int, rules: Rules) -> DataFrame:
-    routes = with_route(city_trips_of_year(trips, rules), decimals)
+    routes = with_city_route(city_trips_of_year(trips, rules), decimals)
     return routes.withColumns({"src": cell_id(*ORIGIN), "dst": cell_id(*DESTINATION)})
 
 

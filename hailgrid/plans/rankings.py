@@ -11,7 +11,7 @@ from hailgrid.functions.grid import grid_text, snap_scaled
 from hailgrid.functions.measures import counted_fare, trip_count
 from hailgrid.operators.cleaning import with_numbers
 from hailgrid.operators.columns import compute_once
-from hailgrid.operators.features import with_location, with_route
+from hailgrid.operators.features import with_city_cell, with_city_route, with_route
 from hailgrid.operators.ranking import top_k, top_k_of_few_groups, top_levels
 from hailgrid.operators.selection import (
     city_dropoffs,
@@ -137,8 +137,8 @@ def rank_moving_routes(
 ) -> DataFrame:
     """The busiest connections between two different city locations, with their share of all."""
     decimals = rules.location_decimals
-    moving = with_route(city_trips_of_year(trips, rules), decimals).filter(~conditions.same_place())
-    pairs = moving.groupBy(*ROUTE).agg(trip_count())
+    routes = with_city_route(city_trips_of_year(trips, rules), decimals)
+    pairs = routes.filter(~conditions.same_place()).groupBy(*ROUTE).agg(trip_count())
     named = pairs.select(*_end_locations(decimals), "trip_count")
     ranked = top_k(named, k, "trip_count", ["pickup_location", "dropoff_location"])
     share = F.col("trip_count") / pairs.agg(F.sum("trip_count")).scalar()
@@ -150,7 +150,8 @@ def rank_destinations(
 ) -> DataFrame:
     """For every pickup location, its ``k`` commonest dropoff locations and their share of it."""
     decimals = rules.location_decimals
-    pairs = with_route(city_trips_of_year(trips, rules), decimals).groupBy(*ROUTE).agg(trip_count())
+    routes = with_city_route(city_trips_of_year(trips, rules), decimals)
+    pairs = routes.groupBy(*ROUTE).agg(trip_count())
     pickup, dropoff = _end_locations(decimals)
     ranked = top_k(pairs.select("*", dropoff), k, "trip_count", ["dropoff_location"], ORIGIN)
     origins = pairs.groupBy(*ORIGIN).agg(F.sum("trip_count").alias("origin_trips"), pickup)
@@ -167,7 +168,7 @@ def rank_pickups_per_week_hour(
     trips: DataFrame, k: int = DEFAULT_TOP_K, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The busiest pickup locations of each hour of the week; weekday 1 is Monday."""
-    pickups = with_location(city_trips_of_year(trips, rules), PICKUP, rules.location_decimals)
+    pickups = with_city_cell(city_trips_of_year(trips, rules), PICKUP, rules.location_decimals)
     # Declared non-null, or the join would add a null filter that makes one side scan again.
     slot = F.expr("nvl(24 * weekday(pickup_datetime) + hour, 0) AS slot")
     counts = pickups.groupBy(slot, *CELL).agg(trip_count())
@@ -198,7 +199,7 @@ def rank_nightlife_by_local_clock(
         at_night = conditions.is_night(rules, f"hour({time})")
         return F.count_if((F.year(time) == rules.year) & at_night)
 
-    counts = with_location(timed, DROPOFF, rules.location_decimals).groupBy(*CELL).agg(
+    counts = with_city_cell(timed, DROPOFF, rules.location_decimals).groupBy(*CELL).agg(
         night_trips("local_time").alias("trip_count"),
         night_trips("pickup_datetime").alias("utc_trip_count"),
         grid_text(CELL, rules.location_decimals).alias("location"),

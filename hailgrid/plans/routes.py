@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hailgrid.functions.conditions import same_place
 from hailgrid.functions.grid import grid_text, mixed_grid_text
 from hailgrid.functions.measures import trip_count
-from hailgrid.operators.features import at_precisions, with_route
+from hailgrid.operators.features import at_precisions, with_city_route, with_route
 from hailgrid.operators.numbering import number_in_order
 from hailgrid.operators.ranking import count_standings
 from hailgrid.operators.selection import city_trips_of_year, routed_trips, routed_trips_of_year
@@ -82,7 +82,7 @@ def balance_directions(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     Both directions are turned the same way before grouping, so they meet without a self-join.
     """
     decimals = rules.location_decimals
-    moving = with_route(city_trips_of_year(trips, rules), decimals).filter(~same_place())
+    moving = with_city_route(city_trips_of_year(trips, rules), decimals).filter(~same_place())
     outbound = "(plon < dlon OR (plon = dlon AND plat < dlat))"
     turned = moving.selectExpr(
         f"{outbound} AS outbound",

@@ -150,8 +150,9 @@ def top_nightlife_from_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def _store_monthly(
     spark: SparkSession, analysis: Analysis, source: str, output: str, files: int, rules: Rules
 ) -> None:
-    filled_files = min(max(files, 1), len(MONTHS))
-    parts = math.ceil(StoragePath(spark, source).size() / (filled_files * SOURCE_BYTES_PER_PART))
+    # The fullest file may hold a third of all rows.
+    fullest = StoragePath(spark, source).size() / min(max(files, 1), 3)
+    parts = math.ceil(fullest / SOURCE_BYTES_PER_PART)
     trips = analysis.parse(read_lines(spark, source, origin=False), rules)
     sink_monthly(analysis.monthly(trips, rules), output, analysis.layout, files, max(parts, 1))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.grid import grid_text
 from hailgrid.functions.measures import MICROS_PER_SECOND, epoch_micros
-from hailgrid.operators.features import endpoint_visits, with_location, with_route
+from hailgrid.operators.features import endpoint_visits, with_city_cell, with_city_route
 from hailgrid.operators.selection import city_trips_of_year
 from hailgrid.operators.timeline import with_span_total, with_time_since
 from hailgrid.rules import BLOCK_DECIMALS, DEFAULT_RULES, Rules
@@ -26,7 +26,7 @@ def find_peak_spans(
 
     A span starts at a pickup and leaves out its end.
     """
-    pickups = with_location(city_trips_of_year(trips, rules), PICKUP, rules.location_decimals)
+    pickups = with_city_cell(city_trips_of_year(trips, rules), PICKUP, rules.location_decimals)
     ticks = _ticks(pickups, CELL, "count(*) AS trips")
     loads = with_span_total(ticks, CELL, "trips", "load", 0, seconds * MICROS_PER_SECOND - 1)
     levels = loads.groupBy(*CELL, "load").agg(
@@ -76,7 +76,7 @@ def count_poolable_trips(
     Exact copies are one trip. Pairs are counted from each trip's number of partners, never listed.
     """
     distinct = city_trips_of_year(trips, rules).select(*TRIP_COLUMNS).distinct()
-    ticks = _ticks(with_route(distinct, decimals), ROUTE, "count(*) AS trips")
+    ticks = _ticks(with_city_route(distinct, decimals), ROUTE, "count(*) AS trips")
     reach = seconds * MICROS_PER_SECOND
     corridors = with_span_total(ticks, ROUTE, "trips", "nearby", reach, reach).groupBy(*ROUTE).agg(
         F.expr("sum(trips) AS trip_count"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.grid import grid_text
 from hailgrid.functions.measures import counted_fare, trip_count
-from hailgrid.operators.features import with_location
+from hailgrid.operators.features import with_city_cell
 from hailgrid.operators.selection import city_trips
 from hailgrid.rules import AREA_DECIMALS, DEFAULT_RULES, Rules
 from hailgrid.schema import CELL, PICKUP
@@ -33,7 +33,7 @@ class SlidingDemand(OnTimeJob):
     def store_on_time(self, deliveries: DataFrame, batch: str) -> None:
         if self.windows.has_applied(batch):
             return
-        pickups = with_location(city_trips(deliveries, self.rules), PICKUP, AREA_DECIMALS)
+        pickups = with_city_cell(city_trips(deliveries, self.rules), PICKUP, AREA_DECIMALS)
         window = F.window("pickup_datetime", DEMAND_WINDOW, DEMAND_SLIDE)
         takings = F.coalesce(F.sum(counted_fare(self.rules)), F.lit(0.0)).alias("total_fare")
         added = pickups.groupBy(window, *CELL).agg(trip_count(), takings).select(
@@ -88,7 +88,7 @@ class StandSessions(OnTimeJob):
     def _spans(self, deliveries: DataFrame) -> DataFrame:
         """Pickups in one gap-long slot surely share a session, so each slot travels as one row."""
         decimals = self.rules.location_decimals
-        pickups = with_location(city_trips(deliveries, self.rules), PICKUP, decimals)
+        pickups = with_city_cell(city_trips(deliveries, self.rules), PICKUP, decimals)
         slots = pickups.groupBy(*CELL, F.window("pickup_datetime", SESSION_GAP)).agg(
             grid_text(CELL, decimals).alias("location"),
             F.min("pickup_datetime").alias("session_start"),

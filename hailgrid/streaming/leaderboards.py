@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hailgrid.functions.grid import grid_text
 from hailgrid.functions.measures import counted_fare, trip_count
 from hailgrid.operators.cleaning import filter_hour_window, filter_year
-from hailgrid.operators.features import with_location, with_route
+from hailgrid.operators.features import with_city_cell, with_route
 from hailgrid.operators.ranking import top_k
 from hailgrid.operators.selection import city_dropoffs, dated_trips, routed_trips
 from hailgrid.plans.rankings import measure_all_places
@@ -95,7 +95,7 @@ class NightlifeByEvening(OnTimeJob):
             "evening", F.expr(f"date_sub(pickup_datetime, IF(hour < {rules.night_start:d}, 1, 0))")
         )
         if not self.counts.has_applied(batch):
-            spots = with_location(at_night, DROPOFF, rules.location_decimals)
+            spots = with_city_cell(at_night, DROPOFF, rules.location_decimals)
             location = grid_text(CELL, rules.location_decimals).alias("location")
             added = spots.groupBy("evening", *CELL).agg(location, trip_count()).drop(*CELL)
             total = F.sum("trip_count").alias("trip_count")

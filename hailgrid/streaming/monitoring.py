@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hailgrid.functions.conditions import holds, in_city, valid_fare
 from hailgrid.functions.grid import grid_text
 from hailgrid.functions.measures import seconds_between
-from hailgrid.operators.features import with_route
+from hailgrid.operators.features import with_city_route
 from hailgrid.operators.joins import Lookup
 from hailgrid.plans.fares import MIN_CORRIDOR_TRIPS
 from hailgrid.rules import AREA_DECIMALS, DEFAULT_RULES, Rules
@@ -48,7 +48,7 @@ class FareAlerts(StreamJob):
 
     def _on_corridors(self, trips: DataFrame) -> DataFrame:
         paid = trips.filter(valid_fare(self.rules) & in_city(BOTH_ENDS, self.rules))
-        return with_route(paid, AREA_DECIMALS)
+        return with_city_route(paid, AREA_DECIMALS)
 
 
 class FeedHealth(StatefulJob):

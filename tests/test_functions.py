@@ -35,6 +35,7 @@ def test_snapping_is_exact_on_ties_and_the_doubles_beside_them(spark, decimals):
     values = ties + [math.nextafter(tie, side) for tie in ties for side in (-math.inf, math.inf)]
     expected = [decimal_steps(value, decimals) for value in values]
     assert evaluate(spark, grid.snap("value", decimals), values, "DOUBLE") == expected
+    assert evaluate(spark, grid.snap_degrees("value", decimals), values, "DOUBLE") == expected
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)

@@ -77,11 +77,13 @@ def test_frequent_keys_are_found_in_any_row_order(spark, random, order):
     assert {-1, -2} <= candidates and len(candidates) <= 20
 
 
+@pytest.mark.parametrize("few_fares", [True, False])
 @pytest.mark.parametrize("decimals", [0, 2, 12])
-def test_fare_statistics_are_exact(spark, random, decimals):
+def test_fare_statistics_are_exact(spark, random, decimals, few_fares):
     sizes = [1, 2, 3, 4, 50, 51, 900]
     rows = [(n, round(random.uniform(1, 4), decimals)) for n in sizes for _ in range(n)]
-    found = fare_statistics(small_table(spark, rows, "route INT, fare_amount DOUBLE"), ["route"])
+    trips = small_table(spark, rows, "route INT, fare_amount DOUBLE")
+    found = fare_statistics(trips, ["route"], few_fares)
     measures = (len, sum, min, statistics.median_low, statistics.median_high, max)
     expected = [(route, *(of(fares) for of in measures)) for route, fares in grouped(rows).items()]
     assert_same_rows(found, expected)

@@ -111,7 +111,7 @@ def test_the_parts_of_one_run_are_reranked_together(spark, tmp_path, output):
     write_lines(tmp_path / "totals" / "part-00000", ["x\t1", "y\t3"])
     write_lines(tmp_path / "totals" / "part-00001", ["z\t2"])
     archive.rerank_totals(spark, str(tmp_path / "totals"), output, k=2, layout=ROUTES)
-    assert written_lines(output) == ["y\t3", "z\t2"]
+    assert written_lines(f"{output}/file_name=totals") == ["y\t3", "z\t2"]
 
 
 def test_exported_lines_are_numbered_as_written_across_file_splits(spark, small_dir, output):
