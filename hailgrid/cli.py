@@ -27,7 +27,7 @@ from hailgrid.plans import (
     staged,
     timing,
 )
-from hailgrid.plans.analyses import ANALYSES
+from hailgrid.plans.analyses import ANALYSES, rank_trips
 from hailgrid.rules import DEFAULT_RULES, Box, Rules
 from hailgrid.session import get_session
 from hailgrid.sinks.tables import write_table
@@ -43,6 +43,7 @@ JOBS: dict[str, Callable] = {
     "analyse": staged.run_analysis,
     "monthly": staged.run_monthly_stage,
     "rank": staged.run_ranking_stage,
+    "top": rank_trips,
     "totals": archive.store_yearly_totals,
     "rerank": archive.rerank_totals,
     "month-sizes": archive.measure_monthly_text,

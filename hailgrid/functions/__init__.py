@@ -1,4 +1,5 @@
 """Column expressions, built from Spark's own functions so that they stay in generated code.
 
-They take column names, or SQL expressions in their place.
+They take column names, or SQL expressions in their place. Longer formulas are written as SQL text,
+which reaches the JVM in one call, where every Column operator would take several.
 """

@@ -20,5 +20,7 @@ def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """
     if not columns:
         return frame
-    kept = [name for name in frame.columns if name not in columns]
-    return frame.select(*kept, fan_out([value.alias(name) for name, value in columns.items()]))
+    added = fan_out([value.alias(name) for name, value in columns.items()])
+    if columns.keys().isdisjoint(frame.columns):
+        return frame.select("*", added)
+    return frame.select(*(name for name in frame.columns if name not in columns), added)

@@ -87,6 +87,13 @@ class Analysis:
         return measured.select(*groups, place, layout.measure)
 
 
+def rank_trips(
+    analysis: Analysis, trips: DataFrame, k: int = DEFAULT_TOP_K, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The year's top ``k`` of one analysis, straight from typed trips."""
+    return analysis.ranking(trips, k, rules)
+
+
 def records_of_year(lines: DataFrame, year: int) -> DataFrame:
     """Split the CSV lines that hold a trip of one year into text fields and time parts.
 

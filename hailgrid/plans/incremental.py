@@ -4,9 +4,6 @@ Each job owns an output folder. Its first run loads the trip history there; late
 the feed. A run that was stopped can simply be started again.
 """
 
-from collections.abc import Sequence
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +15,11 @@ from hailgrid.operators.joins import Lookup
 from hailgrid.plans.analyses import EXPENSIVE_ROUTES, POPULAR_LOCATIONS
 from hailgrid.rules import DEFAULT_RULES, Rules
 from hailgrid.schema import FEED_COLUMNS, FEED_SCHEMA, TRIP_COLUMNS
-from hailgrid.sinks.partitioned import PartitionedTable
+from hailgrid.sinks.partitioned import PartitionedTable, Progress
 from hailgrid.sources.tables import read_feed, read_trips
 from hailgrid.workspace import materialize, scratch_path
 
-# The names under which tables remember their batches.
-_HISTORY = "history"
-_MERGED_UNTIL = "until-"
-_DAY_BATCH = f"{_MERGED_UNTIL}%Y-%m-%d-%H%M%S.%f"
+_HISTORY_LOADED = {"history": "loaded"}
 
 
 def merge_location_counts(
@@ -45,17 +39,17 @@ def merge_location_counts(
         "month INT, endpoint STRING, location STRING, trip_count BIGINT, added_count BIGINT",
         partition_by=["month"],
     )
-    if not table.has_applied(_HISTORY):
+    if not table.progress():
         counts = POPULAR_LOCATIONS.monthly(history, rules)
-        table.create(counts.withColumn("added_count", F.lit(0)), _HISTORY)
+        table.create(counts.withColumn("added_count", F.lit(0)), _HISTORY_LOADED)
 
-    unmerged = feed.filter(_arrived_after(table.applied(_MERGED_UNTIL)))
-    days = unmerged.groupBy(_arrival_date()).agg(F.max("received_at").alias("until")).collect()
+    unmerged = feed.filter(_not_yet_merged(table.progress()))
+    last_arrival = F.max("received_at").cast("string")
+    days = dict(unmerged.groupBy(_arrival_date()).agg(last_arrival).collect())
     if days:
         added = POPULAR_LOCATIONS.monthly(unmerged, rules)
         sums = [F.sum(name).alias(name) for name in ("trip_count", "added_count")]
-        batches = [day.until.strftime(_DAY_BATCH) for day in days]
-        table.merge(added.withColumn("added_count", F.col("trip_count")), keys, sums, batches)
+        table.merge(added.withColumn("added_count", F.col("trip_count")), keys, sums, days)
     return table.read()
 
 
@@ -74,9 +68,9 @@ def apply_deliveries(history: DataFrame, feed: DataFrame, output: str) -> DataFr
         f"{FEED_SCHEMA.toDDL()}, change STRING, year INT, month INT",
         partition_by=["year", "month"],
     )
-    if not table.has_applied(_HISTORY):
+    if not table.progress():
         origin = {"delivery_id": F.lit(None), "received_at": F.lit(None), "change": F.lit("kept")}
-        table.create(with_time_parts(history).withColumns(origin), _HISTORY)
+        table.create(with_time_parts(history).withColumns(origin), _HISTORY_LOADED)
 
     winners = materialize(_newer_than_stored(materialize(latest_per_key(feed)), table.read()))
     touched = table.partitions_of(
@@ -109,11 +103,11 @@ def restate_fares(
         "month INT, route STRING, old_max_fare DOUBLE, new_max_fare DOUBLE",
         partition_by=["month"],
     )
-    if not maxima.has_applied(_HISTORY):
-        maxima.create(EXPENSIVE_ROUTES.monthly(history, rules), _HISTORY)
+    if not maxima.progress():
+        maxima.create(EXPENSIVE_ROUTES.monthly(history, rules), _HISTORY_LOADED)
 
-    restatement = _fingerprint(feed)
-    if not changes.has_applied(restatement):
+    restatement = {"feed": _fingerprint(feed)}
+    if changes.progress() != restatement:
         changes.create(_fare_changes(history, feed, maxima, rules), restatement)
 
     changed = changes.read()
@@ -144,18 +138,14 @@ def restate_monthly_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arrival_date() -> Column:
-    return F.col("received_at").cast("date").alias("arrival_date")
+    return F.col("received_at").cast("date").cast("string")
 
 
-def _arrived_after(batches: Sequence[str]) -> Column:
-    """Whether a delivery arrived after the last of the given batches of its date, if any."""
-    if not batches:
-        return F.lit(True)
-    ends = sorted(datetime.strptime(name, _DAY_BATCH) for name in batches)
-    last = {end.date(): str(end) for end in ends}
-    merged_until = F.map_from_arrays(F.lit(list(last)), F.lit(list(last.values())))
-    until = F.try_element_at(merged_until, _arrival_date()).cast("timestamp_ntz")
-    return ~holds(F.col("received_at") <= until)
+def _not_yet_merged(progress: Progress) -> Column:
+    """Whether a delivery arrived after the time noted for its date, if there is one."""
+    notes = F.map_from_arrays(F.lit(list(progress)), F.lit(list(map(str, progress.values()))))
+    merged_until = F.try_element_at(notes, _arrival_date()).cast("timestamp_ntz")
+    return ~holds(F.col("received_at") <= merged_until)
 
 
 def _quarantine_keyless(feed: DataFrame, path: str) -> None:
@@ -211,6 +201,6 @@ def _fare_changes(
 
 
 def _fingerprint(feed: DataFrame) -> str:
-    """A batch name that depends on the feed's content but not on its order."""
+    """A short text that depends on the feed's content but not on its order."""
     count, digest = feed.select(F.count("*"), F.bit_xor(F.xxhash64(*FEED_COLUMNS))).first()
-    return f"feed-{count}-{digest}"
+    return f"{count} deliveries, digest {digest}"

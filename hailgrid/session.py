@@ -1,27 +1,18 @@
 """Spark settings that suit these jobs. Results do not depend on any of them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# These can only be given as the session starts.
-STARTUP_SETTINGS = {
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# These apply unless the cluster's configuration or the caller says otherwise.
-SQL_DEFAULTS = {
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Streaming state has a row per route or trip key, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def get_session(
     app_name: str = "hailgrid", settings: Mapping[str, str] | None = None
@@ -31,9 +22,20 @@ def get_session(
     if active is not None:
         return active
     builder = SparkSession.builder.appName(app_name)
-    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for name, value in SQL_DEFAULTS.items():
-        if not configured.contains(name):
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's SQL settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
             spark.conf.set(name, value)
-    return spark
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

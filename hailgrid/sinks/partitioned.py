@@ -1,16 +1,15 @@
 """Changing some partitions of a Parquet table, so that a stop loses and doubles nothing.
 
 Spark cannot overwrite partitions that it is reading from and still recover from a failure halfway.
-So the new rows are first staged in full, then copied over the old partitions, and then the batch
-is marked as applied. The copy can be repeated, and the next run does so if it finds one
-unfinished. The bookkeeping lives in ``_staged`` and ``_applied``, which Parquet readers ignore.
+So the new rows are first staged in full, then copied over the old partitions, and then the table's
+progress is noted. The copy can be repeated, and the next run does so if it finds one unfinished.
+The bookkeeping lives in ``_staged`` and ``_progress.json``, which Parquet readers ignore.
 
 A table must have one writer at a time. Readers may see a mix of old and new partitions while a
 copy is under way.
 """
 
-import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,9 @@ from hailgrid.sinks.tables import replacing_writer, write_partitions, write_tabl
 from hailgrid.storage import StoragePath
 from hailgrid.workspace import cached, small_table
 
+# What a job notes about the input that a table reflects, such as the number of its last batch.
+Progress = Mapping[str, str | int]
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -32,12 +34,14 @@ class PartitionedTable:
         self._spark = spark
         self._root = StoragePath(spark, path)
         self._staged = self._root / "_staged"
-        self._applied = self._root / "_applied"
+        self._progress_file = self._root / "_progress.json"
         self._partition_by = list(partition_by)
         self._empty = small_table(spark, [], schema)
-        for change in self._staged.glob("*"):
-            if (self._staged / change / "ready").exists() and not self.has_applied(change):
-                self._publish(change)
+        self._finish_last_change()
+
+    def progress(self) -> Progress:
+        """All that completed changes have noted, and how many there were, as ``version``."""
+        return self._progress_file.read_note() or {}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, without listing the files of the others."""
@@ -62,18 +66,10 @@ class PartitionedTable:
         folders = rows.select(*self._partition_by).distinct().selectExpr(" || '/' || ".join(levels))
         return {folder for (folder,) in folders.collect()}
 
-    def has_applied(self, batch: str) -> bool:
-        """Whether a change that named this batch has been completed."""
-        return (self._applied / batch).exists()
-
-    def applied(self, prefix: str) -> list[str]:
-        """The names of the completed batches that start with a prefix."""
-        return self._applied.glob(f"{prefix}*")
-
-    def create(self, rows: DataFrame, batch: str) -> None:
-        """Start the table afresh from one batch, forgetting all earlier rows and batches."""
+    def create(self, rows: DataFrame, progress: Progress) -> None:
+        """Start the table afresh, forgetting all earlier rows and progress."""
         write_table(self._conformed(rows), str(self._root), self._partition_by)
-        (self._applied / batch).touch()
+        self._progress_file.write_note(progress)
 
     def refresh(self, rows: DataFrame) -> None:
         """Overwrite partitions directly, with rows that a rerun can derive without this table."""
@@ -91,43 +87,49 @@ class PartitionedTable:
             self.refresh(rows)
 
     def replace(
-        self, rows: DataFrame, batches: Sequence[str] = (), cleared: Collection[str] = ()
+        self, rows: DataFrame, progress: Progress | None = None, cleared: Collection[str] = ()
     ) -> None:
         """Replace the partitions for which there are rows, and empty the other ``cleared`` ones."""
-        with self._staged.working_folder() as (change, folder):
+        before = self.progress()
+        after = {**before, **(progress or {}), "version": before.get("version", 0) + 1}
+        with self._staged.working_folder(f"{after['version']:012d}") as folder:
             self._conformed(rows).write.parquet(str(folder / "rows"))
-            plan = {"batches": list(batches), "cleared": sorted(cleared)}
-            (folder / "plan.json").write_text(json.dumps(plan))
-            (folder / "ready").touch()
-            self._publish(change)
+            (folder / "plan.json").write_note({"progress": after, "cleared": sorted(cleared)})
+            self._publish(folder, after, cleared)
 
     def merge(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        measures: Sequence[Column],
-        batches: Sequence[str],
+        self, rows: DataFrame, keys: Sequence[str], measures: Sequence[Column], progress: Progress
     ) -> None:
-        """Aggregate rows with the stored ones of equal keys, in just the partitions they touch."""
-        if not self._applied.exists():
-            self.replace(rows, batches)
-            return
-        with cached(rows):
-            combined = self.read(self.partitions_of(rows)).unionByName(rows)
-            self.replace(combined.groupBy(*keys).agg(*measures), batches)
-
-    def _publish(self, change: str) -> None:
-        folder = self._staged / change
-        plan = json.loads((folder / "plan.json").read_text())
+        """Aggregate rows with the stored ones of equal keys, in just the partitions they touch.
+
+        The rows have one per key. Nothing happens if the table already shows this progress.
+        """
+        noted = self.progress()
+        if not noted:
+            self.create(rows, progress)
+        elif not progress.items() <= noted.items():
+            with cached(rows):
+                combined = self.read(self.partitions_of(rows)).unionByName(rows)
+                self.replace(combined.groupBy(*keys).agg(*measures), progress)
+
+    def _finish_last_change(self) -> None:
+        """A change with a whole plan is staged in full. Only the latest can be unfinished."""
+        for name in sorted(self._staged.glob("*"), reverse=True):
+            plan = (self._staged / name / "plan.json").read_note()
+            if plan is not None:
+                if plan["progress"]["version"] > self.progress().get("version", 0):
+                    self._publish(self._staged / name, plan["progress"], plan["cleared"])
+                return
+
+    def _publish(self, folder: StoragePath, progress: Progress, cleared: Collection[str]) -> None:
         rows = self._spark.read.schema(self._empty.schema).parquet(str(folder / "rows"))
         self.refresh(rows)
-        if plan["cleared"]:
+        if cleared:
             no_rows = self._empty.drop(*self._partition_by)
-            for partition in set(plan["cleared"]) - self.partitions_of(rows):
+            for partition in set(cleared) - self.partitions_of(rows):
                 replacing_writer(no_rows).parquet(str(self._root / partition))
-        for mark in (*plan["batches"], change):
-            (self._applied / mark).touch()
+        self._progress_file.write_note(progress)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        """Rows in the table's column order, bound to its session rather than to a stream's."""
-        return self._empty.unionByName(rows.select(*self._empty.columns))
+        """Rows with the table's columns and types, bound to its session rather than a stream's."""
+        return self._empty.union(rows.to(self._empty.schema))

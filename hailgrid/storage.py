@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -45,33 +46,34 @@ class StoragePath:
         matches = self._fs.globStatus(self._path) or []
         return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in matches)
 
-    def write_text(self, text: str) -> None:
+    def write_note(self, note: Mapping) -> None:
+        """Replace this file with a small JSON object."""
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps(dict(note)).encode())
         finally:
             stream.close()
 
-    def touch(self) -> None:
-        """Create an empty file. Having no content, it cannot be left half written."""
-        self.write_text("")
-
-    def read_text(self) -> str:
+    def read_note(self) -> dict | None:
+        """The JSON object in this file; None if it is missing or a stop left it half written."""
+        if not self.exists():
+            return None
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
+        except json.JSONDecodeError:
+            return None
         finally:
             stream.close()
 
     @contextmanager
-    def working_folder(self) -> Iterator[tuple[str, StoragePath]]:
-        """Yield the name and path of a new subfolder, and remove it if the block succeeds.
+    def working_folder(self, prefix: str) -> Iterator[StoragePath]:
+        """Yield a new subfolder, and remove it if the block succeeds.
 
         After a failure the subfolder stays, so that a later run can finish the work.
         """
-        name = uuid.uuid4().hex
-        folder = self / name
-        yield name, folder
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        yield folder
         self._fs.delete(folder._path, True)
 
 

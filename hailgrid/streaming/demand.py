@@ -30,9 +30,7 @@ class SlidingDemand(OnTimeJob):
             ["day"],
         )
 
-    def store_on_time(self, deliveries: DataFrame, batch: str) -> None:
-        if self.windows.has_applied(batch):
-            return
+    def store_on_time(self, deliveries: DataFrame, batch_id: int) -> None:
         pickups = with_city_cell(city_trips(deliveries, self.rules), PICKUP, AREA_DECIMALS)
         window = F.window("pickup_datetime", DEMAND_WINDOW, DEMAND_SLIDE)
         takings = F.coalesce(F.sum(counted_fare(self.rules)), F.lit(0.0)).alias("total_fare")
@@ -44,7 +42,7 @@ class SlidingDemand(OnTimeJob):
             _day_of("window.start"),
         )
         sums = [F.sum(name).alias(name) for name in ("trip_count", "total_fare")]
-        self.windows.merge(added, ["day", "window_start", "cell"], sums, [batch])
+        self.windows.merge(added, ["day", "window_start", "cell"], sums, {"batch": batch_id})
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("day")
@@ -66,25 +64,26 @@ class StandSessions(OnTimeJob):
             ["day"],
         )
 
-    def store_on_time(self, deliveries: DataFrame, batch: str) -> None:
-        if self.sessions.has_applied(batch):
-            return
-        with cached(self._spans(deliveries)) as spans:
-            reach = _day_of(f"min(session_start) - INTERVAL {SESSION_GAP}")
-            first_day = spans.select(reach).first().day
-            if first_day is None:
-                return
-            reachable = self.sessions.read().filter(F.col("day") >= first_day)
-            joined = _join_spans(reachable.drop("day").unionByName(spans))
-            self.sessions.replace(
-                joined.select("*", _day_of("session_end")),
-                [batch],
-                cleared=self.sessions.partitions_of(reachable),
-            )
+    def store_on_time(self, deliveries: DataFrame, batch_id: int) -> None:
+        last_batch = self.sessions.progress().get("batch")
+        if last_batch is None:
+            self.sessions.create(_join_spans(self._spans(deliveries)), {"batch": batch_id})
+        elif last_batch != batch_id:
+            with cached(self._spans(deliveries)) as spans:
+                self._extend_sessions(spans, batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read().drop("day")
 
+    def _extend_sessions(self, spans: DataFrame, batch_id: int) -> None:
+        reach = _day_of(f"min(session_start) - INTERVAL {SESSION_GAP}")
+        first_day = spans.select(reach).first().day
+        if first_day is not None:
+            reachable = self.sessions.read().filter(F.col("day") >= first_day)
+            joined = _join_spans(reachable.drop("day").unionByName(spans))
+            cleared = self.sessions.partitions_of(reachable)
+            self.sessions.replace(joined, {"batch": batch_id}, cleared)
+
     def _spans(self, deliveries: DataFrame) -> DataFrame:
         """Pickups in one gap-long slot surely share a session, so each slot travels as one row."""
         decimals = self.rules.location_decimals
@@ -111,7 +110,7 @@ def stream_stand_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _join_spans(spans: DataFrame) -> DataFrame:
-    """Merge the spans of a location that overlap or lie at most one gap apart."""
+    """Merge the spans of a location that overlap or lie at most one gap apart; add their day."""
     in_time = Window.partitionBy("location").orderBy("session_start")
     latest_end = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     after_break = F.col("session_start") > latest_end + F.expr(f"INTERVAL {SESSION_GAP}")
@@ -123,7 +122,7 @@ def _join_spans(spans: DataFrame) -> DataFrame:
         F.max("session_end").alias("session_end"),
         F.sum("trip_count").alias("trip_count"),
     )
-    return sessions.drop("session")
+    return sessions.select("*", _day_of("session_end")).drop("session")
 
 
 def _day_of(time: str) -> Column:

@@ -1,7 +1,7 @@
 """What all streaming jobs share: a checkpointed query that hands each batch to a table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hailgrid.rules import DEFAULT_RULES, Rules
 from hailgrid.schema import FEED_SCHEMA
+from hailgrid.session import changed_settings
 from hailgrid.sinks.partitioned import PartitionedTable
 from hailgrid.workspace import cached
 
@@ -66,10 +67,24 @@ class StreamJob(ABC):
 class StatefulJob(StreamJob):
     """A job that aggregates in Spark's state store. Its batches are the groups that changed."""
 
+    # State with a row per route or trip key is too much for the heap, so it is kept on disk.
+    state_settings: Mapping[str, str] = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
+
     @abstractmethod
     def aggregate(self, stream: DataFrame) -> DataFrame:
         """The streaming aggregation."""
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A query copies the session's settings as it starts, so they can be put back at once.
+        with changed_settings(stream.sparkSession, self.state_settings):
+            return super().start(stream, every)
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self._commit)
 
@@ -89,10 +104,10 @@ class OnTimeJob(StreamJob):
         self.set_aside = self._table("set_aside", schema, ["batch"])
 
     @abstractmethod
-    def store_on_time(self, deliveries: DataFrame, batch: str) -> None:
-        """Bring the job's tables up to date with the on-time deliveries of a named batch."""
+    def store_on_time(self, deliveries: DataFrame, batch_id: int) -> None:
+        """Bring the job's tables up to date with the on-time deliveries of one batch."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         judged = batch.withColumn("status", arrival_status())
         self.set_aside.append(judged.filter("status != 'on_time'"), batch_id)
-        self.store_on_time(judged.filter("status = 'on_time'"), str(batch_id))
+        self.store_on_time(judged.filter("status = 'on_time'"), batch_id)

@@ -26,8 +26,6 @@ class MonthlyRoutes(StreamJob):
         self.routes = self._table("routes", schema, ["year", "month"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.routes.has_applied(str(batch_id)):
-            return
         decimals = self.rules.route_decimals
         added = with_route(routed_trips(batch), decimals).groupBy("year", "month", *ROUTE).agg(
             grid_text(ROUTE, decimals).alias("route"),
@@ -35,7 +33,8 @@ class MonthlyRoutes(StreamJob):
             F.max(counted_fare(self.rules)).alias("max_fare"),
         )
         measures = [F.sum("trip_count").alias("trip_count"), F.max("max_fare").alias("max_fare")]
-        self.routes.merge(added.drop(*ROUTE), ["year", "month", "route"], measures, [str(batch_id)])
+        keys = ["year", "month", "route"]
+        self.routes.merge(added.drop(*ROUTE), keys, measures, {"batch": batch_id})
 
     def result(self) -> DataFrame:
         return self.routes.read()
@@ -89,17 +88,16 @@ class NightlifeByEvening(OnTimeJob):
             ["evening"],
         )
 
-    def store_on_time(self, deliveries: DataFrame, batch: str) -> None:
+    def store_on_time(self, deliveries: DataFrame, batch_id: int) -> None:
         rules = self.rules
         at_night = filter_hour_window(city_dropoffs(deliveries, rules), rules).withColumn(
             "evening", F.expr(f"date_sub(pickup_datetime, IF(hour < {rules.night_start:d}, 1, 0))")
         )
-        if not self.counts.has_applied(batch):
-            spots = with_city_cell(at_night, DROPOFF, rules.location_decimals)
-            location = grid_text(CELL, rules.location_decimals).alias("location")
-            added = spots.groupBy("evening", *CELL).agg(location, trip_count()).drop(*CELL)
-            total = F.sum("trip_count").alias("trip_count")
-            self.counts.merge(added, ["evening", "location"], [total], [batch])
+        spots = with_city_cell(at_night, DROPOFF, rules.location_decimals)
+        location = grid_text(CELL, rules.location_decimals).alias("location")
+        added = spots.groupBy("evening", *CELL).agg(location, trip_count()).drop(*CELL)
+        total = F.sum("trip_count").alias("trip_count")
+        self.counts.merge(added, ["evening", "location"], [total], {"batch": batch_id})
 
         counts = self.counts.read(self.counts.partitions_of(at_night))
         evenings = counts.groupBy("evening").agg(F.sum("trip_count").alias("evening_trip_count"))

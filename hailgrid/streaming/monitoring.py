@@ -54,9 +54,12 @@ class FareAlerts(StreamJob):
 class FeedHealth(StatefulJob):
     """Counts late, mistimed and faulty deliveries per arrival hour, in the table ``hours``.
 
-    The state is one small row per hour, under 9,000 a year, so it is simply kept.
+    The state is one small row per hour, under 9,000 a year, so it is simply kept, in a few
+    partitions. Deliveries are counted where they are read, before they reach those.
     """
 
+    state_settings = {"spark.sql.shuffle.partitions": "4"}
+
     def __init__(self, spark: SparkSession, output: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, output, rules)
         self.hours = self._table(

@@ -1,7 +1,6 @@
 """Building small inputs, and looking at the files that jobs write. All trips are made up."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -90,16 +89,5 @@ def written_lines(folder: str | Path) -> list[str]:
     return [line for file in data_files(folder) for line in file.read_text("utf-8").splitlines()]
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def _arrow_table(rows: Sequence[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

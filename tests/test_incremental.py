@@ -5,6 +5,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from hailgrid.plans.analyses import EXPENSIVE_ROUTES
 from hailgrid.plans.incremental import apply_deliveries, merge_location_counts, restate_fares
@@ -124,15 +125,44 @@ def test_a_restart_after_any_write_ends_in_the_same_tables(spark, tmp_path, job)
     assert writes > 2
 
 
+def open_table(spark, path) -> PartitionedTable:
+    return PartitionedTable(spark, path, "value INT, part INT", ["part"])
+
+
+def rows(spark, *values):
+    return small_table(spark, values, "value INT, part INT")
+
+
 def test_a_partition_lost_halfway_through_a_change_is_restored(spark, output):
-    schema = "value INT, part INT"
-    table = PartitionedTable(spark, output, schema, ["part"])
-    table.create(small_table(spark, [(1, 1), (2, 2), (3, None)], schema), "first")
+    table = open_table(spark, output)
+    table.create(rows(spark, (1, 1), (2, 2), (3, None)), {"batch": 1})
     with stopped_after(2):
-        table.replace(small_table(spark, [(20, 2)], schema), ["second"])
+        table.replace(rows(spark, (20, 2)), {"batch": 2})
     shutil.rmtree(Path(output, "part=2"))
-    assert not table.has_applied("second")
+    assert table.progress()["batch"] == 1
 
-    reopened = PartitionedTable(spark, output, schema, ["part"])
-    assert reopened.has_applied("second")
+    reopened = open_table(spark, output)
+    assert reopened.progress()["batch"] == 2
     assert_same_rows(reopened.read(), [(1, 1), (20, 2), (3, None)])
+
+
+def test_a_torn_progress_note_does_not_revive_an_older_change(spark, output):
+    for batch in (1, 2):
+        table = open_table(spark, output)
+        with stopped_after(2):
+            table.replace(rows(spark, (batch, 1)), {"batch": batch})
+    Path(output, "_progress.json").write_text("")
+
+    reopened = open_table(spark, output)
+    assert reopened.progress()["batch"] == 2
+    assert_same_rows(reopened.read(), [(2, 1)])
+
+
+def test_a_repeated_batch_is_merged_once_and_leaves_no_extra_files(spark, output):
+    table, total = open_table(spark, output), [F.sum("value").alias("value")]
+    file_counts = []
+    for batch in (0, 0, 1, 1, 2):
+        table.merge(rows(spark, (1, 1)), ["part"], total, {"batch": batch})
+        file_counts.append(len(list(Path(output).rglob("*"))))
+    assert_same_rows(table.read(), [(3, 1)])
+    assert file_counts[-1] == file_counts[-2]

@@ -17,10 +17,10 @@ from hailgrid.operators.numbering import number_in_order
 from hailgrid.operators.ranking import top_k, top_k_of_few_groups
 from hailgrid.operators.sketches import maybe_frequent
 from hailgrid.operators.timeline import with_span_total, with_time_since
+from hailgrid.session import changed_settings
 from hailgrid.workspace import small_table
 from tests.brute_force import connected_sets, grouped
 from tests.comparing import assert_same_rows
-from tests.samples import setting
 
 
 @pytest.fixture
@@ -52,7 +52,7 @@ def test_top_k_equals_a_full_sort(spark, random, rank, k):
 def test_numbering_runs_on_across_partitions(spark, random):
     values = random.sample(range(10_000), 500)
     frame = small_table(spark, [(value,) for value in values], "value INT")
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_in_order(frame, "number", [F.desc("value")])
     assert_same_rows(numbered, zip(sorted(values, reverse=True), range(1, 501)))
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from hailgrid.plans import fares, hotspots, locations, quality, rankings, routes, timing
 from hailgrid.plans.analyses import ANALYSES, NIGHTLIFE_SPOTS, POPULAR_LOCATIONS, POPULAR_ROUTES
 from hailgrid.plans.ingest import load_csv
+from hailgrid.session import changed_settings
 from hailgrid.sources.lines import read_lines
 from hailgrid.sources.tables import read_trips, scan_trips, table_path
-from tests.samples import setting
 
 ONE_PASS_REPORTS = [
     fares.band_fares_by_distance,
@@ -48,7 +48,7 @@ def explain(spark, capsys):
         frame.explain("formatted")
         return capsys.readouterr().out
 
-    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         yield plan_text
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from hailgrid.crosscheck import sql_for
 from hailgrid.plans.ingest import load_csv
@@ -14,7 +15,7 @@ from hailgrid.streaming import demand, intake, leaderboards, monitoring
 from tests.comparing import assert_matches_sql, assert_same_rows, connect
 from tests.edge_cases import CSV_LINES
 from tests.samples import MARKET, delivery, trip, write_lines, write_parquet
-from tests.stopping import stopped_after
+from tests.stopping import Stop, stopped_after
 
 FEED_JOBS = {
     intake.Deduplicator: intake.stream_dedup_trips,
@@ -57,12 +58,40 @@ def test_shuffled_batches_and_a_stop_do_not_change_the_result(
     def restart_with(deliveries):
         return job_type(spark, output, *history).catch_up(landing.add(deliveries))
 
+    restart_with(feed[0::4])
     with stopped_after(writes=0) as whole_batch:
-        restart_with(feed[0::3])
+        restart_with(feed[1::4])
     with stopped_after(1 if stop == "first write" else whole_batch.writes) as progress:
-        restart_with(feed[1::3])
+        restart_with(feed[2::4])
     assert progress.stopped
-    assert_matches_sql(restart_with(feed[2::3]), connect(odd_dir), sql_for(FEED_JOBS[job_type]))
+    assert_matches_sql(restart_with(feed[3::4]), connect(odd_dir), sql_for(FEED_JOBS[job_type]))
+
+
+@pytest.mark.parametrize("job_type", FEED_JOBS)
+def test_a_batch_that_was_stored_but_not_committed_counts_once(
+    spark, odd_dir, landing, output, job_type
+):
+    feed = pq.read_table(Path(odd_dir, "trip_feed.parquet")).to_pylist()
+    history = [read_trips(spark, odd_dir)] if job_type is monitoring.FareAlerts else []
+
+    class StopsAfterStoring(job_type):
+        def store(self, batch, batch_id):
+            super().store(batch, batch_id)
+            raise Stop
+
+    job_type(spark, output, *history).catch_up(landing.add(feed[0::2]))
+    stream = landing.add(feed[1::2])
+    with pytest.raises(StreamingQueryException, match="Stop"):
+        StopsAfterStoring(spark, output, *history).catch_up(stream)
+    result = job_type(spark, output, *history).catch_up(stream)
+    assert_matches_sql(result, connect(odd_dir), sql_for(FEED_JOBS[job_type]))
+
+
+def test_large_state_goes_to_disk_and_the_session_keeps_its_settings(spark, landing, output):
+    before = spark.conf.getAll
+    intake.Deduplicator(spark, output).catch_up(landing.add([delivery(1, trip())]))
+    assert "RocksDBStateStoreProvider" in Path(output, "checkpoint", "offsets", "0").read_text()
+    assert spark.conf.getAll == before
 
 
 @pytest.mark.parametrize("writes", [1, 2, 3])

@@ -10,11 +10,12 @@ import pytest
 from hailgrid.layouts import ROUTES
 from hailgrid.plans import archive, ingest, quality
 from hailgrid.rules import Rules
+from hailgrid.session import changed_settings
 from hailgrid.sources.lines import read_lines
 from hailgrid.sources.tables import read_trips
 from tests.comparing import assert_same_rows
 from tests.edge_cases import CSV_LINES
-from tests.samples import data_files, setting, trip, trip_frame, write_lines, written_lines
+from tests.samples import data_files, trip, trip_frame, write_lines, written_lines
 
 
 @pytest.fixture
@@ -44,7 +45,7 @@ def test_lines_carry_their_file_name_below_the_source(spark, tmp_path):
 def test_loading_keeps_undated_trips_and_replaces_earlier_partitions(spark, tmp_path, output):
     ingest.load_csv(spark, write_lines(tmp_path / "first.csv", CSV_LINES), output)
     lines = ["a,1,2014-02-01 10:00:00 UTC,1,2,3,4", "b,x,2014-99,1,2,3,4", "c,1,soon,1,2,3,4"]
-    with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    with changed_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         stored = ingest.load_csv(spark, write_lines(tmp_path / "second.csv", lines), output)
     assert_same_rows(
         stored.select("trip_key", "fare_amount", "year", "month"),
@@ -117,7 +118,7 @@ def test_the_parts_of_one_run_are_reranked_together(spark, tmp_path, output):
 def test_exported_lines_are_numbered_as_written_across_file_splits(spark, small_dir, output):
     trips = read_trips(spark, small_dir)
     archive.export_monthly_routes(trips, output, files=12)
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         exported = archive.export_monthly_routes(trips, output, files=3).collect()
     expected = [
         (index, number, line)
