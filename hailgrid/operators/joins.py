@@ -20,12 +20,10 @@ class Lookup:
     hot keys are, and the other keys, none with over a thousandth of the rows, meet in a shuffle.
     """
 
-    def __init__(
-        self, table: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-    ):
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = materialize(table)
         self.keys = list(keys)
-        self.fits_broadcast = _size_in_bytes(self.table) <= max_broadcast_bytes
+        self.fits_broadcast = _size_in_bytes(self.table) <= MAX_BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""

@@ -110,10 +110,10 @@ def split_into_squares(
     )
     parent = [f"(x_min - {west}) div (2 * side)", f"(y_min - {south}) div (2 * side)"]
     siblings = Window.partitionBy("side", *map(F.expr, parent))
-    judged = squares.withColumn("parent_count", F.sum("trip_count").over(siblings)).withColumn(
+    sized = squares.withColumn("parent_count", F.sum("trip_count").over(siblings)).withColumn(
         "total", finest.agg(F.sum("count")).scalar()
     )
-    return judged.filter(
+    return sized.filter(
         f"""(side = {sides[-1]} OR parent_count * {share_divisor:d} > total)
         AND (side = {sides[0]} OR trip_count * {share_divisor:d} <= total)"""
     ).select(*squares.columns)

@@ -48,12 +48,12 @@ def quarantine_lines(
         otherwise="sound",
     )
     raw = scan_trips_csv(spark, source, origin=True)
-    judged = compute_once(with_numbers(with_time_parts(raw)), reason=verdict)
+    marked = compute_once(with_numbers(with_time_parts(raw)), reason=verdict)
     faulty = ~F.col("reason").isin("header", "sound")
     # Headers and sound lines lose their identity and collapse into a count before the shuffle,
     # so one pass over the input yields both the quarantine and the tally.
     identity = [F.when(faulty, F.col(name)).alias(name) for name in LINE_SCHEMA.names]
-    with cached(judged.groupBy(*identity, "reason").count()) as groups:
+    with cached(marked.groupBy(*identity, "reason").count()) as groups:
         tally = dict(groups.groupBy("reason").sum("count").collect())
         quarantine = write_table(groups.filter(faulty).drop("count"), output, ["reason"])
     headers, sound = tally.pop("header", 0), tally.pop("sound", 0)

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT *, CASE WHEN analysis = 'nightlife' THEN degrees[3:4] ELSE degrees END AS checked
     FROM (
         SELECT *, unnest(['routes', 'fares', 'locations', 'nightlife']) AS analysis
@@ -19,5 +19,5 @@ SELECT analysis,
             ELSE 'kept' END AS outcome,
        count(*) AS line_count,
        count(*) / (SELECT count(*) FROM trip_lines) AS share
-FROM judged
+FROM marked
 GROUP BY analysis, outcome

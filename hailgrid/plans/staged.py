@@ -152,9 +152,11 @@ def _store_monthly(
 ) -> None:
     # The fullest file may hold a third of all rows.
     fullest = StoragePath(spark, source).size() / min(max(files, 1), 3)
-    parts = math.ceil(fullest / SOURCE_BYTES_PER_PART)
+    parts = max(math.ceil(fullest / SOURCE_BYTES_PER_PART), 1)
+    if parts > 1:
+        log.info("the input is large, so each monthly file becomes a folder of %d parts", parts)
     trips = analysis.parse(read_lines(spark, source, origin=False), rules)
-    sink_monthly(analysis.monthly(trips, rules), output, analysis.layout, files, max(parts, 1))
+    sink_monthly(analysis.monthly(trips, rules), output, analysis.layout, files, parts)
 
 
 def _bytes_per_month(

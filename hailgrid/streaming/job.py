@@ -108,6 +108,6 @@ class OnTimeJob(StreamJob):
         """Bring the job's tables up to date with the on-time deliveries of one batch."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        judged = batch.withColumn("status", arrival_status())
-        self.set_aside.append(judged.filter("status != 'on_time'"), batch_id)
-        self.store_on_time(judged.filter("status = 'on_time'"), batch_id)
+        marked = batch.withColumn("status", arrival_status())
+        self.set_aside.append(marked.filter("status != 'on_time'"), batch_id)
+        self.store_on_time(marked.filter("status = 'on_time'"), batch_id)

@@ -74,8 +74,8 @@ class FeedHealth(StatefulJob):
     def aggregate(self, stream: DataFrame) -> DataFrame:
         unplaced = " OR ".join(f"{c} IS NULL OR isnan({c}) OR {c} = 0" for c in BOTH_ENDS)
         delay = seconds_between("pickup_datetime", "received_at").cast("double")
-        judged = stream.withColumn("status", arrival_status())
-        hours = judged.groupBy(F.window("received_at", "1 hour")).agg(
+        marked = stream.withColumn("status", arrival_status())
+        hours = marked.groupBy(F.window("received_at", "1 hour")).agg(
             F.count("*").alias("delivery_count"),
             *(
                 F.expr(f"count_if(status = '{status}') AS {status}_count")

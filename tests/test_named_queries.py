@@ -10,6 +10,9 @@ import pytest
 
 import hailgrid
 from hailgrid.crosscheck import sql_for
+from hailgrid.operators import graph, joins, medians
+from hailgrid.plans import staged
+from hailgrid.session import changed_settings
 from tests.comparing import assert_matches_sql, connect
 
 
@@ -32,6 +35,20 @@ def named_queries() -> list[Callable]:
 
 QUERIES = {query.__name__: query for query in named_queries()}
 EXACT = [name for name, query in QUERIES.items() if sql_for(query)]
+# Queries that measure their data and take another plan when it is large.
+SIZE_DEPENDENT = [
+    "cell_flow_rank",
+    "cheapest_fare_paths",
+    "expensive_route_trips",
+    "fare_outliers",
+    "nightlife_districts",
+    "pickup_hotspot_basins",
+    "popular_locations",
+    "restate_monthly_fares",
+    "route_fare_stats",
+    "stream_fare_alerts",
+    "upsert_trips",
+]
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
@@ -41,6 +58,21 @@ def test_query_matches_its_sql(spark, request, name, folder):
     assert_matches_sql(query(spark, data_dir), connect(data_dir), sql_for(query))
 
 
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_the_plan_for_large_data_gives_the_same_rows(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_SHARE", 0.2)
+    monkeypatch.setattr(medians, "MAX_FARES_PER_TASK", 0)
+    monkeypatch.setattr(staged, "SOURCE_BYTES_PER_PART", 4000)
+    nothing_is_small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with changed_settings(spark, nothing_is_small):
+        assert_matches_sql(QUERIES[name](spark, odd_dir), connect(odd_dir), sql_for(QUERIES[name]))
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - EXACT))
 def test_estimates_and_models_give_no_rows_without_trips(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

@@ -8,8 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from hailgrid.operators import graph, sampling
-from hailgrid.operators.joins import Lookup
+from hailgrid.operators import graph, joins, sampling
 from hailgrid.operators.kmeans import Space
 from hailgrid.operators.medians import fare_statistics
 from hailgrid.operators.neighbours import with_neighbourhood, with_regions
@@ -58,12 +57,13 @@ def test_numbering_runs_on_across_partitions(spark, random):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_joins_like_any_table(spark, random, how):
+def test_a_lookup_too_large_to_broadcast_joins_like_any_table(spark, random, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
     keys = [random.choice(["hot", str(random.randrange(4000)), None]) for _ in range(9000)]
     rows = small_table(spark, list(enumerate(keys)), "id INT, key STRING")
     entries = [("hot", -1), *((str(number), number) for number in range(0, 4000, 2))]
     table = small_table(spark, entries, "key STRING, value INT")
-    lookup = Lookup(table, ["key"], max_broadcast_bytes=1000)
+    lookup = joins.Lookup(table, ["key"])
     assert not lookup.fits_broadcast
     assert_same_rows(lookup.join(rows, how), rows.join(table, "key", how))
 
