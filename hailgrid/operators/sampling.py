@@ -6,10 +6,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailgrid.functions.literals import double
 from hailgrid.operators.joins import Lookup
 
 _FINGERPRINT = ["fingerprint_a", "fingerprint_b"]
-_BUCKET_BITS = 14
+_BUCKETS_PER_DOUBLING = 4
 _COPIES_PER_CHUNK = 1 << 16
 
 
@@ -42,8 +43,14 @@ def stratified_sample(
 
 
 def _lowest_tickets(tickets: DataFrame, strata: Sequence[str], fraction: float) -> DataFrame:
-    """A histogram of the tickets finds the bucket in which each stratum's quota runs out."""
-    tickets = tickets.withColumn("bucket", F.shiftright("ticket", 64 - _BUCKET_BITS))
+    """A histogram of the tickets finds the bucket in which each stratum's quota runs out.
+
+    Buckets narrow towards the ticket at which that is expected. So there are few of them, and the
+    one that has to be sorted is small at any size of stratum.
+    """
+    offset = f"(ticket - {double((fraction - 0.5) * 2**64)})"
+    bucket = f"floor(signum({offset}) * {_BUCKETS_PER_DOUBLING} * log2(1 + abs({offset})))"
+    tickets = tickets.withColumn("bucket", F.expr(f"nvl({bucket}, 0)"))
     stratum = Window.partitionBy(*strata)
     histogram = tickets.groupBy(*strata, "bucket").count().withColumns(
         {
@@ -56,9 +63,11 @@ def _lowest_tickets(tickets: DataFrame, strata: Sequence[str], fraction: float)
     cuts = histogram.filter(f"before < {quota} AND {quota} <= before + count").selectExpr(
         *strata, "bucket AS last_bucket", f"{quota} - before AS rest", f"size / {quota} AS weight"
     )
-    place = F.row_number().over(Window.partitionBy(*strata, "bucket").orderBy("ticket"))
     low = tickets.join(F.broadcast(cuts), list(strata)).filter("bucket <= last_bucket")
-    return low.withColumn("place", place).filter("bucket < last_bucket OR place <= rest")
+    # A ticket below the last bucket has no rivals, and so comes first in a group of its own.
+    rivals = Window.partitionBy(*strata, F.expr("IF(bucket < last_bucket, ticket, NULL)"))
+    place = F.row_number().over(rivals.orderBy("ticket"))
+    return low.withColumn("place", place).filter("place <= rest")
 
 
 def _one_row_per_copy(rows: DataFrame) -> DataFrame:

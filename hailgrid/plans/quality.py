@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions import conditions
 from hailgrid.operators.cleaning import NUMERIC_FIELDS, with_numbers
-from hailgrid.operators.columns import compute_once, fan_out
+from hailgrid.operators.columns import compute_once
 from hailgrid.operators.features import with_time_parts
 from hailgrid.rules import DEFAULT_RULES, Rules
 from hailgrid.schema import BOTH_ENDS, DROPOFF, LINE_SCHEMA, TRIP_COLUMNS
@@ -97,14 +97,15 @@ def profile_fields(trips: DataFrame) -> DataFrame:
 
     Counting each value first gives exact distinct counts and spreads a field over all tasks.
     """
-    fields = (
-        [F.expr(f"'{name}' AS field"), F.expr(f"CAST({name} AS DOUBLE) AS value")]
-        for name in (*NUMERIC_FIELDS, "passenger_count")
+    fields = [*NUMERIC_FIELDS, "passenger_count"]
+    values = trips.select(
+        F.expr("coalesce(year(pickup_datetime), 0) AS year"),
+        F.posexplode(F.array(*fields)).alias("position", "value"),
     )
-    values = trips.select(F.expr("coalesce(year(pickup_datetime), 0) AS year"), fan_out(*fields))
-    counted = values.groupBy("year", "field", "value").agg(F.count("*").alias("times"))
+    counted = values.groupBy("year", "position", "value").agg(F.count("*").alias("times"))
+    field = F.get(F.lit(fields), "position").alias("field")
     finite = F.expr("IF(abs(value) < DOUBLE('inf'), value, NULL)")
-    return counted.groupBy("year", "field").agg(
+    return counted.groupBy("year", field).agg(
         F.expr("sum(times) AS row_count"),
         F.expr("sum(IF(value IS NULL, times, 0)) AS null_count"),
         F.expr("sum(IF(isnan(value) OR abs(value) = DOUBLE('inf'), times, 0)) AS nonfinite_count"),

@@ -73,36 +73,37 @@ class Deduplicator(StatefulJob):
         self.deliveries = self._table("deliveries", schema, ["arrival_month", "batch"])
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
+        """A batch's deliveries that are the first of their key, even if it was ``seen_before``."""
+        # In a stream, the current time is fixed per batch and so tells batches apart.
+        stamped = stream.withColumn("batch_time", F.current_timestamp())
         own_group = F.when(~has_key(), F.col("delivery_id")).alias("keyless_id")
         arrival_order = F.struct("received_at", "delivery_id")
-        keys = stream.groupBy("trip_key", own_group).agg(
-            F.min_by(F.struct(*FEED_COLUMNS), arrival_order).alias("first"),
+        keys = stamped.groupBy("trip_key", own_group).agg(
+            F.min_by(F.struct(*FEED_COLUMNS, "batch_time"), arrival_order).alias("first"),
             F.max("received_at").alias("last_arrival"),
-            F.count("*").alias("times"),
+            F.expr("min(batch_time) < max(batch_time) AS seen_before"),
         )
-        return keys.select("first", "last_arrival", "times")
+        renewed = keys.filter(F.col("first.batch_time") == F.current_timestamp())
+        return renewed.select("first.*", "last_arrival", "seen_before")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.selectExpr("first.*", "trunc(first.received_at, 'month') AS arrival_month")
-        with cached(self._written_before(batch.filter("times > 1"), batch_id)) as written:
-            displaced = written.filter("delivery_id != first_id")
-            outdated = self.deliveries.partitions_of(displaced)
-            self.deliveries.append(firsts.join(written, "delivery_id", "left_anti"), batch_id)
-            if outdated:
-                others = self.deliveries.read(outdated).join(displaced, "delivery_id", "left_anti")
-                self.deliveries.replace(others, cleared=outdated)
-
-    def _written_before(self, repeated: DataFrame, batch_id: int) -> DataFrame:
-        """What earlier batches wrote for some keys, searching only the months they arrived in."""
-        since, until = repeated.selectExpr(
-            "trunc(min(first.received_at), 'month')", "trunc(max(last_arrival), 'month')"
+        firsts = batch.withColumn("arrival_month", F.trunc("received_at", "month"))
+        self.deliveries.append(firsts, batch_id)
+        self._remove_displaced(batch.filter("seen_before"), batch_id)
+
+    def _remove_displaced(self, keys: DataFrame, batch_id: int) -> None:
+        """Remove what earlier batches wrote for some keys. A feed in order never needs this."""
+        since, until = keys.selectExpr(
+            "trunc(min(received_at), 'month')", "trunc(max(last_arrival), 'month')"
         ).first()
-        recent = self.deliveries.read().filter(
-            F.col("arrival_month").between(since, until) & (F.col("batch") < batch_id) & has_key()
-        )
-        keys = repeated.selectExpr("first.trip_key", "first.delivery_id AS first_id")
-        written = recent.join(keys, "trip_key")
-        return written.select("delivery_id", "first_id", "arrival_month", "batch")
+        if since is None:
+            return
+        earlier = F.col("arrival_month").between(since, until) & (F.col("batch") < batch_id)
+        written = self.deliveries.read().filter(earlier & has_key())
+        displaced = written.join(keys, "trip_key", "left_semi")
+        outdated = self.deliveries.partitions_of(displaced)
+        others = self.deliveries.read(outdated).join(displaced, "delivery_id", "left_anti")
+        self.deliveries.replace(others, cleared=outdated)
 
     def result(self) -> DataFrame:
         return self.deliveries.read().select(*FEED_COLUMNS)

@@ -86,6 +86,12 @@ def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark, odd_dir, out
     assert other.count() == first.count() and not other.exceptAll(first).isEmpty()
 
 
+def test_a_sample_of_everything_is_everything(spark, odd_dir, output):
+    trips = read_trips(spark, odd_dir)
+    drawn = estimates.store_monthly_sample(trips, output, fraction=1)
+    assert_same_rows(drawn.select(*trips.columns), trips.dropna(subset="pickup_datetime"))
+
+
 @pytest.mark.parametrize("fraction", [0, 1.5])
 def test_an_impossible_fraction_is_refused(spark, output, fraction):
     with pytest.raises(ValueError, match="fraction"):
