@@ -1,5 +1,5 @@
 """Models learned from the trips: predictions, clusterings and anomaly scores.
 
-Each reduces the trips to a much smaller table in one pass and learns from that, so iterating
-does not mean reading the trips again.
+Each reduces the trips to much smaller tables and learns from those, so iterating does not mean
+reading the trips again.
 """

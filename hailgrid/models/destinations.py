@@ -2,7 +2,8 @@
 
 The chance of a destination is its share among trips from the same area in the same part of the
 day, smoothed towards its share from that area at any time, which in turn is smoothed towards its
-share in the whole city. The model is the table of the resulting guesses.
+share in the whole city. Where trips from one exact location, a door, keep going to the same area,
+that habit is added on top. The model is the table of the resulting guesses.
 """
 
 from collections.abc import Sequence
@@ -12,14 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions.conditions import holds, picked_up_before
-from hailgrid.functions.grid import grid_text
+from hailgrid.functions.grid import cell_id, grid_text
 from hailgrid.models.evaluation import Evaluation, report
-from hailgrid.operators.features import with_city_route
+from hailgrid.operators.features import with_city_cell, with_city_route
 from hailgrid.operators.joins import Lookup
 from hailgrid.operators.ranking import top_k
 from hailgrid.operators.selection import city_trips
 from hailgrid.rules import AREA_DECIMALS, DEFAULT_RULES, Rules
-from hailgrid.schema import DESTINATION, ORIGIN, ROUTE
+from hailgrid.schema import CELL, DESTINATION, ORIGIN, PICKUP, ROUTE
 from hailgrid.sinks.tables import write_table
 from hailgrid.sources.tables import read_trips
 from hailgrid.workspace import materialize, scratch_path
@@ -27,25 +28,30 @@ from hailgrid.workspace import materialize, scratch_path
 GUESSES = 3
 HOURS_PER_PERIOD = 4
 # How many trips the next coarser estimate counts as.
+PERIOD_PRIOR_TRIPS = 10
 AREA_PRIOR_TRIPS = 30
 CITY_PRIOR_TRIPS = 3
+MIN_HABIT_TRIPS = 2
 
 _PERIODS = 24 // HOURS_PER_PERIOD
-_CONTEXT = ("pickup_cell", "period")
+_FLOW = ["pickup_cell", "dropoff_cell"]
+_AREA_CONTEXT = ["pickup_cell", "period"]
+_DOOR_CONTEXT = [*_AREA_CONTEXT, "door"]
 
 
 def with_areas(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """City trips with their ``pickup_cell``, ``dropoff_cell`` and ``period`` of the day."""
-    return with_city_route(city_trips(trips, rules), AREA_DECIMALS).select(
-        "*", *_cells(), F.expr(f"CAST(hour div {HOURS_PER_PERIOD} AS INT) AS period")
+    """City trips with their ``pickup_cell``, ``dropoff_cell``, ``door`` and ``period`` of day."""
+    doors = with_city_cell(city_trips(trips, rules), PICKUP, rules.location_decimals)
+    return with_city_route(doors, AREA_DECIMALS).select(
+        "*",
+        *_cells(),
+        cell_id(*CELL).alias("door"),
+        F.expr(f"CAST(hour div {HOURS_PER_PERIOD} AS INT) AS period"),
     )
 
 
 def fit_destination_model(training: DataFrame) -> DataFrame:
-    """The ``guesses`` per pickup cell and period; the row with null for both serves all others.
-
-    A window here holds one row per destination area, however many trips start in its area.
-    """
+    """The ``guesses`` per ``pickup_cell, period, door``, where null stands for any other."""
     per_period = ", ".join(f"count_if(period = {period})" for period in range(_PERIODS))
     flows = training.groupBy(*ROUTE).agg(
         *_cells(), F.count("*").alias("trips"), F.expr(f"array({per_period}) AS per_period")
@@ -54,29 +60,21 @@ def fit_destination_model(training: DataFrame) -> DataFrame:
     arrivals = flows.groupBy("dropoff_cell").agg(F.sum("trips").alias("trips"))
     city_share = F.col("trips") / flows.agg(F.sum("trips")).scalar()
     city = materialize(arrivals.select("dropoff_cell", city_share.alias("city_share")))
-    fallback = _best(city, "city_share", within=())
-
-    # Among the places that nobody went to from an area, only the city's favourites can win.
-    favourites = (
-        flows.select("pickup_cell")
-        .distinct()
-        .withColumn("favourites", fallback.scalar())
-        .selectExpr("pickup_cell", "explode(favourites) AS dropoff_cell")
-    )
-    options = flows.join(favourites, ["pickup_cell", "dropoff_cell"], "full").fillna(0, "trips")
-    by_area = options.join(city, "dropoff_cell").withColumn(
-        "area_share", _smoothed("trips", ["pickup_cell"], "city_share", CITY_PRIOR_TRIPS)
+    areas = materialize(_area_chances(flows, city))
+    return (
+        _best(_door_scores(training, areas), "score", _DOOR_CONTEXT)
+        .unionByName(_best(areas, "chance", _AREA_CONTEXT), allowMissingColumns=True)
+        .unionByName(_best(city, "city_share", within=()), allowMissingColumns=True)
     )
-    by_period = by_area.selectExpr(
-        "*", f"posexplode(nvl(per_period, array_repeat(0L, {_PERIODS}))) AS (period, period_trips)"
-    ).withColumn("chance", _smoothed("period_trips", _CONTEXT, "area_share", AREA_PRIOR_TRIPS))
-    return _best(by_period, "chance", _CONTEXT).unionByName(fallback, allowMissingColumns=True)
 
 
 def guess_destinations(model: DataFrame, trips: DataFrame) -> DataFrame:
-    """Add ``guess_1`` to ``guess_3`` to trips that have a ``pickup_cell`` and a ``period``."""
-    known = Lookup(model.dropna(subset=list(_CONTEXT)), _CONTEXT).join(trips, "left")
-    guessed = known.withColumn("guesses", F.coalesce("guesses", _city_favourites(model)))
+    """Add ``guess_1`` to ``guess_3`` to trips that have a ``pickup_cell, period, door``."""
+    areas = model.filter("door IS NULL").selectExpr(*_AREA_CONTEXT, "guesses AS of_area")
+    doors = model.filter("door IS NOT NULL").selectExpr(*_DOOR_CONTEXT, "guesses AS of_door")
+    known = Lookup(areas, _AREA_CONTEXT).join(trips, "left")
+    known = Lookup(doors, _DOOR_CONTEXT).join(known, "left")
+    guessed = known.withColumn("guesses", F.coalesce("of_door", "of_area", _city_favourites(model)))
     ranked = (f"get(guesses, {index}) AS guess_{index + 1}" for index in range(GUESSES))
     return guessed.selectExpr(*trips.columns, *ranked)
 
@@ -89,10 +87,9 @@ def predict_destinations(trips: DataFrame, output: str, rules: Rules = DEFAULT_R
     """
     placed, earlier = with_areas(trips, rules), picked_up_before(date(rules.year + 1, 1, 1))
     model = write_table(fit_destination_model(placed.filter(earlier)), f"{output}/model")
-    later = placed.filter(~earlier).select(
-        "trip_key", "pickup_datetime", "pickup_cell", "dropoff_cell", "period"
-    )
-    guessed = write_table(guess_destinations(model, later).drop("period"), f"{output}/predictions")
+    later = placed.filter(~earlier).select("trip_key", "pickup_datetime", *_FLOW, "period", "door")
+    guessed = guess_destinations(model, later).drop("period", "door")
+    guessed = write_table(guessed, f"{output}/predictions")
     own = F.array(*(f"guess_{index + 1}" for index in range(GUESSES)))
     rates = (
         F.avg(holds(F.array_contains(guesses, F.col("dropoff_cell"))).cast("int"))
@@ -114,6 +111,40 @@ def _cells() -> list[Column]:
     ]
 
 
+def _area_chances(flows: DataFrame, city: DataFrame) -> DataFrame:
+    """The ``chance`` of destinations per area and period.
+
+    A window here holds one row per destination area, however many trips start in its area.
+    """
+    # Among the places that nobody went to from an area, only the city's favourites can win.
+    favourites = (
+        flows.select("pickup_cell")
+        .distinct()
+        .withColumn("favourites", _best(city, "city_share", within=()).scalar())
+        .selectExpr("pickup_cell", "explode(favourites) AS dropoff_cell")
+    )
+    options = flows.join(favourites, _FLOW, "full").fillna(0, "trips")
+    by_area = options.join(city, "dropoff_cell").withColumn(
+        "area_share", _smoothed("trips", ["pickup_cell"], "city_share", CITY_PRIOR_TRIPS)
+    )
+    by_period = by_area.selectExpr(
+        "*", f"posexplode(nvl(per_period, array_repeat(0L, {_PERIODS}))) AS (period, period_trips)"
+    )
+    chance = _smoothed("period_trips", _AREA_CONTEXT, "area_share", AREA_PRIOR_TRIPS)
+    return by_period.select(*_FLOW, "period", chance.alias("chance"))
+
+
+def _door_scores(training: DataFrame, areas: DataFrame) -> DataFrame:
+    """For doors with habits, a ``score`` for those and for the area's own best guesses."""
+    counts = training.groupBy("door", *ROUTE).agg(*_cells(), F.count("*").alias("trips"))
+    habits = materialize(counts.filter(F.col("trips") >= MIN_HABIT_TRIPS).drop(*ROUTE))
+    usual = top_k(areas, GUESSES, "chance", ["dropoff_cell"], _AREA_CONTEXT)
+    rivals = habits.select("pickup_cell", "door").distinct().join(usual, "pickup_cell")
+    options = habits.join(areas, _FLOW).unionByName(rivals, allowMissingColumns=True)
+    score = F.expr(f"max(nvl(trips, 0) + {PERIOD_PRIOR_TRIPS} * chance) AS score")
+    return options.groupBy(*_DOOR_CONTEXT, "dropoff_cell").agg(score)
+
+
 def _smoothed(count: str, context: Sequence[str], prior: str, prior_trips: int) -> Column:
     observed = F.sum(count).over(Window.partitionBy(*context))
     return F.expr(f"{count} + {prior_trips} * {prior}") / (observed + prior_trips)

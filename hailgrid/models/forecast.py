@@ -2,7 +2,8 @@
 
 An area's forecast is its daily rate from January to November, scaled by how December compared
 with those months in earlier years, and spread over the hours by the area's own rhythm. Where an
-area has few pickups, its rhythm is pulled towards that of the whole city.
+area has few pickups, its rhythm is pulled towards that of the whole city. A burst in a single
+month, from an event or from copied records, is not expected to recur.
 """
 
 import calendar
@@ -25,6 +26,9 @@ from hailgrid.workspace import materialize
 RHYTHM_PRIOR_TRIPS = 48
 # The assumption of no seasonal effect counts as much as this many December pickups.
 SEASON_PRIOR_TRIPS = 200
+# A month counts up to this many times the other months' mean, plus a margin for small numbers.
+BURST_FACTOR = 3
+BURST_MARGIN_TRIPS = 10
 
 _DECEMBER_DAYS = 31
 
@@ -40,21 +44,23 @@ def forecast_december(
     pickups = with_city_cell(known, PICKUP, decimals)
     counts = materialize(pickups.groupBy("year", "month", *CELL, "hour").count())
     length_ratio = _DECEMBER_DAYS / (365 + calendar.isleap(rules.year) - _DECEMBER_DAYS)
-    season = _december_factor(counts.filter(F.col("year") < rules.year), length_ratio)
+    of_year = F.col("year") == rules.year
+    held_out = of_year & (F.col("month") == 12)
+    training = _with_steady_counts(counts.filter(~held_out))
+    season = _december_factor(training.filter(~of_year), length_ratio)
 
-    hours = _all_hours(counts.filter(F.col("year") == rules.year))
-    city_hours = hours.groupBy("hour").agg(F.sum("before").alias("city_trips"))
+    hours = _all_hours(training.filter(of_year), counts.filter(held_out))
+    city_hours = hours.groupBy("hour").agg(F.sum("steady").alias("city_trips"))
     rhythm = city_hours.selectExpr("hour", "city_trips / sum(city_trips) OVER () AS city_share")
     share = F.expr(
-        f"(before + {RHYTHM_PRIOR_TRIPS} * city_share) / (cell_before + {RHYTHM_PRIOR_TRIPS})"
+        f"(steady + {RHYTHM_PRIOR_TRIPS} * city_share) / (cell_steady + {RHYTHM_PRIOR_TRIPS})"
     )
-    level = F.col("cell_before") * length_ratio
     forecast = hours.join(F.broadcast(rhythm), "hour").select(
         grid_text(CELL, decimals).alias("cell"),
         "hour",
         "actual_count",
-        (level / 24).alias("baseline_count"),
-        (level * season * share).alias("forecast_count"),
+        (F.col("cell_count") * length_ratio / 24).alias("baseline_count"),
+        (F.col("cell_steady") * length_ratio * season * share).alias("forecast_count"),
     )
     forecast = materialize(forecast)
     errors = (f"sum(pow({name}_count - actual_count, 2))" for name in ("forecast", "baseline"))
@@ -66,27 +72,31 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_december(read_trips(spark, data_dir)).predictions
 
 
-def _all_hours(counts: DataFrame) -> DataFrame:
-    """24 rows for each cell with pickups ``before`` December, with its ``actual_count`` in it."""
-    observed = counts.selectExpr(
-        *CELL, "hour", "IF(month < 12, count, 0) AS before", "IF(month = 12, count, 0) AS actual"
-    )
-    blanks = counts.select(*CELL).distinct().selectExpr(
-        *CELL, "explode(sequence(0, 23)) AS hour", "0L AS before", "0L AS actual"
-    )
-    hours = observed.union(blanks).groupBy(*CELL, "hour").agg(
-        F.sum("before").alias("before"), F.sum("actual").alias("actual_count")
-    )
-    cell_before = F.sum("before").over(Window.partitionBy(*CELL))
-    return hours.withColumn("cell_before", cell_before).filter("cell_before > 0")
+def _with_steady_counts(counts: DataFrame) -> DataFrame:
+    """Add each count without its burst, as ``steady``."""
+    others = F.sum("count").over(Window.partitionBy("year", *CELL, "hour")) - F.col("count")
+    ceiling = BURST_FACTOR * others / 11 + BURST_MARGIN_TRIPS
+    return counts.withColumn("steady", F.least("count", ceiling))
+
+
+def _all_hours(before: DataFrame, december: DataFrame) -> DataFrame:
+    """24 rows for each cell with pickups before December, with its ``actual_count`` in it."""
+    blanks = before.select(*CELL).distinct().selectExpr("*", "explode(sequence(0, 23)) AS hour")
+    actual = december.withColumnRenamed("count", "actual_count")
+    rows = before.unionByName(actual, allowMissingColumns=True)
+    sums = (f"nvl(sum({name}), 0) AS {name}" for name in ("count", "steady", "actual_count"))
+    hours = rows.unionByName(blanks, allowMissingColumns=True).groupBy(*CELL, "hour")
+    cell = Window.partitionBy(*CELL)
+    totals = {f"cell_{name}": F.sum(name).over(cell) for name in ("count", "steady")}
+    return hours.agg(*map(F.expr, sums)).withColumns(totals).filter("cell_count > 0")
 
 
 def _december_factor(earlier: DataFrame, length_ratio: float) -> float:
     """December's daily rate relative to the other months', over years with all twelve months."""
     years = earlier.groupBy("year").agg(
         F.count_distinct("month").alias("months"),
-        F.expr("sum(IF(month = 12, count, 0)) AS december"),
-        F.expr("sum(IF(month < 12, count, 0)) AS before"),
+        F.expr("sum(IF(month = 12, steady, 0)) AS december"),
+        F.expr("sum(IF(month < 12, steady, 0)) AS before"),
     )
     complete = years.filter("months = 12")
     december, before = complete.selectExpr("nvl(sum(december), 0)", "nvl(sum(before), 0)").first()

@@ -88,6 +88,14 @@ def test_the_forecast_does_not_see_december(spark, odd_dir):
     assert all(0 <= row.forecast_count < np.inf for row in first.collect())
 
 
+def test_bursts_of_copies_hardly_move_the_forecast(spark):
+    months = [f"{year}-{month:02d}-05 21:00" for year in (2012, 2013) for month in range(1, 13)]
+    bursts = ["2012-12-24 09:00", "2013-06-01 21:00"]
+    trips = trip_frame(spark, [trip(time=time) for time in months * 100 + bursts * 2000])
+    evening = forecast.forecast_december(trips).predictions.filter("hour = 21").first()
+    assert evening.forecast_count == pytest.approx(evening.actual_count, rel=0.3)
+
+
 def test_guesses_beat_the_commonest_destinations(spark, medium_dir, output):
     trips = exact(
         medium_dir,
@@ -120,6 +128,17 @@ def test_an_unknown_origin_gets_the_known_destinations(spark, output, training,
     assert [row[4:] for row in found.predictions.collect()] == [guesses]
 
 
+def test_the_habit_of_a_door_comes_before_that_of_its_area(spark, output):
+    hotel, corner = (-73.9871, 40.7561), (-73.9872, 40.7562)
+    training = [trip()] * 40 + [trip(start=hotel, end=MARKET)] * 10
+    later = [trip(key, "2014-01-01", start=at) for key, at in [("hotel", hotel), ("new", corner)]]
+    found = destinations.predict_destinations(trip_frame(spark, training + later), output)
+    assert_same_rows(
+        found.predictions.select("trip_key", "guess_1", "guess_2"),
+        [("hotel", "-73.95,40.75", "-73.99,40.75"), ("new", "-73.99,40.75", "-73.95,40.75")],
+    )
+
+
 def test_stands_sit_at_the_means_of_their_pickups(spark, data_dir):
     km = np.array([84, 111])
     pickups = np.array(exact(data_dir, "SELECT pickup_longitude, pickup_latitude FROM city_year"))
