@@ -10,9 +10,10 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Below this magnitude a rounding tie at up to six decimals has at most 15 significant digits,
-# so it is the shortest decimal form of the double nearest to it.
+# Within these limits a rounding tie has at most 15 significant digits, so it is the shortest
+# decimal form of the double nearest to it.
 _EXACT_TIE_LIMIT = "1e8"
+_EXACT_DECIMALS = 6
 
 _ID_BITS = 32
 _ID_LATITUDE_OFFSET = 1 << (_ID_BITS - 1)
@@ -28,12 +29,12 @@ def snap_degrees(value: str, decimals: int) -> Column:
     Values that do not fit the grid must be filtered out or masked. Null gives 0, because joins on
     nullable keys make Catalyst repeat the whole expression in a null filter.
     """
-    return F.expr(f"nvl({_nearest_step(value, str(10**decimals))}, 0)")
+    return F.expr(f"nvl({_nearest_step(value, _scale(decimals))}, 0)")
 
 
 def snap(value: str, decimals: int) -> Column:
     """Like :func:`snap_degrees`, for values of any size that fits the grid."""
-    return snap_scaled(value, str(10**decimals))
+    return snap_scaled(value, _scale(decimals))
 
 
 def snap_scaled(value: str, scale: str) -> Column:
@@ -73,6 +74,12 @@ def cell_id_text(node: str, decimals: int) -> Column:
     return grid_text(cell_id_steps(node), decimals)
 
 
+def _scale(decimals: int) -> str:
+    if not 0 <= decimals <= _EXACT_DECIMALS:
+        raise ValueError(f"decimals must be from 0 to {_EXACT_DECIMALS}")
+    return str(10**decimals)
+
+
 def _nearest_step(value: str, scale: str) -> str:
     below = f"floor({value} * {scale})"
     side_of_tie = f"signum({value} - ({below} + 0.5D) / {scale})"

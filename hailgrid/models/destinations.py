@@ -3,7 +3,7 @@
 The chance of a destination is its share among trips from the same area in the same part of the
 day, smoothed towards its share from that area at any time, which in turn is smoothed towards its
 share in the whole city. Where trips from one exact location, a door, keep going to the same area,
-that habit is added on top. The model is the table of the resulting guesses.
+that habit is guessed first. The model is the table of the resulting guesses.
 """
 
 from collections.abc import Sequence
@@ -28,15 +28,14 @@ from hailgrid.workspace import materialize, scratch_path
 GUESSES = 3
 HOURS_PER_PERIOD = 4
 # How many trips the next coarser estimate counts as.
-PERIOD_PRIOR_TRIPS = 10
 AREA_PRIOR_TRIPS = 30
 CITY_PRIOR_TRIPS = 3
+
 MIN_HABIT_TRIPS = 2
 
 _PERIODS = 24 // HOURS_PER_PERIOD
 _FLOW = ["pickup_cell", "dropoff_cell"]
 _AREA_CONTEXT = ["pickup_cell", "period"]
-_DOOR_CONTEXT = [*_AREA_CONTEXT, "door"]
 
 
 def with_areas(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -51,7 +50,10 @@ def with_areas(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def fit_destination_model(training: DataFrame) -> DataFrame:
-    """The ``guesses`` per ``pickup_cell, period, door``, where null stands for any other."""
+    """Rows with a ``door`` and its ``habit``, and rows of ``guesses`` per area and period.
+
+    The guesses without an area serve all areas that have none of their own.
+    """
     per_period = ", ".join(f"count_if(period = {period})" for period in range(_PERIODS))
     flows = training.groupBy(*ROUTE).agg(
         *_cells(), F.count("*").alias("trips"), F.expr(f"array({per_period}) AS per_period")
@@ -60,21 +62,21 @@ def fit_destination_model(training: DataFrame) -> DataFrame:
     arrivals = flows.groupBy("dropoff_cell").agg(F.sum("trips").alias("trips"))
     city_share = F.col("trips") / flows.agg(F.sum("trips")).scalar()
     city = materialize(arrivals.select("dropoff_cell", city_share.alias("city_share")))
-    areas = materialize(_area_chances(flows, city))
     return (
-        _best(_door_scores(training, areas), "score", _DOOR_CONTEXT)
-        .unionByName(_best(areas, "chance", _AREA_CONTEXT), allowMissingColumns=True)
+        _best(_area_chances(flows, city), "chance", _AREA_CONTEXT)
         .unionByName(_best(city, "city_share", within=()), allowMissingColumns=True)
+        .unionByName(_door_habits(training), allowMissingColumns=True)
     )
 
 
 def guess_destinations(model: DataFrame, trips: DataFrame) -> DataFrame:
     """Add ``guess_1`` to ``guess_3`` to trips that have a ``pickup_cell, period, door``."""
-    areas = model.filter("door IS NULL").selectExpr(*_AREA_CONTEXT, "guesses AS of_area")
-    doors = model.filter("door IS NOT NULL").selectExpr(*_DOOR_CONTEXT, "guesses AS of_door")
-    known = Lookup(areas, _AREA_CONTEXT).join(trips, "left")
-    known = Lookup(doors, _DOOR_CONTEXT).join(known, "left")
-    guessed = known.withColumn("guesses", F.coalesce("of_door", "of_area", _city_favourites(model)))
+    areas = Lookup(model.select(*_AREA_CONTEXT, "guesses").dropna(), _AREA_CONTEXT)
+    doors = Lookup(model.select("door", "habit").dropna(), ["door"])
+    known = areas.join(doors.join(trips, "left"), "left")
+    guessed = known.withColumn("usual", F.coalesce("guesses", _city_favourites(model))).withColumn(
+        "guesses", F.expr("nvl2(habit, array_union(array(habit), usual), usual)")
+    )
     ranked = (f"get(guesses, {index}) AS guess_{index + 1}" for index in range(GUESSES))
     return guessed.selectExpr(*trips.columns, *ranked)
 
@@ -134,15 +136,12 @@ def _area_chances(flows: DataFrame, city: DataFrame) -> DataFrame:
     return by_period.select(*_FLOW, "period", chance.alias("chance"))
 
 
-def _door_scores(training: DataFrame, areas: DataFrame) -> DataFrame:
-    """For doors with habits, a ``score`` for those and for the area's own best guesses."""
-    counts = training.groupBy("door", *ROUTE).agg(*_cells(), F.count("*").alias("trips"))
-    habits = materialize(counts.filter(F.col("trips") >= MIN_HABIT_TRIPS).drop(*ROUTE))
-    usual = top_k(areas, GUESSES, "chance", ["dropoff_cell"], _AREA_CONTEXT)
-    rivals = habits.select("pickup_cell", "door").distinct().join(usual, "pickup_cell")
-    options = habits.join(areas, _FLOW).unionByName(rivals, allowMissingColumns=True)
-    score = F.expr(f"max(nvl(trips, 0) + {PERIOD_PRIOR_TRIPS} * chance) AS score")
-    return options.groupBy(*_DOOR_CONTEXT, "dropoff_cell").agg(score)
+def _door_habits(training: DataFrame) -> DataFrame:
+    """Each door's commonest destination, if enough trips went there."""
+    counts = training.groupBy("door", *DESTINATION).count()
+    habits = counts.filter(F.col("count") >= MIN_HABIT_TRIPS)
+    strongest = top_k(habits, 1, "count", DESTINATION, within=["door"])
+    return strongest.select("door", grid_text(DESTINATION, AREA_DECIMALS).alias("habit"))
 
 
 def _smoothed(count: str, context: Sequence[str], prior: str, prior_trips: int) -> Column:
@@ -157,4 +156,4 @@ def _best(options: DataFrame, chance: str, within: Sequence[str]) -> DataFrame:
 
 
 def _city_favourites(model: DataFrame) -> Column:
-    return model.filter("pickup_cell IS NULL").select("guesses").scalar()
+    return model.filter("pickup_cell IS NULL AND door IS NULL").select("guesses").scalar()

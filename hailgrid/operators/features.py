@@ -10,7 +10,7 @@ from hailgrid.functions.conditions import fits_grid
 from hailgrid.functions.grid import snap, snap_degrees, snap_scaled
 from hailgrid.functions.parsing import slice_time_parts
 from hailgrid.operators.columns import fan_out
-from hailgrid.rules import DEFAULT_RULES
+from hailgrid.rules import DEFAULT_RULES, MAX_DECIMALS
 from hailgrid.schema import BOTH_ENDS, CELL, DROPOFF, ENDPOINTS, PICKUP, ROUTE, TIME_PARTS
 
 POSITION = ("longitude", "latitude")
@@ -67,7 +67,9 @@ def at_precisions(
     Every precision starts from the original coordinates. Coarsening a finer cell would round
     twice, and put 40.756046 in 40.7561 by way of 40.75605.
     """
-    grids = ([F.lit(n).alias("decimals"), F.lit(10**n).alias("scale")] for n in precisions)
+    if not all(0 <= n <= MAX_DECIMALS for n in precisions):
+        raise ValueError(f"decimals must be from 0 to {MAX_DECIMALS}")
+    grids = ([F.lit(n).alias("decimals"), F.lit(10**n).alias("scale")] for n in set(precisions))
     steps = {name: snap_scaled(value, "scale") for name, value in zip(names, coordinates)}
     return trips.select("*", fan_out(*grids)).withColumns(steps).drop("scale")
 

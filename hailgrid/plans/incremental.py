@@ -29,8 +29,8 @@ def merge_location_counts(
 
     A batch is the deliveries of one arrival date. The table remembers up to which arrival it has
     merged each date, so dates may be offered in any order, more than once, and while they still
-    grow. Several new dates, as after an outage, are merged together. ``added_count`` is the part
-    of ``trip_count`` that came from the feed.
+    grow by later arrivals. Several new dates, as after an outage, are merged together.
+    ``added_count`` is the part of ``trip_count`` that came from the feed.
     """
     keys = ["month", "endpoint", "location"]
     table = PartitionedTable(
@@ -111,11 +111,11 @@ def restate_fares(
         changes.create(_fare_changes(history, feed, maxima, rules), restatement)
 
     changed = changes.read()
-    months = maxima.partitions_of(changed)
-    if months:
+    if maxima.progress().get("feed") != restatement["feed"]:
+        months = maxima.partitions_of(changed)
         unchanged = maxima.read(months).join(changed, keys, "left_anti")
         restated = changed.selectExpr(*keys, "new_max_fare AS max_fare").dropna()
-        maxima.replace(unchanged.unionByName(restated), cleared=months)
+        maxima.replace(unchanged.unionByName(restated), restatement, cleared=months)
     return changed
 
 

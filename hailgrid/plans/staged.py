@@ -2,7 +2,7 @@
 
 The first stage reads the trips and stores a result per month. The second needs only those monthly
 results: it stores the yearly totals and then the ranking. A stage that fails raises, so nothing
-after it runs, and every stage replaces its earlier output.
+after it runs. Every stage replaces its earlier output, and marks it with ``_SUCCESS`` when done.
 """
 
 import logging

@@ -37,7 +37,16 @@ class PartitionedTable:
         self._progress_file = self._root / "_progress.json"
         self._partition_by = list(partition_by)
         self._empty = small_table(spark, [], schema)
-        self._finish_last_change()
+        self.recover()
+
+    def recover(self) -> None:
+        """Finish the latest change if it was staged in full, as its plan shows, but not noted."""
+        for name in sorted(self._staged.glob("*"), reverse=True):
+            plan = (self._staged / name / "plan.json").read_note()
+            if plan is not None:
+                if plan["progress"]["version"] > self.progress().get("version", 0):
+                    self._publish(self._staged / name, plan["progress"], plan["cleared"])
+                return
 
     def progress(self) -> Progress:
         """All that completed changes have noted, and how many there were, as ``version``."""
@@ -112,15 +121,6 @@ class PartitionedTable:
                 combined = self.read(self.partitions_of(rows)).unionByName(rows)
                 self.replace(combined.groupBy(*keys).agg(*measures), progress)
 
-    def _finish_last_change(self) -> None:
-        """A change with a whole plan is staged in full. Only the latest can be unfinished."""
-        for name in sorted(self._staged.glob("*"), reverse=True):
-            plan = (self._staged / name / "plan.json").read_note()
-            if plan is not None:
-                if plan["progress"]["version"] > self.progress().get("version", 0):
-                    self._publish(self._staged / name, plan["progress"], plan["cleared"])
-                return
-
     def _publish(self, folder: StoragePath, progress: Progress, cleared: Collection[str]) -> None:
         rows = self._spark.read.schema(self._empty.schema).parquet(str(folder / "rows"))
         self.refresh(rows)

@@ -32,9 +32,11 @@ def follow_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark skips a file dated over a week before the newest, as a copied one may be.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is None:
-        return spark.readStream
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader
+    return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 def _watchable(spark: SparkSession, path: str) -> str:

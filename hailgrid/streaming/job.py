@@ -37,6 +37,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = output
         self.rules = rules
+        self._tables: list[PartitionedTable] = []
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -48,6 +49,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"1 minute"``, or else until the input is used up."""
+        for table in self._tables:
+            table.recover()
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = self._writer(stream).option("checkpointLocation", f"{self.output}/checkpoint")
         return writer.trigger(**trigger).start()
@@ -61,7 +64,9 @@ class StreamJob(ABC):
         return stream.writeStream.foreachBatch(self.store)
 
     def _table(self, name: str, schema: str, partition_by: Sequence[str]) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.output}/{name}", schema, partition_by)
+        table = PartitionedTable(self.spark, f"{self.output}/{name}", schema, partition_by)
+        self._tables.append(table)
+        return table
 
 
 class StatefulJob(StreamJob):

@@ -105,6 +105,12 @@ def test_impossible_rules_are_refused(setting):
         Rules(**setting)
 
 
+@pytest.mark.parametrize("decimals", [-1, 7])
+def test_a_precision_that_cannot_be_exact_is_refused(decimals):
+    with pytest.raises(ValueError, match="decimals"):
+        grid.snap_degrees("value", decimals)
+
+
 def test_an_inverted_box_is_refused():
     with pytest.raises(ValueError):
         Box(west=-72, east=-75)

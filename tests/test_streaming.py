@@ -1,5 +1,7 @@
 """Streaming jobs over several batches, out of order and across stops."""
 
+import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -151,6 +153,25 @@ def test_mistimed_deliveries_are_set_aside(spark, landing, output):
     assert_same_rows(set_aside, [(0, "early"), (3, "late"), (4, "untimed")])
 
 
+def test_the_same_job_object_can_be_started_again_after_a_failure(spark, landing, output):
+    job = leaderboards.MonthlyRoutes(spark, output)
+    job.catch_up(landing.add([delivery(1, trip())]))
+    stream = landing.add([delivery(2, trip())])
+    with stopped_after(2) as progress:
+        job.catch_up(stream)
+    assert progress.stopped
+    assert job.catch_up(stream).first().trip_count == 2
+
+
+def test_a_file_that_lands_with_an_old_date_is_not_skipped(spark, landing, output):
+    job = leaderboards.MonthlyRoutes(spark, output)
+    job.catch_up(landing.add([delivery(1, trip())]))
+    stream = landing.add([delivery(2, trip())])
+    a_year_ago = time.time() - 365 * 86400
+    os.utime(landing.folder / "2.parquet", (a_year_ago, a_year_ago))
+    assert job.catch_up(stream).first().trip_count == 2
+
+
 def test_a_running_job_picks_up_new_files(spark, landing, output):
     job = leaderboards.MonthlyRoutes(spark, output)
     query = job.start(landing.add([delivery(1, trip())]), every="100 milliseconds")
