@@ -28,6 +28,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 _split = regex.compile(SPLIT_PATTERN).findall
 _TOKEN_HERE = -1
+# Many words begin alike, so the tables of their first bytes are kept and appended to.
+_HEAD_BYTES = 7
 
 
 class BytePairCodec:
@@ -115,11 +117,15 @@ class Vocabulary:
                 node = node.setdefault(byte, {})
             node[_TOKEN_HERE] = rank
         self._can_follow = lru_cache(1 << 17)(self._stay_apart)
+        self._head_table = lru_cache(1 << 17)(lambda head: self._extend([], head))
         self.encode_texts = ChunkEncoder(self._encode_chunks)
 
     def prefix_table(self, text: str) -> list[int]:
         """The last token of each byte prefix, within that byte's match of the split pattern."""
-        return [last for piece in _pieces(text) for last in self._extend([], piece)]
+        table = []
+        for piece in _pieces(text):
+            table += self._extend(self._head_table(piece[:_HEAD_BYTES]).copy(), piece)
+        return table
 
     def token_ids(self, table: Sequence[int]) -> list[int]:
         """Read an encoding from its prefix table, last token first."""
@@ -192,6 +198,12 @@ class Vocabulary:
         return [array("i", self.token_ids(self.prefix_table(chunk))).tobytes() for chunk in chunks]
 
 
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """The rank of each token in the content of a rank file."""
+    lines = (line.split() for line in rank_file.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
 def _pieces(text: str) -> Iterator[bytes]:
     return map(str.encode, _split(text))
 
@@ -199,5 +211,4 @@ def _pieces(text: str) -> Iterator[bytes]:
 @lru_cache(1)
 def _vocabulary(rank_file: bytes) -> Vocabulary:
     """Each Python worker prepares a vocabulary once and keeps it from task to task."""
-    lines = (line.split() for line in rank_file.splitlines() if line.strip())
-    return Vocabulary({base64.b64decode(token): int(rank) for token, rank in lines})
+    return Vocabulary(read_ranks(rank_file))
