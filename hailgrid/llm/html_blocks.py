@@ -37,6 +37,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # As in "has-sidebar", which is no sidebar.
 _MENTION = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -79,7 +80,7 @@ def text_blocks(page: str) -> Iterator[Block]:
         if text:
             if not parts:
                 holder = stack[-1]
-            parts.append(html.unescape(text))
+            parts.append(_decoded(text) if "&" in text else text)
             link_size += len(text) if open_tags["a"] else 0
         ends_block = markup is None
         if markup and markup["tag"]:
@@ -100,6 +101,11 @@ def text_blocks(page: str) -> Iterator[Block]:
         position = markup.end() if markup else None
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. Eight digits are past Unicode, and thousands too many for int."""
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
+
+
 def _close(tag: str, stack: list[_Element], open_tags: Counter) -> None:
     remaining = open_tags[tag] - 1
     while open_tags[tag] > remaining >= 0:

@@ -18,6 +18,7 @@ SINGLE_PAGES = {
     '<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>no --><p>yes': "yes",
     '<p title="a > b" class=\'x\'>quoted</p></div></b><p>cut <a href="of': "quoted cut",
     "<p>before<script>never closed": "before",
+    f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\ufffd",
     "<nav><ul><li>Home<li>News</ul></nav><footer>Imprint</footer>": "",
     "<header>Site</header><article><header><h1>Title</h1>By someone</header><p>Body"
     "<aside>Also</aside><form>Name<button>Go</button></form><footer>Tags</footer></article>"
