@@ -3,10 +3,11 @@
 The first stage reads the trips and stores a result per month. The second needs only those monthly
 results: it stores the yearly totals and then the ranking. A stage that fails raises, so nothing
 after it runs. Every stage replaces its earlier output, and marks it with ``_SUCCESS`` when done.
+Once a run has checked its arguments and found its input, the results of earlier runs are withdrawn,
+so that a failure or a stop cannot leave them looking current.
 """
 
 import logging
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,19 +23,22 @@ from hailgrid.plans.analyses import (
 )
 from hailgrid.rules import DEFAULT_MONTHLY_FILES, DEFAULT_RULES, DEFAULT_TOP_K, Rules
 from hailgrid.schema import MONTHS
-from hailgrid.sinks.text import monthly_file_pattern, sink_monthly, sink_ranking, sink_totals
+from hailgrid.sinks.tables import withdraw
+from hailgrid.sinks.text import (
+    check_file_counts,
+    monthly_file_pattern,
+    sink_monthly,
+    sink_ranking,
+    sink_totals,
+)
 from hailgrid.sources.lines import read_lines
-from hailgrid.sources.stored_text import read_stored_lines, scan_monthly, scan_ranking, scan_totals
+from hailgrid.sources.stored_text import read_stored_lines, scan_monthly
 from hailgrid.sources.tables import table_path
 from hailgrid.storage import StoragePath, require_apart
-from hailgrid.workspace import scratch_path
+from hailgrid.workspace import cached, materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
-# One task sorts and writes the results of about this much input. Beyond it, monthly files are
-# written in ordered parts.
-SOURCE_BYTES_PER_PART = 8 << 30
-
 
 def run_monthly_stage(
     spark: SparkSession,
@@ -43,10 +47,18 @@ def run_monthly_stage(
     output: str,
     files: int = DEFAULT_MONTHLY_FILES,
     rules: Rules = DEFAULT_RULES,
+    parts_per_file: int = 1,
 ) -> DataFrame:
-    """Aggregate trip CSV per month into sorted text files, and return the rows as stored."""
+    """Aggregate trip CSV per month into sorted text files, and return the rows as stored.
+
+    There are at most ``files`` of them, whatever the size of the input. Only if ``parts_per_file``
+    is above 1 does each become a folder of ordered parts, which are written in parallel.
+    """
     require_apart(spark, source, output)
-    _store_monthly(spark, analysis, source, output, files, rules)
+    check_file_counts(files, parts_per_file)
+    monthly = _monthly_results(spark, analysis, source, rules)
+    withdraw(spark, output)
+    sink_monthly(monthly, output, analysis.layout, files, parts_per_file)
     return scan_monthly(spark, output, analysis.layout)
 
 
@@ -55,15 +67,13 @@ def run_ranking_stage(
 ) -> DataFrame:
     """Merge stored monthly text into ``totals`` and ``ranking`` in the output folder.
 
-    Returns the ranking as stored.
+    Returns the ranking.
     """
-    totals_path, ranking_path = f"{output}/totals", f"{output}/ranking"
-    require_apart(spark, source, totals_path)
-    require_apart(spark, source, ranking_path)
-    sink_totals(yearly_totals(scan_monthly(spark, source, layout), layout), totals_path, layout)
-    ranking = rank_totals(scan_totals(spark, totals_path, layout), layout, k)
-    sink_ranking(ranking, ranking_path, layout)
-    return rank_totals(scan_ranking(spark, ranking_path, layout), layout, k)
+    for path in _ranking_stage_paths(output):
+        require_apart(spark, source, path)
+    monthly = scan_monthly(spark, source, layout)
+    withdraw(spark, *_ranking_stage_paths(output))
+    return _store_totals_and_ranking(monthly, layout, output, k)
 
 
 def run_analysis(
@@ -74,17 +84,21 @@ def run_analysis(
     files: int = DEFAULT_MONTHLY_FILES,
     k: int = DEFAULT_TOP_K,
     rules: Rules = DEFAULT_RULES,
+    parts_per_file: int = 1,
 ) -> DataFrame:
     """Run both stages into ``monthly``, ``totals`` and ``ranking`` in the output folder.
 
     Logs the size of each month's output and returns the ranking.
     """
     require_apart(spark, source, output)
-    monthly_path = f"{output}/monthly"
-    _store_monthly(spark, analysis, source, monthly_path, files, rules)
-    for month, size in sorted(_bytes_per_month(spark, monthly_path, analysis.layout, files)):
-        log.info("%s, month %02d: %d bytes", analysis.layout.name, month, size)
-    return run_ranking_stage(spark, analysis.layout, monthly_path, output, k)
+    check_file_counts(files, parts_per_file)
+    layout, monthly_path = analysis.layout, f"{output}/monthly"
+    monthly = _monthly_results(spark, analysis, source, rules)
+    withdraw(spark, *_ranking_stage_paths(output), monthly_path)
+    sink_monthly(monthly, monthly_path, layout, files, parts_per_file)
+    for month, size in sorted(_bytes_per_month(spark, monthly_path, layout, files)):
+        log.info("%s, month %02d: %d bytes", layout.name, month, size)
+    return _store_totals_and_ranking(scan_monthly(spark, monthly_path, layout), layout, output, k)
 
 
 def popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,16 +161,25 @@ def top_nightlife_from_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranking_stage(spark, data_dir, layouts.NIGHTLIFE)
 
 
-def _store_monthly(
-    spark: SparkSession, analysis: Analysis, source: str, output: str, files: int, rules: Rules
-) -> None:
-    # The fullest file may hold a third of all rows.
-    fullest = StoragePath(spark, source).size() / min(max(files, 1), 3)
-    parts = max(math.ceil(fullest / SOURCE_BYTES_PER_PART), 1)
-    if parts > 1:
-        log.info("the input is large, so each monthly file becomes a folder of %d parts", parts)
-    trips = analysis.parse(read_lines(spark, source, origin=False), rules)
-    sink_monthly(analysis.monthly(trips, rules), output, analysis.layout, files, parts)
+def _monthly_results(
+    spark: SparkSession, analysis: Analysis, source: str, rules: Rules
+) -> DataFrame:
+    return analysis.monthly(analysis.parse(read_lines(spark, source, origin=False), rules), rules)
+
+
+def _ranking_stage_paths(output: str) -> tuple[str, str]:
+    return f"{output}/ranking", f"{output}/totals"
+
+
+def _store_totals_and_ranking(
+    monthly: DataFrame, layout: layouts.Layout, output: str, k: int
+) -> DataFrame:
+    ranking_path, totals_path = _ranking_stage_paths(output)
+    with cached(yearly_totals(monthly, layout)) as totals:
+        sink_totals(totals, totals_path, layout)
+        ranking = materialize(rank_totals(totals, layout, k))
+    sink_ranking(ranking, ranking_path, layout)
+    return ranking
 
 
 def _bytes_per_month(

@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from hailgrid.storage import StoragePath
 
 
 def replacing_writer(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
@@ -11,6 +13,19 @@ def replacing_writer(frame: DataFrame, partition_by: Sequence[str] = ()) -> Data
     return writer.partitionBy(*partition_by)
 
 
+def withdraw(spark: SparkSession, *outputs: str) -> None:
+    """Begin to replace a job's earlier outputs: leave each without rows and without ``_SUCCESS``.
+
+    A writer keeps the old files until its shuffles are done, and a later stage's writer may never
+    start. Without this step, a run that fails would leave old results that look like its own.
+    """
+    nothing = spark.range(0).selectExpr("'' AS line", "0 AS part")
+    for path in outputs:
+        if StoragePath(spark, path).exists():
+            writer = replacing_writer(nothing, ["part"])
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(path)
+
+
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at a path, and return its rows as stored."""
     replacing_writer(_sized_for_files(frame, partition_by), partition_by).parquet(path)

@@ -31,8 +31,7 @@ def sink_monthly(
     folder ``file_index=<index>`` of about that many parts, which are sorted and written in
     parallel and make up the file when joined in the order of their names.
     """
-    if files < 1 or parts_per_file < 1:
-        raise ValueError("the numbers of files and of their parts must be at least 1")
+    check_file_counts(files, parts_per_file)
     key = [F.expr("lpad(CAST(month AS STRING), 2, '0')"), *layout.keys]
     lines = monthly.select(
         F.expr(f"(month - 1) % {files:d} AS file_index"),
@@ -48,6 +47,12 @@ def sink_monthly(
         replacing_writer(ordered, ["file_index"]).text(path)
 
 
+def check_file_counts(files: int, parts_per_file: int = 1) -> None:
+    """Refuse numbers of monthly files and parts that make no sense."""
+    if files < 1 or parts_per_file < 1:
+        raise ValueError("the numbers of files and of their parts must be at least 1")
+
+
 def monthly_file_pattern(index: int) -> str:
     """A glob pattern for one file that :func:`sink_monthly` wrote, whole or in parts."""
     return f"{{part-{index:05d}-*,file_index={index}}}"

@@ -1,6 +1,7 @@
 """The four core analyses, from CSV files to stored text."""
 
 import logging
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from tests.brute_force import grouped
 from tests.comparing import assert_same_rows
 from tests.edge_cases import CSV_LINES, RANKING_LINES
 from tests.samples import data_files, trip, trip_frame, write_lines, written_lines
+from tests.stopping import Stop
 
 
 @pytest.fixture
@@ -77,10 +79,9 @@ def test_each_month_lies_sorted_in_its_own_file(spark, year_csv, output, files):
         assert {(int(line[:2]) - 1) % files for line in lines} == {int(file.name.split("-")[1])}
 
 
-def test_large_months_are_written_in_ordered_parts(spark, year_csv, output, monkeypatch):
-    whole = staged.run_monthly_stage(spark, POPULAR_ROUTES, year_csv, f"{output}/whole", files=2)
-    monkeypatch.setattr(staged, "SOURCE_BYTES_PER_PART", 300)
-    parts = staged.run_monthly_stage(spark, POPULAR_ROUTES, year_csv, f"{output}/parts", files=2)
+def test_months_are_written_in_ordered_parts_on_request(spark, year_csv, output):
+    stage = partial(staged.run_monthly_stage, spark, POPULAR_ROUTES, year_csv, files=2)
+    whole, parts = stage(f"{output}/whole"), stage(f"{output}/parts", parts_per_file=4)
     assert len(data_files(f"{output}/parts/file_index=0")) > 1
     assert written_lines(f"{output}/parts") == written_lines(f"{output}/whole")
     assert_same_rows(parts, whole)
@@ -96,13 +97,10 @@ def test_a_rerun_replaces_all_earlier_output(spark, year_csv, edge_csv, output):
     assert written_lines(f"{output}/ranking") == RANKING_LINES["routes"]
 
 
-@pytest.mark.parametrize(("files", "bytes_per_part"), [(12, 10**9), (12, 50), (5, 10**9)])
-def test_the_size_of_each_month_is_reported(
-    spark, edge_csv, output, caplog, monkeypatch, files, bytes_per_part
-):
-    monkeypatch.setattr(staged, "SOURCE_BYTES_PER_PART", bytes_per_part)
+@pytest.mark.parametrize(("files", "parts"), [(12, 1), (12, 8), (5, 1)])
+def test_the_size_of_each_month_is_reported(spark, edge_csv, output, caplog, files, parts):
     with caplog.at_level(logging.INFO, "hailgrid"):
-        staged.run_analysis(spark, POPULAR_ROUTES, edge_csv, output, files)
+        staged.run_analysis(spark, POPULAR_ROUTES, edge_csv, output, files, parts_per_file=parts)
     months = grouped((line[:2], len(line) + 1) for line in written_lines(f"{output}/monthly"))
     assert len(months) == 6
     for month, sizes in months.items():
@@ -137,6 +135,46 @@ def test_no_ranking_is_written_if_the_totals_fail(spark, tmp_path, output):
     assert not Path(output, "ranking").exists()
 
 
+@pytest.mark.parametrize("failing", ["monthly", "totals", "ranking"])
+def test_a_failed_rerun_leaves_no_earlier_result(
+    spark, year_csv, edge_csv, output, monkeypatch, failing
+):
+    def fail(*arguments):
+        raise Stop
+
+    staged.run_analysis(spark, POPULAR_ROUTES, year_csv, output)
+    monkeypatch.setattr(staged, f"sink_{failing}", fail)
+    with pytest.raises(Stop):
+        staged.run_analysis(spark, POPULAR_ROUTES, edge_csv, output)
+    stages = ["monthly", "totals", "ranking"]
+    done = set(stages[: stages.index(failing)])
+    assert {marker.parent.name for marker in Path(output).glob("*/_SUCCESS")} == done
+    assert {file.parent.name for file in data_files(output)} == done
+
+
+def test_failing_totals_take_the_earlier_ranking_with_them(spark, tmp_path, output):
+    good = write_lines(tmp_path / "good.txt", ["01__a\t1"])
+    staged.run_ranking_stage(spark, ROUTES, good, output)
+    overflowing = write_lines(tmp_path / "bad.txt", [f"01__a\t{2**62}"] * 2)
+    with pytest.raises(PySparkException, match="CAST_OVERFLOW"):
+        staged.run_ranking_stage(spark, ROUTES, overflowing, output)
+    assert not [*Path(output).glob("*/_SUCCESS"), *Path(output).glob("*/part-*")]
+
+
+def test_a_rerun_with_a_wrong_argument_keeps_the_earlier_result(spark, edge_csv, output):
+    staged.run_analysis(spark, POPULAR_ROUTES, edge_csv, output)
+    with pytest.raises(ValueError, match="at least 1"):
+        staged.run_analysis(spark, POPULAR_ROUTES, edge_csv, output, files=0)
+    with pytest.raises(AnalysisException):
+        staged.run_analysis(spark, POPULAR_ROUTES, f"{edge_csv}.missing", output)
+    assert written_lines(f"{output}/ranking") == RANKING_LINES["routes"]
+
+
+def test_a_place_keeps_a_leading_byte_order_mark(spark, tmp_path, output):
+    source = write_lines(tmp_path / "monthly.txt", ["01__\ufeffspot\t2"])
+    assert_same_rows(staged.run_ranking_stage(spark, ROUTES, source, output), [(1, "\ufeffspot", 2)])
+
+
 def test_a_missing_input_stops_the_run(spark, tmp_path, output):
     with pytest.raises(AnalysisException):
         staged.run_analysis(spark, POPULAR_ROUTES, str(tmp_path / "missing.csv"), output)
