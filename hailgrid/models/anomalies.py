@@ -46,13 +46,13 @@ def describe_trips(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     paid = with_city_route(filter_fare_range(city_trips(trips, rules), rules), AREA_DECIMALS)
     return compute_once(
         paid.withColumn("km", trip_km()),
-        everywhere=F.lit(0),
+        everywhere=F.expr("0L"),
         km_band=F.expr("floor(3 * log2(1 + km))"),
         fare_band=F.expr("floor(3 * log2(1 + greatest(fare_amount, 0)))"),
         pickup_area=cell_id(*ORIGIN),
         dropoff_area=cell_id(*DESTINATION),
         day_part=F.expr("hour div 3"),
-        party=F.expr("IF(passenger_count BETWEEN 0 AND 9, passenger_count, -1)"),
+        party=F.expr("IF(passenger_count BETWEEN 0 AND 9, passenger_count, -1L)"),
     )
 
 
@@ -67,11 +67,10 @@ def fit_anomaly_model(described: DataFrame) -> DataFrame:
 
 def score_anomalies(model: DataFrame, described: DataFrame) -> DataFrame:
     """Give trips an ``anomaly_score`` in bits and name the aspect that is its ``main_reason``."""
-    surprises = Lookup(model.select(*_OBSERVATION, "surprise"), _OBSERVATION)
     scored = described.select(*TRIP_COLUMNS, "km", *sorted(set(chain(*ASPECTS.values()))))
-    for aspect in ASPECTS:
-        looked_up = surprises.join(scored.select("*", *_observation(aspect)), "left")
-        scored = looked_up.drop(*_OBSERVATION).withColumnRenamed("surprise", aspect)
+    for aspect, keys in ASPECTS.items():
+        surprises = model.filter(F.col("aspect") == aspect).select("context", "value", "surprise")
+        scored = Lookup(surprises.toDF(*keys, aspect), keys).join(scored, "left", like=described)
     mean_rarity = f"({' + '.join(f'pow(2, {aspect})' for aspect in ASPECTS)}) / {len(ASPECTS)}"
     reasons = " ".join(f"WHEN {aspect} THEN '{aspect}'" for aspect in ASPECTS)
     known = scored.fillna(UNSEEN_SURPRISE, list(ASPECTS))

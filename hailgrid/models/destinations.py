@@ -73,7 +73,7 @@ def guess_destinations(model: DataFrame, trips: DataFrame) -> DataFrame:
     """Add ``guess_1`` to ``guess_3`` to trips that have a ``pickup_cell, period, door``."""
     areas = Lookup(model.select(*_AREA_CONTEXT, "guesses").dropna(), _AREA_CONTEXT)
     doors = Lookup(model.select("door", "habit").dropna(), ["door"])
-    known = areas.join(doors.join(trips, "left"), "left")
+    known = areas.join(doors.join(trips, "left"), "left", like=trips)
     guessed = known.withColumn("usual", F.coalesce("guesses", _city_favourites(model))).withColumn(
         "guesses", F.expr("nvl2(habit, array_union(array(habit), usual), usual)")
     )

@@ -12,12 +12,15 @@ from hailgrid.workspace import materialize
 MAX_BROADCAST_BYTES = 64 << 20
 HOT_KEY_SHARE = 0.001
 
+_SALT = "lookup_salt"
+
 
 class Lookup:
     """A table with one row per key, computed once and measured for joining.
 
-    A table within the size limit is broadcast. Of a larger one only the rows of the at most 1,000
-    hot keys are, and the other keys, none with over a thousandth of the rows, meet in a shuffle.
+    A table within the size limit is broadcast. A larger one meets the rows in a shuffle, in which
+    every key with over a thousandth of them is salted: its rows are spread over all partitions, and
+    its one table row is repeated for each. Either way the rows enter the plan once.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -25,14 +28,20 @@ class Lookup:
         self.keys = list(keys)
         self.fits_broadcast = _size_in_bytes(self.table) <= MAX_BROADCAST_BYTES
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+    def join(self, rows: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
+        """Join rows to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+        Finding the hot keys takes a pass over the rows. In a chain of joins, ``like`` names a frame
+        with the same keys that is cheaper to read.
+        """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot = maybe_frequent(rows, self.keys, HOT_KEY_SHARE)
-        hot_rows = rows.filter(hot).join(F.broadcast(self.table.filter(hot)), self.keys, how)
-        other_rows = rows.filter(~hot).join(self.table.hint("merge"), self.keys, how)
-        return hot_rows.unionByName(other_rows)
+        hot = maybe_frequent(rows if like is None else like, self.keys, HOT_KEY_SHARE)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.when(hot, partitions).otherwise(1)
+        spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+        repeated = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return spread.join(repeated.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
 
 
 def _size_in_bytes(table: DataFrame) -> int:

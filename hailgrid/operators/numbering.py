@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailgrid.operators.joins import Lookup
 from hailgrid.workspace import materialize
 
 
@@ -14,18 +15,28 @@ def number_blocks(
     """Number rows from 1 per group, by ascending block and then in the order they are read.
 
     A block is a run of rows that one task reads in one piece, such as a file split or a range
-    partition. Each task numbers its own rows, and a broadcast table with one small row per block
-    supplies the offsets: under a million rows for 100 TB in splits of 128 MB. The task-local
-    numbers are stored first, so that retries cannot change them.
+    partition. Each task numbers its own rows, and a table with one small row per block supplies
+    the offsets. The task-local numbers are stored first, so that retries cannot change them.
+    """
+    positions = {"position": F.monotonically_increasing_id(), "copies": F.lit(1)}
+    placed = materialize(frame.withColumns(positions))
+    return number_positions(placed, name, block, within).drop("copies")
+
+
+def number_positions(
+    placed: DataFrame, name: str, block: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Turn a stored task-local ``position`` into a number, as :func:`number_blocks` describes.
+
+    A row may stand for several ``copies`` that need no numbers, and then has their last position.
     """
     keys = [*within, *block]
-    placed = materialize(frame.withColumn("position", F.monotonically_increasing_id()))
     blocks = placed.groupBy(*keys).agg(
-        F.count("*").alias("block_rows"), F.max("position").alias("last_position")
+        F.sum("copies").alias("block_rows"), F.max("position").alias("last_position")
     )
     last_number = F.sum("block_rows").over(Window.partitionBy(*within).orderBy(*block))
     offsets = blocks.select(*keys, (last_number - F.col("last_position")).alias("shift"))
-    numbered = placed.join(F.broadcast(offsets), keys).withColumn(name, F.expr("position + shift"))
+    numbered = Lookup(offsets, keys).join(placed).withColumn(name, F.expr("position + shift"))
     return numbered.drop("position", "shift", *block)
 
 

@@ -101,7 +101,7 @@ def trace_monthly_trend(
     """Twelve rows per pickup cell: its count, change, running total and shared rank by month."""
     pickups = with_city_cell(city_trips_of_year(trips, rules), PICKUP, decimals)
     counts = pickups.groupBy(*CELL, "month").agg(trip_count())
-    standings = F.broadcast(count_standings(counts, within=["month"]))
+    standings = count_standings(counts, within=["month"])
     years = counts.join(standings, ["month", "trip_count"]).groupBy(*CELL).agg(
         F.expr("map_from_entries(collect_list((month, (trip_count, rows_above)))) AS months"),
         grid_text(CELL, decimals).alias("cell"),

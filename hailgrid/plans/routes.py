@@ -9,6 +9,7 @@ from hailgrid.functions.conditions import same_place
 from hailgrid.functions.grid import grid_text, mixed_grid_text
 from hailgrid.functions.measures import trip_count
 from hailgrid.operators.features import at_precisions, with_city_route, with_route
+from hailgrid.operators.joins import Lookup
 from hailgrid.operators.numbering import number_in_order
 from hailgrid.operators.ranking import count_standings
 from hailgrid.operators.selection import city_trips_of_year, routed_trips, routed_trips_of_year
@@ -49,9 +50,9 @@ def rank_all_routes(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     """
     totals = POPULAR_ROUTES.totals(trips, rules)
     ranked = number_in_order(totals, "rank", [F.desc("trip_count"), "route"])
-    standings = count_standings(ranked)
+    standings = Lookup(count_standings(ranked), ["trip_count"])
     cumulative = "trips_above + (rank - rows_above) * trip_count"
-    return ranked.join(F.broadcast(standings), "trip_count").selectExpr(
+    return standings.join(ranked).selectExpr(
         "rank",
         "route",
         "trip_count",
