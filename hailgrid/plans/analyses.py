@@ -56,6 +56,11 @@ class Analysis:
         """Turn CSV lines into the year's typed trips whose fields this analysis can read."""
         return cast_trips(records_of_year(lines, rules.year), required=self.fields)
 
+    def placed(self, trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+        """The year's trips that count, with their month and grid position."""
+        of_year = with_time_parts(filter_year(trips, rules.year)).filter("month IS NOT NULL")
+        return self.place_trips(of_year, rules)
+
     def monthly(self, trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """The measure per month and place."""
         return self._measure(trips, rules, by=("month",))
@@ -80,9 +85,8 @@ class Analysis:
             measure = F.max("fare_amount").alias("max_fare")
         else:
             measure = trip_count()
-        of_year = with_time_parts(filter_year(trips, rules.year)).filter("month IS NOT NULL")
         groups = (*by, *layout.ranked_within)
-        measured = self.place_trips(of_year, rules).groupBy(*groups, *steps).agg(measure)
+        measured = self.placed(trips, rules).groupBy(*groups, *steps).agg(measure)
         place = grid_text(steps, decimals).alias(layout.place)
         return measured.select(*groups, place, layout.measure)
 

@@ -4,17 +4,18 @@ Each job owns an output folder. Its first run loads the trip history there; late
 the feed. A run that was stopped can simply be started again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailgrid.functions.conditions import has_key, holds
-from hailgrid.operators.cleaning import filter_year
+from hailgrid.functions.conditions import has_key
+from hailgrid.functions.grid import grid_text
 from hailgrid.operators.deliveries import latest_per_key, maybe_delivered
 from hailgrid.operators.features import with_time_parts
 from hailgrid.operators.joins import Lookup
 from hailgrid.plans.analyses import EXPENSIVE_ROUTES, POPULAR_LOCATIONS
 from hailgrid.rules import DEFAULT_RULES, Rules
-from hailgrid.schema import FEED_COLUMNS, FEED_SCHEMA, TRIP_COLUMNS
+from hailgrid.schema import FEED_COLUMNS, FEED_SCHEMA, ROUTE, TRIP_COLUMNS
+from hailgrid.sinks.ledger import DeliveryLedger
 from hailgrid.sinks.partitioned import PartitionedTable, Progress
 from hailgrid.sources.tables import read_feed, read_trips
 from hailgrid.workspace import materialize, scratch_path
@@ -27,9 +28,8 @@ def merge_location_counts(
 ) -> DataFrame:
     """Add the feed's visits to the stored monthly location counts, and return the table.
 
-    A batch is the deliveries of one arrival date. The table remembers up to which arrival it has
-    merged each date, so dates may be offered in any order, more than once, and while they still
-    grow by later arrivals. Several new dates, as after an outage, are merged together.
+    The ledger ``merged_deliveries`` lists every delivery counted so far, so the feed may be offered
+    in any pieces, in any order and more than once: by day, by part of a day or after an outage.
     ``added_count`` is the part of ``trip_count`` that came from the feed.
     """
     keys = ["month", "endpoint", "location"]
@@ -43,13 +43,17 @@ def merge_location_counts(
         counts = POPULAR_LOCATIONS.monthly(history, rules)
         table.create(counts.withColumn("added_count", F.lit(0)), _HISTORY_LOADED)
 
-    unmerged = feed.filter(_not_yet_merged(table.progress()))
-    last_arrival = F.max("received_at").cast("string")
-    days = dict(unmerged.groupBy(_arrival_date()).agg(last_arrival).collect())
-    if days:
+    ledger = DeliveryLedger(history.sparkSession, f"{output}/merged_deliveries")
+    last_batch = table.progress().get("batch", 0)
+    ledger.confirm(last_batch)
+    unmerged = materialize(ledger.unknown(feed))
+    if not unmerged.isEmpty():
         added = POPULAR_LOCATIONS.monthly(unmerged, rules)
+        added = added.withColumn("added_count", F.col("trip_count"))
         sums = [F.sum(name).alias(name) for name in ("trip_count", "added_count")]
-        table.merge(added.withColumn("added_count", F.col("trip_count")), keys, sums, days)
+        ledger.announce(unmerged, last_batch + 1)
+        table.merge(added, keys, sums, {"batch": last_batch + 1})
+        ledger.confirm(last_batch + 1)
     return table.read()
 
 
@@ -88,9 +92,9 @@ def restate_fares(
 ) -> DataFrame:
     """Bring the stored monthly fare maxima in line with all deliveries so far; list the changes.
 
-    A maximum cannot be taken back by merging, so the months that a delivered key touches, before
-    or after its amendment, are computed again. The list of changes is stored before the table
-    ``max_fares`` is changed, and a rerun on the same feed returns the same list.
+    A maximum cannot be taken back by merging, so it is computed again for each month and route that
+    a delivered key touches, before or after its amendment. The list of changes is stored before the
+    table ``max_fares`` is changed, and a rerun on the same feed returns the same list.
     """
     spark = history.sparkSession
     keys = ["month", "route"]
@@ -137,17 +141,6 @@ def restate_monthly_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     return restate_fares(read_trips(spark, data_dir), read_feed(spark, data_dir), output)
 
 
-def _arrival_date() -> Column:
-    return F.col("received_at").cast("date").cast("string")
-
-
-def _not_yet_merged(progress: Progress) -> Column:
-    """Whether a delivery arrived after the time noted for its date, if there is one."""
-    notes = F.map_from_arrays(F.lit(list(progress)), F.lit(list(map(str, progress.values()))))
-    merged_until = F.try_element_at(notes, _arrival_date()).cast("timestamp_ntz")
-    return ~holds(F.col("received_at") <= merged_until)
-
-
 def _quarantine_keyless(feed: DataFrame, path: str) -> None:
     """Keep the deliveries without a key, each once, partitioned by the month of their arrival."""
     table = PartitionedTable(
@@ -180,22 +173,25 @@ def _newer_than_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:
 def _fare_changes(
     history: DataFrame, feed: DataFrame, maxima: PartitionedTable, rules: Rules
 ) -> DataFrame:
-    history = with_time_parts(filter_year(history, rules.year))
+    """Compare old and new maxima of the months and routes that a delivered key was ever in."""
+
+    def fares(trips: DataFrame) -> DataFrame:
+        return EXPENSIVE_ROUTES.placed(trips, rules).select("trip_key", *pair, "fare_amount")
+
+    pair, route = ["month", *ROUTE], grid_text(ROUTE, rules.route_decimals).alias("route")
     latest = materialize(latest_per_key(feed).select(*TRIP_COLUMNS))
-    candidates = maybe_delivered(history, latest).select("trip_key", "month").distinct()
-    amended = materialize(candidates.join(latest.select("trip_key"), "trip_key"))
-    sent = with_time_parts(filter_year(feed.filter(has_key()), rules.year))
-    months = amended.select("month").union(sent.select("month")).distinct()
-    affected = F.col("month").isin([month for (month,) in months.collect()])
-
-    replaced = Lookup(amended.select("trip_key").distinct(), ["trip_key"])
-    kept = replaced.join(history.filter(affected), "left_anti").select(*TRIP_COLUMNS)
-    new = EXPENSIVE_ROUTES.monthly(kept.union(latest), rules).withColumnRenamed("max_fare", "new")
-    old = maxima.read().filter(affected).withColumnRenamed("max_fare", "old")
+    delivered = Lookup(latest.select("trip_key"), ["trip_key"])
+    touched = fares(feed.filter(has_key())).union(delivered.join(fares(history), "left_semi"))
+    affected = Lookup(touched.select(*pair).distinct(), pair)
+
+    rivals = delivered.join(affected.join(fares(history), "left_semi"), "left_anti")
+    new = rivals.unionByName(fares(latest)).groupBy(*pair).agg(F.max("fare_amount").alias("new"))
+    named = Lookup(affected.table.select("month", route), ["month", "route"])
+    old = named.join(maxima.read(maxima.partitions_of(named.table)), "left_semi")
     compared = (
-        old.unionByName(new, allowMissingColumns=True)
+        old.unionByName(new.select("month", route, "new"), allowMissingColumns=True)
         .groupBy("month", "route")
-        .agg(F.max("old").alias("old_max_fare"), F.max("new").alias("new_max_fare"))
+        .agg(F.max("max_fare").alias("old_max_fare"), F.max("new").alias("new_max_fare"))
     )
     return compared.filter("NOT old_max_fare <=> new_max_fare")
 

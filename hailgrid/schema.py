@@ -42,6 +42,14 @@ LINE_SCHEMA = StructType(
 
 STORED_LINE_SCHEMA = StructType([*LINE_SCHEMA.fields, StructField("layout", StringType())])
 
+RUN_LINE_SCHEMA = StructType(
+    [
+        *STORED_LINE_SCHEMA.fields,
+        StructField("source_id", LongType()),
+        StructField("line_number", LongType()),
+    ]
+)
+
 TRIP_COLUMNS = tuple(TRIP_SCHEMA.names)
 FEED_COLUMNS = tuple(FEED_SCHEMA.names)
 TIME_PARTS = ("year", "month", "hour")

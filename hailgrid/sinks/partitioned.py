@@ -1,15 +1,19 @@
 """Changing some partitions of a Parquet table, so that a stop loses and doubles nothing.
 
 Spark cannot overwrite partitions that it is reading from and still recover from a failure halfway.
-So the new rows are first staged in full, then copied over the old partitions, and then the table's
-progress is noted. The copy can be repeated, and the next run does so if it finds one unfinished.
-The bookkeeping lives in ``_staged`` and ``_progress.json``, which Parquet readers ignore.
-
-A table must have one writer at a time. Readers may see a mix of old and new partitions while a
-copy is under way.
+So the new partitions are first written in full to ``_staged``. Then, one at a time, an old partition
+is overwritten with no rows and the staged files move in. Last, the table's progress is noted in
+``_progress.json``. Rows are thus written once, and the next run finishes a change that it finds half
+done. Whatever a stop leaves in ``_staged`` is overwritten by the next change, so nothing piles up.
+Parquet readers ignore both names.
+
+A table must have one writer at a time. While a change is under way, readers may see a mix of old and
+new partitions, and one that is incomplete.
 """
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +28,12 @@ Progress = Mapping[str, str | int]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def partition_name(columns: Sequence[str]) -> Column:
+    """The folder in which a row lies if its table is partitioned by these columns."""
+    levels = (f"'{name}=' || nvl(CAST({name} AS STRING), '{_NULL_PARTITION}')" for name in columns)
+    return F.expr(" || '/' || ".join(levels))
+
+
 class PartitionedTable:
     """A Parquet table partitioned by numbers or dates. Opening it finishes an interrupted change.
 
@@ -34,6 +44,7 @@ class PartitionedTable:
         self._spark = spark
         self._root = StoragePath(spark, path)
         self._staged = self._root / "_staged"
+        self._plan_file = self._staged / "_plan.json"
         self._progress_file = self._root / "_progress.json"
         self._partition_by = list(partition_by)
         self._empty = small_table(spark, [], schema)
@@ -41,12 +52,9 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Finish the latest change if it was staged in full, as its plan shows, but not noted."""
-        for name in sorted(self._staged.glob("*"), reverse=True):
-            plan = (self._staged / name / "plan.json").read_note()
-            if plan is not None:
-                if plan["progress"]["version"] > self.progress().get("version", 0):
-                    self._publish(self._staged / name, plan["progress"], plan["cleared"])
-                return
+        plan = self._plan_file.read_note()
+        if plan is not None and plan["progress"]["version"] > self.progress().get("version", 0):
+            self._publish(**plan)
 
     def progress(self) -> Progress:
         """All that completed changes have noted, and how many there were, as ``version``."""
@@ -68,12 +76,8 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which some rows belong."""
-        levels = (
-            f"'{name}=' || nvl(CAST({name} AS STRING), '{_NULL_PARTITION}')"
-            for name in self._partition_by
-        )
-        folders = rows.select(*self._partition_by).distinct().selectExpr(" || '/' || ".join(levels))
-        return {folder for (folder,) in folders.collect()}
+        names = rows.select(*self._partition_by).distinct().select(partition_name(self._partition_by))
+        return {name for (name,) in names.collect()}
 
     def create(self, rows: DataFrame, progress: Progress) -> None:
         """Start the table afresh, forgetting all earlier rows and progress."""
@@ -101,10 +105,12 @@ class PartitionedTable:
         """Replace the partitions for which there are rows, and empty the other ``cleared`` ones."""
         before = self.progress()
         after = {**before, **(progress or {}), "version": before.get("version", 0) + 1}
-        with self._staged.working_folder(f"{after['version']:012d}") as folder:
-            self._conformed(rows).write.parquet(str(folder / "rows"))
-            (folder / "plan.json").write_note({"progress": after, "cleared": sorted(cleared)})
-            self._publish(folder, after, cleared)
+        stage = partial(write_table, self._conformed(rows), partition_by=self._partition_by)
+        with self._staged.written_for_now(stage):
+            file_counts = dict.fromkeys(cleared, 0)
+            file_counts |= {name: len(files) for name, files in self._staged_files().items()}
+            self._plan_file.write_note({"progress": after, "file_counts": file_counts})
+            self._publish(after, file_counts)
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], measures: Sequence[Column], progress: Progress
@@ -121,13 +127,23 @@ class PartitionedTable:
                 combined = self.read(self.partitions_of(rows)).unionByName(rows)
                 self.replace(combined.groupBy(*keys).agg(*measures), progress)
 
-    def _publish(self, folder: StoragePath, progress: Progress, cleared: Collection[str]) -> None:
-        rows = self._spark.read.schema(self._empty.schema).parquet(str(folder / "rows"))
-        self.refresh(rows)
-        if cleared:
-            no_rows = self._empty.drop(*self._partition_by)
-            for partition in set(cleared) - self.partitions_of(rows):
-                replacing_writer(no_rows).parquet(str(self._root / partition))
+    def _staged_files(self) -> dict[str, list[str]]:
+        """The names of the data files that wait in each staged partition."""
+        files = defaultdict(list)
+        for path in self._staged.glob("*/" * len(self._partition_by) + "part-*"):
+            partition, _, name = path.rpartition("/")
+            files[partition].append(name)
+        return files
+
+    def _publish(self, progress: Progress, file_counts: Mapping[str, int]) -> None:
+        waiting, no_rows = self._staged_files(), self._empty.drop(*self._partition_by)
+        for partition, file_count in file_counts.items():
+            folder = self._root / partition
+            # Once a first file has moved, the old rows are gone and the new ones must stay.
+            if len(waiting[partition]) == file_count and folder.exists():
+                replacing_writer(no_rows).parquet(str(folder))
+            for name in waiting[partition]:
+                (self._staged / partition / name).move_to(folder / name)
         self._progress_file.write_note(progress)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -66,15 +65,21 @@ class StoragePath:
         finally:
             stream.close()
 
+    def move_to(self, target: StoragePath) -> None:
+        """Give this file another path, creating the folders that lead to it."""
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
     @contextmanager
-    def working_folder(self, prefix: str) -> Iterator[StoragePath]:
-        """Yield a new subfolder, and remove it if the block succeeds.
+    def written_for_now(self, write: Callable[[str], object]) -> Iterator[None]:
+        """Let a writer create this folder afresh, and remove it again if the block succeeds.
 
-        After a failure the subfolder stays, so that a later run can finish the work.
+        After a failure the folder stays, so that a later run can finish the work.
         """
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        yield folder
-        self._fs.delete(folder._path, True)
+        write(self._text)
+        yield
+        self._fs.delete(self._path, True)
 
 
 def require_apart(spark: SparkSession, source: str, output: str) -> None:

@@ -51,8 +51,8 @@ class SlidingDemand(OnTimeJob):
 class StandSessions(OnTimeJob):
     """Runs of pickups at a location with no gap above ``SESSION_GAP``, stored in ``sessions``.
 
-    Sessions are stored under the day on which they end. A new pickup can only extend or join
-    sessions that end no more than one gap before it, so earlier days are never read again.
+    Sessions are stored under the day on which they end. A batch rewrites the days of its own
+    pickups, and those that hold a session within one gap of them.
     """
 
     def __init__(self, spark: SparkSession, output: str, rules: Rules = DEFAULT_RULES):
@@ -76,13 +76,23 @@ class StandSessions(OnTimeJob):
         return self.sessions.read().drop("day")
 
     def _extend_sessions(self, spans: DataFrame, batch_id: int) -> None:
-        reach = _day_of(f"min(session_start) - INTERVAL {SESSION_GAP}")
-        first_day = spans.select(reach).first().day
-        if first_day is not None:
-            reachable = self.sessions.read().filter(F.col("day") >= first_day)
-            joined = _join_spans(reachable.drop("day").unionByName(spans))
-            cleared = self.sessions.partitions_of(reachable)
-            self.sessions.replace(joined, {"batch": batch_id}, cleared)
+        reaches = spans.groupBy("location", _day_of("session_end")).agg(
+            F.expr(f"min(session_start) - INTERVAL {SESSION_GAP} AS since"),
+            F.expr(f"max(session_end) + INTERVAL {SESSION_GAP} AS until"),
+        )
+        since, until = reaches.select(F.min("since"), F.max("until")).first()
+        if since is None:
+            return
+        # Earlier days are not listed, and the statistics of most later files rule them out.
+        nearby = self.sessions.read().filter(
+            f"day >= DATE '{since.date()}' AND session_start <= TIMESTAMP_NTZ '{until}'"
+        )
+        met = nearby.join(reaches.drop("day"), "location").filter(
+            "session_end >= since AND session_start <= until"
+        )
+        days = self.sessions.partitions_of(met.select("day").union(reaches.select("day")))
+        joined = _join_spans(self.sessions.read(days).drop("day").unionByName(spans))
+        self.sessions.replace(joined, {"batch": batch_id}, cleared=days)
 
     def _spans(self, deliveries: DataFrame) -> DataFrame:
         """Pickups in one gap-long slot surely share a session, so each slot travels as one row."""

@@ -12,18 +12,24 @@ from hailgrid.operators.selection import city_dropoffs, dated_trips, routed_trip
 from hailgrid.plans.rankings import measure_all_places
 from hailgrid.rules import DEFAULT_RULES, DEFAULT_TOP_K, Rules
 from hailgrid.schema import CELL, DROPOFF, ROUTE
+from hailgrid.sinks.levelled import LevelledTotals
 from hailgrid.sources.streams import follow_feed
 from hailgrid.streaming.job import OnTimeJob, StatefulJob, StreamJob
 from hailgrid.workspace import scratch_path
 
 
 class MonthlyRoutes(StreamJob):
-    """Trips and the highest valid fare per month and route, however late a delivery comes."""
+    """Trips and the highest valid fare per month and route, however late a delivery comes.
+
+    Each month of ``routes`` is kept in levels, so that a small batch rewrites few rows.
+    """
 
     def __init__(self, spark: SparkSession, output: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, output, rules)
-        schema = "year INT, month INT, route STRING, trip_count BIGINT, max_fare DOUBLE"
-        self.routes = self._table("routes", schema, ["year", "month"])
+        schema = "year INT, month INT, route STRING, trip_count BIGINT, max_fare DOUBLE, level INT"
+        table = self._table("routes", schema, ["year", "month", "level"])
+        measures = [F.sum("trip_count").alias("trip_count"), F.max("max_fare").alias("max_fare")]
+        self.routes = LevelledTotals(table, ["year", "month"], ["route"], measures)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         decimals = self.rules.route_decimals
@@ -32,9 +38,7 @@ class MonthlyRoutes(StreamJob):
             trip_count(),
             F.max(counted_fare(self.rules)).alias("max_fare"),
         )
-        measures = [F.sum("trip_count").alias("trip_count"), F.max("max_fare").alias("max_fare")]
-        keys = ["year", "month", "route"]
-        self.routes.merge(added.drop(*ROUTE), keys, measures, {"batch": batch_id})
+        self.routes.add(added.drop(*ROUTE), batch_id)
 
     def result(self) -> DataFrame:
         return self.routes.read()

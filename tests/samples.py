@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hailgrid.schema import BOTH_ENDS, FEED_SCHEMA, LINE_SCHEMA, STORED_LINE_SCHEMA, TRIP_SCHEMA
+from hailgrid.schema import (
+    BOTH_ENDS,
+    FEED_SCHEMA,
+    LINE_SCHEMA,
+    RUN_LINE_SCHEMA,
+    STORED_LINE_SCHEMA,
+    TRIP_SCHEMA,
+)
 
 SCHEMAS = {
     "trips": TRIP_SCHEMA,
@@ -18,6 +25,8 @@ SCHEMAS = {
     "trip_lines": LINE_SCHEMA,
     "monthly_lines": STORED_LINE_SCHEMA,
     "total_lines": STORED_LINE_SCHEMA,
+    "old_run_lines": RUN_LINE_SCHEMA,
+    "new_run_lines": RUN_LINE_SCHEMA,
 }
 
 STATION = (-73.987, 40.756)
@@ -84,6 +93,11 @@ def data_files(folder: str | Path) -> list[Path]:
     return sorted(Path(folder).rglob("part-*"))
 
 
+def rows_in(files: Iterable[Path]) -> int:
+    """The number of rows in some Parquet files."""
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def written_lines(folder: str | Path) -> list[str]:
     """The lines of all text files below a folder, file after file."""
     return [line for file in data_files(folder) for line in file.read_text("utf-8").splitlines()]

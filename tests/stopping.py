@@ -1,6 +1,6 @@
 """Stopping a job at each of its writes in turn, to see that a restart mends what is left."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -8,6 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
+from hailgrid.storage import StoragePath
+from tests.samples import data_files, rows_in
+
 
 class Stop(Exception):
     """Stands for the loss of the whole application."""
@@ -23,20 +26,39 @@ class Progress:
 
 @contextmanager
 def stopped_after(writes: int) -> Iterator[Progress]:
-    """End the block as soon as it has completed this many Parquet writes, if it makes as many."""
-    progress, write = Progress(), DataFrameWriter.parquet
+    """End the block once it has made this many Parquet writes and file moves, if it ever does."""
+    progress = Progress()
+
+    def counted(write: Callable) -> Callable:
+        def write_and_count(*args, **kwargs) -> None:
+            write(*args, **kwargs)
+            progress.writes += 1
+            if progress.writes == writes:
+                progress.stopped = True
+                raise Stop
 
-    def write_and_count(*args, **kwargs) -> None:
-        write(*args, **kwargs)
-        progress.writes += 1
-        if progress.writes == writes:
-            progress.stopped = True
-            raise Stop
+        return write_and_count
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", write_and_count)
+        patch.setattr(DataFrameWriter, "parquet", counted(DataFrameWriter.parquet))
+        patch.setattr(StoragePath, "move_to", counted(StoragePath.move_to))
         try:
             yield progress
         except (Stop, StreamingQueryException):
             if not progress.stopped:
                 raise
+
+
+@contextmanager
+def written_rows() -> Iterator[list[int]]:
+    """Note how many rows each Parquet write of the block stores."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def write_and_measure(writer: DataFrameWriter, path: str) -> None:
+        before = set(data_files(path))
+        write(writer, path)
+        counts.append(rows_in(set(data_files(path)) - before))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_and_measure)
+        yield counts

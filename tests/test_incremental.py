@@ -7,14 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from hailgrid.plans import incremental
 from hailgrid.plans.analyses import EXPENSIVE_ROUTES
 from hailgrid.plans.incremental import apply_deliveries, merge_location_counts, restate_fares
 from hailgrid.schema import TRIP_COLUMNS
+from hailgrid.session import changed_settings
 from hailgrid.sinks.partitioned import PartitionedTable
 from hailgrid.workspace import small_table
 from tests.comparing import assert_same_rows
 from tests.samples import MARKET, data_files, delivery, feed_frame, trip, trip_frame
-from tests.stopping import stopped_after
+from tests.stopping import stopped_after, written_rows
 
 ROUTE = "-73.98700,40.75600,-73.99000,40.74500"
 TO_MARKET = "-73.98700,40.75600,-73.94900,40.74500"
@@ -80,6 +82,49 @@ def test_days_may_come_in_any_order_unfinished_and_twice(spark, tmp_path, job):
     assert stored_tables(spark, tmp_path / "in pieces") == expected
 
 
+FEED = FIRST_DAY + SECOND_DAY
+PIECES = {
+    "cut inside a tie": [FEED[:1], FEED[1:4], FEED[4:]],
+    "later half of a day first": [FEED[2:3], FEED[:2], FEED[7:], FEED[3:7]],
+    "every other delivery, then all": [FEED[::2], FEED],
+    "twice in one offer": [FEED + FEED],
+}
+
+
+@pytest.mark.parametrize("cut", PIECES)
+def test_every_delivery_is_merged_once_however_the_feed_is_cut(spark, tmp_path, cut):
+    counts = run(spark, merge_location_counts, FEED, tmp_path / "at once")
+    assert counts.selectExpr("sum(added_count)").first()[0] == 2 * 8
+    for deliveries in PIECES[cut]:
+        run(spark, merge_location_counts, deliveries, tmp_path / "in pieces")
+    expected = stored_tables(spark, tmp_path / "at once")
+    assert stored_tables(spark, tmp_path / "in pieces") == expected
+
+
+def test_a_stopped_merge_may_be_followed_by_other_deliveries(spark, tmp_path):
+    expected = run(spark, merge_location_counts, FIRST_DAY, tmp_path / "at once").collect()
+    run(spark, merge_location_counts, [], tmp_path / "history")
+    for writes in count(1):
+        output = shutil.copytree(tmp_path / "history", tmp_path / f"stop {writes}")
+        with stopped_after(writes) as progress:
+            run(spark, merge_location_counts, FIRST_DAY[:1], output)
+        if not progress.stopped:
+            break
+        run(spark, merge_location_counts, FIRST_DAY[1:], output)
+        assert_same_rows(run(spark, merge_location_counts, FIRST_DAY, output), expected)
+    assert writes > 4
+
+
+def test_one_amendment_regroups_one_route(spark, output, monkeypatch):
+    history = [trip(f"k{n}", end=(-73.9, 40 + n / 1000)) for n in range(500)]
+    feed = [delivery(1, history[7] | {"fare_amount": 4.0})]
+    lookups, look_up = [], incremental.Lookup
+    monkeypatch.setattr(incremental, "Lookup", lambda *a: lookups.append(look_up(*a)) or lookups[-1])
+    changes = restate_fares(trip_frame(spark, history), feed_frame(spark, feed), output)
+    assert_same_rows(changes, [(5, "-73.98700,40.75600,-73.90000,40.00700", 10.0, 4.0)])
+    assert [lookup.table.count() for lookup in lookups] == [1, 1, 1]
+
+
 def test_maxima_fall_vanish_and_appear(spark, output):
     expected = [
         (2, ROUTE, 30.0, None),
@@ -133,6 +178,34 @@ def rows(spark, *values):
     return small_table(spark, values, "value INT, part INT")
 
 
+def test_replaced_rows_are_written_once(spark, output):
+    table = open_table(spark, output)
+    table.create(rows(spark, (1, 1), (2, 2), (3, 3)), {"batch": 1})
+    with written_rows() as writes:
+        table.replace(rows(spark, (10, 1), (11, 1), (40, 4)), cleared=["part=2"])
+    assert sum(writes) == 3
+    assert_same_rows(table.read(), [(10, 1), (11, 1), (3, 3), (40, 4)])
+    assert not Path(output, "_staged").exists()
+
+
+def test_a_change_stopped_between_any_two_moves_is_finished_and_leaves_no_copy(spark, tmp_path):
+    new = [(10, 1), (11, 1), (30, None), (40, 4)]
+    for writes in count(1):
+        output = str(tmp_path / f"stop {writes}")
+        open_table(spark, output).create(rows(spark, (1, 1), (2, 2), (3, None)), {"batch": 1})
+        with changed_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+            with stopped_after(1 + writes) as progress:
+                open_table(spark, output).replace(rows(spark, *new), cleared=["part=2"])
+        table = open_table(spark, output)
+        assert_same_rows(table.read(), new)
+        assert data_files(f"{output}/_staged") == []
+        table.replace(rows(spark, (50, 5)))
+        assert not Path(output, "_staged").exists()
+        if not progress.stopped:
+            break
+    assert writes > 7
+
+
 def test_a_partition_lost_halfway_through_a_change_is_restored(spark, output):
     table = open_table(spark, output)
     table.create(rows(spark, (1, 1), (2, 2), (3, None)), {"batch": 1})

@@ -11,13 +11,14 @@ from pyspark.errors import StreamingQueryException
 from hailgrid.crosscheck import sql_for
 from hailgrid.plans.ingest import load_csv
 from hailgrid.schema import FEED_SCHEMA
+from hailgrid.sinks import levelled
 from hailgrid.sources.streams import stream_feed, stream_lines
 from hailgrid.sources.tables import read_trips
 from hailgrid.streaming import demand, intake, leaderboards, monitoring
 from tests.comparing import assert_matches_sql, assert_same_rows, connect
 from tests.edge_cases import CSV_LINES
 from tests.samples import MARKET, delivery, trip, write_lines, write_parquet
-from tests.stopping import Stop, stopped_after
+from tests.stopping import Stop, stopped_after, written_rows
 
 FEED_JOBS = {
     intake.Deduplicator: intake.stream_dedup_trips,
@@ -123,6 +124,43 @@ def test_a_late_pickup_joins_two_sessions_across_midnight(spark, landing, output
     assert session[1:] == (ends[0]["pickup_datetime"], ends[1]["pickup_datetime"], 3)
 
 
+def test_one_delivery_rewrites_one_route_of_a_large_month(spark, landing, output):
+    job = leaderboards.MonthlyRoutes(spark, output)
+    month = [delivery(n, trip(end=(-73.9, 40 + n / 10_000))) for n in range(3000)]
+    job.catch_up(landing.add(month))
+    with written_rows() as writes:
+        routes = job.catch_up(landing.add([month[0] | {"fare_amount": 12.0}]))
+    assert sum(writes) == 1
+    assert_same_rows(routes.groupBy("trip_count", "max_fare").count(), [(1, 10, 2999), (2, 12, 1)])
+
+
+def test_levels_are_merged_as_they_fill(spark, landing, output, monkeypatch):
+    monkeypatch.setattr(levelled, "FIRST_LEVEL_ROWS", 1)
+    monkeypatch.setattr(levelled, "LEVEL_GROWTH", 2)
+    job, stored_rows = leaderboards.MonthlyRoutes(spark, output), []
+    for number in range(1, 6):
+        assert job.catch_up(landing.add([delivery(number, trip())])).first().trip_count == number
+        stored_rows.append(spark.read.parquet(f"{output}/routes").count())
+    assert stored_rows == [1, 1, 2, 1, 2]
+
+
+def test_an_old_pickup_rewrites_only_its_own_day_of_sessions(spark, landing, output):
+    job = demand.StandSessions(spark, output)
+    days = [delivery(day, trip(time=f"2013-05-{day:02d} 12:00")) for day in range(1, 29)]
+    job.catch_up(landing.add(days))
+    with written_rows() as writes:
+        sessions = job.catch_up(landing.add([delivery(0, trip(time="2013-05-02 12:15"))]))
+    assert sum(writes) == 1
+    assert_same_rows(sessions.groupBy("trip_count").count(), [(1, 27), (2, 1)])
+
+
+def test_a_pickup_joins_a_session_that_is_stored_under_the_next_day(spark, landing, output):
+    job = demand.StandSessions(spark, output)
+    job.catch_up(landing.add([delivery(1, trip(time="2013-05-06 00:05"))]))
+    sessions = job.catch_up(landing.add([delivery(2, trip(time="2013-05-05 23:50"))]))
+    assert [row.trip_count for row in sessions.collect()] == [2]
+
+
 def test_an_earlier_delivery_that_turns_up_later_takes_over(spark, landing, output):
     job = intake.Deduplicator(spark, output)
     job.catch_up(landing.add([delivery(1, trip("a"), "2013-07-01"), delivery(2, trip(None))]))
