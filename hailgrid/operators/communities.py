@@ -6,19 +6,24 @@ from pyspark.sql import functions as F
 from hailgrid.operators.graph import shortest_distances, sized_for_join
 from hailgrid.workspace import materialize, small_table
 
+MIN_SWEEP_GAIN = 0.01
 MIN_MERGE_GAIN = 0.001
 
-_MOVE_SWEEPS = 4
-_MERGES_PER_PASS = 1000
+_MERGES_PER_PASS = 10_000
+_ENDS = ("src", "dst")
 
 
 def find_communities(
-    edges: DataFrame, seeds: DataFrame, min_merge_gain: float = MIN_MERGE_GAIN
+    edges: DataFrame,
+    seeds: DataFrame,
+    min_merge_gain: float = MIN_MERGE_GAIN,
+    min_sweep_gain: float = MIN_SWEEP_GAIN,
 ) -> DataFrame:
     """Improve a grouping of the nodes of ``src, dst, weight`` edges, ignoring their direction.
 
     ``seeds`` and the result have ``node, degree, community``; no edge may be a loop. Nodes move to
-    the group that suits them best, groups fall apart into their connected pieces, and pieces
+    the group that suits them best, until a sweep over all gains no more than ``min_sweep_gain``.
+    Groups then fall apart into their connected pieces. The graph is contracted to these, and they
     merge until no merge would gain more than ``min_merge_gain``. None of these phases lowers the
     modularity, so the result is at least as good as the seeds.
     """
@@ -29,18 +34,13 @@ def find_communities(
     arcs = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
     graph = _Graph(arcs, node_count, total_degree)
 
-    moved = members
-    for sweep in range(_MOVE_SWEEPS):
-        moved = graph.move_half(moved, sweep)
-    members = graph.split_unconnected(max(moved, members, key=graph.modularity))
-
-    merges = graph.best_merges(members)
-    while merges:
-        members = _apply_merges(members, merges, total_degree)
-        merges = graph.best_merges(members)
-        if merges and merges[0].gain <= min_merge_gain:
-            break
-    return members
+    modularity, gain, sweep = graph.modularity(members), float("inf"), 0
+    while gain > min_sweep_gain:
+        moved = graph.move_half(graph.move_half(members, sweep, 0), sweep, 1)
+        gain, sweep = graph.modularity(moved) - modularity, sweep + 1
+        if gain > 0:
+            members, modularity = moved, modularity + gain
+    return graph.merge_groups(graph.split_unconnected(members), min_merge_gain)
 
 
 class _Graph:
@@ -49,6 +49,7 @@ class _Graph:
     def __init__(self, arcs: DataFrame, node_count: int, total_degree: int):
         self._arcs = arcs
         self._node_count = node_count
+        self._total_degree = total_degree
         self._total = f"{total_degree}D"
 
     def modularity(self, members: DataFrame) -> float:
@@ -58,9 +59,9 @@ class _Graph:
         )
         return shares.selectExpr("sum(inside - touching * touching)").first()[0]
 
-    def move_half(self, members: DataFrame, sweep: int) -> DataFrame:
+    def move_half(self, members: DataFrame, sweep: int, half: int) -> DataFrame:
         """Move half of the nodes to their best group; if all moved, pairs would only swap."""
-        has_turn = f"pmod(xxhash64(node, {sweep // 2}), 2) = {sweep % 2}"
+        has_turn = f"pmod(xxhash64(node, {sweep}), 2) = {half}"
         groups = self._sized(members.selectExpr("node AS dst", "community AS option"))
         ties = (
             self._arcs.join(groups, "dst")
@@ -88,20 +89,41 @@ class _Graph:
         renamed = members.join(self._sized(pieces), "node")
         return materialize(renamed.selectExpr("node", "degree", "distance AS community"))
 
-    def best_merges(self, members: DataFrame) -> list[Row]:
-        """The linked pairs of groups that gain most by merging. Later passes see the others."""
+    def merge_groups(self, members: DataFrame, min_gain: float) -> DataFrame:
+        """Merge groups pass by pass on the graph of groups, and rename the members once."""
+        degrees = self._group_degrees(members)
         across = self._labelled_arcs(members).filter("src_group < dst_group")
-        pairs = across.groupBy("src_group", "dst_group").agg(F.sum("weight").alias("weight"))
-        for end in ("src", "dst"):
-            degrees = self._group_degrees(members).toDF(f"{end}_group", f"{end}_degree")
-            pairs = pairs.join(self._sized(degrees), f"{end}_group")
+        links = across.groupBy("src_group", "dst_group").agg(F.sum("weight").alias("weight"))
+        for end in _ENDS:
+            sizes = self._sized(degrees.toDF(f"{end}_group", f"{end}_degree"))
+            links = links.join(sizes, f"{end}_group")
+        links = materialize(links)
+        names = members.selectExpr("community", "community AS merged").distinct()
+        merges = self._best_merges(links)
+        while merges:
+            renames = small_table(
+                members.sparkSession,
+                _plan_merges(merges, self._total_degree),
+                "old LONG, new LONG, new_degree LONG",
+            )
+            renamed = names.join(F.broadcast(renames), F.expr("merged = old"), "left")
+            names = materialize(renamed.selectExpr("community", "nvl(new, merged) AS merged"))
+            links = materialize(_contract(links, F.broadcast(renames)))
+            merges = self._best_merges(links)
+            if merges and merges[0].gain <= min_gain:
+                break
+        merged = members.join(self._sized(names), "community")
+        return materialize(merged.selectExpr("node", "degree", "merged AS community"))
+
+    def _best_merges(self, links: DataFrame) -> list[Row]:
+        """The linked pairs of groups that gain most by merging. Later passes see the others."""
         gain = f"2 * (weight - src_degree * (dst_degree / {self._total})) / {self._total}"
-        gaining = pairs.selectExpr("*", f"{gain} AS gain").filter("gain > 0")
+        gaining = links.selectExpr("*", f"{gain} AS gain").filter("gain > 0")
         return gaining.orderBy(F.desc("gain"), "src_group", "dst_group").take(_MERGES_PER_PASS)
 
     def _labelled_arcs(self, members: DataFrame) -> DataFrame:
         arcs = self._arcs
-        for end in ("src", "dst"):
+        for end in _ENDS:
             groups = members.selectExpr(f"node AS {end}", f"community AS {end}_group")
             arcs = arcs.join(self._sized(groups), end)
         return arcs
@@ -114,16 +136,36 @@ class _Graph:
         return members.groupBy("community").sum("degree")
 
 
-def _apply_merges(members: DataFrame, merges: list[Row], total_degree: int) -> DataFrame:
-    """Make each merge in turn, if its link alone still outweighs the groups as they have grown."""
+def _plan_merges(merges: list[Row], total_degree: int) -> list[tuple[int, int, int]]:
+    """Make each merge in turn, if its link alone still outweighs the groups as they have grown.
+
+    Returns every group named in a merge with its new name and degree.
+    """
     degree = {merge.src_group: merge.src_degree for merge in merges}
     degree |= {merge.dst_group: merge.dst_degree for merge in merges}
-    leader = {group: group for group in degree}
+    absorbed_by = {}
+
+    def leader(group: int) -> int:
+        while group in absorbed_by:
+            group = absorbed_by[group]
+        return group
+
     for merge in merges:
-        kept, gone = leader[merge.src_group], leader[merge.dst_group]
+        gone, kept = sorted((leader(merge.src_group), leader(merge.dst_group)), key=degree.get)
         if kept != gone and merge.weight * total_degree > degree[kept] * degree[gone]:
             degree[kept] += degree[gone]
-            leader = {group: kept if head == gone else head for group, head in leader.items()}
-    renames = small_table(members.sparkSession, [*leader.items()], "community LONG, merged LONG")
-    renamed = members.join(F.broadcast(renames), "community", "left")
-    return materialize(renamed.selectExpr("node", "degree", "nvl(merged, community) AS community"))
+            absorbed_by[gone] = kept
+    return [(group, leader(group), degree[leader(group)]) for group in degree]
+
+
+def _contract(links: DataFrame, renames: DataFrame) -> DataFrame:
+    """The links between groups after some have been renamed, one per pair."""
+    for end in _ENDS:
+        merged = f"struct(nvl(new, {end}_group) AS name, nvl(new_degree, {end}_degree) AS degree)"
+        renamed = links.join(renames, F.expr(f"{end}_group = old"), "left")
+        links = renamed.withColumn(end, F.expr(merged)).drop(*renames.columns)
+    pairs = links.filter("src != dst").groupBy(
+        F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")
+    )
+    summed = pairs.agg(F.sum("weight").alias("weight")).select("low.*", "high.*", "weight")
+    return summed.toDF("src_group", "src_degree", "dst_group", "dst_degree", "weight")
