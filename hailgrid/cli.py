@@ -14,6 +14,7 @@ from hailgrid.layouts import LAYOUTS
 from hailgrid.models import anomalies, clusters, destinations, forecast, quotes
 from hailgrid.plans import (
     archive,
+    audits,
     estimates,
     fares,
     hotspots,
@@ -23,6 +24,7 @@ from hailgrid.plans import (
     network,
     quality,
     rankings,
+    repairs,
     routes,
     staged,
     timing,
@@ -50,12 +52,15 @@ JOBS: dict[str, Callable] = {
     "file-balance": archive.compare_file_counts,
     "import-monthly": archive.import_monthly,
     "export-monthly": archive.export_monthly_routes,
+    "compare-runs": audits.compare_runs,
+    "audit-files": audits.audit_files,
     "load": ingest.load_csv,
     "grid": ingest.store_gridded_trips,
     "quarantine": quality.quarantine_lines,
     "rejections": quality.count_rejections,
     "profile": quality.profile_fields,
     "repeated-keys": quality.find_repeated_keys,
+    "repair": repairs.repair_positions,
     "merge-feed": incremental.merge_location_counts,
     "upsert": incremental.apply_deliveries,
     "restate-fares": incremental.restate_fares,
@@ -83,6 +88,7 @@ JOBS: dict[str, Callable] = {
     "fare-by-distance": fares.band_fares_by_distance,
     "tariffs": fares.fit_tariffs,
     "peak-hours": timing.find_peak_spans,
+    "unusual-days": timing.find_unusual_days,
     "turnarounds": timing.measure_turnarounds,
     "pooling": timing.count_poolable_trips,
     "smoothed-hotspots": hotspots.rank_smoothed_peaks,
@@ -129,6 +135,8 @@ _READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 _CHOICES = {"analysis": ANALYSES, "layout": LAYOUTS}
 _HELP = {
     "source": "a text file, a folder of them, or a *.parquet table of lines",
+    "old": "stored monthly text: a folder, or a *.parquet table of lines",
+    "new": "the monthly text to hold against it",
     "raw": "trip CSV: a file, a folder, or a *.parquet table of lines",
     "trips": "a Parquet table of typed trips",
     "history": "a Parquet table of typed trips",
@@ -190,6 +198,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(name, choices=_CHOICES.get(name), help=_HELP.get(name))
     elif name in _CHOICES:
         command.add_argument(_flag(name), choices=_CHOICES[name])
+    elif isinstance(default, bool):
+        command.add_argument(_flag(name), action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, tuple):
         shown = f"[{' '.join(map(str, default))}]"
         command.add_argument(

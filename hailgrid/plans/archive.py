@@ -19,7 +19,7 @@ from hailgrid.sources.stored_text import (
     read_stored_lines,
     scan_numbered_lines,
 )
-from hailgrid.sources.tables import is_table, read_trips, table_path
+from hailgrid.sources.tables import read_trips, table_path
 from hailgrid.storage import require_apart
 from hailgrid.workspace import materialize, scratch_path
 
@@ -51,15 +51,17 @@ def rerank_totals(
     output: str,
     k: int = LONG_RANKING,
     layout: Layout | None = None,
+    merge_parts: bool = False,
 ) -> DataFrame:
     """Cut the top ``k`` from each stored file of totals, and write one ordered file for each.
 
-    The ``part-*`` text files of one folder count as one file. Nothing is aggregated again: a
-    repeated key takes a rank per line, except that identical location lines count once.
+    With ``merge_parts``, the ``part-*`` files of one folder count as one file, which suits totals
+    that were written in parallel. Nothing is aggregated again: a repeated key takes a rank per
+    line, except that identical location lines count once.
     """
     require_apart(spark, source, output)
     lines = read_stored_lines(spark, source, layout)
-    if not is_table(source):
+    if merge_parts:
         folder = F.regexp_replace("file_name", "(^|/)part-[^/]*$", "")
         source_name = source.rstrip("/").rpartition("/")[2]
         lines = lines.withColumn("file_name", folder).replace("", source_name, "file_name")
@@ -118,7 +120,7 @@ def import_monthly(spark: SparkSession, source: str, output: str) -> DataFrame:
     Unreadable lines and those of unknown layouts go to ``quarantine`` with their file names.
     """
     require_apart(spark, source, output)
-    parsed = parse_monthly_lines(read_stored_lines(spark, source))
+    parsed = parse_monthly_lines(read_stored_lines(spark, source, numbered=True))
     rejected = parsed.filter("NOT readable").select("line_id", "layout", "file_name", "line")
     write_table(rejected.hint("rebalance"), f"{output}/quarantine")
     rows = parsed.filter("readable").select("line_id", "layout", "month", *_KEY, *_MEASURES)

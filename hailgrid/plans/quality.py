@@ -11,13 +11,14 @@ from hailgrid.functions import conditions
 from hailgrid.operators.cleaning import NUMERIC_FIELDS, with_numbers
 from hailgrid.operators.columns import compute_once
 from hailgrid.operators.features import with_time_parts
+from hailgrid.operators.numbering import number_positions
 from hailgrid.rules import DEFAULT_RULES, Rules
 from hailgrid.schema import BOTH_ENDS, DROPOFF, LINE_SCHEMA, TRIP_COLUMNS
 from hailgrid.sinks.tables import write_table
-from hailgrid.sources.tables import read_trips, table_path
+from hailgrid.sources.tables import is_table, read_trips, table_path
 from hailgrid.sources.trip_csv import scan_trips_csv
 from hailgrid.storage import require_apart
-from hailgrid.workspace import cached, scratch_path
+from hailgrid.workspace import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +35,10 @@ class Validation(NamedTuple):
 def quarantine_lines(
     spark: SparkSession, source: str, output: str, rules: Rules = DEFAULT_RULES
 ) -> Validation:
-    """Set aside the CSV lines of any year that break a rule of any analysis, by first reason."""
+    """Set aside the CSV lines of any year that break a rule of any analysis, by first reason.
+
+    A line from a text file gets its number in that file as ``line_id``.
+    """
     require_apart(spark, source, output)
     verdict = _first_failure(
         {
@@ -52,10 +56,15 @@ def quarantine_lines(
     faulty = ~F.col("reason").isin("header", "sound")
     # Headers and sound lines lose their identity and collapse into a count before the shuffle,
     # so one pass over the input yields both the quarantine and the tally.
-    identity = [F.when(faulty, F.col(name)).alias(name) for name in LINE_SCHEMA.names]
-    with cached(marked.groupBy(*identity, "reason").count()) as groups:
-        tally = dict(groups.groupBy("reason").sum("count").collect())
-        quarantine = write_table(groups.filter(faulty).drop("count"), output, ["reason"])
+    identity = [F.when(faulty, F.col(name)).alias(name) for name in ("line_id", "line")]
+    split = [] if is_table(source) else ["split_start"]
+    groups = marked.groupBy("file_name", *split, *identity, "reason")
+    groups = materialize(groups.agg(F.count("*").alias("copies"), F.max("line_id").alias("position")))
+    tally = dict(groups.groupBy("reason").sum("copies").collect())
+    if split:
+        groups = number_positions(groups, "line_id", split, within=["file_name"])
+    rejected = groups.filter(faulty).select(*LINE_SCHEMA.names, "reason")
+    quarantine = write_table(rejected, output, ["reason"])
     headers, sound = tally.pop("header", 0), tally.pop("sound", 0)
     log.info("%d header, %d faulty and %d sound lines", headers, sum(tally.values()), sound)
     return Validation(quarantine, headers, sum(tally.values()), sound)

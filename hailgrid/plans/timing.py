@@ -2,21 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions.grid import grid_text
-from hailgrid.functions.measures import MICROS_PER_SECOND, epoch_micros
+from hailgrid.functions.measures import MICROS_PER_SECOND, epoch_micros, trip_count
 from hailgrid.operators.features import endpoint_visits, with_city_cell, with_city_route
 from hailgrid.operators.selection import city_trips_of_year
 from hailgrid.operators.timeline import with_span_total, with_time_since
-from hailgrid.rules import BLOCK_DECIMALS, DEFAULT_RULES, Rules
+from hailgrid.rules import AREA_DECIMALS, BLOCK_DECIMALS, DEFAULT_RULES, Rules
 from hailgrid.schema import CELL, PICKUP, ROUTE, TRIP_COLUMNS
 from hailgrid.sources.tables import read_trips
 
 PEAK_SECONDS = 3600
 TURNAROUND_SECONDS = 7200
 POOLING_SECONDS = 300
+COMPARED_WEEKS = 4
+UNUSUAL_SCORE = 3.0
 
 
 def find_peak_spans(
@@ -87,6 +89,42 @@ def count_poolable_trips(
     return corridors.filter("trip_count > 1").select(corridor, "*").drop(*ROUTE)
 
 
+def find_unusual_days(
+    trips: DataFrame,
+    weeks: int = COMPARED_WEEKS,
+    min_score: float = UNUSUAL_SCORE,
+    decimals: int = AREA_DECIMALS,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The days on which an area had a ``surge`` or a ``drop`` in pickups: events, or gaps in data.
+
+    What is usual is the median of the same weekday, up to ``weeks`` before and after within the
+    year, days without pickups included. The score is the departure from it in units of chance
+    variation, the square root of one more than the usual count.
+    """
+    pickups = with_city_cell(city_trips_of_year(trips, rules), PICKUP, decimals)
+    counts = pickups.groupBy(*CELL, F.expr("CAST(pickup_datetime AS DATE) AS day")).agg(trip_count())
+    calendar = f"sequence(make_date({rules.year}, 1, 1), make_date({rules.year}, 12, 31))"
+    years = counts.groupBy(*CELL).agg(F.expr("collect_list((day, trip_count)) AS busy"))
+    days = years.selectExpr(
+        *CELL,
+        f"""inline(busy || transform(
+            array_except({calendar}, busy.day), idle -> (idle AS day, 0L AS trip_count)))""",
+    )
+    weekday = Window.partitionBy(*CELL, F.dayofweek("day")).orderBy("day")
+    nearby = (F.lag("trip_count", n).over(weekday) for n in range(-weeks, weeks + 1) if n)
+    compared = days.withColumn("others", F.sort_array(F.array_compact(F.array(*nearby))))
+    middle = "(get(others, (size(others) - 1) div 2) + get(others, size(others) div 2)) / 2"
+    scored = compared.withColumn("usual_count", F.expr(middle)).withColumn(
+        "score", F.expr("(trip_count - usual_count) / sqrt(usual_count + 1)")
+    )
+    return scored.filter(F.abs("score") >= min_score).select(
+        grid_text(CELL, decimals).alias("cell"),
+        *("day", "trip_count", "usual_count", "score"),
+        F.expr("IF(score > 0, 'surge', 'drop') AS kind"),
+    )
+
+
 def peak_hour_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest sixty minutes at every pickup location, to size its stand."""
     return find_peak_spans(read_trips(spark, data_dir))
@@ -102,6 +140,11 @@ def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_poolable_trips(read_trips(spark, data_dir))
 
 
+def unusual_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of the year on which an area had far more or far fewer pickups than usual."""
+    return find_unusual_days(read_trips(spark, data_dir))
+
+
 def _ticks(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
     """Aggregate rows per key and pickup time, so that simultaneous trips travel as one row."""
     instants = rows.groupBy(*keys, "pickup_datetime").agg(*map(F.expr, measures))

@@ -11,6 +11,9 @@ from hailgrid.storage import StoragePath
 def read_lines(spark: SparkSession, path: str, origin: bool = True) -> DataFrame:
     """Read ``line_id, file_name, line`` from a text file, a folder tree or a table of lines.
 
+    The ids of text count up within each file split, whose first byte is added as ``split_start``;
+    :mod:`hailgrid.operators.numbering` turns the two into a line's number in its file.
+
     Without ``origin`` there is just the ``line``. Spark does not prune file metadata from text
     scans, so that is a third faster.
     """
@@ -21,7 +24,8 @@ def read_lines(spark: SparkSession, path: str, origin: bool = True) -> DataFrame
     if not origin:
         return text.select(line)
     line_id = F.monotonically_increasing_id().alias("line_id")
-    return text.select(line_id, relative_file_name(spark, path).alias("file_name"), line)
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return text.select(line_id, relative_file_name(spark, path).alias("file_name"), line, split_start)
 
 
 def relative_file_name(spark: SparkSession, root: str) -> Column:

@@ -1,4 +1,4 @@
-"""Reading back monthly results, yearly totals and rankings that were stored as text.
+"""Reading back monthly results and yearly totals that were stored as text.
 
 Such files get edited and concatenated by hand, so the readers are tolerant: any white space
 separates key and value, surplus tokens and key pieces are ignored, places are taken verbatim,
@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.functions.parsing import parse_double, parse_integer, parse_month
-from hailgrid.layouts import FARES, KEY_SEPARATOR, LABEL_SEPARATOR, LAYOUTS, LOCATIONS, Layout
+from hailgrid.layouts import FARES, KEY_SEPARATOR, LAYOUTS, LOCATIONS, Layout
 from hailgrid.operators.columns import compute_once
 from hailgrid.operators.numbering import number_blocks
-from hailgrid.schema import STORED_LINE_SCHEMA
+from hailgrid.schema import RUN_LINE_SCHEMA, STORED_LINE_SCHEMA
 from hailgrid.sources.lines import read_lines
 from hailgrid.sources.tables import is_table
 
@@ -21,19 +21,45 @@ _KEY = "get(tokens, 0)"
 _VALUE = "get(tokens, 1)"
 
 
-def read_stored_lines(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
+def read_stored_lines(
+    spark: SparkSession, path: str, layout: Layout | None = None, numbered: bool = False
+) -> DataFrame:
     """Read ``line_id, file_name, line, layout`` from text files or a table of lines.
 
     With a layout, text files are taken to have it and a table is filtered to it. Without one,
-    each text file has the layout that its top folder is named after.
+    each text file has the layout that its top folder is named after. If ``numbered``, the id of a
+    line of text is its number in its file, for which the lines are stored once more.
     """
     if is_table(path):
-        lines = spark.read.schema(STORED_LINE_SCHEMA).parquet(path)
-        return lines if layout is None else lines.filter(F.col("layout") == layout.name)
+        return _of_layout(spark.read.schema(STORED_LINE_SCHEMA).parquet(path), layout)
+    lines = read_lines(spark, path)
+    if numbered:
+        lines = number_blocks(lines, "line_id", ["split_start"], within=["file_name"])
     if layout is not None:
-        return read_lines(spark, path).withColumn("layout", F.lit(layout.name))
+        return lines.withColumn("layout", F.lit(layout.name))
     top_folder = F.expr("replace(substring_index(file_name, '/', 1), 'layout=')")
-    return compute_once(read_lines(spark, path), layout=top_folder)
+    return compute_once(lines, layout=top_folder)
+
+
+def read_stored_run(
+    spark: SparkSession, path: str, layout: Layout | None = None, numbered: bool = False
+) -> DataFrame:
+    """Like :func:`read_stored_lines`, with each line's ``source_id`` and ``line_number``.
+
+    A table can hold the output for many sets of trips, which ``source_id`` tells apart. A folder is
+    source 0, and its files are named from the folder of their layout.
+    """
+    if is_table(path):
+        return _of_layout(spark.read.schema(RUN_LINE_SCHEMA).parquet(path), layout)
+    name = F.col("file_name") if layout else F.regexp_replace("file_name", "^[^/]*/", "")
+    return read_stored_lines(spark, path, layout, numbered).withColumns(
+        {"source_id": F.expr("0L"), "file_name": name, "line_number": F.col("line_id")}
+    )
+
+
+def with_tokens(lines: DataFrame) -> DataFrame:
+    """Add the ``tokens`` that lie between the white space of each line."""
+    return compute_once(lines, tokens=F.expr(r"regexp_extract_all(line, r'\S++', 0)"))
 
 
 def parse_monthly_lines(lines: DataFrame) -> DataFrame:
@@ -70,13 +96,6 @@ def scan_totals(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return _readable_rows(parsed, layout).select(*layout.keys, layout.measure)
 
 
-def scan_ranking(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read a stored ranking as keys and measure."""
-    as_total = F.replace(F.col("line"), F.lit(LABEL_SEPARATOR), F.lit(KEY_SEPARATOR))
-    parsed = parse_total_lines(_bare_lines(spark, path, layout).withColumn("line", as_total))
-    return _readable_rows(parsed, layout).select(*layout.keys, layout.measure)
-
-
 def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read ``file_index, line_number, line`` from text files written whole or in ordered parts."""
     lines = spark.read.text(path).selectExpr(
@@ -98,18 +117,21 @@ def _bare_lines(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return lines.select("line", F.lit(layout.name).alias("layout"))
 
 
+def _of_layout(lines: DataFrame, layout: Layout | None) -> DataFrame:
+    return lines if layout is None else lines.filter(F.col("layout") == layout.name)
+
+
 def _piece(index: int) -> str:
     return f"nullif(get(pieces, {index}), '')"
 
 
 def _parse(lines: DataFrame, **key_parts: Column) -> DataFrame:
-    tokenized = compute_once(lines, tokens=F.expr(r"regexp_extract_all(line, r'\S++', 0)"))
     # A key holds no white space, so its separator can become a space. Splitting at a single
     # character saves compiling a pattern for every line.
     pieces = F.expr(f"split(replace({_KEY}, '{KEY_SEPARATOR}', ' '), ' ', 4)")
     counting = [name for name in LAYOUTS if name != FARES.name]
     parsed = compute_once(
-        tokenized.withColumn("pieces", pieces),
+        with_tokens(lines).withColumn("pieces", pieces),
         **key_parts,
         trip_count=F.when(F.col("layout").isin(counting), parse_integer(_VALUE)),
         max_fare=F.when(F.col("layout") == FARES.name, parse_double(_VALUE)),

@@ -6,6 +6,8 @@
 ``trip_lines``     Raw trip CSV files, one row per line
 ``monthly_lines``  Monthly results stored by earlier runs, one row per line
 ``total_lines``    Yearly totals stored by earlier runs, one row per line
+``old_run_lines``  Monthly results stored before a migration, likewise
+``new_run_lines``  Those stored for the same trips after it
 =================  ==========================================================
 """
 

@@ -9,7 +9,7 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-TABLES = ("trips", "trip_feed", "trip_lines", "monthly_lines", "total_lines")
+from tests.samples import SCHEMAS
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -29,7 +29,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     They are copied in, because Parquet statistics leave out NaN and would mislead its filters.
     """
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
             connection.from_arrow(pq.read_table(path)).create(name)

@@ -30,6 +30,7 @@ ODD_TIMES = ["", "2013", "2013-05", "2013-13-01 22:00:00 UTC", "2013-02-30 21:00
 ODD_TIMES += [" 2013-05-05 21:00:00 UTC", "2013-05-05T21", "2013-05-05 24:00:00 UTC"]
 ODD_TIMES += ["2013-05-05 2", "2013-5-5 21:00:00 UTC", "2013-05-05 21:00:60 UTC", "２０13-05"]
 ODD_VALUES = ["", "-3", "+4", "1.5", "1e3", "NaN", "x", "007", "9" * 19, "1e999", "-0.0", "5 6"]
+ODD_FILES = ["part-00001-a.txt", "part-000010", "part-0001", "part-00001/part-00000", "é.txt"]
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
@@ -44,6 +45,8 @@ def tables(seed: int) -> dict[str, list[dict]]:
         ],
         "monthly_lines": [_stored_line(random, number, monthly=True) for number in range(500)],
         "total_lines": [_stored_line(random, number, monthly=False) for number in range(1500)],
+        "old_run_lines": [_run_line(random, number) for number in range(900)],
+        "new_run_lines": [_run_line(random, number) for number in range(900)],
     }
 
 
@@ -120,3 +123,14 @@ def _stored_line(random: Random, number: int, monthly: bool) -> dict:
     file_name = f"{layout}/run {random.choice([1, 1, 2])}.txt"
     line = _sometimes(random, 0.03, ["", " "], line)
     return {"line_id": number, "layout": layout, "file_name": file_name, "line": line}
+
+
+def _run_line(random: Random, number: int) -> dict:
+    """Both runs mostly have the same line under the same number."""
+    stored = _stored_line(_sometimes(random, 0.2, [random], Random(number)), number, monthly=True)
+    name = f"part-{random.choice(['', '', 'r-'])}{random.randrange(4):05d}"
+    return stored | {
+        "source_id": number % 2,
+        "file_name": _sometimes(random, 0.1, ODD_FILES, name),
+        "line_number": random.randrange(300),
+    }

@@ -32,6 +32,16 @@ def test_the_stages_run_one_after_the_other(edge_csv, output, capsys):
     assert "2000.0" in capsys.readouterr().out
 
 
+def test_monthly_files_come_in_parts_only_by_a_flag(edge_csv, output):
+    assert cli.main(["analyse", "routes", edge_csv, output, "--parts-per-file", "2"]) == 0
+    assert data_files(f"{output}/monthly/file_index=0")
+    assert cli.main(["analyse", "routes", edge_csv, output]) == 0
+    assert {file.parent.name for file in data_files(f"{output}/monthly")} == {"monthly"}
+    long_ranking = [f"{output}/totals", f"{output}/long", "--layout", "routes", "--merge-parts"]
+    assert cli.main(["rerank", *long_ranking]) == 0
+    assert written_lines(f"{output}/long/file_name=totals") == RANKING_LINES["routes"]
+
+
 def test_cleaning_rules_are_options(edge_csv, output):
     rules = ["--year", "2012", "--location-decimals", "1", "--box", "-74", "-73", "40", "41"]
     assert cli.main(["analyse", "nightlife", edge_csv, output, *rules]) == 0

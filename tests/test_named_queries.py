@@ -3,25 +3,28 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
-import hailgrid
+from hailgrid import models, plans, streaming
 from hailgrid.crosscheck import sql_for
 from hailgrid.operators import graph, joins, medians
-from hailgrid.plans import staged
+from hailgrid.plans import audits
 from hailgrid.session import changed_settings
-from tests.comparing import assert_matches_sql, connect
+from tests.comparing import assert_matches_sql, assert_same_rows, connect
+
+PACKAGES = (models, plans, streaming)
 
 
 def named_queries() -> list[Callable]:
-    """The library's public functions of ``(spark, data_dir)``, readers aside."""
+    """The public functions of ``(spark, data_dir)`` in the packages of trip jobs."""
     modules = (
         importlib.import_module(module.name)
-        for module in pkgutil.walk_packages(hailgrid.__path__, "hailgrid.")
-        if not module.name.startswith("hailgrid.sources")
+        for package in PACKAGES
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     )
     return [
         function
@@ -37,9 +40,13 @@ QUERIES = {query.__name__: query for query in named_queries()}
 EXACT = [name for name, query in QUERIES.items() if sql_for(query)]
 # Queries that measure their data and take another plan when it is large.
 SIZE_DEPENDENT = [
+    "audit_monthly_files",
     "cell_flow_rank",
+    "cell_monthly_trend",
     "cheapest_fare_paths",
+    "demand_concentration",
     "expensive_route_trips",
+    "export_monthly_files",
     "fare_outliers",
     "nightlife_districts",
     "pickup_hotspot_basins",
@@ -58,26 +65,49 @@ def test_query_matches_its_sql(spark, request, name, folder):
     assert_matches_sql(query(spark, data_dir), connect(data_dir), sql_for(query))
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_the_plan_for_large_data_gives_the_same_rows(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", 0)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "HOT_KEY_SHARE", 0.2)
-    monkeypatch.setattr(medians, "MAX_FARES_PER_TASK", 0)
-    monkeypatch.setattr(staged, "SOURCE_BYTES_PER_PART", 4000)
+@contextmanager
+def plans_for_large_data(spark) -> Iterator[None]:
     nothing_is_small = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with changed_settings(spark, nothing_is_small):
+    with pytest.MonkeyPatch.context() as patch, changed_settings(spark, nothing_is_small):
+        patch.setattr(audits, "LINES_PER_STRETCH", 20)
+        patch.setattr(graph, "MAX_BROADCAST_NODES", 0)
+        patch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+        patch.setattr(joins, "HOT_KEY_SHARE", 0.2)
+        patch.setattr(medians, "MAX_FARES_PER_TASK", 0)
+        yield
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_the_plan_for_large_data_gives_the_same_rows(spark, odd_dir, name):
+    with plans_for_large_data(spark):
         assert_matches_sql(QUERIES[name](spark, odd_dir), connect(odd_dir), sql_for(QUERIES[name]))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["destination_prediction", "flow_communities", "sample_trips_by_month", "trip_anomaly_scores"],
+)
+def test_open_results_do_not_depend_on_the_plan_either(spark, odd_dir, name):
+    expected = QUERIES[name](spark, odd_dir).collect()
+    with plans_for_large_data(spark):
+        assert_same_rows(QUERIES[name](spark, odd_dir), expected)
+
+
+def test_a_chain_of_large_lookups_scans_the_trips_once(spark, odd_dir, capsys):
+    with plans_for_large_data(spark):
+        QUERIES["trip_anomaly_scores"](spark, odd_dir).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("SortMergeJoin")) == (1, 6)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - EXACT))
 def test_estimates_and_models_give_no_rows_without_trips(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
 
 
 def test_every_statement_belongs_to_a_query():
-    statements = Path(hailgrid.__file__).parent.glob("*/sql/*.sql")
-    assert {file.stem for file in statements} == set(EXACT)
+    folders = (Path(package.__file__).with_name("sql") for package in PACKAGES)
+    assert {file.stem for folder in folders for file in folder.glob("*.sql")} == set(EXACT)

@@ -36,6 +36,7 @@ ONE_PASS_REPORTS = [
     routes.compare_years,
     timing.count_poolable_trips,
     timing.find_peak_spans,
+    timing.find_unusual_days,
     timing.measure_turnarounds,
 ]
 

@@ -73,6 +73,16 @@ def test_the_quarantine_accounts_for_every_line(spark, tmp_path, output):
     assert folders_with_data(output) == {"reason=short"}
 
 
+def test_quarantined_lines_are_numbered_within_their_file_across_splits(spark, tmp_path, output):
+    sound = "t,5,2013-01-01 22:00:00 UTC,-73.9,40.7,-73.8,40.8,1"
+    for name in ("a.csv", "b.csv"):
+        write_lines(tmp_path / "in" / name, (sound if n % 70 else n for n in range(1, 301)))
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
+        found = quality.quarantine_lines(spark, str(tmp_path / "in"), output).quarantine
+    numbers = (70, 140, 210, 280)
+    assert_same_rows(found, [(n, f"{name}.csv", str(n), "short") for name in "ab" for n in numbers])
+
+
 def test_totals_are_stored_in_one_folder_per_layout(spark, monthly_text, output):
     totals = archive.store_yearly_totals(spark, monthly_text, output)
     assert sorted(written_lines(f"{output}/layout=routes")) == ["a\t9", "é\t1"]
@@ -85,8 +95,8 @@ def test_importing_sets_unreadable_lines_aside(spark, monthly_text, output):
     assert archive.import_monthly(spark, monthly_text, output).count() == 7
     assert "layout=routes/month=1" in folders_with_data(f"{output}/monthly")
     assert_same_rows(
-        spark.read.parquet(f"{output}/quarantine").select("file_name", "line"),
-        [("routes/run1.txt", "01__b"), ("notes/todo.txt", "01__a\t1")],
+        spark.read.parquet(f"{output}/quarantine").select("file_name", "line_id", "line"),
+        [("routes/run1.txt", 3, "01__b"), ("notes/todo.txt", 1, "01__a\t1")],
     )
 
 
@@ -108,10 +118,12 @@ def test_each_file_of_totals_gets_its_own_ordered_ranking(spark, tmp_path, outpu
     ]
 
 
-def test_the_parts_of_one_run_are_reranked_together(spark, tmp_path, output):
+def test_the_parts_of_one_run_are_reranked_together_on_request(spark, tmp_path, output):
     write_lines(tmp_path / "totals" / "part-00000", ["x\t1", "y\t3"])
     write_lines(tmp_path / "totals" / "part-00001", ["z\t2"])
-    archive.rerank_totals(spark, str(tmp_path / "totals"), output, k=2, layout=ROUTES)
+    apart = archive.rerank_totals(spark, str(tmp_path / "totals"), output, k=1, layout=ROUTES)
+    assert_same_rows(apart.select("file_name", "place"), [("part-00000", "y"), ("part-00001", "z")])
+    archive.rerank_totals(spark, str(tmp_path / "totals"), output, 2, ROUTES, merge_parts=True)
     assert written_lines(f"{output}/file_name=totals") == ["y\t3", "z\t2"]
 
 
