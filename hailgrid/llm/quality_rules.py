@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from hailgrid.llm.arrays import covered, owners_of, run_sums, seen_before, seen_twice
 from hailgrid.llm.frames import unwrap, wrap
-from hailgrid.llm.shards import SHARD_BYTES, Counts, Keys, Shards
+from hailgrid.llm.shards import SHARD_BYTES, Shards
+from hailgrid.llm.tallies import Counts, Keys
 from hailgrid.llm.words import NEWLINE, Words, mix, sequence_hashes, span_hashes
 
 SYMBOLS = b"#*$%&|<>"

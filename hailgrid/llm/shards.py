@@ -1,10 +1,8 @@
 """Working on a corpus in shards of bounded size, with counts taken over all of them.
 
-Several operators must know how often each of their keys (a line, a shingle, a window) occurs in the
-whole corpus. There are about as many keys as words, so a row per key would outweigh the text many
-times. Here each shard counts its own keys, and sends the distinct ones in one packed row to each
-hash range. A range adds up what it receives and answers with the totals alone, in the same order.
-However hot a key is, it reaches its range once per shard.
+Several operators must know how often each of their keys (a line, a shingle, a window) occurs in
+the whole corpus. Each shard counts its own keys, has :mod:`hailgrid.llm.tallies` add them up, and
+then gets its documents again together with the totals.
 """
 
 from __future__ import annotations
@@ -14,46 +12,18 @@ from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hailgrid.llm.arrays import from_binary, to_binary
+from hailgrid.llm.arrays import from_binary
 from hailgrid.llm.frames import ROW_BYTES, share_package, table_of
+from hailgrid.llm.tallies import REQUEST_SCHEMA, Counts, Keys, Tally
 
 SHARD_BYTES = 4 << 20
 
-_MAX_COUNT = np.iinfo(np.uint32).max
-
-
-@dataclass(frozen=True)
-class Keys:
-    """Occurrences to count: their 64-bit ``hashes``, and ``weights`` unless each counts once.
-
-    The high half of a hash chooses the range. Within it, keys are told apart by the low half, so
-    that about one count in 4,000 comes out too high and none too low. Independent 64-bit ``checks``
-    take the place of the low half where counts must be exact. Then one in 10**13 is too high. Both
-    rates hold at any corpus size, since the number of ranges grows with it.
-    """
-
-    hashes: np.ndarray
-    checks: np.ndarray | None = None
-    weights: np.ndarray | None = None
-
-
-@dataclass(frozen=True)
-class Counts:
-    """The corpus-wide totals of the keys that one shard sent, up to 2**32 - 1."""
-
-    totals: np.ndarray
-
-    def of(self, hashes: np.ndarray) -> np.ndarray:
-        """The total of each hash. These must be the very hashes that were counted."""
-        return self.totals[np.unique(hashes, return_inverse=True)[1]].astype(np.int64)
-
 
 @dataclass(frozen=True)
 class Shards:
@@ -80,15 +50,12 @@ class Shards:
 
     def counting(self, keys_of: Callable[..., Keys], shards_per_range: int = 2) -> Shards:
         """Add a round of counting. A range receives as many keys as ``shards_per_range`` send."""
-        range_count = self.count // shards_per_range + 1
+        tally = Tally(self.count // shards_per_range + 1)
 
         def ask(table: pa.Table, *counts: Counts) -> Mapping:
-            return _requests(keys_of(table, *counts), table["shard"][0].as_py(), range_count)
+            return tally.requests(keys_of(table, *counts), table["shard"][0].as_py())
 
-        requests = self.map(ask, "shard INT, range INT, tags BINARY, counts BINARY")
-        answers = requests.groupBy("range").applyInArrow(
-            _answers, "shard INT, range INT, totals BINARY"
-        )
+        answers = tally.answers(self.map(ask, REQUEST_SCHEMA))
         answers = answers.withColumn("round", F.lit(len(self.answers)))
         return replace(self, answers=(*self.answers, answers))
 
@@ -125,35 +92,3 @@ def text_bytes(rows: DataFrame) -> int:
     """The size of all texts, with an allowance for each row."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
     return rows.select(F.sum(size)).first()[0] or 0
-
-
-def _requests(keys: Keys, shard: int, range_count: int) -> Mapping:
-    """A shard's distinct keys in ascending order with their counts, as one row per range."""
-    hashes, places = np.unique(keys.hashes, return_inverse=True)
-    counts = np.bincount(places, keys.weights, len(hashes)).astype(np.uint32)
-    if keys.checks is None:
-        tags = hashes.astype(np.uint32)
-    else:
-        tags = np.empty_like(hashes)
-        tags[places] = keys.checks
-    half = np.uint64(32)
-    range_of = (((hashes >> half) * np.uint64(range_count)) >> half).astype(np.int32)
-    starts = np.flatnonzero(np.diff(range_of, prepend=-1))
-    bounds = np.append(starts, len(hashes))
-    return {
-        "shard": np.full(len(starts), shard, np.int32),
-        "range": range_of[starts],
-        "tags": to_binary(tags, bounds),
-        "counts": to_binary(counts, bounds),
-    }
-
-
-def _answers(requests: pa.Table) -> pa.Table:
-    """For each request to one range, the totals of its keys."""
-    counts, bounds = from_binary(requests["counts"], np.uint32)
-    tag_bytes, _ = from_binary(requests["tags"])
-    keys, _ = pd.factorize(tag_bytes.view(f"u{len(tag_bytes) // len(counts)}"))
-    totals = np.minimum(np.bincount(keys, counts), _MAX_COUNT).astype(np.uint32)
-    return requests.select(["shard", "range"]).append_column(
-        "totals", to_binary(totals[keys], bounds)
-    )

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 
 from hailgrid.llm.arrays import covered, ranges, run_sums, to_lists
 from hailgrid.llm.frames import unwrap, wrap
-from hailgrid.llm.shards import SHARD_BYTES, Counts, Keys, Shards
+from hailgrid.llm.shards import SHARD_BYTES, Shards
+from hailgrid.llm.tallies import Counts, Keys
 from hailgrid.llm.words import Words
 
 # Perfect difference sets by period: the smallest covers there are.

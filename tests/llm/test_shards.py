@@ -4,13 +4,16 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hailgrid.llm import tallies
 from hailgrid.llm.frames import with_group_values, wrap
-from hailgrid.llm.shards import Keys, Shards
+from hailgrid.llm.shards import Shards
 from hailgrid.llm.substring_dedup import remove_repeated_passages
+from hailgrid.llm.tallies import Keys
 from hailgrid.llm.words import Words
 from hailgrid.session import changed_settings
 from tests.llm import plain
@@ -34,7 +37,9 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(pairs) == len(set(expected)) == len(np.unique(words.hashes))
 
 
-def test_every_shard_learns_the_totals_and_sends_a_hot_key_once(spark):
+@pytest.mark.parametrize("direct_ranges", [1000, 1], ids=["direct", "relayed"])
+def test_every_shard_learns_the_totals_and_sends_a_hot_key_once(spark, monkeypatch, direct_ranges):
+    monkeypatch.setattr(tallies, "MAX_DIRECT_RANGES", direct_ranges)
     texts = ["hot " * 500 + prose(n, 20) for n in range(60)]
     shards = Shards.deal(wrap(documents(spark, texts)), shard_bytes=10_000).counting(word_keys)
     counts = Counter(word for text in texts for word in text.split())
@@ -45,6 +50,13 @@ def test_every_shard_learns_the_totals_and_sends_a_hot_key_once(spark):
     assert answered <= 60 * 20 + shards.count
 
 
+def test_relays_change_no_result_over_two_rounds(spark, small_dir, monkeypatch):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    direct = sorted(remove_repeated_passages(docs).collect())
+    monkeypatch.setattr(tallies, "MAX_DIRECT_RANGES", 1)
+    assert sorted(remove_repeated_passages(docs, shard_bytes=4000).collect()) == direct
+
+
 def test_texts_are_shuffled_once_for_all_rounds(spark, small_dir, capsys):
     cleaned = remove_repeated_passages(spark.read.parquet(f"{small_dir}/documents.parquet"))
     cleaned.collect()
