@@ -1,11 +1,11 @@
 """Grouping near duplicates by an exact Jaccard join on word shingles.
 
 1. Shingles are counted over the corpus. A document with too many of its own can have no partner;
-   the others get prefix signatures (see :mod:`hailgrid.llm.signatures`). Equal sets go on as one.
+   the others get prefix signatures (:mod:`hailgrid.llm.signatures`). Equal sets go on as one.
 2. Each set is verified against one *pivot* with which it shares a signature. The sets linked to a
    pivot are its *core*. They are connected already, so their pairs need no checking.
-3. All remaining pairs that share a signature are verified. Cores and the rest are cut into blocks of
-   bounded size, and a task takes one pair of blocks and returns only links that connect something.
+3. All remaining pairs that share a signature are verified, in tiles of bounded size
+   (:mod:`hailgrid.llm.tiles`) that return only the links that connect something.
 
 No candidate is dropped, yet a crowd of near copies is never listed pair by pair.
 """
@@ -14,14 +14,12 @@ from collections.abc import Mapping
 from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.llm.arrays import (
     bounds_of,
-    from_lists,
     owners_of,
     ranges,
     run_sums,
@@ -31,8 +29,10 @@ from hailgrid.llm.arrays import (
 )
 from hailgrid.llm.components import smallest_connected
 from hailgrid.llm.frames import document_key, is_first_row, settle, unwrap, with_group_values, wrap
-from hailgrid.llm.shards import SHARD_BYTES, Counts, Keys, Shards
+from hailgrid.llm.shards import SHARD_BYTES, Shards
 from hailgrid.llm.signatures import PrefixScheme
+from hailgrid.llm.tallies import Counts, Keys
+from hailgrid.llm.tiles import links_beyond_cores, partner_counts
 from hailgrid.llm.words import Words, mix, sequence_hashes
 
 BLOCK_TOKENS = 1 << 17
@@ -47,6 +47,7 @@ def mark_near_copies(
     docs: DataFrame,
     shingle_words: int = 5,
     scheme: PrefixScheme = PrefixScheme(percent=80),
+    count_links: bool = False,
     shard_bytes: int = SHARD_BYTES,
     block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
@@ -54,7 +55,8 @@ def mark_near_copies(
 
     A set holds the distinct runs of ``shingle_words`` words, with A-Z in lower case and compared by
     64-bit hash; a shorter text is one shingle. Adds ``n_shingles``, ``component_id`` (the group's
-    smallest ``doc_id``) and ``kept``, true for the document with that id.
+    smallest ``doc_id``) and ``kept``, true for the document with that id. ``count_links`` also adds
+    ``n_links``, the number of similar documents, for which the pairs within cores are verified too.
 
     A text that is null or has no words is linked with nothing. So is a row with a null id, whose
     component is null. Different texts under one id are compared separately and share their links
@@ -73,16 +75,27 @@ def mark_near_copies(
         )
     ).withColumn("doc_id", F.col("document.doc_id"))
     contenders = described.filter("size(signatures) > 0 AND doc_id IS NOT NULL")
-    roots = smallest_connected(_spanning_links(contenders, scheme, block_tokens))
+    sets = _distinct_sets(contenders, block_tokens)
+    members = _gather_around_pivots(sets, scheme)
+    originals = sets.select("digest", F.col("doc_id").alias("original"))
+    roots = smallest_connected(
+        _per_document(contenders, originals)
+        .select("document.doc_id", "original")
+        .union(members.filter("core").select("doc_id", "pivot_id"))
+        .union(links_beyond_cores(sets, members, scheme))
+    )
     groups = (
         described.select("document", "doc_id", "size")
         .distinct()
         .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .selectExpr("document", "size AS n_shingles", "coalesce(root, doc_id) AS component_id")
     )
+    if count_links:
+        counted = _per_document(contenders, _link_counts(sets, members, scheme))
+        groups = groups.join(counted, "document", "left").fillna(0, "n_links")
     kept = F.col("component_id").eqNullSafe(F.col("doc_id")) & is_first_row("document")
     marked = rows.join(groups, "document").withColumn("kept", kept)
-    return unwrap(marked, docs, ["n_shingles", "component_id", "kept"])
+    return unwrap(marked, docs, [*groups.drop("document").columns, "kept"])
 
 
 def _shingle_sets(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,11 +116,13 @@ def _describe_sets(width: int, scheme: PrefixScheme, table: pa.Table, counts: Co
     """Each set's size and, if it can have a partner, its shared tokens and its signatures."""
     tokens, bounds = _shingle_sets(table, width)
     frequencies, sizes = counts.of(tokens), np.diff(bounds)
+    repeats_row = seen_before(table["identity"].to_numpy())
     digests = np.stack([run_sums(mix(tokens, seed), bounds) for seed in (1, 2)], axis=1)
     n_shared = run_sums(frequencies > 1, bounds)
-    contends = (sizes > 0) & (n_shared >= scheme.least_overlap(sizes))
+    contends = (sizes > 0) & (n_shared >= scheme.least_overlap(sizes)) & ~repeats_row
     shared = (frequencies > 1) & np.repeat(contends, sizes)
-    tokens, frequencies, bounds = tokens[shared], frequencies[shared], bounds_of(n_shared * contends)
+    tokens, frequencies = tokens[shared], frequencies[shared]
+    bounds = bounds_of(n_shared * contends)
 
     signatures = [tokens[:0]] * len(table)
     centrality = np.zeros(len(table))
@@ -127,24 +142,27 @@ def _describe_sets(width: int, scheme: PrefixScheme, table: pa.Table, counts: Co
     }
 
 
-def _spanning_links(contenders: DataFrame, scheme: PrefixScheme, block_tokens: int) -> DataFrame:
-    """Verified pairs of ids that connect the same documents as all similar pairs would."""
-    original = F.min("doc_id").alias("original")
-    copies = with_group_values(
-        contenders.select("digest", "doc_id"), ["digest"], [original], spread_by="doc_id"
-    )
+def _distinct_sets(contenders: DataFrame, block_tokens: int) -> DataFrame:
+    """One numbered row per set, with its first document and the share of ``blocks`` it fills."""
     alike = [F.first(name).alias(name) for name in ("size", "tokens", "signatures", "centrality")]
-    sets = contenders.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
-    blocks = F.greatest(F.size("tokens") / block_tokens, F.lit(1 / _MAX_SETS_PER_BLOCK))
-    sets = settle(
-        sets.drop("digest").withColumns({"set": F.monotonically_increasing_id(), "blocks": blocks})
-    )
-    members = _gather_around_pivots(sets, scheme)
-    return (
-        copies.select("doc_id", "original")
-        .union(members.filter("core").select("doc_id", "pivot_id"))
-        .union(_remaining_links(sets, members, scheme))
+    sets = contenders.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike
     )
+    blocks = F.greatest(F.size("tokens") / block_tokens, F.lit(1 / _MAX_SETS_PER_BLOCK))
+    return settle(sets.withColumns({"set": F.monotonically_increasing_id(), "blocks": blocks}))
+
+
+def _per_document(contenders: DataFrame, by_digest: DataFrame) -> DataFrame:
+    """Give each ``document`` the values of its set."""
+    documents = contenders.select("digest", "document")
+    valued = with_group_values(documents, ["digest"], spread_by="document", lookup=by_digest)
+    return valued.drop("digest")
+
+
+def _link_counts(sets: DataFrame, members: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    partners = partner_counts(sets, members, scheme).union(sets.selectExpr("set", "copies - 1"))
+    totals = partners.groupBy("set").agg(F.sum("partners").alias("n_links"))
+    return totals.join(sets, "set").select("digest", "n_links")
 
 
 def _gather_around_pivots(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
@@ -181,76 +199,3 @@ def _try_pivots(sets: DataFrame, priority: Column, scheme: PrefixScheme) -> Data
     members = settle(pairs.select("set", "doc_id", "blocks", "pivot", "pivot_id", core))
     parts = F.least(F.ceil(F.sum("blocks")), F.count("*")).alias("parts")
     return with_group_values(members, ["pivot", "core"], [parts], spread_by="set")
-
-
-def _remaining_links(sets: DataFrame, members: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """Links between sets that share a signature and are not in the same core."""
-    group = F.struct("pivot", "core", "parts").alias("group")
-    index = members.select("set", group).join(sets, "set")
-    index = index.select("set", "group", F.explode("signatures").alias("signature"))
-    contested = F.expr("min(group) != max(group) OR count_if(NOT group.core) > 1 AS contested")
-    meetings = with_group_values(
-        index,
-        ["signature"],
-        [contested],
-        spread_by="set",
-        having="contested",
-        lookup=index.selectExpr("signature", "group AS other").distinct(),
-    )
-    visits = (
-        meetings.filter("group != other OR NOT group.core")
-        .select("set", "group", "other")
-        .distinct()
-        .selectExpr("*", "explode(sequence(0, other.parts - 1)) AS other_part")
-        .selectExpr(
-            "set",
-            "struct(group, pmod(xxhash64(set), group.parts) AS part) AS home",
-            "struct(other AS group, other_part AS part) AS away",
-        )
-        .selectExpr(
-            "set",
-            "least(home, away) AS low",
-            "greatest(home, away) AS high",
-            "home <= away AS in_low",
-            "home >= away AS in_high",
-            "home.group.core AS core",
-        )
-    )
-    tiles = visits.join(sets.drop("centrality", "blocks"), "set").groupBy("low", "high")
-    return tiles.applyInArrow(lambda tile: _tile_links(tile, scheme), "doc_id LONG, other_id LONG")
-
-
-def _tile_links(tile: pa.Table, scheme: PrefixScheme) -> pa.Table:
-    """Verify the candidates between two blocks, skipping the pairs that are connected already."""
-    ids, sizes, core, in_low, in_high = (
-        tile[name].to_numpy() for name in ("doc_id", "size", "core", "in_low", "in_high")
-    )
-    tokens, signatures = _SetColumn(tile["tokens"]), _SetColumn(tile["signatures"])
-    component = np.where(core, -1 - in_high, np.arange(len(tile)))
-    probes, targets = sorted([np.flatnonzero(in_low), np.flatnonzero(in_high)], key=len)
-    links = []
-    for probe in probes:
-        apart = targets[component[targets] != component[probe]]
-        candidates = apart[signatures.overlaps(probe, apart) > 0]
-        overlaps = tokens.overlaps(probe, candidates)
-        for match in candidates[scheme.are_similar(overlaps, sizes[probe], sizes[candidates])]:
-            if component[match] != component[probe]:
-                component[component == component[match]] = component[probe]
-                links.append((ids[probe], ids[match]))
-    return pa.table([*np.array(links, np.int64).reshape(-1, 2).T], ["doc_id", "other_id"])
-
-
-class _SetColumn:
-    """A column of sets, with their values numbered densely."""
-
-    def __init__(self, column: pa.ChunkedArray):
-        values, self._bounds = from_lists(column)
-        self._codes, distinct = pd.factorize(values)
-        self._distinct = len(distinct)
-
-    def overlaps(self, row: int, others: np.ndarray) -> np.ndarray:
-        """How many values one set shares with each of some others."""
-        held = np.zeros(self._distinct, bool)
-        held[self._codes[self._bounds[row] : self._bounds[row + 1]]] = True
-        sizes = self._bounds[others + 1] - self._bounds[others]
-        return run_sums(held[self._codes[ranges(self._bounds[others], sizes)]], bounds_of(sizes))

@@ -77,6 +77,14 @@ def test_dense_sets_from_a_tiny_vocabulary_lose_no_link(spark):
     assert 20 < len(set(roots.values())) < 230
 
 
+def test_links_are_counted_on_request_as_over_all_pairs(spark):
+    texts = [edited(prose(n % 3, 100), n // 2, n % 4) for n in range(120)] + ODD_TEXTS * 2
+    sets = [plain.shingles_of(text, 4) for text in texts]
+    expected = [sum(100 * len(a & b) >= 80 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    marked = mark_near_copies(documents(spark, texts), 4, count_links=True, block_tokens=900)
+    assert by_id(marked, "n_links") == expected
+
+
 def test_the_threshold_itself_links(spark):
     def text(name, size):
         return " ".join(f"{name}{n}" for n in range(size))
