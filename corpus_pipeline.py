@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from hailgrid.llm.language_id import identify_languages, learn_languages
 from hailgrid.llm.packing import pack_documents
 from hailgrid.llm.queries import TOKENIZER_FILE
 from hailgrid.llm.substring_dedup import remove_repeated_passages
+from hailgrid.session import get_session
 from hailgrid.sources.tables import table_path
 from hailgrid.workspace import scratch_path
 
@@ -79,3 +82,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder, which gets a table for each stage")
+    options = parser.parse_args()
+    sequences = run(get_session("corpus pipeline"), options.data_dir, options.output)
+    sequences.groupBy("tier").agg(F.count("*").alias("sequences"), F.sum("n_tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
