@@ -11,6 +11,7 @@ would delete an article that was published twice. Where the markup declares what
 therefore decides how much repetition removes it.
 """
 
+import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -33,7 +34,8 @@ from hailgrid.llm.arrays import (
 )
 from hailgrid.llm.frames import map_texts, unwrap
 from hailgrid.llm.html_blocks import Region, text_blocks
-from hailgrid.llm.shards import SHARD_BYTES, Counts, Keys, Shards, text_bytes
+from hailgrid.llm.shards import SHARD_BYTES, Shards, text_bytes
+from hailgrid.llm.tallies import Counts, Keys
 from hailgrid.llm.words import Words, mix, window_hashes
 
 _RESULTS = ("text", "n_blocks", "n_repeated_blocks", "n_kept_blocks")
@@ -54,7 +56,7 @@ class TemplateLimits:
 def extract_main_text(
     pages: DataFrame, limits: TemplateLimits = TemplateLimits(), shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """Replace the ``html`` of pages, which also have a ``page_id`` and a ``url``, by their ``text``.
+    """In pages with a ``page_id`` and a ``url``, replace the ``html`` by the main ``text``.
 
     A page's body is its declared article or main part, or else the box with the most text of its
     own. The body loses only site-wide blocks, and not even those if they are most of it, as in a
@@ -74,9 +76,7 @@ def extract_main_text(
         F.struct(carried["*"]).alias("row"),
     )
     parsed = map_texts(
-        rows,
-        _parse,
-        "blocks ARRAY<STRING>, regions ARRAY<TINYINT>, paths ARRAY<INT>, boxes ARRAY<INT>",
+        rows, _parse, "blocks BINARY, regions ARRAY<INT>, paths ARRAY<INT>, boxes ARRAY<INT>"
     )
     shards = Shards.deal(parsed.withColumn("text", F.lit("")), shard_bytes, text_bytes(rows))
     shards = shards.counting(lambda table: _Stream(table, limits.min_tokens).keys())
@@ -108,25 +108,27 @@ def _host(url: Column) -> Column:
 
 
 def _parse(pages: pa.Array) -> Mapping:
+    """The blocks of pages. Their texts are deflated, which is tighter than a shuffle packs them."""
     parsed = [list(text_blocks(page or "")) for page in pages.to_pylist()]
     bounds = bounds_of([*map(len, parsed)])
-    columns = {"blocks": pa.string(), "regions": pa.int8(), "paths": pa.int32(), "boxes": pa.int32()}
-    return {
-        name: to_lists(pa.array([block[n] for page in parsed for block in page], kind), bounds)
-        for n, (name, kind) in enumerate(columns.items())
-    }
+    marks = np.array([block[1:] for page in parsed for block in page], np.int32).reshape(-1, 3)
+    regions, paths, boxes = (to_lists(column, bounds) for column in marks.T)
+    texts = ("\n".join(block.text for block in page) for page in parsed)
+    blocks = [zlib.compress(text.encode(), level=1) for text in texts]
+    return {"blocks": blocks, "regions": regions, "paths": paths, "boxes": boxes}
 
 
 class _Stream:
     """The tokens of a shard's pages, and the intervals of their suffix array.
 
-    Within a declared body only whole blocks can be site-wide, so it is enough to follow the suffixes
-    that tile each block from its start, and the one that ends with it.
+    Within a declared body only whole blocks can be site-wide, so it is enough to follow the
+    suffixes that tile each block from its start, and the one that ends with it.
     """
 
     def __init__(self, table: pa.Table, width: int):
         self.width = width
-        self.texts = table["blocks"].combine_chunks().flatten()
+        pages = (zlib.decompress(page).splitlines() for page in table["blocks"].to_pylist())
+        self.texts = pa.array([block for page in pages for block in page], pa.string())
         self.regions, self.page_bounds = from_lists(table["regions"])
         self.words = Words(self.texts)
         self.pages = owners_of(np.diff(self.page_bounds))
