@@ -1,4 +1,4 @@
-"""DataFrame steps that the corpus operators share: carrying columns along and splitting hot keys."""
+"""Steps that the corpus operators share: carrying columns along and splitting hot keys."""
 
 import os
 from collections.abc import Callable, Iterator, Mapping, Sequence

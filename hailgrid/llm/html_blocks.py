@@ -71,7 +71,8 @@ class _Element(NamedTuple):
 def text_blocks(page: str) -> Iterator[Block]:
     """The blocks of a page in order, with references decoded and white space made single.
 
-    Any string is accepted. Stray end tags are ignored, and elements left open end with their parent.
+    Any string is accepted. Stray end tags are ignored, and elements left open end with their
+    parent.
     """
     stack, open_tags = [_Element("", Region.UNMARKED, 0, 0)], Counter()
     parts, link_size, position, holder = [], 0, 0, stack[0]
@@ -102,7 +103,7 @@ def text_blocks(page: str) -> Iterator[Block]:
 
 
 def _decoded(text: str) -> str:
-    """Decode character references. Eight digits are past Unicode, and thousands too many for int."""
+    """Decode references. Eight digits are past Unicode, and thousands are too many for int."""
     return html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
 
 

@@ -168,8 +168,8 @@ def _link_counts(sets: DataFrame, members: DataFrame, scheme: PrefixScheme) -> D
 def _gather_around_pivots(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """Each ``set`` with its ``pivot``, whether it is in the ``core``, and its group's ``parts``.
 
-    The first pivots are the sets whose tokens are most common, as those of an original are among its
-    edited copies. Crowds left unlinked try pivots drawn by hash for as long as that thins them.
+    The first pivots are the sets whose tokens are most common, as those of an original are among
+    its edited copies. Crowds left unlinked try pivots drawn by hash for as long as that thins them.
     """
     placed, crowd_size = [], float("inf")
     waiting, priority = sets, F.col("centrality")

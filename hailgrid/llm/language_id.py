@@ -182,7 +182,8 @@ class _Mixture:
     def main_language(self, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The learned language with the largest share, or else the likeliest, and its score."""
         learned, texts = shares[:-1], np.arange(shares.shape[1])
-        main = np.where(learned.any(axis=0), learned.argmax(axis=0), self._alone[:-1].argmax(axis=0))
+        likeliest = self._alone[:-1].argmax(axis=0)
+        main = np.where(learned.any(axis=0), learned.argmax(axis=0), likeliest)
         lead = self._merit(shares) - np.where(shares > 0, -np.inf, self._alone).max(axis=0)
         return main, shares[main, texts] * (1 + np.tanh(lead / 2)) / 2
 

@@ -102,9 +102,9 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
 def fill_windows(lengths: Sequence[int], tiers: Sequence[int]) -> list[tuple[int, list[Piece]]]:
     """Pack documents of the given lengths into windows of ascending ``tiers``.
 
-    The longest piece left opens a window of its tier. Then the longest piece that fits goes in, from
-    that tier or a shorter one, until none does. A gap that remains is closed with the front of the
-    shortest piece, so a window makes at most one cut that the largest tier did not force.
+    The longest piece left opens a window of its tier. Then the longest piece that fits goes in,
+    from that tier or a shorter one, until none does. A gap that remains is closed with the front of
+    the shortest piece, so a window makes at most one cut that the largest tier did not force.
     """
     windows, waiting, largest = [], [], tiers[-1]
     for document, length in enumerate(lengths):

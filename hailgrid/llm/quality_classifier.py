@@ -1,10 +1,10 @@
 """A quality classifier learned from trusted documents and unlabelled text, without negatives.
 
-Unlabelled text is a mixture of good and bad. If a share ``prior`` of it is good, the loss on the bad
-part is the loss on all of it less ``prior`` times that on trusted text. A flexible model can drive
-this estimate below zero by memorising the sample, so training keeps it non-negative (Kiryo et al.,
-"Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017). The prior is estimated first
-(Garg et al., "Mixture Proportion Estimation and PU Learning", 2021).
+Unlabelled text is a mixture of good and bad. If a share ``prior`` of it is good, the loss on the
+bad part is the loss on all of it less ``prior`` times that on trusted text. A flexible model can
+drive this estimate below zero by memorising the sample, so training keeps it non-negative (Kiryo et
+al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017). The prior is estimated
+first (Garg et al., "Mixture Proportion Estimation and PU Learning", 2021).
 """
 
 import string
@@ -30,7 +30,8 @@ _BYTE_KINDS = (
     *string.punctuation,
 )
 _KIND_OF_BYTE = bytes(
-    next((n for n, kind in enumerate(_BYTE_KINDS, 1) if chr(byte) in kind), 0) for byte in range(256)
+    next((n for n, kind in enumerate(_BYTE_KINDS, 1) if chr(byte) in kind), 0)
+    for byte in range(256)
 )
 _WORD_SIZES = 16
 _WORD_BUCKETS = 128
@@ -57,9 +58,9 @@ def fit_quality_model(
     their id. Only their features are collected, under a kilobyte each. A null id is never drawn and
     a repeated one counts once. Without any trusted document, every text will score one half.
     """
-    draws = [_draw(ids, max_examples).withColumn("trusted", F.lit(ids is trusted))
-             for ids in (trusted, docs.select("doc_id"))]
-    drawn = docs.select("doc_id", "text").join(F.broadcast(draws[0].union(draws[1])), "doc_id")
+    positives = _draw(trusted, max_examples).withColumn("trusted", F.lit(True))
+    unlabelled = _draw(docs, max_examples).withColumn("trusted", F.lit(False))
+    drawn = docs.select("doc_id", "text").join(F.broadcast(positives.union(unlabelled)), "doc_id")
 
     def packed_features(texts: pa.Array) -> dict:
         bounds = _FEATURES * np.arange(len(texts) + 1)

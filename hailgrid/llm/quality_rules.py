@@ -39,7 +39,8 @@ class QualityLimits:
     """When a line counts as boilerplate, and when a document is rejected.
 
     A line is removed if more than ``max_line_documents`` documents of its host hold it, and these
-    are also more than ``max_line_share`` of the host's documents. Percentages are of a text's words.
+    are also more than ``max_line_share`` of the host's documents. Percentages are of a text's
+    words.
     """
 
     min_words: int = 50

@@ -57,7 +57,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's statistics, and whether it stays once its source's frequent lines are gone."""
+    """Each document's statistics, and whether it stays without its source's frequent lines."""
     docs = _read(spark, data_dir, "documents", "doc_id", "text", "source")
     return apply_quality_rules(docs).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),

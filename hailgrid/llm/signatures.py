@@ -1,10 +1,10 @@
 """Prefix signatures for set similarity: single rare tokens, and combinations of frequent ones.
 
-With all tokens in one order, rarest first, two similar sets must share a token near their fronts.
-A frequent token there would pair up masses of sets. So frequent tokens are hashed into lanes, and
+With all tokens in one order, rarest first, two similar sets must share a token near their fronts. A
+frequent token there would pair up masses of sets. So frequent tokens are hashed into lanes, and
 only a combination of ``k`` tokens of one lane is a signature. A set that shares no signature of a
-lane with ``n`` tokens lacks ``n - k + 1`` of them. The prefix is extended until these shortfalls add
-up to more than a similar set can lack, so similar sets always share a signature (Wang et al.,
+lane with ``n`` tokens lacks ``n - k + 1`` of them. The prefix is extended until these shortfalls
+add up to more than a similar set can lack, so similar sets always share a signature (Wang et al.,
 "Local Similarity Search for Unstructured Text", 2016).
 """
 
@@ -59,7 +59,7 @@ class PrefixScheme:
         return np.unique(np.concatenate(found))
 
     def _lane_count(self, larger_size: int) -> int:
-        """Lanes per class; none if the smaller set could run out of tokens before its prefix ends."""
+        """Lanes per class; none if the smaller set could be too short for its prefix."""
         smaller_size = self.least_overlap(larger_size)
         idle_per_lane = sum(range(len(self.class_limits) + 1))
         affordable = (self.least_overlap(smaller_size) - 1) // idle_per_lane

@@ -67,7 +67,7 @@ class _Search:
 
     @property
     def period(self) -> int:
-        """The longest period that leaves anchors over a third of the window, so few match by luck."""
+        """The longest period that leaves anchors a third of the window, so few match by luck."""
         return max(period for period in DIFFERENCE_COVERS if 3 * period <= 2 * self.window + 1)
 
     def anchors(self, table: pa.Table) -> Keys:
@@ -88,7 +88,8 @@ class _Search:
         lasts = np.flatnonzero(removed & ~np.append(joined, False))
         owners = words.owners[firsts]
         next_words = np.append(words.starts, len(words.data))[lasts + 1]
-        kept = words.without(words.starts[firsts], np.minimum(next_words, words.offsets[owners + 1]))
+        ends = np.minimum(next_words, words.offsets[owners + 1])
+        kept = words.without(words.starts[firsts], ends)
         spans = pa.StructArray.from_arrays(
             [firsts - words.bounds[owners], lasts - firsts + 1], ["start", "length"]
         )

@@ -3,6 +3,7 @@
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 
 from hailgrid.llm.arrays import (
     ArrowColumn,
@@ -65,7 +66,7 @@ class Words:
         """A hash of the ``width`` words from each start. Seeds give independent hashes."""
         return window_hashes(self.hashes, width, seed)[starts]
 
-    def without(self, starts: np.ndarray, ends: np.ndarray):
+    def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The texts, with the disjoint byte spans from ``starts`` to ``ends`` taken out."""
         keep = np.ones(len(self.data), bool)
         keep[ranges(starts, ends - starts)] = False

@@ -37,7 +37,9 @@ def prose(seed, n_words: int, language: str = "aa") -> str:
     """Words that are unlikely to recur in this order under another seed."""
     random = Random(f"{language} {seed}")
     syllables = SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(n_words))
+    return " ".join(
+        "".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(n_words)
+    )
 
 
 def edited(text: str, seed, edits: int) -> str:

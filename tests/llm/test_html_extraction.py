@@ -14,7 +14,8 @@ SINGLE_PAGES = {
     None: "",
     "": "",
     "plain  text, 1 < 2 &amp; 3 > 2": "plain text, 1 < 2 & 3 > 2",
-    "<P>un<B>bro</B>ken<br>line</P><p>&lt;p&gt;&#233;&#x1F600;&amp;amp;": "unbroken line <p>é😀&amp;",
+    "<P>un<B>bro</B>ken<br>line</P><p>next": "unbroken line next",
+    "&lt;p&gt;&#233;&#x1F600;&amp;amp;": "<p>é😀&amp;",
     '<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>no --><p>yes': "yes",
     '<p title="a > b" class=\'x\'>quoted</p></div></b><p>cut <a href="of': "quoted cut",
     "<p>before<script>never closed": "before",
@@ -58,7 +59,9 @@ def test_any_string_can_be_cut_into_blocks(parts):
     assert all(block.text == block.text.strip() != "" for block in text_blocks("".join(parts)))
 
 
-@pytest.mark.parametrize("piece", ["<div>", "</b>", "<a ", '<a b="', "<!--", "<", "&", "<p class=no-"])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "</b>", "<a ", '<a b="', "<!--", "<", "&", "<p class=no-"]
+)
 def test_huge_malformed_pages_take_linear_time(piece):
     assert len(list(text_blocks(piece * 200_000))) <= 1
 

@@ -55,7 +55,8 @@ def test_one_frequent_token_makes_no_candidates_but_one_rare_token_does():
 
 def test_a_huge_set_of_frequent_tokens_has_few_signatures():
     tokens = np.random.default_rng(0).integers(0, 2**64, 200_000, np.uint64)
-    assert len(PrefixScheme(80).signatures(tokens, np.full(len(tokens), 10**6), len(tokens))) < 10**6
+    signatures = PrefixScheme(80).signatures(tokens, np.full(len(tokens), 10**6), len(tokens))
+    assert len(signatures) < 10**6
 
 
 @pytest.mark.parametrize("class_limits", [(64, 4096), (3, 12)])
@@ -64,7 +65,9 @@ def test_families_of_edits_are_grouped_as_by_brute_force(spark, class_limits):
     for family in range(12):
         members = [prose(family, random.choice([6, 40, 120, 300]))]
         for number in range(25):
-            members.append(edited(random.choice(members), f"{family}.{number}", random.randrange(4)))
+            members.append(
+                edited(random.choice(members), f"{family}.{number}", random.randrange(4))
+            )
         texts += random.sample(members, 16)
     scheme = PrefixScheme(85, class_limits)
     assert_as_brute_force(spark, texts, 4, scheme, shard_bytes=20_000, block_tokens=600)
@@ -72,7 +75,9 @@ def test_families_of_edits_are_grouped_as_by_brute_force(spark, class_limits):
 
 def test_dense_sets_from_a_tiny_vocabulary_lose_no_link(spark):
     random = Random(2)
-    texts = [" ".join(random.sample("abcdefghijklmnopqr", random.randint(1, 12))) for _ in range(250)]
+    texts = [
+        " ".join(random.sample("abcdefghijklmnopqr", random.randint(1, 12))) for _ in range(250)
+    ]
     roots = assert_as_brute_force(spark, texts, 1, PrefixScheme(70, (3, 90)), block_tokens=100)
     assert 20 < len(set(roots.values())) < 230
 
@@ -80,7 +85,9 @@ def test_dense_sets_from_a_tiny_vocabulary_lose_no_link(spark):
 def test_links_are_counted_on_request_as_over_all_pairs(spark):
     texts = [edited(prose(n % 3, 100), n // 2, n % 4) for n in range(120)] + ODD_TEXTS * 2
     sets = [plain.shingles_of(text, 4) for text in texts]
-    expected = [sum(100 * len(a & b) >= 80 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    expected = [
+        sum(100 * len(a & b) >= 80 * len(a | b) for b in sets) - 1 if a else 0 for a in sets
+    ]
     marked = mark_near_copies(documents(spark, texts), 4, count_links=True, block_tokens=900)
     assert by_id(marked, "n_links") == expected
 
@@ -110,7 +117,7 @@ def test_a_crowd_of_near_copies_needs_about_one_link_each(spark, monkeypatch):
 
 def test_null_shared_and_repeated_ids(spark):
     first, second = prose(1, 50), prose(2, 50)
-    rows = [(None, first), (None, first), (3, first), (3, first), (5, first), (5, second), (7, second)]
+    rows = [(doc_id, first) for doc_id in (None, None, 3, 3, 5)] + [(5, second), (7, second)]
     marked = mark_near_copies(small_table(spark, rows, "doc_id LONG, text STRING"))
     assert_same_rows(
         marked.select("doc_id", "component_id", "kept"),

@@ -21,7 +21,9 @@ def model(spark):
 def test_unseen_texts_get_their_one_language_whatever_their_case_and_marks(spark, model):
     texts = [prose("new", size, language) for language in SYLLABLES for size in (4, 3000)]
     shouted = [text.upper().replace(" ", "!!! 42 ") for text in texts]
-    found = by_id(identify_languages(documents(spark, texts + shouted), model), "languages", "score")
+    found = by_id(
+        identify_languages(documents(spark, texts + shouted), model), "languages", "score"
+    )
     assert model.languages == tuple(SYLLABLES)
     assert [row[0] for row in found] == [[(name, 1.0)] for name in SYLLABLES for _ in range(2)] * 2
     assert all(0.99 < score <= 1 for _, score in found)
@@ -34,7 +36,7 @@ def test_the_shares_of_a_mixture_are_recovered(spark, model, sizes):
     (row,) = identify_languages(documents(spark, [text]), model).collect()
     shares = {language: len(part.encode()) / len(text.encode()) for language, part in parts.items()}
     assert dict(row.languages) == pytest.approx(shares, abs=0.02)
-    assert (row.lang_pred, row.score) == (row.languages[0].lang, pytest.approx(row.languages[0].share))
+    assert row.languages[0] == (row.lang_pred, pytest.approx(row.score))
 
 
 def test_the_penalty_and_the_limit_keep_minor_languages_out(spark, model):
@@ -46,7 +48,9 @@ def test_the_penalty_and_the_limit_keep_minor_languages_out(spark, model):
 
 def test_texts_without_letters_are_undetermined_and_other_scripts_score_low(spark, model):
     texts = [None, "", " \n", "12 345 !!! 😀 ½", "ελληνικό κείμενο που δεν διδάχθηκε ποτέ"]
-    *letterless, greek = by_id(identify_languages(documents(spark, texts), model), "lang_pred", "score")
+    *letterless, greek = by_id(
+        identify_languages(documents(spark, texts), model), "lang_pred", "score"
+    )
     assert letterless == [("und", 0.0)] * 4
     assert greek[0] in SYLLABLES and greek[1] < 0.1
 
@@ -54,6 +58,8 @@ def test_texts_without_letters_are_undetermined_and_other_scripts_score_low(spar
 def test_ties_go_to_the_first_language_and_an_empty_model_knows_none(spark):
     docs, text = documents(spark, [prose(1, 50)]), prose(2, 500)
     twins = learn_languages(labelled(spark, [(text, "zz"), (text, "yy")]))
-    assert by_id(identify_languages(docs, twins), "lang_pred", "score") == [("yy", pytest.approx(0.5))]
+    assert by_id(identify_languages(docs, twins), "lang_pred", "score") == [
+        ("yy", pytest.approx(0.5))
+    ]
     nothing = learn_languages(labelled(spark, []))
     assert by_id(identify_languages(docs, nothing), "lang_pred", "score") == [("und", 0.0)]

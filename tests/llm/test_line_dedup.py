@@ -15,14 +15,16 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents
 @pytest.mark.parametrize("window", [1, 2, 3])
 def test_random_lines_lose_what_brute_force_removes(spark, window):
     random, lines = Random(window), ["", " \r", "a", " a\t", "A", "b", "c d", "c  d", "é", "ab"]
-    texts = ["\n".join(random.choices(lines, k=random.randrange(25))) for _ in range(80)] + ODD_TEXTS
+    texts = ["\n".join(random.choices(lines, k=random.randrange(25))) for _ in range(80)]
+    texts += ODD_TEXTS
     cleaned = remove_repeated_lines(documents(spark, texts).repartition(5), window)
     assert by_id(cleaned, "text") == plain.unrepeated_lines(texts, window)
 
 
 def test_overlapping_runs_merge_and_the_first_occurrence_stays(spark):
     texts = ["a\nb\nc\nd", "x\na\n\nb\nc\nd\n\ny", "a\nb\nz\nc\nd", "b\nc\nd", "", None]
-    assert by_id(remove_repeated_lines(documents(spark, texts)), "text", "n_lines", "n_removed_lines") == [
+    cleaned = remove_repeated_lines(documents(spark, texts))
+    assert by_id(cleaned, "text", "n_lines", "n_removed_lines") == [
         (texts[0], 4, 0),
         ("x\n\ny", 8, 5),
         (texts[2], 5, 0),

@@ -38,7 +38,8 @@ def test_every_token_is_placed_once_and_only_the_last_window_has_a_gap(lengths):
 
 def test_long_windows_are_filled_from_shorter_tiers_and_the_rest_stays_short():
     windows = fill_windows([52, 12, 10, 6, 5, 5, 4], [8, 16, 32])
-    assert lengths_of(windows) == [(32, [32]), (32, [20, 12]), (16, [10, 6]), (8, [5, 3]), (8, [5, 1])]
+    expected = [(32, [32]), (32, [20, 12]), (16, [10, 6]), (8, [5, 3]), (8, [5, 1])]
+    assert lengths_of(windows) == expected
 
 
 def test_the_workers_of_a_step_get_equal_tokens_and_like_costs():
@@ -54,7 +55,9 @@ def test_the_workers_of_a_step_get_equal_tokens_and_like_costs():
 
 @pytest.mark.parametrize("tokenizer", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_the_pieces_put_together_are_the_librarys_ids(spark, tokenizer):
-    sequences = pack_documents(documents(spark, TEXTS), vocabulary_file(tokenizer), shard_bytes=10**5)
+    sequences = pack_documents(
+        documents(spark, TEXTS), vocabulary_file(tokenizer), shard_bytes=10**5
+    )
     pieces = sorted(sequence_pieces(sequences).collect(), key=lambda row: (row.doc_id, row.start))
     tokens = grouped((row.doc_id, row.tokens) for row in pieces)
     expected = plain.document_ids(TEXTS, tokenizer)

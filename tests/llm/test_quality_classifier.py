@@ -19,7 +19,9 @@ SPOILERS = [
 def corpus(name: str, size: int, good_share: float) -> list[str]:
     """Good texts first, then spoiled ones."""
     texts = [prose(f"{name}{n}", Random(n).randint(40, 200)) for n in range(size)]
-    return [text if n < good_share * size else SPOILERS[n % 3](text) for n, text in enumerate(texts)]
+    return [
+        text if n < good_share * size else SPOILERS[n % 3](text) for n, text in enumerate(texts)
+    ]
 
 
 @pytest.mark.parametrize("good_share", [0.3, 0.85])

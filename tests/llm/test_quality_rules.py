@@ -11,7 +11,8 @@ THREE_DOCUMENTS = QualityLimits(max_line_documents=3)
 
 def test_statistics_are_those_of_brute_force(spark):
     random, parts = Random(0), ["a", "b", "é#", "<longer-than-eight>", " ", " ", "\t", "\n", "\r\n"]
-    texts = ["".join(random.choices(parts, k=random.randrange(200))) for _ in range(200)] + ODD_TEXTS
+    texts = ["".join(random.choices(parts, k=random.randrange(200))) for _ in range(200)]
+    texts += ODD_TEXTS
     judged = apply_quality_rules(documents(spark, texts), shard_bytes=10_000)
     assert by_id(judged, *STATISTICS[:5]) == [plain.text_statistics(text) for text in texts]
 
@@ -21,7 +22,7 @@ def test_fifty_words_and_half_repeated_just_pass(spark):
         return " ".join(f"{name}{n}" for n in range(count))
 
     repeats = f" {words('r', 15)}" * 2
-    texts = [words("a", 49), words("a", 50), words("a", 30) + repeats, words("a", 29) + repeats, None]
+    texts = [words("a", 49), words("a", 50), *(words("a", n) + repeats for n in (30, 29)), None]
     verdicts = by_id(apply_quality_rules(documents(spark, texts)), "base_failed", "kept")
     assert verdicts == [(failed, not failed) for failed in (True, False, False, True, True)]
 
@@ -44,7 +45,8 @@ def test_lines_are_counted_normalised_per_host_and_over_all_shards(spark):
 
 def test_a_document_counts_once_however_often_it_holds_a_line_or_is_repeated(spark):
     docs = documents(spark, [f"menu\nmenu\nmenu\n{prose(n, 60)}" for n in range(3)])
-    assert by_id(apply_quality_rules(docs.union(docs), THREE_DOCUMENTS), "n_frequent_lines") == [0] * 6
+    judged = apply_quality_rules(docs.union(docs), THREE_DOCUMENTS)
+    assert by_id(judged, "n_frequent_lines") == [0] * 6
 
 
 def test_a_large_host_tolerates_a_line_up_to_its_share(spark):
@@ -56,5 +58,7 @@ def test_a_large_host_tolerates_a_line_up_to_its_share(spark):
 
 def test_a_document_that_loses_over_half_its_words_is_rejected(spark):
     texts = [f"{prose('notice', 60)}\n{prose(own, own)}" for own in (0, 59, 60, 200)]
-    verdicts = by_id(apply_quality_rules(documents(spark, texts), THREE_DOCUMENTS), "depleted", "kept")
+    verdicts = by_id(
+        apply_quality_rules(documents(spark, texts), THREE_DOCUMENTS), "depleted", "kept"
+    )
     assert verdicts == [(True, False), (True, False), (False, True), (False, True)]

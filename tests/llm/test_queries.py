@@ -1,4 +1,4 @@
-"""The named queries and the pipeline on sample tables, against SQL, libraries and held-out labels."""
+"""The named queries and the pipeline, against SQL, libraries and held-out labels."""
 
 import html
 import re
@@ -47,8 +47,8 @@ def test_query_matches_its_sql(spark, request, query, folder):
 
 
 def test_quality_is_predicted_for_held_out_documents(spark, medium_dir):
-    labels, rows = stored(medium_dir, "labels", "quality"), queries.quality_scores(spark, medium_dir)
-    rows = rows.collect()
+    labels = stored(medium_dir, "labels", "quality")
+    rows = queries.quality_scores(spark, medium_dir).collect()
     assert all(row.held_out == (fold_of(row.doc_id, 3) == 1) for row in rows)
     for label in (0, 1):
         held_out = [row for row in rows if row.held_out and labels.get(row.doc_id) == label]
@@ -56,8 +56,8 @@ def test_quality_is_predicted_for_held_out_documents(spark, medium_dir):
 
 
 def test_languages_are_predicted_for_held_out_documents(spark, medium_dir):
-    truth, rows = stored(medium_dir, "documents", "lang"), queries.document_languages(spark, medium_dir)
-    rows = rows.collect()
+    truth = stored(medium_dir, "documents", "lang")
+    rows = queries.document_languages(spark, medium_dir).collect()
     assert all(row.held_out == (fold_of(row.doc_id, 4) == 2) for row in rows)
     assert mean(row.lang_pred == truth[row.doc_id] for row in rows if row.held_out) >= 0.98
     assert all(0 <= row.score <= 1 for row in rows)
@@ -73,7 +73,9 @@ def test_token_digests_are_those_of_the_librarys_ids(spark, small_dir):
     library, expected = plain.rank_encoding(), []
     for text in stored(small_dir, "documents", "text").values():
         ids = library.encode_ordinary(text or "")
-        digests = (sha256(value.encode()).hexdigest() for value in (" ".join(map(str, ids)), text or ""))
+        digests = (
+            sha256(value.encode()).hexdigest() for value in (" ".join(map(str, ids)), text or "")
+        )
         expected.append((len(ids), *digests))
     round_trips = queries.token_round_trips(spark, small_dir)
     assert by_id(round_trips, "n_tokens", "ids_sha256", "decoded_sha256") == expected

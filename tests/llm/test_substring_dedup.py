@@ -59,4 +59,5 @@ def test_cuts_are_listed_and_the_rest_keeps_its_white_space(spark):
 
 def test_repeated_rows_are_copies_of_each_other(spark):
     docs = documents(spark, {None: prose(1, 40)})
-    assert [row.n_removed for row in remove_repeated_passages(docs.union(docs)).collect()] == [40, 40]
+    cleaned = remove_repeated_passages(docs.union(docs))
+    assert [row.n_removed for row in cleaned.collect()] == [40, 40]
