@@ -1,16 +1,19 @@
 """Dividing a weighted graph into connected groups of high modularity."""
 
-from pyspark.sql import DataFrame, Row
+from itertools import count
+
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from hailgrid.operators.graph import shortest_distances, sized_for_join
-from hailgrid.workspace import materialize, small_table
+from hailgrid.operators.graph import by_target, shortest_distances, sized_for_join
+from hailgrid.workspace import cached, materialize, small_table
 
 MIN_SWEEP_GAIN = 0.01
 MIN_MERGE_GAIN = 0.001
 
 _MERGES_PER_PASS = 10_000
 _ENDS = ("src", "dst")
+_LINK = ("src_group", "src_degree", "dst_group", "dst_degree")
 
 
 def find_communities(
@@ -31,20 +34,18 @@ def find_communities(
     node_count, total_degree = members.selectExpr("count(*)", "sum(degree)").first()
     if node_count == 0:
         return members
+    # A weightless arc from each node to itself keeps its own group among its choices.
     arcs = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
-    graph = _Graph(arcs, node_count, total_degree)
-
-    modularity, gain, sweep = graph.modularity(members), float("inf"), 0
-    while gain > min_sweep_gain:
-        moved = graph.move_half(graph.move_half(members, sweep, 0), sweep, 1)
-        gain, sweep = graph.modularity(moved) - modularity, sweep + 1
-        if gain > 0:
-            members, modularity = moved, modularity + gain
-    return graph.merge_groups(graph.split_unconnected(members), min_merge_gain)
+    arcs = arcs.union(members.selectExpr("node AS src", "node AS dst", "0L AS weight"))
+    degrees = sized_for_join(members.selectExpr("node AS dst", "degree"), node_count)
+    with cached(by_target(arcs.join(degrees, "dst"))) as arcs:
+        graph = _Graph(arcs, node_count, total_degree)
+        members = graph.split_unconnected(graph.move_nodes(members, min_sweep_gain))
+        return graph.merge_groups(members, min_merge_gain)
 
 
 class _Graph:
-    """Arcs in both directions, with the operations on a grouping of their nodes."""
+    """Arcs in both directions with their target's ``degree``, and operations on a grouping."""
 
     def __init__(self, arcs: DataFrame, node_count: int, total_degree: int):
         self._arcs = arcs
@@ -52,35 +53,39 @@ class _Graph:
         self._total_degree = total_degree
         self._total = f"{total_degree}D"
 
-    def modularity(self, members: DataFrame) -> float:
-        shares = self._labelled_arcs(members).groupBy("src_group").agg(
-            F.expr(f"sum(IF(src_group = dst_group, weight, 0)) / {self._total} AS inside"),
-            F.expr(f"sum(weight) / {self._total} AS touching"),
-        )
-        return shares.selectExpr("sum(inside - touching * touching)").first()[0]
-
-    def move_half(self, members: DataFrame, sweep: int, half: int) -> DataFrame:
-        """Move half of the nodes to their best group; if all moved, pairs would only swap."""
-        has_turn = f"pmod(xxhash64(node, {sweep}), 2) = {half}"
-        groups = self._sized(members.selectExpr("node AS dst", "community AS option"))
-        ties = (
-            self._arcs.join(groups, "dst")
-            .selectExpr("src AS node", "option", "weight")
-            .filter(has_turn)
-            .unionByName(members.selectExpr("node", "community AS option", "0L AS weight"))
-            .groupBy("node", "option")
-            .agg(F.sum("weight").alias("weight"))
+    def move_nodes(self, members: DataFrame, min_gain: float) -> DataFrame:
+        """Sweep over the nodes for as long as that gains enough modularity."""
+        before, modularity_before = members, -1.0
+        for sweep in count():
+            half_moved, modularity = self._move_half(members, sweep, 0)
+            if modularity <= modularity_before + min_gain:
+                return members if modularity > modularity_before else before
+            before, modularity_before = members, modularity
+            members, _ = self._move_half(half_moved, sweep, 1)
+
+    def _move_half(self, members: DataFrame, sweep: int, half: int) -> tuple[DataFrame, float]:
+        """Move half of the nodes to their best group; if all moved, pairs would only swap.
+
+        The same pass yields the modularity before the move.
+        """
+        options = self._sized(_with_group_degrees(members).toDF("src", "option", "group_degree"))
+        ties = self._arcs.join(options, "src").groupBy("dst", "degree", "option", "group_degree")
+        ties = ties.agg(F.sum("weight").alias("weight"), F.expr("any(src = dst) AS own"))
+        allowed = f"own OR pmod(xxhash64(dst, {sweep}), 2) = {half}"
+        surplus = f"weight - degree * (group_degree / {self._total})"
+        gain = f"{surplus} + IF(own, degree * (degree / {self._total}), 0)"
+        choices = ties.groupBy(F.col("dst").alias("node"), "degree").agg(
+            F.expr(f"max_by(option, struct({allowed}, {gain}, own, option)) AS community"),
+            F.expr(f"sum(IF(own, {surplus}, 0)) / {self._total} AS share"),
         )
-        sizes = self._sized(self._group_degrees(members).toDF("option", "group_degree"))
-        others = "group_degree - IF(option = community, degree, 0)"
-        gain = f"weight - degree * (({others}) / {self._total})"
-        choice = F.expr(f"max_by(option, struct({gain}, option = community, option)) AS community")
-        options = ties.join(self._sized(members), "node").join(sizes, "option")
-        return materialize(options.groupBy("node", "degree").agg(choice))
+        measured = Observation()
+        moved = materialize(choices.observe(measured, F.sum("share").alias("modularity")))
+        return moved.drop("share"), measured.get["modularity"]
 
     def split_unconnected(self, members: DataFrame) -> DataFrame:
         """Spread the smallest node number along the arcs inside each group."""
-        inside = self._labelled_arcs(members).filter("src_group = dst_group")
+        groups = members.selectExpr("node", "community AS group")
+        inside = self._labelled_arcs(groups).filter("src_group = dst_group")
         pieces = shortest_distances(
             materialize(inside.selectExpr("src", "dst", "0L AS length")),
             members.selectExpr("node", "node AS distance"),
@@ -91,13 +96,9 @@ class _Graph:
 
     def merge_groups(self, members: DataFrame, min_gain: float) -> DataFrame:
         """Merge groups pass by pass on the graph of groups, and rename the members once."""
-        degrees = self._group_degrees(members)
-        across = self._labelled_arcs(members).filter("src_group < dst_group")
-        links = across.groupBy("src_group", "dst_group").agg(F.sum("weight").alias("weight"))
-        for end in _ENDS:
-            sizes = self._sized(degrees.toDF(f"{end}_group", f"{end}_degree"))
-            links = links.join(sizes, f"{end}_group")
-        links = materialize(links)
+        across = self._labelled_arcs(materialize(_with_group_degrees(members)))
+        pairs = across.filter("src_group < dst_group").groupBy(*_LINK)
+        links = materialize(pairs.agg(F.sum("weight").alias("weight")))
         names = members.selectExpr("community", "community AS merged").distinct()
         merges = self._best_merges(links)
         while merges:
@@ -121,19 +122,23 @@ class _Graph:
         gaining = links.selectExpr("*", f"{gain} AS gain").filter("gain > 0")
         return gaining.orderBy(F.desc("gain"), "src_group", "dst_group").take(_MERGES_PER_PASS)
 
-    def _labelled_arcs(self, members: DataFrame) -> DataFrame:
+    def _labelled_arcs(self, labels: DataFrame) -> DataFrame:
+        """The arcs, with each column that ``labels`` gives a ``node`` for both of their ends."""
         arcs = self._arcs
         for end in _ENDS:
-            groups = members.selectExpr(f"node AS {end}", f"community AS {end}_group")
-            arcs = arcs.join(self._sized(groups), end)
+            renamed = labels.toDF(end, *(f"{end}_{name}" for name in labels.columns[1:]))
+            arcs = arcs.join(self._sized(renamed), end)
         return arcs
 
     def _sized(self, vector: DataFrame) -> DataFrame:
         return sized_for_join(vector, self._node_count)
 
-    @staticmethod
-    def _group_degrees(members: DataFrame) -> DataFrame:
-        return members.groupBy("community").sum("degree")
+
+def _with_group_degrees(members: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``group`` and the ``degree`` of that."""
+    return members.selectExpr(
+        "node", "community AS group", "sum(degree) OVER (PARTITION BY community) AS degree"
+    )
 
 
 def _plan_merges(merges: list[Row], total_degree: int) -> list[tuple[int, int, int]]:
@@ -168,4 +173,4 @@ def _contract(links: DataFrame, renames: DataFrame) -> DataFrame:
         F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")
     )
     summed = pairs.agg(F.sum("weight").alias("weight")).select("low.*", "high.*", "weight")
-    return summed.toDF("src_group", "src_degree", "dst_group", "dst_degree", "weight")
+    return summed.toDF(*_LINK, "weight")

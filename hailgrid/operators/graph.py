@@ -62,7 +62,7 @@ def random_walk(edges: DataFrame, steps: int, follow: float) -> DataFrame:
         .agg(F.expr(f"{_POOL} AS dst"), F.expr("sum(chance * jump_chance) AS chance"))
     )
 
-    with cached(_by_target(moves.unionByName(refills))) as links:
+    with cached(by_target(moves.unionByName(refills))) as links:
         scores = links.filter(f"src = {_POOL}").selectExpr("dst AS src", "chance AS score")
         for step in range(1, steps + 1):
             arriving = links.join(sized_for_join(scores, node_count), "src").groupBy("dst")
@@ -81,7 +81,7 @@ def shortest_distances(edges: DataFrame, starts: DataFrame, node_count: int) ->
     # A free edge from each node to itself carries what one hop found through the next hops.
     stays = edges.selectExpr("dst AS src", "dst", "0L AS length").distinct()
     best = materialize(starts.selectExpr("node", "distance", "true AS improved"))
-    with cached(_by_target(edges.select(*stays.columns).union(stays))) as links:
+    with cached(by_target(edges.select(*stays.columns).union(stays))) as links:
         while best.filter("improved").count():
             reached = best.filter("improved").selectExpr("node AS src", "distance")
             for _ in range(_HOPS_PER_CHECKPOINT):
@@ -121,7 +121,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     return state.drop("arrived").withColumnRenamed("target", "root")
 
 
-def _by_target(links: DataFrame) -> DataFrame:
+def by_target(links: DataFrame) -> DataFrame:
     """Partition links by target once, so that steps with a broadcast vector need no shuffle."""
     links = materialize(links)
     most_tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
