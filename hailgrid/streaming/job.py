@@ -113,6 +113,6 @@ class OnTimeJob(StreamJob):
         """Bring the job's tables up to date with the on-time deliveries of one batch."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        marked = batch.withColumn("status", arrival_status())
-        self.set_aside.append(marked.filter("status != 'on_time'"), batch_id)
-        self.store_on_time(marked.filter("status = 'on_time'"), batch_id)
+        with cached(batch.withColumn("status", arrival_status())) as marked:
+            self.set_aside.append(marked.filter("status != 'on_time'"), batch_id)
+            self.store_on_time(marked.filter("status = 'on_time'"), batch_id)
