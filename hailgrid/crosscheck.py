@@ -16,7 +16,7 @@ _PLACED_PREFIX = "placed_"
 def sql_for(query: Callable) -> str | None:
     """The self-contained statement for a named query; None if its result is not exactly defined."""
     package = query.__module__.rpartition(".")[0]
-    statement = _read(package, query.__name__)
+    statement = _read(package, query.__name__) if package else None
     return None if statement is None else with_shared_views(statement)
 
 
