@@ -59,7 +59,9 @@ def quarantine_lines(
     identity = [F.when(faulty, F.col(name)).alias(name) for name in ("line_id", "line")]
     split = [] if is_table(source) else ["split_start"]
     groups = marked.groupBy("file_name", *split, *identity, "reason")
-    groups = materialize(groups.agg(F.count("*").alias("copies"), F.max("line_id").alias("position")))
+    groups = materialize(
+        groups.agg(F.count("*").alias("copies"), F.max("line_id").alias("position"))
+    )
     tally = dict(groups.groupBy("reason").sum("copies").collect())
     if split:
         groups = number_positions(groups, "line_id", split, within=["file_name"])

@@ -103,7 +103,8 @@ def find_unusual_days(
     variation, the square root of one more than the usual count.
     """
     pickups = with_city_cell(city_trips_of_year(trips, rules), PICKUP, decimals)
-    counts = pickups.groupBy(*CELL, F.expr("CAST(pickup_datetime AS DATE) AS day")).agg(trip_count())
+    day = F.expr("CAST(pickup_datetime AS DATE) AS day")
+    counts = pickups.groupBy(*CELL, day).agg(trip_count())
     calendar = f"sequence(make_date({rules.year}, 1, 1), make_date({rules.year}, 12, 31))"
     years = counts.groupBy(*CELL).agg(F.expr("collect_list((day, trip_count)) AS busy"))
     days = years.selectExpr(

@@ -31,7 +31,8 @@ class DeliveryLedger:
 
     def confirm(self, batch: int) -> None:
         """Enter the deliveries announced for a batch. Repeating this is harmless."""
-        if self._announced.progress().get("batch") == batch != self._entered.progress().get("batch"):
+        announced = self._announced.progress().get("batch") == batch
+        if announced and self._entered.progress().get("batch") != batch:
             new = self._announced.read()
             same_dates = self._entered.read(self._entered.partitions_of(new))
             self._entered.replace(same_dates.union(new), {"batch": batch})

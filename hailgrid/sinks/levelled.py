@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from hailgrid.operators.joins import Lookup
 from hailgrid.sinks.partitioned import PartitionedTable, partition_name

@@ -1,14 +1,14 @@
 """Changing some partitions of a Parquet table, so that a stop loses and doubles nothing.
 
 Spark cannot overwrite partitions that it is reading from and still recover from a failure halfway.
-So the new partitions are first written in full to ``_staged``. Then, one at a time, an old partition
-is overwritten with no rows and the staged files move in. Last, the table's progress is noted in
-``_progress.json``. Rows are thus written once, and the next run finishes a change that it finds half
-done. Whatever a stop leaves in ``_staged`` is overwritten by the next change, so nothing piles up.
-Parquet readers ignore both names.
-
-A table must have one writer at a time. While a change is under way, readers may see a mix of old and
-new partitions, and one that is incomplete.
+So the new partitions are first written in full to ``_staged``. Then, one at a time, an old
+partition is overwritten with no rows and the staged files move in. Last, the table's progress is
+noted in ``_progress.json``. Rows are thus written once, and the next run finishes a change that it
+finds half done. Whatever a stop leaves in ``_staged`` is overwritten by the next change, so nothing
+piles up. Parquet readers ignore both names.
+
+A table must have one writer at a time. While a change is under way, readers may see a mix of old
+and new partitions, and one that is incomplete.
 """
 
 from collections import defaultdict
@@ -76,8 +76,8 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which some rows belong."""
-        names = rows.select(*self._partition_by).distinct().select(partition_name(self._partition_by))
-        return {name for (name,) in names.collect()}
+        partitions = rows.select(*self._partition_by).distinct()
+        return {name for (name,) in partitions.select(partition_name(self._partition_by)).collect()}
 
     def create(self, rows: DataFrame, progress: Progress) -> None:
         """Start the table afresh, forgetting all earlier rows and progress."""

@@ -25,7 +25,8 @@ def read_lines(spark: SparkSession, path: str, origin: bool = True) -> DataFrame
         return text.select(line)
     line_id = F.monotonically_increasing_id().alias("line_id")
     split_start = F.col("_metadata.file_block_start").alias("split_start")
-    return text.select(line_id, relative_file_name(spark, path).alias("file_name"), line, split_start)
+    file_name = relative_file_name(spark, path).alias("file_name")
+    return text.select(line_id, file_name, line, split_start)
 
 
 def relative_file_name(spark: SparkSession, root: str) -> Column:

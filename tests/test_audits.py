@@ -42,7 +42,9 @@ def test_runs_are_compared_by_value_and_by_number_of_lines(spark, tmp_path, outp
     write_lines(tmp_path / "old/fares/a", ["01__same\t7.5", "01__lost\t1", "01__unread\tNaN"])
     write_lines(tmp_path / "new/fares/b", [" 01__same 7.50 note", "", "01__unread"])
     write_lines(tmp_path / "old/routes/a", ["01__split\t2", f"01__near\t{huge}"])
-    write_lines(tmp_path / "new/routes/a", ["01__split\t1", f"01__near\t{huge + 1}", "01__NEW\t1.5"])
+    write_lines(
+        tmp_path / "new/routes/a", ["01__split\t1", f"01__near\t{huge + 1}", "01__NEW\t1.5"]
+    )
     write_lines(tmp_path / "new/routes/deeper/b", ["01__split\t+1"])
     write_lines(tmp_path / "new/nightlife/a", [""])
     findings, report = compare_runs(spark, str(tmp_path / "old"), str(tmp_path / "new"), output)

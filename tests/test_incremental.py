@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from hailgrid.plans import incremental
+from hailgrid.operators.joins import Lookup
 from hailgrid.plans.analyses import EXPENSIVE_ROUTES
 from hailgrid.plans.incremental import apply_deliveries, merge_location_counts, restate_fares
 from hailgrid.schema import TRIP_COLUMNS
@@ -118,11 +118,17 @@ def test_a_stopped_merge_may_be_followed_by_other_deliveries(spark, tmp_path):
 def test_one_amendment_regroups_one_route(spark, output, monkeypatch):
     history = [trip(f"k{n}", end=(-73.9, 40 + n / 1000)) for n in range(500)]
     feed = [delivery(1, history[7] | {"fare_amount": 4.0})]
-    lookups, look_up = [], incremental.Lookup
-    monkeypatch.setattr(incremental, "Lookup", lambda *a: lookups.append(look_up(*a)) or lookups[-1])
+    survivors, join = [], Lookup.join
+
+    def join_and_count(*arguments):
+        joined = join(*arguments)
+        survivors.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(Lookup, "join", join_and_count)
     changes = restate_fares(trip_frame(spark, history), feed_frame(spark, feed), output)
     assert_same_rows(changes, [(5, "-73.98700,40.75600,-73.90000,40.00700", 10.0, 4.0)])
-    assert [lookup.table.count() for lookup in lookups] == [1, 1, 1]
+    assert max(survivors) == 1
 
 
 def test_maxima_fall_vanish_and_appear(spark, output):

@@ -157,7 +157,11 @@ def test_the_night_lasts_until_just_before_three(report):
     trips = [trip(time="2013-05-05 02:59:59"), trip(time="2013-05-05 03:00", end=STATION)]
     assert_same_rows(
         report(locations.measure_net_flow, trips),
-        [("night", AT_STATION, 1, 0, -1), ("night", AT_HARBOUR, 0, 1, 1), ("day", AT_STATION, 1, 1, 0)],
+        [
+            ("night", AT_STATION, 1, 0, -1),
+            ("night", AT_HARBOUR, 0, 1, 1),
+            ("day", AT_STATION, 1, 1, 0),
+        ],
     )
 
 
@@ -176,7 +180,9 @@ def test_a_month_without_visits_breaks_a_streak(report):
 
 def test_cells_that_tie_in_a_month_share_a_rank(report):
     starts = [MARKET, MARKET, HARBOUR, HARBOUR, STATION]
-    trend = report(locations.trace_monthly_trend, [trip(time="2013-02-05", start=s) for s in starts])
+    trend = report(
+        locations.trace_monthly_trend, [trip(time="2013-02-05", start=s) for s in starts]
+    )
     assert_same_rows(
         trend.filter("cell = '-73.987,40.756' AND month <= 3").drop("cell"),
         [(1, 0, None, 0, None), (2, 1, 1, 1, 3), (3, 0, -1, 1, None)],

@@ -172,7 +172,9 @@ def test_a_rerun_with_a_wrong_argument_keeps_the_earlier_result(spark, edge_csv,
 
 def test_a_place_keeps_a_leading_byte_order_mark(spark, tmp_path, output):
     source = write_lines(tmp_path / "monthly.txt", ["01__\ufeffspot\t2"])
-    assert_same_rows(staged.run_ranking_stage(spark, ROUTES, source, output), [(1, "\ufeffspot", 2)])
+    assert_same_rows(
+        staged.run_ranking_stage(spark, ROUTES, source, output), [(1, "\ufeffspot", 2)]
+    )
 
 
 def test_a_missing_input_stops_the_run(spark, tmp_path, output):
