@@ -16,6 +16,7 @@ _INLINE = set(
     " small span strike strong sub sup time tt u var wbr".split()
 )
 _ENDS_ITS_LIKE = set("a dd dt li option p td th tr".split())
+_BOXES = set("div section td".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE_TAGS = set("aside button dialog footer form header menu nav select svg template".split())
 # Words of a class, id or role that name the parts of a page around its article.
@@ -42,30 +43,32 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Region(IntEnum):
-    """What the markup declares a block to be. ``LINKS`` are unmarked and mostly link text."""
+    """What the markup declares a block to be. The first three lie in no declared part."""
 
     UNMARKED = 0
     LINKS = 1
-    MAIN = 2
-    ARTICLE = 3
-    ARTICLE_HEADER = 4
-    FURNITURE = 5
+    TITLE = 2
+    MAIN = 3
+    ARTICLE = 4
+    ARTICLE_HEADER = 5
+    FURNITURE = 6
 
 
 class Block(NamedTuple):
-    """Text between block tags, with a hash of its tag ``path`` and the number of its ``box``."""
+    """Text between block tags, with a hash of its tag ``path`` and the two boxes around it."""
 
     text: str
     region: Region
     path: int
     box: int
+    outer_box: int
 
 
 class _Element(NamedTuple):
     tag: str
     region: Region
     path: int
-    box: int
+    boxes: tuple[int, int]
 
 
 def text_blocks(page: str) -> Iterator[Block]:
@@ -74,7 +77,7 @@ def text_blocks(page: str) -> Iterator[Block]:
     Any string is accepted. Stray end tags are ignored, and elements left open end with their
     parent.
     """
-    stack, open_tags = [_Element("", Region.UNMARKED, 0, 0)], Counter()
+    stack, open_tags = [_Element("", Region.UNMARKED, 0, (0, 0))], Counter()
     parts, link_size, position, holder = [], 0, 0, stack[0]
     for markup in [*_MARKUP.finditer(page), None]:
         text = page[position : markup.start() if markup else None]
@@ -88,16 +91,17 @@ def text_blocks(page: str) -> Iterator[Block]:
             tag, region = markup["tag"].lower(), stack[-1].region
             if markup["end"] or tag == stack[-1].tag and tag in _ENDS_ITS_LIKE:
                 _close(tag, stack, open_tags)
-            attributes = markup["attributes"]
+            # In a code listing, a class such as "comment" only sets a colour.
+            attributes = "" if open_tags["pre"] or open_tags["code"] else markup["attributes"]
             if not (markup["end"] or tag in _VOID or attributes[-2:] in ("/", " /", '"/', "'/")):
                 stack.append(_opened(tag, attributes, stack[-1], markup.end()))
                 open_tags[tag] += 1
             ends_block = tag not in _INLINE or stack[-1].region != region
         if ends_block and parts:
             if text := " ".join("".join(parts).split()):
-                is_links = holder.region == Region.UNMARKED and 2 * link_size > len(text)
+                is_links = holder.region <= Region.TITLE and 2 * link_size > len(text)
                 region = Region.LINKS if is_links else holder.region
-                yield Block(text, region, holder.path, holder.box)
+                yield Block(text, region, holder.path, *holder.boxes)
             parts, link_size = [], 0
         position = markup.end() if markup else None
 
@@ -116,9 +120,9 @@ def _close(tag: str, stack: list[_Element], open_tags: Counter) -> None:
 def _opened(tag: str, attributes: str, parent: _Element, number: int) -> _Element:
     region = _region(tag, attributes, parent.region)
     if tag in _INLINE:
-        return _Element(tag, region, parent.path, parent.box)
-    box = number if tag in ("body", "div", "section", "td") else parent.box
-    return _Element(tag, region, zlib.crc32(tag.encode(), parent.path) >> 1, box)
+        return _Element(tag, region, parent.path, parent.boxes)
+    boxes = (number, parent.boxes[0]) if tag in _BOXES else parent.boxes
+    return _Element(tag, region, zlib.crc32(tag.encode(), parent.path) >> 1, boxes)
 
 
 def _region(tag: str, attributes: str, around: Region) -> Region:
@@ -138,4 +142,6 @@ def _region(tag: str, attributes: str, around: Region) -> Region:
         return Region.ARTICLE_HEADER
     if cues:
         return Region.FURNITURE
+    if tag == "h1" and around == Region.UNMARKED:
+        return Region.TITLE
     return Region.ARTICLE if tag == "article" or values.get("itemprop") == "articlebody" else around

@@ -33,11 +33,12 @@ from hailgrid.llm.arrays import (
     to_lists,
 )
 from hailgrid.llm.frames import map_texts, unwrap
-from hailgrid.llm.html_blocks import Region, text_blocks
+from hailgrid.llm.html_blocks import Block, Region, text_blocks
 from hailgrid.llm.shards import SHARD_BYTES, Shards, text_bytes
 from hailgrid.llm.tallies import Counts, Keys
 from hailgrid.llm.words import Words, mix, window_hashes
 
+_MARKS = Block._fields[1:]
 _RESULTS = ("text", "n_blocks", "n_repeated_blocks", "n_kept_blocks")
 
 
@@ -46,11 +47,13 @@ class TemplateLimits:
     """Substrings of ``min_tokens`` words are *repeated* if two pages of a host hold them.
 
     They are *site-wide* if at least ``site_pages`` pages and ``site_share`` of all its pages do.
+    A unique block of ``lead_words`` or more ahead of the body is taken to introduce it.
     """
 
     min_tokens: int = 8
     site_pages: int = 5
     site_share: float = 0.8
+    lead_words: int = 40
 
 
 def extract_main_text(
@@ -58,11 +61,12 @@ def extract_main_text(
 ) -> DataFrame:
     """In pages with a ``page_id`` and a ``url``, replace the ``html`` by the main ``text``.
 
-    A page's body is its declared article or main part, or else the box with the most text of its
-    own. The body loses only site-wide blocks, and not even those if they are most of it, as in a
-    page with many copies. Unless the body was declared, other blocks stay if they are neither
-    repeated nor links. Declared menus, adverts, comments and the like always go. Blocks are joined
-    by a space. Also adds ``n_blocks``, ``n_repeated_blocks`` and ``n_kept_blocks``.
+    A page's body is its declared article or main part, or else the box with the most text that its
+    host does not repeat. The body loses its site-wide blocks, and boxes nested in an undeclared one
+    lose all that are repeated, unless that would leave next to nothing, as in a page with copies.
+    Ahead of an undeclared body, a title and long unique blocks stay too. What follows the body
+    goes, as do declared menus, adverts, comments and the like. Blocks are joined by a space. Also
+    adds ``n_blocks``, ``n_repeated_blocks`` and ``n_kept_blocks``.
 
     Null or empty HTML gives an empty text. A page without a host in its URL is compared with no
     other. Rows with the same id and HTML count as one page; otherwise ids may be null or shared.
@@ -75,9 +79,8 @@ def extract_main_text(
         F.xxhash64(F.coalesce(_host(F.col("url")), page.cast("string"))).alias("host"),
         F.struct(carried["*"]).alias("row"),
     )
-    parsed = map_texts(
-        rows, _parse, "blocks BINARY, regions ARRAY<INT>, paths ARRAY<INT>, boxes ARRAY<INT>"
-    )
+    schema = ", ".join(["blocks BINARY", *(f"{name} ARRAY<INT>" for name in _MARKS)])
+    parsed = map_texts(rows, _parse, schema)
     shards = Shards.deal(parsed.withColumn("text", F.lit("")), shard_bytes, text_bytes(rows))
     shards = shards.counting(lambda table: _Stream(table, limits.min_tokens).keys())
     extracted = shards.annotate(
@@ -111,11 +114,12 @@ def _parse(pages: pa.Array) -> Mapping:
     """The blocks of pages. Their texts are deflated, which is tighter than a shuffle packs them."""
     parsed = [list(text_blocks(page or "")) for page in pages.to_pylist()]
     bounds = bounds_of([*map(len, parsed)])
-    marks = np.array([block[1:] for page in parsed for block in page], np.int32).reshape(-1, 3)
-    regions, paths, boxes = (to_lists(column, bounds) for column in marks.T)
+    marks = np.array([mark for page in parsed for block in page for mark in block[1:]], np.int32)
     texts = ("\n".join(block.text for block in page) for page in parsed)
-    blocks = [zlib.compress(text.encode(), level=1) for text in texts]
-    return {"blocks": blocks, "regions": regions, "paths": paths, "boxes": boxes}
+    return {
+        "blocks": [zlib.compress(text.encode(), level=1) for text in texts],
+        **{name: to_lists(marks[n :: len(_MARKS)], bounds) for n, name in enumerate(_MARKS)},
+    }
 
 
 class _Stream:
@@ -129,13 +133,13 @@ class _Stream:
         self.width = width
         pages = (zlib.decompress(page).splitlines() for page in table["blocks"].to_pylist())
         self.texts = pa.array([block for page in pages for block in page], pa.string())
-        self.regions, self.page_bounds = from_lists(table["regions"])
+        self.regions, self.page_bounds = from_lists(table["region"])
         self.words = Words(self.texts)
         self.pages = owners_of(np.diff(self.page_bounds))
         self._hosts = table["host"].to_numpy().view(np.uint64)
         self._identities = table["identity"].to_numpy().view(np.uint64)
         blocks = self.words.owners
-        places = mix(self._hosts[self.pages], from_lists(table["paths"])[0])
+        places = mix(self._hosts[self.pages], from_lists(table["path"])[0])
         self._tokens = mix(self.words.hashes, places[blocks])
 
         page_ends = self.words.bounds[self.page_bounds[1:]][self.pages[blocks]]
@@ -179,13 +183,16 @@ def _extract(limits: TemplateLimits, table: pa.Table, counts: Counts) -> Mapping
     followed = np.maximum(np.bincount(blocks, minlength=len(stream.texts)), 1)
     own_words = stream.words.counts * (1 - shared / followed)
 
-    boxes, _ = from_lists(table["boxes"])
+    boxes = np.stack([from_lists(table[name])[0] for name in ("box", "outer_box")])
+    is_long = (stream.regions == Region.UNMARKED) & (stream.words.counts >= limits.lead_words)
+    may_lead = (is_long | (stream.regions == Region.TITLE)) & ~repeated
     kept = np.zeros(len(stream.texts), bool)
     for page in map(slice, stream.page_bounds[:-1], stream.page_bounds[1:]):
-        body, open_to_others = _body(stream.regions[page], boxes[page], own_words[page])
-        sizes, template = stream.words.counts[page], body & site_wide[page]
-        is_copy = 10 * sizes[template].sum() > 9 * sizes[body].sum()
-        kept[page] = (body if is_copy else body & ~template) | (open_to_others & ~repeated[page])
+        ahead, direct, nested = _layout(stream.regions[page], boxes[:, page], own_words[page])
+        sizes, body = stream.words.counts[page], direct | nested
+        unique = (direct & ~site_wide[page]) | (nested & ~repeated[page])
+        is_copy = 10 * sizes[unique].sum() < sizes[body].sum()
+        kept[page] = (body if is_copy else unique) | (ahead & may_lead[page])
     n_kept = run_sums(kept, stream.page_bounds)
     return {
         "text": pc.binary_join(to_lists(stream.texts.filter(kept), bounds_of(n_kept)), " "),
@@ -195,16 +202,24 @@ def _extract(limits: TemplateLimits, table: pa.Table, counts: Counts) -> Mapping
     }
 
 
-def _body(
+def _layout(
     regions: np.ndarray, boxes: np.ndarray, own_words: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which blocks of a page are its body, and which others may stay if they are unique."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The blocks ahead of an undeclared body, those right in the body, and those nested in it.
+
+    A block counts fully for its box and by half for the one around that.
+    """
+    nothing, unmarked = np.zeros(len(regions), bool), regions == Region.UNMARKED
     for declared in (Region.ARTICLE, Region.MAIN):
-        if (body := regions == declared).any():
-            return body, np.zeros_like(body)
-    unmarked = regions == Region.UNMARKED
+        if (regions == declared).any():
+            return nothing, regions == declared, nothing
     if not unmarked.any():
-        return unmarked, unmarked
-    _, box_numbers = np.unique(boxes, return_inverse=True)
-    richest = np.bincount(box_numbers, own_words * unmarked).argmax()
-    return (box_numbers == richest) & (regions <= Region.LINKS), unmarked
+        return nothing, regions == Region.TITLE, nothing
+    numbers = np.unique(boxes, return_inverse=True)[1].reshape(boxes.shape)
+    credits = np.outer([1, 0.5], own_words * unmarked)
+    in_richest = numbers == np.bincount(numbers.ravel(), credits.ravel()).argmax()
+    first, last = np.flatnonzero(in_richest.any(axis=0))[[0, -1]]
+    places = np.arange(len(regions))
+    nested = (first <= places) & (places <= last) & ~in_richest[0]
+    nested &= unmarked | (regions == Region.TITLE)
+    return places < first, in_richest[0] & (regions <= Region.TITLE), nested

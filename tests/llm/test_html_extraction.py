@@ -18,6 +18,7 @@ SINGLE_PAGES = {
     "&lt;p&gt;&#233;&#x1F600;&amp;amp;": "<p>é😀&amp;",
     '<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>no --><p>yes': "yes",
     '<p title="a > b" class=\'x\'>quoted</p></div></b><p>cut <a href="of': "quoted cut",
+    '<pre>x = 1 <span class="comment"># one</span></pre>': "x = 1 # one",
     "<p>before<script>never closed": "before",
     f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\ufffd",
     "<nav><ul><li>Home<li>News</ul></nav><footer>Imprint</footer>": "",
@@ -43,7 +44,7 @@ def undeclared_page(article: str, site: str = "site") -> str:
     """A page whose markup says nothing about its parts."""
     menu = "".join(f"<li>{word}" for word in prose(f"{site} menu", 9).split())
     notice = prose(f"{site} notice", 90)
-    return f"<div><ul>{menu}</ul></div><div><p>{article}</div><div>{notice}</div>"
+    return f"<div><ul>{menu}</ul></div><div>{notice}</div><div><p>{article}</div>"
 
 
 @given(st.lists(st.integers(0, 2), max_size=60), st.integers(1, 70))
@@ -78,6 +79,13 @@ def test_an_undeclared_template_is_found_by_repetition_across_shards(spark, page
     assert extracted(spark, site, shard_bytes=300) == articles
 
 
+def test_an_undeclared_body_keeps_its_title_and_nested_boxes_but_no_comments(spark):
+    title, first, second, third, advert, comment = (prose(n, 25) for n in range(6))
+    body = "".join(f"<div>{paragraph}</div>" for paragraph in (first, second, third))
+    page = f"<div>{advert}</div><div><h1>{title}</h1></div><div>{body}</div><div>{comment}</div>"
+    assert extracted(spark, [("//site.example", page)]) == [f"{title} {first} {second} {third}"]
+
+
 def test_hosts_are_not_compared_with_each_other(spark):
     pages = [(f"https://{name}.example/", undeclared_page(prose(name, 200))) for name in "ab"]
     assert all(prose("site notice", 90) in text for text in extracted(spark, pages))
