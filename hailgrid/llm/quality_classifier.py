@@ -39,6 +39,7 @@ _FEATURES = len(_BYTE_KINDS) + 1 + _WORD_SIZES + _WORD_BUCKETS + 5
 _STEPS = 400
 _LEARNING_RATE = 0.2
 _FOLDS = 3
+_ERROR_CHANCE = 0.1
 
 
 @dataclass(frozen=True)
@@ -120,22 +121,19 @@ def text_features(texts: pa.Array) -> np.ndarray:
 def estimate_prior(features: np.ndarray, trusted: np.ndarray, folds: np.ndarray) -> float:
     """The share of good text among the unlabelled examples.
 
-    Examples are scored by how trusted they look to a model that has not seen their fold. Above a
-    high enough score all are good, so the unlabelled ones there are as common as the trusted times
-    the prior. The score is chosen that gives the lowest upper confidence bound on this ratio.
+    A fold's examples are scored by how trusted they look to a model that has not seen them. Above a
+    high enough cut all are good, so unlabelled examples are ``prior`` times as common there as
+    trusted ones. Each fold is read at the cut where the other folds bound that ratio lowest; its
+    own best cut would be a lucky one.
     """
-    scores = np.zeros(len(features))
-    for fold in np.unique(folds):
-        held = folds == fold
-        if not held.all():
-            scores[held] = features[held] @ _tell_apart(features[~held], trusted[~held])
-    _, places = np.unique(-scores, return_inverse=True)
-    trusted_above, others_above = (
-        np.cumsum(np.bincount(places, _mean_weights(side))) for side in (trusted, ~trusted)
-    )
-    doubt = 0.5 * np.sqrt(1 / trusted.sum() + 1 / (~trusted).sum())
-    best = np.argmax(trusted_above / (others_above + doubt))
-    return float(np.clip(others_above[best] / trusted_above[best], 0.01, 0.99))
+    curves = []
+    for held in (folds == fold for fold in np.unique(folds)):
+        if all(len(set(trusted[part])) == 2 for part in (held, ~held)):
+            scores = features[held] @ _tell_apart(features[~held], trusted[~held])
+            curves.append(_ratios_above_cuts(scores, trusted[held]))
+    all_bounds = sum(bounds for _, bounds in curves)
+    estimates = [ratios[np.argmin(all_bounds - bounds)] for ratios, bounds in curves]
+    return float(np.clip(np.mean(estimates or [0.5]), 0.01, 0.99))
 
 
 def minimise_non_negative_risk(
@@ -151,23 +149,46 @@ def minimise_non_negative_risk(
             return -bad * chances
         return good * (chances - 1) + bad * chances
 
-    return _descend(features, slopes)
+    return _descend(features, trusted, slopes)
+
+
+def _ratios_above_cuts(scores: np.ndarray, trusted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per percentile of trusted scores: the ratio of the shares above it, and its upper bound."""
+    cuts, sides = np.percentile(scores[trusted], range(100), method="lower"), (trusted, ~trusted)
+    trusted_above, others_above = ((scores[side, None] >= cuts).mean(axis=0) for side in sides)
+    doubt = sum(np.sqrt(np.log(4 / _ERROR_CHANCE) / (2 * side.sum())) for side in sides)
+    return others_above / trusted_above, (others_above + doubt) / trusted_above
+
+
+def _feature_scales(features: np.ndarray, trusted: np.ndarray) -> np.ndarray:
+    """Standardise features, and stress those that vary more in unlabelled than in trusted text.
+
+    Only these can set a part of the mixture apart. In a small sample, the others invite memorising.
+    """
+    spread, trusted_spread = (
+        features[side, :-1].var(axis=0) + 1e-4 for side in (~trusted, trusted)
+    )
+    stress = 0.01 + np.maximum(1 - trusted_spread / spread, 0) ** 3
+    return np.append(stress / stress.max() / np.sqrt(spread), np.float32(1))
 
 
 def _tell_apart(features: np.ndarray, trusted: np.ndarray) -> np.ndarray:
     """Plain logistic regression of trusted against unlabelled examples, weighed equally."""
     weights = (_mean_weights(trusted) + _mean_weights(~trusted)) / 2
-    return _descend(features, lambda margins: weights * (_sigmoid(margins) - trusted))
+    return _descend(features, trusted, lambda margins: weights * (_sigmoid(margins) - trusted))
 
 
-def _descend(features: np.ndarray, slopes: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Adam on a linear model, given the loss's slope at each example's margin.
+def _descend(
+    features: np.ndarray, trusted: np.ndarray, slopes: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Normalised gradient descent with momentum, given the loss's slope at each margin.
 
     The last feature is the constant. The others are centred, and held back less as examples grow.
     """
     centre = np.append(features[:, :-1].mean(axis=0), np.float32(0))
-    features = features - centre
-    shrinkage = np.append(np.full(len(centre) - 1, 0.01 / np.sqrt(len(features))), 0)
+    scales = _feature_scales(features, trusted)
+    features = (features - centre) * scales
+    shrinkage = np.append(np.full(len(centre) - 1, 0.1 / np.sqrt(len(features))), 0)
     weights, drift, energy = np.zeros(len(centre)), 0.0, 0.0
     for step in range(1, _STEPS + 1):
         margins = features @ weights.astype(np.float32)
@@ -176,6 +197,7 @@ def _descend(features: np.ndarray, slopes: Callable[[np.ndarray], np.ndarray]) -
         energy = 0.9 * energy + 0.1 * gradient @ gradient
         rate = _LEARNING_RATE * min(1, 4 * (1 - step / _STEPS))
         weights -= rate * drift / (np.sqrt(energy) + 1e-12)
+    weights *= scales
     weights[-1] -= weights @ centre
     return weights
 
