@@ -6,13 +6,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from hailgrid.llm.arrays import ArrowColumn, from_binary, to_binary
 
 TOKEN_TYPE = np.dtype("<i4")
 
-_MAX_REMEMBERED = 600_000
-_MAX_REMEMBERED_BYTES = 48
+_REMEMBERED_BYTES = 24 << 20
+_CHUNKS_PER_CALL = 1024
 # Control characters, the space, and the first UTF-8 bytes of all other white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -32,7 +33,7 @@ class ChunkEncoder:
 
     def __init__(self, encode_chunks: Callable[[Sequence[str]], Sequence[bytes]]):
         self._encode_chunks = encode_chunks
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"chunk": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def __call__(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and their bounds. Null counts as empty."""
@@ -43,22 +44,32 @@ class ChunkEncoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = to_binary(data, cuts).dictionary_encode()
-        encoded = self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False))
-        ids, bounds = from_binary(pa.array(encoded, pa.binary()).take(chunks.indices), TOKEN_TYPE)
+        ids, bounds = from_binary(self._ids_of(chunks.dictionary).take(chunks.indices), TOKEN_TYPE)
+        pa.default_memory_pool().release_unused()
         return ids, bounds[np.searchsorted(cuts, offsets)]
 
-    def _ids_of(self, chunks: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._known.get, chunks))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        fresh = self._encode_chunks([chunk.decode(errors="replace") for chunk in chunks[new]])
-        # Frequent chunks are met early, so the latest make room.
-        for _ in range(min(len(self._known) - _MAX_REMEMBERED + len(new), len(self._known))):
-            self._known.popitem()
-        for place, chunk, ids in zip(new, chunks[new], fresh, strict=True):
-            encoded[place] = ids
-            if len(chunk) <= _MAX_REMEMBERED_BYTES:
-                self._known[chunk] = ids
-        return encoded
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known["chunk"], chunks)
+        met = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(chunks)), met)
+        fresh = pa.table({"chunk": chunks.take(new), "ids": self._encode(chunks.take(new))})
+        found = pa.concat_tables([self._known.filter(places.is_valid()), fresh])
+        self._remember(fresh)
+        return found["ids"].take(np.argsort(np.append(met, new)))
+
+    def _encode(self, chunks: pa.Array) -> pa.Array:
+        encoded = [pa.array([], pa.binary())]
+        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
+            some = chunks[start : start + _CHUNKS_PER_CALL].to_numpy(zero_copy_only=False)
+            texts = [chunk.decode(errors="replace") for chunk in some]
+            encoded.append(pa.array(self._encode_chunks(texts), pa.binary()))
+        return pa.concat_arrays(encoded)
+
+    def _remember(self, fresh: pa.Table) -> None:
+        """Frequent chunks are met early, so those added last make room."""
+        room = max(_REMEMBERED_BYTES - fresh.nbytes, 0)
+        staying = self._known[: len(self._known) * room // max(self._known.nbytes, 1)]
+        self._known = pa.concat_tables([staying, fresh]).combine_chunks()
 
 
 def chunk_starts(data: np.ndarray) -> np.ndarray:

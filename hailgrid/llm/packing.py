@@ -33,7 +33,6 @@ _SEQUENCE_SCHEMA = (
     " doc_ids ARRAY<LONG>,"
     " pieces ARRAY<STRUCT<start: LONG, length: LONG, doc_tokens: LONG, offset: LONG>>"
 )
-_CHUNKS_PER_CALL = 256
 _length = attrgetter("length")
 
 
@@ -215,15 +214,8 @@ def _encode_whole(tokenizer: Tokenizer, texts: ArrowColumn) -> tuple[np.ndarray,
 
 def _encode_chunks(tokenizer: Tokenizer, sizes: np.ndarray, chunks: Sequence[str]) -> list[bytes]:
     """Encode many chunks in a call, and tell their ids apart by the bytes that these cover."""
-    ids = []
-    for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-        (encoding,) = tokenizer.encode_batch_fast(
-            [chunks[start : start + _CHUNKS_PER_CALL]],
-            is_pretokenized=True,
-            add_special_tokens=False,
-        )
-        ids += encoding.ids
-    ids = np.array(ids, TOKEN_TYPE)
+    options = {"is_pretokenized": True, "add_special_tokens": False}
+    ids = np.array(tokenizer.encode_batch_fast([chunks], **options)[0].ids, TOKEN_TYPE)
     chunk_bounds = bounds_of([len(chunk.encode()) for chunk in chunks])
     bounds = np.searchsorted(bounds_of(sizes[ids]), chunk_bounds)
     return to_binary(ids, bounds).to_numpy(zero_copy_only=False).tolist()
