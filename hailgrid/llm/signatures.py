@@ -38,6 +38,10 @@ class PrefixScheme:
         """The exact test, for numbers, arrays and columns alike."""
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
+    def largest_partner(self, overlap, size):
+        """The size beyond which no set is similar, if at most ``overlap`` tokens can be shared."""
+        return overlap * (100 + self.percent) / self.percent - size
+
     def signatures(self, tokens: np.ndarray, frequencies: np.ndarray, size: int) -> np.ndarray:
         """The signatures of a set of ``size`` tokens, given those that other sets hold too.
 

@@ -19,34 +19,39 @@ from hailgrid.llm.signatures import PrefixScheme
 
 def links_beyond_cores(sets: DataFrame, members: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """Pairs of ids that connect all similar sets, given that each core is connected already."""
-    return _tiles(sets, members).applyInArrow(
+    return _tiles(sets, members, scheme).applyInArrow(
         lambda tile: _Tile(tile, scheme).links(), "doc_id LONG, other_id LONG"
     )
 
 
 def partner_counts(sets: DataFrame, members: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """Per ``set`` and tile, its ``partners``: the documents with another set similar to it."""
-    return _tiles(sets, members.withColumn("core", F.lit(False))).applyInArrow(
+    return _tiles(sets, members.withColumn("core", F.lit(False)), scheme).applyInArrow(
         lambda tile: _Tile(tile, scheme).partners(), "set LONG, partners LONG"
     )
 
 
-def _tiles(sets: DataFrame, members: DataFrame) -> GroupedData:
-    """Bring every two sets that share a signature together once, unless they are in one core."""
+def _tiles(sets: DataFrame, members: DataFrame, scheme: PrefixScheme) -> GroupedData:
+    """Bring every two sets that share a signature together once, unless they are in one core.
+
+    A set skips a group if sizes alone rule out a link. That spares pages of one template, which
+    share signatures but each have too much of their own.
+    """
     group = F.struct("pivot", "core", "parts").alias("group")
     index = members.select("set", group).join(sets, "set")
-    index = index.select("set", "group", F.explode("signatures").alias("signature"))
+    reach = scheme.largest_partner(F.size("tokens").cast("long"), F.col("size")).alias("reach")
+    index = index.select("set", "group", "size", reach, "signatures")
+    index = index.withColumn("signature", F.explode("signatures")).drop("signatures")
+    holders = index.groupBy("signature", F.col("group").alias("other")).agg(
+        F.min("size").alias("least_size"), F.max("reach").alias("widest_reach")
+    )
     contested = F.expr("min(group) != max(group) OR count_if(NOT group.core) > 1 AS contested")
     meetings = with_group_values(
-        index,
-        ["signature"],
-        [contested],
-        spread_by="set",
-        having="contested",
-        lookup=index.selectExpr("signature", "group AS other").distinct(),
+        index, ["signature"], [contested], spread_by="set", having="contested", lookup=holders
     )
     visits = (
         meetings.filter("group != other OR NOT group.core")
+        .filter("least_size <= reach AND size <= widest_reach")
         .select("set", "group", "other")
         .distinct()
         .selectExpr("*", "explode(sequence(0, other.parts - 1)) AS other_part")

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hailgrid.llm import jaccard_join
+from hailgrid.llm import jaccard_join, tiles
 from hailgrid.llm.components import smallest_connected
 from hailgrid.llm.jaccard_join import mark_near_copies
 from hailgrid.llm.signatures import PrefixScheme
@@ -115,6 +115,19 @@ def test_a_crowd_of_near_copies_needs_about_one_link_each(spark, monkeypatch):
     assert link_counts == [len(texts) - 1]
 
 
+def test_pages_of_one_template_that_are_not_quite_similar_meet_in_no_tile(spark, monkeypatch):
+    visits, tiles_of = [], tiles._tiles
+
+    def counting(*arguments):
+        visits.append(tiles_of(*arguments).count().count())
+        return tiles_of(*arguments)
+
+    monkeypatch.setattr(tiles, "_tiles", counting)
+    texts = [prose("template", 170) + "".join(f" {n}.{k}" for k in range(30)) for n in range(300)]
+    assert all(by_id(mark_near_copies(documents(spark, texts)), "kept"))
+    assert visits == [0]
+
+
 def test_null_shared_and_repeated_ids(spark):
     first, second = prose(1, 50), prose(2, 50)
     rows = [(doc_id, first) for doc_id in (None, None, 3, 3, 5)] + [(5, second), (7, second)]
