@@ -5,12 +5,13 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from hailgrid.operators.graph import by_target, shortest_distances, sized_for_join
+from hailgrid.operators.graph import by_target, sized_for_join
 from hailgrid.workspace import cached, materialize, small_table
 
 MIN_SWEEP_GAIN = 0.01
 MIN_MERGE_GAIN = 0.001
 
+_HOPS_PER_CHECKPOINT = 5
 _MERGES_PER_PASS = 10_000
 _ENDS = ("src", "dst")
 _LINK = ("src_group", "src_degree", "dst_group", "dst_degree")
@@ -83,21 +84,27 @@ class _Graph:
         return moved.drop("share"), measured.get["modularity"]
 
     def split_unconnected(self, members: DataFrame) -> DataFrame:
-        """Spread the smallest node number along the arcs inside each group."""
-        groups = members.selectExpr("node", "community AS group")
-        inside = self._labelled_arcs(groups).filter("src_group = dst_group")
-        pieces = shortest_distances(
-            materialize(inside.selectExpr("src", "dst", "0L AS length")),
-            members.selectExpr("node", "node AS distance"),
-            self._node_count,
-        )
-        renamed = members.join(self._sized(pieces), "node")
-        return materialize(renamed.selectExpr("node", "degree", "distance AS community"))
+        """Spread the smallest node number along the arcs inside each group, until none changes."""
+        pieces, changing = members.withColumn("piece", F.col("node")), True
+        while changing:
+            for _ in range(_HOPS_PER_CHECKPOINT):
+                offers = self._sized(pieces.selectExpr("node AS src", "community", "piece"))
+                by_group = self._arcs.join(offers, "src").groupBy("dst", "degree", "community")
+                heard = by_group.agg(
+                    F.expr("min(piece) AS piece"), F.expr("min(IF(src = dst, piece, NULL)) AS own")
+                )
+                pieces = heard.dropna(subset="own").withColumnRenamed("dst", "node")
+            measured = Observation()
+            pieces = materialize(pieces.observe(measured, F.expr("max(piece < own) AS changing")))
+            changing = measured.get["changing"]
+        return pieces.selectExpr("node", "degree", "piece AS community")
 
     def merge_groups(self, members: DataFrame, min_gain: float) -> DataFrame:
         """Merge groups pass by pass on the graph of groups, and rename the members once."""
-        across = self._labelled_arcs(materialize(_with_group_degrees(members)))
-        pairs = across.filter("src_group < dst_group").groupBy(*_LINK)
+        groups, arcs = materialize(_with_group_degrees(members)), self._arcs
+        for end in _ENDS:
+            arcs = arcs.join(self._sized(groups.toDF(end, f"{end}_group", f"{end}_degree")), end)
+        pairs = arcs.filter("src_group < dst_group").groupBy(*_LINK)
         links = materialize(pairs.agg(F.sum("weight").alias("weight")))
         names = members.selectExpr("community", "community AS merged").distinct()
         merges = self._best_merges(links)
@@ -122,14 +129,6 @@ class _Graph:
         gaining = links.selectExpr("*", f"{gain} AS gain").filter("gain > 0")
         return gaining.orderBy(F.desc("gain"), "src_group", "dst_group").take(_MERGES_PER_PASS)
 
-    def _labelled_arcs(self, labels: DataFrame) -> DataFrame:
-        """The arcs, with each column that ``labels`` gives a ``node`` for both of their ends."""
-        arcs = self._arcs
-        for end in _ENDS:
-            renamed = labels.toDF(end, *(f"{end}_{name}" for name in labels.columns[1:]))
-            arcs = arcs.join(self._sized(renamed), end)
-        return arcs
-
     def _sized(self, vector: DataFrame) -> DataFrame:
         return sized_for_join(vector, self._node_count)
 
