@@ -4,7 +4,7 @@ import html
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container
 from enum import IntEnum
 from typing import NamedTuple
 
@@ -26,6 +26,8 @@ _FURNITURE_WORDS = set(
     " navigation newsletter notice pagination popup promo related replies share sidebar social"
     " sponsor sponsored subscribe".split()
 )
+# The tag and the words that may also just describe the layout in which an article is set.
+_FRAME_CUES = set("footer form header menu nav navbar navigation sidebar".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -40,6 +42,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _MENTION = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# A form with a heading and fewer characters than this is a real form, such as one to sign in.
+_MIN_FRAMED_CHARS = 200
 
 
 class Region(IntEnum):
@@ -66,18 +70,40 @@ class Block(NamedTuple):
 
 class _Element(NamedTuple):
     tag: str
+    number: int
     region: Region
     path: int
     boxes: tuple[int, int]
 
 
-def text_blocks(page: str) -> Iterator[Block]:
+def text_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space made single.
 
     Any string is accepted. Stray end tags are ignored, and elements left open end with their
-    parent.
+    parent. Some sites put a whole page in a form, or its article in a box with a class such as
+    ``sidebar-right``. Such a *frame* is no furniture if it holds most of a page without other body.
     """
-    stack, open_tags = [_Element("", Region.UNMARKED, 0, (0, 0))], Counter()
+    blocks, frames = _read(page, frames=())
+    if not frames or any(block.region in (Region.MAIN, Region.ARTICLE) for block in blocks):
+        return blocks
+    enough = max(2 * _content_size(blocks), _MIN_FRAMED_CHARS)
+    if sum(len(block.text) for block in blocks) < enough:
+        return blocks
+    unframed, _ = _read(page, frames)
+    return unframed if _content_size(unframed) >= enough else blocks
+
+
+def _content_size(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks if block.region != Region.FURNITURE)
+
+
+def _read(page: str, frames: Container[int]) -> tuple[list[Block], set[int]]:
+    """The blocks, given the elements that are ``frames``; and the elements that might be.
+
+    These are the first form around a headline or article, and what holds the first headed article.
+    """
+    blocks, forms, wrappers = [], [], []
+    stack, open_tags = [_Element("", 0, Region.UNMARKED, 0, (0, 0))], Counter()
     parts, link_size, position, holder = [], 0, 0, stack[0]
     for markup in [*_MARKUP.finditer(page), None]:
         text = page[position : markup.start() if markup else None]
@@ -94,16 +120,21 @@ def text_blocks(page: str) -> Iterator[Block]:
             # In a code listing, a class such as "comment" only sets a colour.
             attributes = "" if open_tags["pre"] or open_tags["code"] else markup["attributes"]
             if not (markup["end"] or tag in _VOID or attributes[-2:] in ("/", " /", '"/', "'/")):
-                stack.append(_opened(tag, attributes, stack[-1], markup.end()))
+                stack.append(_opened(tag, attributes, stack[-1], markup.end(), frames))
                 open_tags[tag] += 1
+                if tag in ("h1", "article") and open_tags["form"] and not forms:
+                    forms = [element for element in stack if element.tag == "form"]
+                if tag == "h1" and open_tags["article"] and not wrappers:
+                    wrappers = stack[: [element.tag for element in stack].index("article") + 1]
             ends_block = tag not in _INLINE or stack[-1].region != region
         if ends_block and parts:
             if text := " ".join("".join(parts).split()):
                 is_links = holder.region <= Region.TITLE and 2 * link_size > len(text)
                 region = Region.LINKS if is_links else holder.region
-                yield Block(text, region, holder.path, *holder.boxes)
+                blocks.append(Block(text, region, holder.path, *holder.boxes))
             parts, link_size = [], 0
         position = markup.end() if markup else None
+    return blocks, {element.number for element in forms + wrappers}
 
 
 def _decoded(text: str) -> str:
@@ -117,15 +148,17 @@ def _close(tag: str, stack: list[_Element], open_tags: Counter) -> None:
         open_tags[stack.pop().tag] -= 1
 
 
-def _opened(tag: str, attributes: str, parent: _Element, number: int) -> _Element:
-    region = _region(tag, attributes, parent.region)
+def _opened(
+    tag: str, attributes: str, parent: _Element, number: int, frames: Container[int]
+) -> _Element:
+    region = _region(tag, attributes, parent.region, is_frame=number in frames)
     if tag in _INLINE:
-        return _Element(tag, region, parent.path, parent.boxes)
+        return _Element(tag, number, region, parent.path, parent.boxes)
     boxes = (number, parent.boxes[0]) if tag in _BOXES else parent.boxes
-    return _Element(tag, region, zlib.crc32(tag.encode(), parent.path) >> 1, boxes)
+    return _Element(tag, number, region, zlib.crc32(tag.encode(), parent.path) >> 1, boxes)
 
 
-def _region(tag: str, attributes: str, around: Region) -> Region:
+def _region(tag: str, attributes: str, around: Region, is_frame: bool) -> Region:
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     if "hidden" in values or "style" in values and _HIDING_STYLE.search(values["style"]):
         return Region.FURNITURE
@@ -136,6 +169,8 @@ def _region(tag: str, attributes: str, around: Region) -> Region:
     cues = {tag} & _FURNITURE_TAGS
     if names := " ".join(values[name] for name in ("class", "id", "role") if name in values):
         cues |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", _MENTION.sub("", names)))
+    if is_frame:
+        cues -= _FRAME_CUES
     if tag in _HEADINGS and around in (Region.ARTICLE, Region.ARTICLE_HEADER):
         return Region.ARTICLE
     if cues == {"header"} and around == Region.ARTICLE:

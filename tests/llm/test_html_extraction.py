@@ -61,7 +61,8 @@ def test_any_string_can_be_cut_into_blocks(parts):
 
 
 @pytest.mark.parametrize(
-    "piece", ["<div>", "</b>", "<a ", '<a b="', "<!--", "<", "&", "<p class=no-"]
+    "piece",
+    ["<div>", "</b>", "<a ", '<a b="', "<!--", "<", "&", "<p class=no-", "<form><article><h1>"],
 )
 def test_huge_malformed_pages_take_linear_time(piece):
     assert len(list(text_blocks(piece * 200_000))) <= 1
@@ -71,6 +72,32 @@ def test_markup_alone_decides_on_pages_without_a_host(spark):
     assert extracted(spark, [(None, html) for html in SINGLE_PAGES]) == list(SINGLE_PAGES.values())
 
 
+def test_a_frame_around_the_article_is_no_furniture(spark):
+    body = prose("body", 60)
+    story = f"<h1>Title</h1><p>{body}</p>"
+    pages = [
+        f"<body><form><nav>Home</nav><article>{story}</article><footer>Imprint</footer></form>",
+        f'<form><div id="menu">Home</div><div>{story}</div><button>Send</button></form>',
+        f'<a>Skip</a><div class="page sidebar-right"><article>{story}</article>'
+        '<div class="sidebar">More</div></div>',
+        f'<article class="post large-header">{story}<div class="share">Tell others</div></article>',
+    ]
+    assert extracted(spark, [(None, page) for page in pages]) == [f"Title {body}"] * len(pages)
+
+
+def test_furniture_with_a_headline_is_no_frame(spark):
+    body, teaser = prose("body", 90), f"<article><h1>Also</h1>{prose('teaser', 60)}</article>"
+    pages = {
+        "<form><h1>Sign in</h1>Name</form>": "",
+        f"<aside>{teaser}</aside>": "",
+        f'<div class="comments">{teaser}</div>': "",
+        f"<form hidden>{teaser}</form>": "",
+        f'<div class="sidebar">{teaser}</div><div>{body}</div>': body,
+        f'<div class="sidebar">{teaser}</div><article>Brief</article>': "Brief",
+    }
+    assert extracted(spark, [(None, page) for page in pages]) == list(pages.values())
+
+
 @pytest.mark.parametrize("pages", [2, 30])
 def test_an_undeclared_template_is_found_by_repetition_across_shards(spark, pages):
     articles = [prose(number, 60) for number in range(pages)]
