@@ -5,6 +5,7 @@ but the last return the columns that they were given.
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from hailgrid.llm.queries import TOKENIZER_FILE
 from hailgrid.llm.substring_dedup import remove_repeated_passages
 from hailgrid.session import get_session
 from hailgrid.sources.tables import table_path
+from hailgrid.storage import StoragePath
 from hailgrid.workspace import scratch_path
 
 # Low enough to keep a text that is evenly split between three known languages.
@@ -77,8 +79,26 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     shared checkpoint folder, and the next one reads it from there.
     """
     output = output or scratch_path(spark, "corpus")
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for name, stage in STAGES:
+    return _store_stages(spark, STAGES, table_path(sf_dir, "documents"), sf_dir, output)
+
+
+def resume(spark: SparkSession, sf_dir: str, stopped: str, output: str) -> DataFrame:
+    """Go on after the last stage that a run finished in ``stopped``, and return the sequences.
+
+    The remaining stages are stored in the new folder ``output``. The stopped run's folder is only
+    read, and a stage that it left half written is ignored. It is an error if none was finished.
+    """
+    for number, (name, _) in reversed([*enumerate(STAGES, 1)]):
+        if StoragePath(spark, f"{stopped}/{name}/_SUCCESS").exists():
+            return _store_stages(spark, STAGES[number:], f"{stopped}/{name}", sf_dir, output)
+    raise ValueError(f"{stopped} holds no finished stage")
+
+
+def _store_stages(
+    spark: SparkSession, stages: Sequence[tuple], source: str, sf_dir: str, output: str
+) -> DataFrame:
+    docs = spark.read.parquet(source)
+    for name, stage in stages:
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
@@ -89,8 +109,13 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder, which gets a table for each stage")
+    parser.add_argument("--resume", metavar="FOLDER", help="a stopped run's output to go on from")
     options = parser.parse_args()
-    sequences = run(get_session("corpus pipeline"), options.data_dir, options.output)
+    spark = get_session("corpus pipeline")
+    if options.resume:
+        sequences = resume(spark, options.data_dir, options.resume, options.output)
+    else:
+        sequences = run(spark, options.data_dir, options.output)
     sequences.groupBy("tier").agg(F.count("*").alias("sequences"), F.sum("n_tokens")).show()
 
 
