@@ -122,3 +122,22 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, tmp_
     final = [original, f"{prose(4, 90)} ", prose(5, 90)]
     assert by_id(stages[-1], "text", "n_chars") == [(text, len(text)) for text in final]
     assert sum(row.n_tokens for row in sequences) == sum(map(len, plain.document_ids(final)))
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, tmp_path, output):
+    stopped, passage = tmp_path / "stopped", prose("passage", 60)
+    with pytest.raises(ValueError, match="no finished stage"):
+        corpus_pipeline.resume(spark, "", str(stopped), output)
+
+    texts = [f"{passage} {prose(number, 90)}" for number in range(2)]
+    documents(spark, [*texts, "dropped later"]).write.parquet(f"{stopped}/exact_dedup")
+    documents(spark, texts).write.parquet(f"{stopped}/jaccard_join")
+    (stopped / "substring_dedup" / "_temporary").mkdir(parents=True)
+    files = sorted(stopped.rglob("*"))
+
+    sequences = corpus_pipeline.resume(spark, "", str(stopped), output).collect()
+    final = [prose(number, 90) for number in range(2)]
+    assert by_id(spark.read.parquet(f"{output}/substring_dedup"), "text") == final
+    assert sum(row.n_tokens for row in sequences) == sum(map(len, plain.document_ids(final)))
+    assert sorted(stopped.rglob("*")) == files
+    assert corpus_pipeline.resume(spark, "", output, f"{tmp_path}/unused").collect() == sequences
