@@ -27,6 +27,8 @@ _ORDERS = (2, 4)
 _BUCKET_BITS = 17
 _BUCKETS = 1 << _BUCKET_BITS
 _SEGMENT_BYTES = 32
+# N-grams are formed for this much text at a time, however long a document is.
+_BYTES_AT_ONCE = 1 << 19
 _EM_STEPS = 8
 # The weight of all languages' mean in each one's distribution, so that no n-gram is impossible.
 _SMOOTHING = 0.02
@@ -61,8 +63,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
                 own = counts[languages.index(language.as_py())]
                 for part in slices(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
-                    for buckets in _ngrams(texts[part])[0]:
-                        own += np.bincount(buckets, minlength=_BUCKETS)
+                    own += _Letters(texts[part]).bucket_counts()
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 
@@ -100,26 +101,40 @@ def identify_languages(
     )
 
 
-def _ngrams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """Per order, the bucket of the n-gram that ends at each byte; and the bounds of the texts.
-
-    Texts are read in lower case, with one space after each run of letters and spaces before them.
-    """
-    words = Words(pc.utf8_lower(texts), _LETTERS_ONLY)
-    keep = words.in_word.copy()
-    keep[words.ends] = True
-    data = np.maximum(words.data[keep], ord(" ")).astype(np.uint32)
-    sizes = run_sums(keep, words.offsets)
-    bounds = bounds_of(sizes)
-    starts = bounds[:-1][sizes > 0]
-    found, ngrams = [], data
-    for order in range(2, max(_ORDERS) + 1):
-        before = np.roll(ngrams, 1)
-        before[starts] = int.from_bytes(b" " * (order - 1), "big")
-        ngrams = before << 8 | data
-        if order in _ORDERS:
-            found.append(ngrams * np.uint32(0x9E3779B1) >> 32 - _BUCKET_BITS)
-    return found, bounds
+class _Letters:
+    """Texts in lower case with one space after each run of letters, as bytes with ``bounds``."""
+
+    def __init__(self, texts: pa.Array):
+        words = Words(pc.utf8_lower(texts), _LETTERS_ONLY)
+        keep = words.in_word.copy()
+        keep[words.ends] = True
+        self._data = np.maximum(words.data[keep], ord(" "))
+        self.bounds = bounds_of(words.ends - words.starts + 1)[words.bounds]
+
+    def ngrams(self, start: int, end: int) -> Iterator[np.ndarray]:
+        """Per order, the bucket of the n-gram that ends at each byte from ``start`` up to ``end``.
+
+        A text is taken to have spaces before it.
+        """
+        low = max(start - max(_ORDERS) + 1, 0)
+        starts = self.bounds[:-1]
+        ngrams = data = self._data[low:end].astype(np.uint32)
+        starts = starts[(low <= starts) & (starts < low + len(data))] - low
+        for order in range(2, max(_ORDERS) + 1):
+            before = np.roll(ngrams, 1)
+            before[starts] = int.from_bytes(b" " * (order - 1), "big")
+            ngrams = before << 8 | data
+            if order in _ORDERS:
+                buckets = ngrams[start - low :] * np.uint32(0x9E3779B1) >> 32 - _BUCKET_BITS
+                yield buckets.astype(np.intp)
+
+    def bucket_counts(self) -> np.ndarray:
+        """How many n-grams of all texts fall into each bucket."""
+        counts = np.zeros(_BUCKETS, np.int64)
+        for start in range(0, len(self._data), _BYTES_AT_ONCE):
+            for buckets in self.ngrams(start, start + _BYTES_AT_ONCE):
+                counts += np.bincount(buckets, minlength=_BUCKETS)
+        return counts
 
 
 def _identify(texts: pa.Array, model: LanguageModel, max_mixed: int, penalty: float) -> Mapping:
@@ -146,25 +161,37 @@ def _identify(texts: pa.Array, model: LanguageModel, max_mixed: int, penalty: fl
     }
 
 
+def _segment_evidence(
+    texts: pa.Array, model: LanguageModel
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per language the log chance of every segment; and each text's bytes and segments."""
+    letters = _Letters(texts)
+    sizes = np.diff(letters.bounds)
+    segments = np.maximum(sizes // _SEGMENT_BYTES, 1)
+    starts = np.repeat(letters.bounds[:-1], segments) + _SEGMENT_BYTES * ranges(0, segments)
+    edges, at_once = np.append(starts, letters.bounds[-1]), _BYTES_AT_ONCE // _SEGMENT_BYTES
+    evidence = np.zeros((len(model.log_chances), len(starts)), np.float32)
+    for first in range(0, len(starts), at_once):
+        last = min(first + at_once, len(starts))
+        cuts = starts[first:last] - starts[first]
+        for buckets in letters.ngrams(edges[first], edges[last]):
+            for row, log_chances in zip(evidence, model.log_chances, strict=True):
+                row[first:last] += np.add.reduceat(log_chances.take(buckets), cuts)
+    return evidence, sizes, segments
+
+
 class _Mixture:
     """The evidence in texts that each have a letter. Arrays have a row per language."""
 
     def __init__(self, texts: pa.Array, model: LanguageModel):
-        ngrams, bounds = _ngrams(texts)
-        self._sizes = np.diff(bounds)
-        self._segments = np.maximum(self._sizes // _SEGMENT_BYTES, 1)
+        evidence, self._sizes, self._segments = _segment_evidence(texts, model)
         self._firsts = bounds_of(self._segments)[:-1]
         self._log_priors = model.log_priors[:, None]
-        starts = np.repeat(bounds[:-1], self._segments) + _SEGMENT_BYTES * ranges(0, self._segments)
-        evidence = np.zeros((len(model.log_chances), len(starts)), np.float32)
-        for buckets in ngrams:
-            buckets = buckets.astype(np.intp)
-            for row, log_chances in zip(evidence, model.log_chances, strict=True):
-                row += np.add.reduceat(log_chances.take(buckets), starts)
+        evidence -= evidence.max(axis=0)
         # Overlapping n-grams tell of each byte several times.
-        evidence = (evidence - evidence.max(axis=0)) / sum(_ORDERS)
+        evidence /= sum(_ORDERS)
         self._alone = self._per_text(evidence) + self._log_priors
-        self._likelihoods = np.exp(np.maximum(evidence, -30))
+        self._likelihoods = np.exp(np.maximum(evidence, -30), out=evidence)
 
     def select(self, max_mixed: int, penalty: float) -> np.ndarray:
         """The shares in each text's best set of languages."""
@@ -191,8 +218,7 @@ class _Mixture:
         """The likeliest shares of the allowed languages, and their merit."""
         shares = allowed.astype(np.float32)
         for _ in range(_EM_STEPS):
-            joint = self._joint(shares)
-            shares = self._per_text(joint / joint.sum(axis=0))
+            shares = self._per_text(self._posteriors(shares))
             # The floor keeps products of small numbers in the range of ordinary floats.
             shares = np.maximum(shares / shares.sum(axis=0), 1e-9) * allowed
         return shares, self._merit(shares)
@@ -202,6 +228,12 @@ class _Mixture:
         priors = (self._log_priors * (shares > 0)).sum(axis=0)
         return self._per_text(np.log(self._joint(shares).sum(axis=0))) + priors
 
+    def _posteriors(self, shares: np.ndarray) -> np.ndarray:
+        """The chance that a segment is in each language."""
+        joint = self._joint(shares)
+        joint /= joint.sum(axis=0)
+        return joint
+
     def _joint(self, shares: np.ndarray) -> np.ndarray:
         return self._likelihoods * np.repeat(shares, self._segments, axis=1)
 
