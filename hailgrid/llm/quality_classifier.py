@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.llm.arrays import from_binary, owners_of, run_sums, seen_before, to_binary
-from hailgrid.llm.frames import map_texts
+from hailgrid.llm.frames import BATCH_BYTES, map_texts
 from hailgrid.llm.quality_rules import repeated_words
 from hailgrid.llm.words import Words, mix
 
@@ -96,19 +96,23 @@ def text_features(texts: pa.Array) -> np.ndarray:
     """Per text: its mix of characters, word sizes and words, its repetition, brevity and a one."""
     words = Words(texts)
     kinds = np.frombuffer(words.data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
-    sizes = np.minimum(words.ends - words.starts, _WORD_SIZES) - 1
-    buckets = (words.hashes % np.uint64(_WORD_BUCKETS)).astype(np.int64)
-
-    def spread(owners: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
-        counts = np.bincount(owners * width + values, minlength=len(texts) * width)
+    sizes = np.minimum(words.ends - words.starts, _WORD_SIZES).astype(np.int16) - 1
+    buckets = (words.hashes % np.uint64(_WORD_BUCKETS)).astype(np.int16)
+
+    def spread(bounds: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
+        counts = np.zeros(len(texts) * width, np.int64)
+        for start in range(0, len(values), BATCH_BYTES):
+            end = start + BATCH_BYTES
+            owners = owners_of(np.diff(bounds.clip(start, end)))
+            counts += np.bincount(owners * width + values[start:end], minlength=len(counts))
         counts = counts.reshape(-1, width)
         return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
     n_words = np.maximum(words.counts, 1)
     columns = [
-        spread(owners_of(np.diff(words.offsets)), kinds, len(_BYTE_KINDS) + 1),
-        spread(words.owners, sizes, _WORD_SIZES),
-        spread(words.owners, buckets, _WORD_BUCKETS),
+        spread(words.offsets, kinds, len(_BYTE_KINDS) + 1),
+        spread(words.bounds, sizes, _WORD_SIZES),
+        spread(words.bounds, buckets, _WORD_BUCKETS),
         run_sums(seen_before(mix(words.hashes, words.owners)), words.bounds) / n_words,
         repeated_words(words, 2) / n_words,
         repeated_words(words, 5) / n_words,
