@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.llm.frames import document_key, is_first_row, settle, unwrap, with_group_values, wrap
+from hailgrid.llm.frames import document_key, rows_before, settle, unwrap, with_group_values, wrap
+from hailgrid.llm.repeats import MAX_REPEAT_BYTES, number_repeats
 from hailgrid.llm.words import WHITE_SPACE
 
 _DIGIT_GROWTH = 64
@@ -24,27 +25,30 @@ def without_white_space(text: Column) -> Column:
     return reduce(lambda rest, space: F.replace(rest, F.lit(space)), WHITE_SPACE, text)
 
 
-def mark_exact_copies(docs: DataFrame, first_digit_bytes: int = 64) -> DataFrame:
+def mark_exact_copies(
+    docs: DataFrame, first_digit_bytes: int = 64, max_repeat_bytes: int = MAX_REPEAT_BYTES
+) -> DataFrame:
     """Group the texts that are equal but for white space, and choose one row of each to stay.
 
     The row with the longest original text stays, then that with the smallest ``doc_id``. Adds
     ``keep_id`` (its id), ``group_size`` in rows and ``kept``.
 
     A null text equals the empty one, and a null id loses every tie. Repeated rows count towards the
-    size, and exactly one row of a group is ``kept`` even if it is repeated.
+    size, and exactly one row of a group is ``kept`` even if it is repeated. Repeats that hold more
+    than ``max_repeat_bytes`` are spread over tasks like any other copies.
     """
     if first_digit_bytes < 1:
         raise ValueError("a digit needs at least one byte")
     shortness = -F.coalesce(F.length("text"), F.lit(0))
-    rank = F.struct(shortness.alias("shortness"), document_key().alias("document"))
-    rows = wrap(docs).withColumn("rank", rank)
+    rank = F.struct(shortness.alias("shortness"), document_key().alias("document"), "repeat")
+    rows = number_repeats(wrap(docs), max_repeat_bytes).rows.withColumn("rank", rank)
     contents = rows.select("rank", without_white_space(F.col("text")).cast("binary").alias("rest"))
     copies = _equal_contents(contents, first_digit_bytes)
     leader = F.coalesce("leader", "rank")
     results = {
         "keep_id": leader["document"]["doc_id"],
         "group_size": F.coalesce("group_size", F.lit(1)),
-        "kept": (leader == F.col("rank")) & is_first_row("rank"),
+        "kept": (leader == F.col("rank")) & (rows_before("rank") == 0),
     }
     return unwrap(rows.join(copies, "rank", "left").withColumns(results), docs, list(results))
 

@@ -51,9 +51,9 @@ def document_key() -> Column:
     )
 
 
-def is_first_row(key: str) -> Column:
-    """Whether a wrapped row is the one chosen among the repeats of its document."""
-    return F.row_number().over(Window.partitionBy(key).orderBy(F.col("row").cast("string"))) == 1
+def rows_before(*keys: str) -> Column:
+    """How many wrapped rows with the same keys come before this one, by their other columns."""
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("row").cast("string"))) - 1
 
 
 def settle(frame: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ from hailgrid.llm.arrays import (
 )
 from hailgrid.llm.frames import map_texts, unwrap
 from hailgrid.llm.html_blocks import Block, Region, text_blocks
-from hailgrid.llm.shards import SHARD_BYTES, Shards, text_bytes
+from hailgrid.llm.shards import SHARD_BYTES, Shards, first_rows
 from hailgrid.llm.tallies import Counts, Keys
 from hailgrid.llm.words import Words, mix, window_hashes
 
@@ -80,8 +80,8 @@ def extract_main_text(
         F.struct(carried["*"]).alias("row"),
     )
     schema = ", ".join(["blocks BINARY", *(f"{name} ARRAY<INT>" for name in _MARKS)])
-    parsed = map_texts(rows, _parse, schema)
-    shards = Shards.deal(parsed.withColumn("text", F.lit("")), shard_bytes, text_bytes(rows))
+    dealt = Shards.deal(rows, shard_bytes)
+    shards = Shards(map_texts(dealt.rows, _parse, schema).drop("doc_id", "text"), dealt.count)
     shards = shards.counting(lambda table: _Stream(table, limits.min_tokens).keys())
     extracted = shards.annotate(
         partial(_extract, limits),
@@ -137,7 +137,7 @@ class _Stream:
         self.words = Words(self.texts)
         self.pages = owners_of(np.diff(self.page_bounds))
         self._hosts = table["host"].to_numpy().view(np.uint64)
-        self._identities = table["identity"].to_numpy().view(np.uint64)
+        self._counted = first_rows(table)
         blocks = self.words.owners
         places = mix(self._hosts[self.pages], from_lists(table["path"])[0])
         self._tokens = mix(self.words.hashes, places[blocks])
@@ -155,14 +155,14 @@ class _Stream:
     def keys(self) -> Keys:
         """A key per page for its host, then one per interval, weighed by its distinct pages."""
         firsts = self.suffixes[self.intervals[:-1]]
-        holders = self._identities[self.pages[self.words.owners[self.suffixes]]]
-        new_page = ~seen_before(mix(holders, owners_of(np.diff(self.intervals))))
+        holders = self.pages[self.words.owners[self.suffixes]]
+        intervals = owners_of(np.diff(self.intervals)).astype(np.int64)
+        new_page = self._counted[holders] & ~seen_before(intervals * len(self._counted) + holders)
         hashes, checks = (
             np.append(mix(self._hosts, seed), window_hashes(self._tokens, self.width, seed)[firsts])
             for seed in (0, 1)
         )
-        new_to_host = ~seen_before(mix(self._identities, self._hosts))
-        return Keys(hashes, checks, np.append(new_to_host, run_sums(new_page, self.intervals)))
+        return Keys(hashes, checks, np.append(self._counted, run_sums(new_page, self.intervals)))
 
     def blocks_covered(self, chosen: np.ndarray) -> np.ndarray:
         """Which blocks lie mostly within the first tokens of the chosen suffixes."""

@@ -28,8 +28,8 @@ from hailgrid.llm.arrays import (
     to_lists,
 )
 from hailgrid.llm.components import smallest_connected
-from hailgrid.llm.frames import document_key, is_first_row, settle, unwrap, with_group_values, wrap
-from hailgrid.llm.shards import SHARD_BYTES, Shards
+from hailgrid.llm.frames import document_key, rows_before, settle, unwrap, with_group_values, wrap
+from hailgrid.llm.shards import SHARD_BYTES, Shards, first_rows
 from hailgrid.llm.signatures import PrefixScheme
 from hailgrid.llm.tallies import Counts, Keys
 from hailgrid.llm.tiles import links_beyond_cores, partner_counts
@@ -64,14 +64,16 @@ def mark_near_copies(
     """
     if shingle_words < 1 or not 0 < scheme.percent <= 100:
         raise ValueError("shingles need a word, and the similarity must be 1 to 100 percent")
-    rows = wrap(docs).withColumn("document", document_key())
-    shards = Shards.deal(rows.drop("row"), shard_bytes)
+    dealt = Shards.deal(wrap(docs), shard_bytes)
+    rows = dealt.rows.withColumn("document", document_key())
+    shards = Shards(rows.drop("row"), dealt.count)
     shards = shards.counting(lambda table: Keys(_shingle_sets(table, shingle_words)[0]))
     described = settle(
         shards.map(
             partial(_describe_sets, shingle_words, scheme),
-            "document STRUCT<unnamed: BOOLEAN, doc_id: LONG, variant: LONG>, size LONG,"
-            " digest BINARY, tokens ARRAY<LONG>, signatures ARRAY<LONG>, centrality DOUBLE",
+            "document STRUCT<unnamed: BOOLEAN, doc_id: LONG, variant: LONG>, repeat LONG,"
+            " size LONG, digest BINARY, tokens ARRAY<LONG>, signatures ARRAY<LONG>,"
+            " centrality DOUBLE",
         )
     ).withColumn("doc_id", F.col("document.doc_id"))
     contenders = described.filter("size(signatures) > 0 AND doc_id IS NOT NULL")
@@ -84,18 +86,20 @@ def mark_near_copies(
         .union(members.filter("core").select("doc_id", "pivot_id"))
         .union(links_beyond_cores(sets, members, scheme))
     )
+    row_key = ["document", "repeat"]
     groups = (
-        described.select("document", "doc_id", "size")
+        described.select(*row_key, "doc_id", "size")
         .distinct()
         .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .selectExpr("document", "size AS n_shingles", "coalesce(root, doc_id) AS component_id")
+        .selectExpr(*row_key, "size AS n_shingles", "coalesce(root, doc_id) AS component_id")
     )
     if count_links:
         counted = _per_document(contenders, _link_counts(sets, members, scheme))
         groups = groups.join(counted, "document", "left").fillna(0, "n_links")
-    kept = F.col("component_id").eqNullSafe(F.col("doc_id")) & is_first_row("document")
-    marked = rows.join(groups, "document").withColumn("kept", kept)
-    return unwrap(marked, docs, [*groups.drop("document").columns, "kept"])
+    is_first = F.col("repeat") + rows_before(*row_key) == 0
+    kept = F.col("component_id").eqNullSafe(F.col("doc_id")) & is_first
+    marked = rows.join(groups, row_key).withColumn("kept", kept)
+    return unwrap(marked, docs, [*groups.drop(*row_key).columns, "kept"])
 
 
 def _shingle_sets(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,10 +120,9 @@ def _describe_sets(width: int, scheme: PrefixScheme, table: pa.Table, counts: Co
     """Each set's size and, if it can have a partner, its shared tokens and its signatures."""
     tokens, bounds = _shingle_sets(table, width)
     frequencies, sizes = counts.of(tokens), np.diff(bounds)
-    repeats_row = seen_before(table["identity"].to_numpy())
     digests = np.stack([run_sums(mix(tokens, seed), bounds) for seed in (1, 2)], axis=1)
     n_shared = run_sums(frequencies > 1, bounds)
-    contends = (sizes > 0) & (n_shared >= scheme.least_overlap(sizes)) & ~repeats_row
+    contends = (sizes > 0) & (n_shared >= scheme.least_overlap(sizes)) & first_rows(table)
     shared = (frequencies > 1) & np.repeat(contends, sizes)
     tokens, frequencies = tokens[shared], frequencies[shared]
     bounds = bounds_of(n_shared * contends)
@@ -132,6 +135,7 @@ def _describe_sets(width: int, scheme: PrefixScheme, table: pa.Table, counts: Co
         centrality[row] = np.log(frequencies[own]).sum() / sizes[row]
     return {
         "document": table["document"],
+        "repeat": table["repeat"],
         "size": sizes,
         "digest": to_binary(digests.ravel(), 2 * np.arange(len(table) + 1)),
         "tokens": to_lists(tokens.view(np.int64), bounds),

@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.llm.frames import document_key, unwrap, with_group_values, wrap
+from hailgrid.llm.repeats import MAX_REPEAT_BYTES, number_repeats
 from hailgrid.llm.words import WHITE_SPACE
 
 
-def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, window: int = 3, max_repeat_bytes: int = MAX_REPEAT_BYTES
+) -> DataFrame:
     """Remove from ``text`` each run of ``window`` lines that also occurs earlier.
 
     Runs overlap, skip blank lines and ignore white space around a line. Earlier means in a document
@@ -16,12 +19,14 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
     A null text has no lines and stays null; an empty one has a single blank line. A null id comes
     last. Different texts under one id are ordered by a hash. Rows with the same id and text are one
-    document: they all get the same result, and remove nothing from each other.
+    document: they all get the same result, and remove nothing from each other. If they hold more
+    than ``max_repeat_bytes``, they are spread over tasks.
     """
     if window < 1:
         raise ValueError("a window needs at least one line")
-    rows = wrap(docs).withColumn("document", document_key())
-    place = F.struct("document", "first")
+    rows = number_repeats(wrap(docs), max_repeat_bytes).rows
+    rows = rows.withColumn("document", document_key().withField("repeat", F.col("repeat")))
+    place = F.struct(F.col("document").dropFields("repeat").alias("document"), "first")
     repeated = with_group_values(
         _line_windows(rows, window),
         ["digest"],

@@ -82,7 +82,8 @@ def pack_documents(
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         return _sequences(table, ids, bounds, tiers, workers)
 
-    return Shards.deal(wrap(docs).drop("row"), shard_bytes).map(pack_shard, _SEQUENCE_SCHEMA)
+    dealt = Shards.deal(wrap(docs.select("doc_id", "text")), shard_bytes)
+    return Shards(dealt.rows.drop("row"), dealt.count).map(pack_shard, _SEQUENCE_SCHEMA)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:

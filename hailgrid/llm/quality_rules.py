@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.llm.arrays import covered, owners_of, run_sums, seen_before, seen_twice
 from hailgrid.llm.frames import unwrap, wrap
-from hailgrid.llm.shards import SHARD_BYTES, Shards
+from hailgrid.llm.shards import SHARD_BYTES, Shards, first_rows
 from hailgrid.llm.tallies import Counts, Keys
 from hailgrid.llm.words import NEWLINE, Words, mix, sequence_hashes, span_hashes
 
@@ -116,9 +116,9 @@ def _host_keys(table: pa.Table) -> Keys:
         return np.concatenate([mix(hosts, seed), mix(contents, hosts[lines.owners])])
 
     hashes = hashed(1)
-    identities = table["identity"].to_numpy()
-    again = seen_before(mix(hashes, np.concatenate([identities, identities[lines.owners]])))
-    return Keys(hashes, hashed(2), weights=~again)
+    owners = np.append(np.arange(len(table)), lines.owners)
+    counted = first_rows(table)[owners] & ~seen_before(mix(hashes, owners))
+    return Keys(hashes, hashed(2), weights=counted)
 
 
 def _measure(limits: QualityLimits, table: pa.Table, counts: Counts) -> Mapping:

@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hailgrid.llm.arrays import from_binary
-from hailgrid.llm.frames import ROW_BYTES, share_package, table_of
+from hailgrid.llm.arrays import from_binary, seen_before
+from hailgrid.llm.frames import share_package, table_of
+from hailgrid.llm.repeats import number_repeats
 from hailgrid.llm.tallies import REQUEST_SCHEMA, Counts, Keys, Tally
+from hailgrid.llm.words import mix
 
 SHARD_BYTES = 4 << 20
 
@@ -38,15 +40,17 @@ class Shards:
     answers: tuple[DataFrame, ...] = ()
 
     @classmethod
-    def deal(cls, rows: DataFrame, shard_bytes: int, size: int | None = None) -> Shards:
+    def deal(cls, rows: DataFrame, shard_bytes: int) -> Shards:
         """Deal wrapped documents by a hash of id and text, which scatters hosts and copies.
 
-        That hash is kept as ``identity``. The texts are measured unless their ``size`` is given.
+        That hash is kept as ``identity``. Rows that share it in masses go round the shards in turn.
+        The rows only get their ``shard`` here, so columns can still be changed before they travel.
         """
         share_package(rows.sparkSession)
-        count = (text_bytes(rows) if size is None else size) // shard_bytes + 1
-        rows = rows.withColumn("identity", F.xxhash64("doc_id", "text"))
-        return cls(rows.withColumn("shard", F.pmod("identity", F.lit(count)).cast("int")), count)
+        rows, size = number_repeats(rows, shard_bytes)
+        count = size // shard_bytes + 1
+        shard = (F.pmod("identity", F.lit(count)) + F.col("repeat")) % count
+        return cls(rows.withColumn("shard", shard.cast("int")), count)
 
     def counting(self, keys_of: Callable[..., Keys], shards_per_range: int = 2) -> Shards:
         """Add a round of counting. A range receives as many keys as ``shards_per_range`` send."""
@@ -88,7 +92,7 @@ class Shards:
         )
 
 
-def text_bytes(rows: DataFrame) -> int:
-    """The size of all texts, with an allowance for each row."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
-    return rows.select(F.sum(size)).first()[0] or 0
+def first_rows(shard: pa.Table) -> np.ndarray:
+    """Which rows of a shard stand for their document. Over all shards, each document has one."""
+    identities, repeats = shard["identity"].to_numpy().view(np.uint64), shard["repeat"].to_numpy()
+    return (repeats == 0) & ~seen_before(mix(identities, repeats))

@@ -32,7 +32,9 @@ ROW_FOR_ROW = {
     "languages": lambda docs: identify_languages(docs, learn_languages(docs)),
     "passages": remove_repeated_passages,
 }
-WORKING_NAMES = "row shard identity salt rank document host lines group size blocks count".split()
+WORKING_NAMES = (
+    "row shard identity repeat place salt rank document host lines group size blocks count".split()
+)
 RESULT_NAMES = "Score kept n_words n_lines n_blocks token_ids component_id languages".split()
 CLEAN_ID, LONG_ID = -(2**63), 2**63 - 1
 ROWS = [
