@@ -23,8 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hailgrid.llm.arrays import ArrowColumn, bounds_of, ranges, run_sums, to_binary, to_lists
-from hailgrid.llm.chunks import TOKEN_TYPE, ChunkEncoder
+from hailgrid.llm.arrays import (
+    ArrowColumn,
+    bounds_of,
+    from_binary,
+    ranges,
+    run_sums,
+    to_binary,
+    to_lists,
+)
+from hailgrid.llm.chunks import TOKEN_TYPE, ChunkEncoder, chunk_starts
 from hailgrid.llm.frames import wrap
 from hailgrid.llm.shards import SHARD_BYTES, Shards
 
@@ -214,9 +222,15 @@ def _encode_whole(tokenizer: Tokenizer, texts: ArrowColumn) -> tuple[np.ndarray,
 
 
 def _encode_chunks(tokenizer: Tokenizer, sizes: np.ndarray, chunks: Sequence[str]) -> list[bytes]:
-    """Encode many chunks in a call, and tell their ids apart by the bytes that these cover."""
+    """Encode many chunks in a call, and tell their ids apart by the bytes that these cover.
+
+    Each string costs the tokenizer an overhead, so a chunk is joined to the one before it whenever
+    the split pattern is sure to part them again.
+    """
+    data, chunk_bounds = from_binary(pa.array(chunks, pa.string()))
+    joins = chunk_starts(data)[chunk_bounds[1:-1]] & (np.diff(chunk_bounds[1:]) > 1)
+    runs = to_binary(data, np.delete(chunk_bounds, np.flatnonzero(joins) + 1)).cast("string")
     options = {"is_pretokenized": True, "add_special_tokens": False}
-    ids = np.array(tokenizer.encode_batch_fast([chunks], **options)[0].ids, TOKEN_TYPE)
-    chunk_bounds = bounds_of([len(chunk.encode()) for chunk in chunks])
+    ids = np.array(tokenizer.encode_batch_fast([runs.to_pylist()], **options)[0].ids, TOKEN_TYPE)
     bounds = np.searchsorted(bounds_of(sizes[ids]), chunk_bounds)
     return to_binary(ids, bounds).to_numpy(zero_copy_only=False).tolist()

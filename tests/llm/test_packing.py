@@ -77,3 +77,13 @@ def test_the_order_and_partitioning_of_the_input_do_not_matter(spark):
 
     docs = documents(spark, TEXTS)
     assert packed(docs) == packed(docs.repartition(7).sortWithinPartitions("text"))
+
+
+def test_words_of_different_texts_never_merge_when_they_are_encoded_together(spark):
+    random, parts = Random(1), [*"   \n\t\x85\xa0 a1!'é日", "the", "'s"]
+    texts = ["".join(random.choices(parts, k=random.randrange(9))) for _ in range(3000)]
+    sequences = pack_documents(documents(spark, texts), vocabulary_file(TOKENIZER_FILE))
+    found = [[] for _ in texts]
+    for piece in sorted(sequence_pieces(sequences).collect(), key=lambda piece: piece.start):
+        found[piece.doc_id] += np.frombuffer(piece.tokens, "<u4").tolist()
+    assert found == [list(ids) for ids in plain.document_ids(texts)]
