@@ -38,15 +38,13 @@ _NORMAL_BYTES = bytes.maketrans(
 class QualityLimits:
     """When a line counts as boilerplate, and when a document is rejected.
 
-    A line is removed if more than ``max_line_documents`` documents of its host hold it, and these
-    are also more than ``max_line_share`` of the host's documents. Percentages are of a text's
-    words.
+    A line is removed if more than ``max_line_documents`` documents of its host hold it, however
+    large the host and however short the line. Percentages are of a text's words.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 10
-    max_line_share: float = 0.005
     max_removed_percent: int = 50
 
 
@@ -76,7 +74,7 @@ def apply_quality_rules(
     and text are one document when lines are counted; otherwise ids may be null or shared.
     """
     rows = wrap(docs, host=F.xxhash64(host, F.col(host).isNull()))
-    shards = Shards.deal(rows, shard_bytes).counting(_host_keys, shards_per_range=16)
+    shards = Shards.deal(rows, shard_bytes).counting(_line_keys, shards_per_range=16)
     schema = ", ".join(["text STRING", *(f"{name} LONG" for name in STATISTICS)])
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
@@ -105,19 +103,18 @@ class _Lines:
         self.word_counts = np.diff(np.searchsorted(words.starts, self.ends), prepend=0)
 
 
-def _host_keys(table: pa.Table) -> Keys:
-    """A key per document for its host, then one per normalised line, counted once a document."""
+def _line_keys(table: pa.Table) -> Keys:
+    """A key per normalised line and its host, counted once a document."""
     words = Words(pc.utf8_lower(table["text"]), _NORMAL_BYTES)
     lines = _Lines(words)
     hosts = table["host"].to_numpy().view(np.uint64)
 
     def hashed(seed: int) -> np.ndarray:
         contents = sequence_hashes(mix(words.hashes, seed), lines.word_counts)
-        return np.concatenate([mix(hosts, seed), mix(contents, hosts[lines.owners])])
+        return mix(contents, hosts[lines.owners])
 
     hashes = hashed(1)
-    owners = np.append(np.arange(len(table)), lines.owners)
-    counted = first_rows(table)[owners] & ~seen_before(mix(hashes, owners))
+    counted = first_rows(table)[lines.owners] & ~seen_before(mix(hashes, lines.owners))
     return Keys(hashes, hashed(2), weights=counted)
 
 
@@ -125,9 +122,7 @@ def _measure(limits: QualityLimits, table: pa.Table, counts: Counts) -> Mapping:
     words = Words(table["text"])
     lines = _Lines(words)
     worded = lines.word_counts > 0
-    host_sizes, holders = np.split(counts.of(_host_keys(table).hashes), [len(table)])
-    allowed = np.maximum(limits.max_line_documents, limits.max_line_share * host_sizes)
-    frequent = worded & (holders > allowed[lines.owners])
+    frequent = worded & (counts.of(_line_keys(table).hashes) > limits.max_line_documents)
     duplicate = seen_before(mix(span_hashes(words.data, lines.starts, lines.ends), lines.owners))
     symbols = np.frombuffer(words.data.tobytes().translate(_IS_SYMBOL), bool)
     starts_character = words.data & 0xC0 != 0x80

@@ -49,11 +49,20 @@ def test_a_document_counts_once_however_often_it_holds_a_line_or_is_repeated(spa
     assert by_id(judged, "n_frequent_lines") == [0] * 6
 
 
-def test_a_large_host_tolerates_a_line_up_to_its_share(spark):
-    texts = ["five\n" * (n < 5) + "six\n" * (n < 6) + prose(n, 60) for n in range(20)]
-    limits = QualityLimits(max_line_documents=3, max_line_share=0.25)
-    cleaned = by_id(apply_quality_rules(documents(spark, texts), limits, shard_bytes=999), "text")
-    assert cleaned == [text.replace("six\n", "") for text in texts]
+def test_a_large_host_tolerates_a_line_only_up_to_the_limit(spark):
+    texts = ["ten\n" * (n < 10) + "eleven\n" * (n < 11) + prose(n, 60) for n in range(3000)]
+    cleaned = by_id(apply_quality_rules(documents(spark, texts), shard_bytes=200_000), "text")
+    assert cleaned == [text.replace("eleven\n", "") for text in texts]
+
+
+def test_unrelated_documents_of_a_host_change_no_verdict(spark):
+    texts = [f"{prose('notice', 60)}\n{prose(n, 20)}" for n in range(11)]
+    unrelated = [prose(f"unrelated {n}", 60) for n in range(3000)]
+    alone, among_others = (
+        by_id(apply_quality_rules(documents(spark, host)), "n_frequent_words", "kept")[:11]
+        for host in (texts, texts + unrelated)
+    )
+    assert alone == among_others == [(60, False)] * 11
 
 
 def test_a_document_that_loses_over_half_its_words_is_rejected(spark):
