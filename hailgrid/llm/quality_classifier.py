@@ -8,7 +8,7 @@ first (Garg et al., "Mixture Proportion Estimation and PU Learning", 2021).
 """
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.llm.arrays import from_binary, owners_of, run_sums, seen_before, to_binary
-from hailgrid.llm.frames import BATCH_BYTES, map_texts
+from hailgrid.llm.frames import BATCH_BYTES, map_texts, settle
 from hailgrid.llm.quality_rules import repeated_words
 from hailgrid.llm.words import Words, mix
+from hailgrid.session import changed_settings
 
 # Bytes are counted by kind: each of these, and all others together.
 _BYTE_KINDS = (
@@ -40,6 +41,10 @@ _STEPS = 400
 _LEARNING_RATE = 0.2
 _FOLDS = 3
 _ERROR_CHANCE = 0.1
+_BLOCK_DOCUMENTS = 4096
+# Sums travel as whole multiples of this, so that their order does not matter.
+_SUM_UNIT = 2.0**-20
+_RISK_TOLERANCE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -55,29 +60,32 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn what tells the documents whose ``doc_id`` is in ``trusted`` from poor ones.
 
-    At most ``max_examples`` trusted documents, and as many of all documents, are drawn by a hash of
-    their id. Only their features are collected, under a kilobyte each. A null id is never drawn and
-    a repeated one counts once. Without any trusted document, every text will score one half.
+    At most ``max_examples`` trusted documents are drawn by a hash of their id, and as many of all
+    documents for a first model. Only their features are collected, under a kilobyte each. If that
+    leaves any document out, the prior and the risk are then taken over all of ``docs``.
+
+    A repeated id counts once, and so does each text without an id, which is never trusted. Without
+    any trusted document, every text will score one half.
     """
     positives = _draw(trusted, max_examples).withColumn("trusted", F.lit(True))
     unlabelled = _draw(docs, max_examples).withColumn("trusted", F.lit(False))
     drawn = docs.select("doc_id", "text").join(F.broadcast(positives.union(unlabelled)), "doc_id")
-
-    def packed_features(texts: pa.Array) -> dict:
-        bounds = _FEATURES * np.arange(len(texts) + 1)
-        return {"features": to_binary(text_features(texts).ravel(), bounds)}
-
-    examples = map_texts(drawn, packed_features, "features BINARY").groupBy("trusted", "doc_id")
+    examples = map_texts(drawn, _packed_features, "features BINARY").groupBy("trusted", "doc_id")
     examples = examples.agg(F.min("features").alias("features")).toArrow()
     examples = examples.sort_by([("doc_id", "ascending"), ("trusted", "ascending")])
     features = from_binary(examples["features"], np.float32)[0].reshape(-1, _FEATURES)
     is_trusted = examples["trusted"].to_numpy()
     if is_trusted.all() or not is_trusted.any():
         return QualityModel(np.zeros(_FEATURES), 0.5)
+    folds = _folds(examples["doc_id"].to_numpy())
+    first_prior = estimate_prior(features, is_trusted, folds) if prior is None else prior
+    weights = minimise_non_negative_risk(features, is_trusted, first_prior)
+    if (~is_trusted).sum() < max_examples and docs.filter("doc_id IS NULL").isEmpty():
+        return QualityModel(weights, first_prior)
+    corpus = _Corpus(docs)
     if prior is None:
-        folds = mix(examples["doc_id"].to_numpy().astype(np.uint64)) % _FOLDS
-        prior = estimate_prior(features, is_trusted, folds)
-    return QualityModel(minimise_non_negative_risk(features, is_trusted, prior), prior)
+        prior = _good_share(features, is_trusted, folds, corpus.total)
+    return QualityModel(_minimise_corpus_risk(features, is_trusted, prior, corpus, weights), prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -122,22 +130,82 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.column_stack(columns).astype(np.float32)
 
 
+class _Corpus:
+    """The features and folds of all documents, stored in blocks that depend on their ids alone."""
+
+    def __init__(self, docs: DataFrame):
+        def one_block(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("doc_id")
+            features, folds = from_binary(rows["features"])[0], _folds(rows["doc_id"].to_numpy())
+            return pa.table({"features": [features.tobytes()], "folds": [folds.tobytes()]})
+
+        doc_id = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc_id")
+        rows = map_texts(docs.select(doc_id, "text"), _packed_features, "features BINARY")
+        rows = rows.groupBy("doc_id").agg(F.min("features").alias("features"))
+        count = docs.select(doc_id).distinct().count() // _BLOCK_DOCUMENTS + 1
+        blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
+        blocks = blocks.groupBy("block").applyInArrow(one_block, "features BINARY, folds BINARY")
+        self._blocks = settle(blocks).coalesce(count)
+
+    def total(self, sums_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """Add up the flat arrays that a function makes of each block's features and folds."""
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            units = 0
+            for batch in batches:
+                for packed, folds in zip(*batch.columns, strict=True):
+                    features = np.frombuffer(packed.as_py(), np.float32).reshape(-1, _FEATURES)
+                    sums = sums_of(features, np.frombuffer(folds.as_py(), np.uint8))
+                    units += np.rint(sums / _SUM_UNIT).astype(np.int64)
+            if np.ndim(units):
+                yield pa.record_batch({"cell": np.arange(len(units)), "units": units})
+
+        cells = self._blocks.mapInArrow(add_up, "cell LONG, units LONG")
+        one_by_one = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}
+        with changed_settings(cells.sparkSession, one_by_one):
+            totals = cells.groupBy("cell").sum("units").collect()
+        return np.array([units for _, units in sorted(totals)]) * _SUM_UNIT
+
+
 def estimate_prior(features: np.ndarray, trusted: np.ndarray, folds: np.ndarray) -> float:
-    """The share of good text among the unlabelled examples.
+    """The share of good text among the unlabelled examples."""
+    unlabelled = features[~trusted], folds[~trusted]
+    return _good_share(features, trusted, folds, lambda sums_of: sums_of(*unlabelled))
+
+
+def _good_share(
+    features: np.ndarray, trusted: np.ndarray, folds: np.ndarray, total: Callable
+) -> float:
+    """The share of good text in the unlabelled documents over which ``total`` adds up.
 
     A fold's examples are scored by how trusted they look to a model that has not seen them. Above a
     high enough cut all are good, so unlabelled examples are ``prior`` times as common there as
     trusted ones. Each fold is read at the cut where the other folds bound that ratio lowest; its
     own best cut would be a lucky one.
     """
-    curves = []
-    for held in (folds == fold for fold in np.unique(folds)):
+    judges = []
+    for fold in np.unique(folds):
+        held = folds == fold
         if all(len(set(trusted[part])) == 2 for part in (held, ~held)):
-            scores = features[held] @ _tell_apart(features[~held], trusted[~held])
-            curves.append(_ratios_above_cuts(scores, trusted[held]))
+            weights = _tell_apart(features[~held], trusted[~held])
+            scores = (features[held & trusted] * weights).sum(axis=1)
+            cuts = np.append(-np.inf, np.percentile(scores, range(100), method="lower"))
+            judges.append((fold, weights, cuts))
+    if not judges:
+        return 0.5
+
+    def count_above_cuts(features: np.ndarray, folds: np.ndarray) -> np.ndarray:
+        above = (
+            (features[folds == fold] * weights).sum(axis=1)[:, None] >= cuts
+            for fold, weights, cuts in judges
+        )
+        return np.concatenate([marks.sum(axis=0) for marks in above])
+
+    counts = count_above_cuts(features[trusted], folds[trusted]), total(count_above_cuts)
+    curves = [*map(_ratios_above_cuts, *(side.reshape(len(judges), -1) for side in counts))]
     all_bounds = sum(bounds for _, bounds in curves)
     estimates = [ratios[np.argmin(all_bounds - bounds)] for ratios, bounds in curves]
-    return float(np.clip(np.mean(estimates or [0.5]), 0.01, 0.99))
+    return float(np.clip(np.mean(estimates), 0.01, 0.99))
 
 
 def minimise_non_negative_risk(
@@ -156,11 +224,69 @@ def minimise_non_negative_risk(
     return _descend(features, trusted, slopes)
 
 
-def _ratios_above_cuts(scores: np.ndarray, trusted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per percentile of trusted scores: the ratio of the shares above it, and its upper bound."""
-    cuts, sides = np.percentile(scores[trusted], range(100), method="lower"), (trusted, ~trusted)
-    trusted_above, others_above = ((scores[side, None] >= cuts).mean(axis=0) for side in sides)
-    doubt = sum(np.sqrt(np.log(4 / _ERROR_CHANCE) / (2 * side.sum())) for side in sides)
+def _minimise_corpus_risk(
+    features: np.ndarray, trusted: np.ndarray, prior: float, corpus: _Corpus, start: np.ndarray
+) -> np.ndarray:
+    """Minimise the non-negative risk with the whole corpus as its unlabelled side.
+
+    Each trial reads all features, so this takes Newton steps, of which few are needed. A step heeds
+    the risk on bad text as far as it can without taking that below zero.
+    """
+    centre, scales, shrinkage = _conditioning(features, trusted)
+    positives = (features[trusted] - centre) * scales
+
+    def risk_and_step(weights: np.ndarray, heed: float) -> tuple[float, np.ndarray, float, float]:
+        loss, slope, curvature = _mean_losses(
+            corpus.total(lambda block, _: _loss_sums((block - centre) * scales, weights))
+        )
+        as_bad, as_bad_slope, _ = _mean_losses(_loss_sums(positives, weights))
+        as_good, as_good_slope, good_curvature = _mean_losses(_loss_sums(-positives, weights))
+        good = prior * as_good + shrinkage @ weights**2 / 2
+        good_slope = prior * as_good_slope + shrinkage * weights
+        bad, bad_slope = loss - prior * as_bad, slope - prior * as_bad_slope
+        curvature = heed * curvature + (1 - heed) * prior * good_curvature
+        inverse = np.linalg.inv(curvature + np.diag(shrinkage + 1e-9))
+        room, reach = bad - bad_slope @ inverse @ good_slope, bad_slope @ inverse @ bad_slope
+        heed = np.clip(room / (reach + 1e-12), 0, 1)
+        step = -inverse @ (good_slope + heed * bad_slope)
+        gain = max(bad, 0) - max(bad + bad_slope @ step, 0) - good_slope @ step
+        return good + max(bad, 0), step, gain, heed
+
+    weights = start / scales
+    weights[-1] += start @ centre
+    risk, step, gain, heed = risk_and_step(weights, 1.0)
+    while gain > _RISK_TOLERANCE:
+        trial = risk_and_step(weights + step, heed)
+        if trial[0] < risk - gain / 100:
+            weights += step
+            risk, step, gain, heed = trial
+        else:
+            step, gain = step / 2, gain / 2
+    return _unscaled(weights, centre, scales)
+
+
+def _loss_sums(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The number of examples, their loss if taken as bad, its gradient and half its Hessian."""
+    features = features.astype(float)
+    margins = features @ weights
+    chances = _sigmoid(margins)
+    weighed = features * np.sqrt(chances * (1 - chances))[:, None]
+    hessian = (weighed.T @ weighed)[np.triu_indices(_FEATURES)]
+    return np.r_[len(margins), np.logaddexp(0, margins).sum(), chances @ features, hessian]
+
+
+def _mean_losses(sums: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean loss, gradient and Hessian from :func:`_loss_sums`."""
+    (loss,), gradient, half = np.split(sums[1:] / sums[0], [1, 1 + _FEATURES])
+    hessian, upper = np.empty((_FEATURES, _FEATURES)), np.triu_indices(_FEATURES)
+    hessian[upper] = hessian.T[upper] = half
+    return loss, gradient, hessian
+
+
+def _ratios_above_cuts(trusted: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From each side's size and counts above the cuts: the ratios of shares, and upper bounds."""
+    trusted_above, others_above = (side[1:] / side[0] for side in (trusted, others))
+    doubt = sum(np.sqrt(np.log(4 / _ERROR_CHANCE) / (2 * side[0])) for side in (trusted, others))
     return others_above / trusted_above, (others_above + doubt) / trusted_above
 
 
@@ -185,14 +311,9 @@ def _tell_apart(features: np.ndarray, trusted: np.ndarray) -> np.ndarray:
 def _descend(
     features: np.ndarray, trusted: np.ndarray, slopes: Callable[[np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """Normalised gradient descent with momentum, given the loss's slope at each margin.
-
-    The last feature is the constant. The others are centred, and held back less as examples grow.
-    """
-    centre = np.append(features[:, :-1].mean(axis=0), np.float32(0))
-    scales = _feature_scales(features, trusted)
+    """Normalised gradient descent with momentum, given the loss's slope at each margin."""
+    centre, scales, shrinkage = _conditioning(features, trusted)
     features = (features - centre) * scales
-    shrinkage = np.append(np.full(len(centre) - 1, 0.1 / np.sqrt(len(features))), 0)
     weights, drift, energy = np.zeros(len(centre)), 0.0, 0.0
     for step in range(1, _STEPS + 1):
         margins = features @ weights.astype(np.float32)
@@ -201,11 +322,34 @@ def _descend(
         energy = 0.9 * energy + 0.1 * gradient @ gradient
         rate = _LEARNING_RATE * min(1, 4 * (1 - step / _STEPS))
         weights -= rate * drift / (np.sqrt(energy) + 1e-12)
-    weights *= scales
+    return _unscaled(weights, centre, scales)
+
+
+def _conditioning(features: np.ndarray, trusted: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The centre, the scale and the shrinkage of each feature.
+
+    The last feature is the constant. The others are centred, and held back less as examples grow.
+    """
+    centre = np.append(features[:, :-1].mean(axis=0), np.float32(0))
+    shrinkage = np.append(np.full(len(centre) - 1, 0.1 / np.sqrt(len(features))), 0)
+    return centre, _feature_scales(features, trusted), shrinkage
+
+
+def _unscaled(weights: np.ndarray, centre: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    weights = weights * scales
     weights[-1] -= weights @ centre
     return weights
 
 
+def _packed_features(texts: pa.Array) -> dict:
+    bounds = _FEATURES * np.arange(len(texts) + 1)
+    return {"features": to_binary(text_features(texts).ravel(), bounds)}
+
+
+def _folds(ids: np.ndarray) -> np.ndarray:
+    return (mix(ids.astype(np.uint64)) % _FOLDS).astype(np.uint8)
+
+
 def _draw(ids: DataFrame, limit: int) -> DataFrame:
     """The at most ``limit`` distinct ids with the smallest hashes. Few others reach the sort."""
     ids = ids.select(F.col("doc_id").cast("long")).dropna().distinct()

@@ -58,6 +58,30 @@ def test_the_sample_is_bounded_and_independent_of_order_and_repeats(spark, monke
     assert first.weights.tolist() == second.weights.tolist()
 
 
+def spoiled_outside_the_draw(spark, spoil):
+    """Documents, the trusted ones, the ids spoiled where 300 draws miss them and the good share."""
+    texts = dict(enumerate(corpus("training", 2000, 0.9)))
+    drawn = {row.doc_id for row in quality_classifier._draw(documents(spark, texts), 300).collect()}
+    spoiled = {n: spoil(texts[n]) for n in range(1000, 1800) if n not in drawn}
+    docs = documents(spark, texts | spoiled)
+    return docs, docs.filter("doc_id < 1000"), list(spoiled), 0.9 - len(spoiled) / 2000
+
+
+def test_the_prior_is_that_of_all_documents(spark):
+    docs, trusted, _, good_share = spoiled_outside_the_draw(spark, SPOILERS[0])
+    model = fit_quality_model(docs, trusted, max_examples=300)
+    assert model.prior == pytest.approx(good_share, abs=0.05)
+
+
+def test_a_kind_of_junk_that_was_never_drawn_is_learned(spark):
+    docs, trusted, spoiled, good_share = spoiled_outside_the_draw(
+        spark, lambda text: text.replace("a", "4")
+    )
+    model = fit_quality_model(docs, trusted, max_examples=300, prior=good_share)
+    passed = np.array(by_id(score_quality(docs, model), "score")) >= 0.5
+    assert passed[:1000].mean() >= 0.98 and passed[spoiled].mean() <= 0.02
+
+
 def test_null_scores_as_empty_and_nothing_trusted_gives_one_half(spark):
     docs = documents(spark, [None, "", *corpus("training", 30, 0.5)])
     scores = by_id(score_quality(docs, fit_quality_model(docs, docs.filter("doc_id = 5"))), "score")
