@@ -66,6 +66,8 @@ class Block(NamedTuple):
     path: int
     box: int
     outer_box: int
+    box_path: int
+    outer_box_path: int
 
 
 class _Element(NamedTuple):
@@ -74,6 +76,7 @@ class _Element(NamedTuple):
     region: Region
     path: int
     boxes: tuple[int, int]
+    box_paths: tuple[int, int]
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -103,7 +106,7 @@ def _read(page: str, frames: Container[int]) -> tuple[list[Block], set[int]]:
     These are the first form around a headline or article, and what holds the first headed article.
     """
     blocks, forms, wrappers = [], [], []
-    stack, open_tags = [_Element("", 0, Region.UNMARKED, 0, (0, 0))], Counter()
+    stack, open_tags = [_Element("", 0, Region.UNMARKED, 0, (0, 0), (0, 0))], Counter()
     parts, link_size, position, holder = [], 0, 0, stack[0]
     for markup in [*_MARKUP.finditer(page), None]:
         text = page[position : markup.start() if markup else None]
@@ -131,7 +134,7 @@ def _read(page: str, frames: Container[int]) -> tuple[list[Block], set[int]]:
             if text := " ".join("".join(parts).split()):
                 is_links = holder.region <= Region.TITLE and 2 * link_size > len(text)
                 region = Region.LINKS if is_links else holder.region
-                blocks.append(Block(text, region, holder.path, *holder.boxes))
+                blocks.append(Block(text, region, holder.path, *holder.boxes, *holder.box_paths))
             parts, link_size = [], 0
         position = markup.end() if markup else None
     return blocks, {element.number for element in forms + wrappers}
@@ -152,10 +155,11 @@ def _opened(
     tag: str, attributes: str, parent: _Element, number: int, frames: Container[int]
 ) -> _Element:
     region = _region(tag, attributes, parent.region, is_frame=number in frames)
-    if tag in _INLINE:
-        return _Element(tag, number, region, parent.path, parent.boxes)
-    boxes = (number, parent.boxes[0]) if tag in _BOXES else parent.boxes
-    return _Element(tag, number, region, zlib.crc32(tag.encode(), parent.path) >> 1, boxes)
+    path = parent.path if tag in _INLINE else zlib.crc32(tag.encode(), parent.path) >> 1
+    boxes, box_paths = parent.boxes, parent.box_paths
+    if tag in _BOXES:
+        boxes, box_paths = (number, boxes[0]), (path, box_paths[0])
+    return _Element(tag, number, region, path, boxes, box_paths)
 
 
 def _region(tag: str, attributes: str, around: Region, is_frame: bool) -> Region:

@@ -14,7 +14,7 @@ therefore decides how much repetition removes it.
 import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +40,17 @@ from hailgrid.llm.words import Words, mix, window_hashes
 
 _MARKS = Block._fields[1:]
 _RESULTS = ("text", "n_blocks", "n_repeated_blocks", "n_kept_blocks")
+# Counts without checks are now and then too high, so a group's size is the least of this many.
+_SIZE_KEYS = 4
 
 
 @dataclass(frozen=True)
 class TemplateLimits:
     """Substrings of ``min_tokens`` words are *repeated* if two pages of a host hold them.
 
-    They are *site-wide* if at least ``site_pages`` pages and ``site_share`` of all its pages do.
+    They are *site-wide* if at least ``site_pages`` pages and ``site_share`` of all pages do, in the
+    host, in one of its templates (pages with like markup around the body) or in one of its sections
+    (pages under the same first folder of the URL).
     A unique block of ``lead_words`` or more ahead of the body is taken to introduce it.
     """
 
@@ -77,12 +81,17 @@ def extract_main_text(
         page.alias("doc_id"),
         F.col("html").cast("string").alias("text"),
         F.xxhash64(F.coalesce(_host(F.col("url")), page.cast("string"))).alias("host"),
+        F.xxhash64(_section(F.col("url"))).alias("section"),
         F.struct(carried["*"]).alias("row"),
     )
     schema = ", ".join(["blocks BINARY", *(f"{name} ARRAY<INT>" for name in _MARKS)])
     dealt = Shards.deal(rows, shard_bytes)
     shards = Shards(map_texts(dealt.rows, _parse, schema).drop("doc_id", "text"), dealt.count)
-    shards = shards.counting(lambda table: _Stream(table, limits.min_tokens).keys())
+    stream_of = partial(_Stream, width=limits.min_tokens)
+    shards = shards.counting(lambda table: stream_of(table).anchor_keys())
+    shards = shards.counting(
+        lambda table, anchors: _Suffixes(stream_of(table), anchors, limits).keys()
+    )
     extracted = shards.annotate(
         partial(_extract, limits),
         "text STRING, n_blocks LONG, n_repeated_blocks LONG, n_kept_blocks LONG",
@@ -110,6 +119,10 @@ def _host(url: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(url.cast("string")), pattern, 1), F.lit(""))
 
 
+def _section(url: Column) -> Column:
+    return F.regexp_extract(url.cast("string"), r"^[^/?#]*//[^/?#]*/([^/?#]*)/", 1)
+
+
 def _parse(pages: pa.Array) -> Mapping:
     """The blocks of pages. Their texts are deflated, which is tighter than a shuffle packs them."""
     parsed = [list(text_blocks(page or "")) for page in pages.to_pylist()]
@@ -123,10 +136,11 @@ def _parse(pages: pa.Array) -> Mapping:
 
 
 class _Stream:
-    """The tokens of a shard's pages, and the intervals of their suffix array.
+    """The tokens of a shard's pages, and the *anchor* of every substring of ``width`` tokens.
 
-    Within a declared body only whole blocks can be site-wide, so it is enough to follow the
-    suffixes that tile each block from its start, and the one that ends with it.
+    The anchor is the part of half that width with the smallest hash. All pages with a
+    substring share its anchor, so a substring whose anchor is on one page is unique. Neighbours
+    mostly have the same anchor, which makes anchors much cheaper to count than substrings.
     """
 
     def __init__(self, table: pa.Table, width: int):
@@ -136,52 +150,112 @@ class _Stream:
         self.regions, self.page_bounds = from_lists(table["region"])
         self.words = Words(self.texts)
         self.pages = owners_of(np.diff(self.page_bounds))
-        self._hosts = table["host"].to_numpy().view(np.uint64)
-        self._counted = first_rows(table)
-        blocks = self.words.owners
+        self.counted = first_rows(table)
+        self._table, self._hosts = table, table["host"].to_numpy().view(np.uint64)
         places = mix(self._hosts[self.pages], from_lists(table["path"])[0])
-        self._tokens = mix(self.words.hashes, places[blocks])
-
-        page_ends = self.words.bounds[self.page_bounds[1:]][self.pages[blocks]]
-        offsets = ranges(0, self.words.counts)
-        tiles = (offsets % width == 0) | (offsets + width == self.words.counts[blocks])
-        declared = np.isin(self.regions, [Region.MAIN, Region.ARTICLE])[blocks]
-        followed = (tiles | ~declared) & (np.arange(len(blocks)) + width <= page_ends)
-        order, ranks = suffix_array(self._tokens, width)
-        self.suffixes = order[followed[order]]
-        changes = np.flatnonzero(np.diff(ranks[self.suffixes], prepend=-1))
-        self.intervals = np.append(changes, len(self.suffixes))
+        self.tokens = mix(self.words.hashes, places[self.words.owners])
+
+        word_bounds = self.words.bounds[self.page_bounds]
+        substrings = np.maximum(np.diff(word_bounds) - width + 1, 0)
+        self.starts, holders = ranges(word_bounds[:-1], substrings), owners_of(substrings)
+        parts = window_hashes(self.tokens, width - width // 2)
+        anchors = reduce(np.minimum, (parts[n:][self.starts] for n in range(width // 2 + 1)))
+        self._changes = np.ones(len(anchors), bool)
+        self._changes[1:] = (anchors[1:] != anchors[:-1]) | (holders[1:] != holders[:-1])
+        self._anchors, self._anchor_pages = mix(anchors[self._changes]), holders[self._changes]
+        self.groups = self._groups()
+
+    def anchor_keys(self) -> Keys:
+        """Keys that count the pages of each group and of each anchor."""
+        sizes = np.concatenate([mix(self.groups, seed) for seed in range(_SIZE_KEYS)])
+        new = ~seen_before(mix(self._anchors, self._anchor_pages))
+        weights = [*[self.counted] * len(sizes), self.counted[self._anchor_pages] & new]
+        return Keys(np.append(sizes, self._anchors), weights=np.concatenate(weights))
+
+    def totals(self, anchors: Counts) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes of the ``groups``, and the most pages that can hold each token's substring."""
+        totals = anchors.of(self.anchor_keys().hashes)
+        sizes, anchored = np.split(totals, [_SIZE_KEYS * self.groups.size])
+        holders = np.zeros(len(self.tokens), np.int64)
+        holders[self.starts] = anchored[np.cumsum(self._changes) - 1]
+        return sizes.reshape(_SIZE_KEYS, *self.groups.shape).min(axis=0), holders
+
+    def _groups(self) -> np.ndarray:
+        """Three rows with a hash of each page's host, its template and its section.
+
+        A template is the set of tag paths of a page's furniture and boxes. What lies within a
+        declared body varies with the article, so only the box in which it starts counts.
+        """
+        paths, box_paths = (from_lists(self._table[name])[0] for name in ("path", "box_path"))
+        outline = mix(np.where(self.regions == Region.FURNITURE, paths, box_paths).astype("u8"), 1)
+        body = np.flatnonzero(np.isin(self.regions, [Region.MAIN, Region.ARTICLE]))
+        outline[body[seen_before(self.pages[body])]] = 0
+        outline[seen_before(mix(outline, self.pages))] = 0
+        templates, sections = run_sums(outline, self.page_bounds), self._table["section"].to_numpy()
+        return np.stack([self._hosts, mix(self._hosts, templates), mix(self._hosts, sections)])
+
+    def blocks_covered(self, starts: np.ndarray) -> np.ndarray:
+        """Which blocks lie mostly within the substrings at these tokens."""
+        tokens = covered(starts, self.width, len(self.words))
+        return 2 * run_sums(tokens, self.words.bounds) > self.words.counts
+
+
+class _Suffixes:
+    """The suffix array's ``starts`` and intervals, for all suffixes whose count can matter.
+
+    The others are unique by their anchors, or touch only marked blocks that are mostly so.
+    """
+
+    def __init__(self, stream: _Stream, anchors: Counts, limits: TemplateLimits):
+        self._stream = stream
+        sizes, most_holders = stream.totals(anchors)
+        undecided = stream.blocks_covered(np.flatnonzero(most_holders > 1))
+        undecided |= stream.regions == Region.UNMARKED
+        reaching = np.flatnonzero(undecided[stream.words.owners]) - stream.width + 1
+        followed = (most_holders > 1) & covered(reaching, stream.width, len(most_holders))
+        needed = np.flatnonzero(covered(np.flatnonzero(followed), stream.width, len(followed)))
+        self._tokens = stream.tokens[needed]
+        order, ranks = suffix_array(self._tokens, stream.width)
+        order = order[followed[needed[order]]]
+        self.starts = needed[order]
+        changes = np.flatnonzero(np.diff(ranks[order], prepend=-1))
+        self._firsts, self._bounds = order[changes], np.append(changes, len(order))
+        self._intervals = owners_of(np.diff(self._bounds))
+        self._pages = stream.pages[stream.words.owners[self.starts]]
+        self._enough = np.maximum(limits.site_pages, limits.site_share * sizes)[:, self._pages]
+        self._common = np.nonzero(most_holders[self.starts] >= self._enough)
 
     def keys(self) -> Keys:
-        """A key per page for its host, then one per interval, weighed by its distinct pages."""
-        firsts = self.suffixes[self.intervals[:-1]]
-        holders = self.pages[self.words.owners[self.suffixes]]
-        intervals = owners_of(np.diff(self.intervals)).astype(np.int64)
-        new_page = self._counted[holders] & ~seen_before(intervals * len(self._counted) + holders)
-        hashes, checks = (
-            np.append(mix(self._hosts, seed), window_hashes(self._tokens, self.width, seed)[firsts])
-            for seed in (0, 1)
-        )
-        return Keys(hashes, checks, np.append(self._counted, run_sums(new_page, self.intervals)))
-
-    def blocks_covered(self, chosen: np.ndarray) -> np.ndarray:
-        """Which blocks lie mostly within the first tokens of the chosen suffixes."""
-        tokens = covered(self.suffixes[chosen], self.width, len(self.words))
-        return 2 * run_sums(tokens, self.words.bounds) > self.words.counts
+        """A key per interval, then one per suffix and group in which it may be site-wide."""
+        counted, pages, (groups, common) = self._stream.counted, self._pages, self._common
+        new_page = counted[pages] & ~seen_before(self._intervals * len(counted) + pages)
+
+        def hashed(seed: int) -> np.ndarray:
+            substrings = window_hashes(self._tokens, self._stream.width, seed)[self._firsts]
+            group_hashes = mix(self._stream.groups[groups, pages[common]], groups)
+            return np.append(substrings, mix(substrings[self._intervals[common]], group_hashes))
+
+        weights = np.append(run_sums(new_page, self._bounds), new_page[common])
+        return Keys(hashed(0), hashed(1), weights)
+
+    def judge(self, counts: Counts) -> tuple[np.ndarray, np.ndarray]:
+        """For each suffix the pages of its host that hold it; and which suffixes are site-wide."""
+        in_host, in_group = np.split(counts.of(self.keys().hashes), [len(self._firsts)])
+        site_wide = self._common[1][in_group >= self._enough[self._common]]
+        return np.maximum(in_host[self._intervals], 1), site_wide
 
 
-def _extract(limits: TemplateLimits, table: pa.Table, counts: Counts) -> Mapping:
+def _extract(limits: TemplateLimits, table: pa.Table, anchors: Counts, counts: Counts) -> Mapping:
     stream = _Stream(table, limits.min_tokens)
-    host_pages, holders = np.split(counts.of(stream.keys().hashes), [len(table)])
-    holders = np.repeat(holders, np.diff(stream.intervals))
-    blocks = stream.words.owners[stream.suffixes]
-    site_limits = np.maximum(limits.site_pages, limits.site_share * host_pages)
-    repeated = stream.blocks_covered(holders > 1)
-    site_wide = stream.blocks_covered(holders >= site_limits[stream.pages[blocks]])
+    suffixes = _Suffixes(stream, anchors, limits)
+    holders, widespread = suffixes.judge(counts)
+    repeated = stream.blocks_covered(suffixes.starts[holders > 1])
+    site_wide = stream.blocks_covered(suffixes.starts[widespread])
     # Each substring is shared out among the pages that hold it.
-    shared = np.bincount(blocks, 1 - 1 / holders, len(stream.texts))
-    followed = np.maximum(np.bincount(blocks, minlength=len(stream.texts)), 1)
-    own_words = stream.words.counts * (1 - shared / followed)
+    blocks = stream.words.owners
+    shared = np.bincount(blocks[suffixes.starts], 1 - 1 / holders, len(stream.texts))
+    substrings = np.maximum(np.bincount(blocks[stream.starts], minlength=len(stream.texts)), 1)
+    own_words = stream.words.counts * (1 - shared / substrings)
 
     boxes = np.stack([from_lists(table[name])[0] for name in ("box", "outer_box")])
     is_long = (stream.regions == Region.UNMARKED) & (stream.words.counts >= limits.lead_words)

@@ -133,6 +133,28 @@ def test_a_declared_article_loses_what_is_site_wide_but_not_what_is_merely_quote
     assert texts == [" ".join(parts) for parts in articles]
 
 
+def test_a_notice_is_found_behind_lead_ins_of_any_length(spark):
+    articles, notice = [prose(n, 60) for n in range(16)], prose("notice", 40)
+    pages = [
+        ("//site.example", f"<article><p>{article}<p>{prose(-n, n % 8)} {notice}</article>")
+        for n, article in enumerate(articles)
+    ]
+    assert extracted(spark, pages, shard_bytes=2000) == articles
+
+
+@pytest.mark.parametrize("folder, frame", [("blog", ""), ("news", "<div><nav>Home</nav>")])
+def test_a_notice_of_one_section_or_template_goes_but_a_quote_stays(spark, folder, frame):
+    notice, quote = prose("notice", 21), prose("quote", 21)
+    articles = [[prose(n, 60), quote] if n % 2 else [prose(n, 60)] for n in range(20)]
+    pages = [
+        (f"//site.example/{folder}/{n}", f"{frame}<article><p>{'<p>'.join(parts)}<p>{notice}")
+        if n < 14
+        else (f"//site.example/news/{n}", f"<article><p>{'<p>'.join(parts)}")
+        for n, parts in enumerate(articles)
+    ]
+    assert extracted(spark, pages, shard_bytes=4000) == [" ".join(parts) for parts in articles]
+
+
 def test_a_repeated_row_is_one_page(spark):
     row = (1, "https://site.example/", undeclared_page(prose(1, 200)))
     pages = small_table(spark, [row, row], "page_id LONG, url STRING, html STRING")
