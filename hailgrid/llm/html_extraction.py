@@ -39,6 +39,8 @@ from hailgrid.llm.tallies import Counts, Keys
 from hailgrid.llm.words import Words, mix, window_hashes
 
 _MARKS = Block._fields[1:]
+# Halfway between what a page owns of its body and of text that twice as many pages hold.
+_LEAST_OWNERSHIP = 0.75
 _RESULTS = ("text", "n_blocks", "n_repeated_blocks", "n_kept_blocks")
 # Counts without checks are now and then too high, so a group's size is the least of this many.
 _SIZE_KEYS = 4
@@ -51,7 +53,8 @@ class TemplateLimits:
     They are *site-wide* if at least ``site_pages`` pages and ``site_share`` of all pages do, in the
     host, in one of its templates (pages with like markup around the body) or in one of its sections
     (pages under the same first folder of the URL).
-    A unique block of ``lead_words`` or more ahead of the body is taken to introduce it.
+    A unique block of ``lead_words`` or more ahead of the body is taken to introduce it, and a box
+    like the body's with that many unique words to be a part of it.
     """
 
     min_tokens: int = 8
@@ -66,11 +69,12 @@ def extract_main_text(
     """In pages with a ``page_id`` and a ``url``, replace the ``html`` by the main ``text``.
 
     A page's body is its declared article or main part, or else the box with the most text that its
-    host does not repeat. The body loses its site-wide blocks, and boxes nested in an undeclared one
-    lose all that are repeated, unless that would leave next to nothing, as in a page with copies.
-    Ahead of an undeclared body, a title and long unique blocks stay too. What follows the body
-    goes, as do declared menus, adverts, comments and the like. Blocks are joined by a space. Also
-    adds ``n_blocks``, ``n_repeated_blocks`` and ``n_kept_blocks``.
+    host does not repeat, extended over the boxes of the same tag path that have long text of their
+    own. The body loses its site-wide blocks, and boxes nested in an undeclared one or between its
+    parts lose all that are repeated, unless that would leave next to nothing, as in a page with
+    copies. Ahead of an undeclared body, a title and long unique blocks stay too. What follows the
+    body goes, as do declared menus, adverts, comments and the like. Blocks are joined by a space.
+    Also adds ``n_blocks``, ``n_repeated_blocks`` and ``n_kept_blocks``.
 
     Null or empty HTML gives an empty text. A page without a host in its URL is compared with no
     other. Rows with the same id and HTML count as one page; otherwise ids may be null or shared.
@@ -255,15 +259,20 @@ def _extract(limits: TemplateLimits, table: pa.Table, anchors: Counts, counts: C
     blocks = stream.words.owners
     shared = np.bincount(blocks[suffixes.starts], 1 - 1 / holders, len(stream.texts))
     substrings = np.maximum(np.bincount(blocks[stream.starts], minlength=len(stream.texts)), 1)
-    own_words = stream.words.counts * (1 - shared / substrings)
+    ownership = 1 - shared / substrings
 
     boxes = np.stack([from_lists(table[name])[0] for name in ("box", "outer_box")])
+    paths = np.stack([from_lists(table[name])[0] for name in ("box_path", "outer_box_path")])
     is_long = (stream.regions == Region.UNMARKED) & (stream.words.counts >= limits.lead_words)
     may_lead = (is_long | (stream.regions == Region.TITLE)) & ~repeated
+    layout = partial(_layout, part_words=limits.lead_words)
     kept = np.zeros(len(stream.texts), bool)
     for page in map(slice, stream.page_bounds[:-1], stream.page_bounds[1:]):
-        ahead, direct, nested = _layout(stream.regions[page], boxes[:, page], own_words[page])
-        sizes, body = stream.words.counts[page], direct | nested
+        regions, sizes = stream.regions[page], stream.words.counts[page]
+        ahead, direct, nested = layout(
+            regions, boxes[:, page], paths[:, page], sizes, ownership[page], repeated[page]
+        )
+        body = direct | nested
         unique = (direct & ~site_wide[page]) | (nested & ~repeated[page])
         is_copy = 10 * sizes[unique].sum() < sizes[body].sum()
         kept[page] = (body if is_copy else unique) | (ahead & may_lead[page])
@@ -277,11 +286,18 @@ def _extract(limits: TemplateLimits, table: pa.Table, anchors: Counts, counts: C
 
 
 def _layout(
-    regions: np.ndarray, boxes: np.ndarray, own_words: np.ndarray
+    regions: np.ndarray,
+    boxes: np.ndarray,
+    paths: np.ndarray,
+    sizes: np.ndarray,
+    ownership: np.ndarray,
+    repeated: np.ndarray,
+    part_words: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The blocks ahead of an undeclared body, those right in the body, and those nested in it.
 
-    A block counts fully for its box and by half for the one around that.
+    A block counts fully for its box and by half for the one around that. Further parts of the body
+    are told by text that is unique or, in a republished article, as rare as the richest box's.
     """
     nothing, unmarked = np.zeros(len(regions), bool), regions == Region.UNMARKED
     for declared in (Region.ARTICLE, Region.MAIN):
@@ -290,10 +306,14 @@ def _layout(
     if not unmarked.any():
         return nothing, regions == Region.TITLE, nothing
     numbers = np.unique(boxes, return_inverse=True)[1].reshape(boxes.shape)
-    credits = np.outer([1, 0.5], own_words * unmarked)
+    credits = np.outer([1, 0.5], sizes * ownership * unmarked)
     in_richest = numbers == np.bincount(numbers.ravel(), credits.ravel()).argmax()
-    first, last = np.flatnonzero(in_richest.any(axis=0))[[0, -1]]
+    richest_block = (credits[0] * in_richest.any(axis=0)).argmax()
+    is_own = unmarked & (~repeated | (ownership >= _LEAST_OWNERSHIP * ownership[richest_block]))
+    own_words = np.bincount(numbers.ravel(), np.tile(sizes * is_own, 2))[numbers]
+    in_part = in_richest | ((paths == paths[in_richest][0]) & (own_words >= part_words))
+    first, last = np.flatnonzero(in_part.any(axis=0))[[0, -1]]
     places = np.arange(len(regions))
-    nested = (first <= places) & (places <= last) & ~in_richest[0]
+    nested = (first <= places) & (places <= last) & ~in_part[0]
     nested &= unmarked | (regions == Region.TITLE)
-    return places < first, in_richest[0] & (regions <= Region.TITLE), nested
+    return places < first, in_part[0] & (regions <= Region.TITLE), nested

@@ -113,6 +113,18 @@ def test_an_undeclared_body_keeps_its_title_and_nested_boxes_but_no_comments(spa
     assert extracted(spark, [("//site.example", page)]) == [f"{title} {first} {second} {third}"]
 
 
+@pytest.mark.parametrize("box", ["<div><p>{}</div>", "<section><div>{}</div></section>"])
+def test_an_article_in_several_boxes_stays_whole_even_if_republished(spark, box):
+    # Pages 0 and 1 have the same article.
+    articles = [[prose(f"{max(n, 1)} {size}", size) for size in (300, 250)] for n in range(4)]
+    notice, pages = prose("notice", 50), []
+    for n, (first, second) in enumerate(articles):
+        texts = [first, notice, second] if n == 3 else [first, second, notice]
+        boxes = "".join(map(box.format, texts))
+        pages.append(("//site.example", f"<div>{boxes}</div><div>{prose(f'aside {n}', 60)}</div>"))
+    assert extracted(spark, pages) == [" ".join(parts) for parts in articles]
+
+
 def test_hosts_are_not_compared_with_each_other(spark):
     pages = [(f"https://{name}.example/", undeclared_page(prose(name, 200))) for name in "ab"]
     assert all(prose("site notice", 90) in text for text in extracted(spark, pages))
