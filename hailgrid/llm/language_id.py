@@ -79,18 +79,21 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, max_mixed: int = 3, penalty: float = 2.0
+    docs: DataFrame, model: LanguageModel, max_mixed: int | None = None, penalty: float = 2.0
 ) -> DataFrame:
     """Add each text's main language ``lang_pred``, its ``score``, and the ``languages`` found.
 
-    ``languages`` lists up to ``max_mixed`` of them with their ``share``, largest first; unlearned
-    text appears as ``und``. Each one costs ``penalty`` times the logarithm of the text's size. The
-    score is the main language's share, times the chance that it beats the best language left out.
+    ``languages`` lists them with their ``share``, largest first; unlearned text appears as ``und``.
+    Each one costs ``penalty`` times the logarithm of the text's size, and nothing else limits their
+    number unless ``max_mixed`` is given. The score is the main language's share, times the chance
+    that it beats the best language left out.
 
     ``lang_pred`` is a learned language, however low its score. It is ``und``, with score 0 and no
     ``languages``, if the text is null or has no letter, or if nothing was learned. Ties go to the
     language that sorts first. Each row is judged alone, so ids may be null and rows may repeat.
     """
+    if max_mixed is None:
+        max_mixed = len(model.log_priors)
     if max_mixed < 1:
         raise ValueError("a text needs at least one language")
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -194,14 +197,18 @@ class _Mixture:
         self._likelihoods = np.exp(np.maximum(evidence, -30), out=evidence)
 
     def select(self, max_mixed: int, penalty: float) -> np.ndarray:
-        """The shares in each text's best set of languages."""
+        """The shares in each text's best set of languages. Sets grow while a larger can win."""
         everything, _ = self._fit(np.ones(self._alone.shape, bool))
         places = np.argsort(np.argsort(-everything, axis=0, kind="stable"), axis=0)
         likeliest = np.arange(len(self._alone))[:, None] == self._alone.argmax(axis=0)
         best, best_merit = likeliest.astype(float), self._merit(likeliest.astype(np.float32))
+        ceiling = self._ceiling(everything)
         for count in range(2, min(max_mixed, len(self._alone)) + 1):
-            shares, merit = self._fit(places < count)
-            merit -= (count - 1) * penalty * np.log1p(self._sizes)
+            allowed, cost = places < count, (count - 1) * penalty * np.log1p(self._sizes)
+            if (ceiling + (self._log_priors * allowed).sum(axis=0) - cost < best_merit).all():
+                break
+            shares, merit = self._fit(allowed)
+            merit -= cost
             best = np.where(merit > best_merit, shares, best)
             best_merit = np.maximum(merit, best_merit)
         return best / best.sum(axis=0)
@@ -223,6 +230,12 @@ class _Mixture:
             shares = np.maximum(shares / shares.sum(axis=0), 1e-9) * allowed
         return shares, self._merit(shares)
 
+    def _ceiling(self, shares: np.ndarray) -> np.ndarray:
+        """A log likelihood that no mixture exceeds, by Jensen's inequality around these shares."""
+        chances = self._joint(shares).sum(axis=0, dtype=float)
+        gain = np.max([self._per_text(row / chances) for row in self._likelihoods], axis=0)
+        return self._per_text(np.log(chances)) + self._segments * np.log(gain / self._segments)
+
     def _merit(self, shares: np.ndarray) -> np.ndarray:
         """The log likelihood of each text, with the log prior of every language in it."""
         priors = (self._log_priors * (shares > 0)).sum(axis=0)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from hailgrid.llm.language_id import identify_languages, learn_languages
 from hailgrid.workspace import small_table
 from tests.llm.corpus import SYLLABLES, by_id, documents, prose
@@ -39,6 +40,21 @@ def test_the_shares_of_a_mixture_are_recovered(spark, model, sizes):
     assert row.languages[0] == (row.lang_pred, pytest.approx(row.score))
 
 
+@pytest.mark.parametrize("count", [4, 6])
+def test_an_even_mix_keeps_all_its_languages_and_has_no_clear_one(spark, count):
+    def written_in(language, seed):
+        # Made-up languages: the same syllables, shifted along the alphabet.
+        shift = {97 + letter: 97 + (letter + language) % 26 for letter in range(26)}
+        return prose(seed, 500).translate(shift)
+
+    mixed = " ".join(written_in(n, "mixed") for n in range(count))
+    rows = [(n, written_in(n, "known"), f"l{n}") for n in range(count)] + [(count, mixed, None)]
+    docs = small_table(spark, rows, "doc_id LONG, text STRING, lang STRING")
+    found = by_id(identify_languages(docs, learn_languages(docs)), "languages")[-1]
+    assert dict(found) == pytest.approx({f"l{n}": 1 / count for n in range(count)}, abs=0.02)
+    assert by_id(keep_known_languages(spark, docs, ""), "lang") == [f"l{n}" for n in range(count)]
+
+
 def test_the_penalty_and_the_limit_keep_minor_languages_out(spark, model):
     docs = documents(spark, [f"{prose(1, 400)} {prose(1, 20, 'bb')}"])
     assert len(identify_languages(docs, model).first().languages) == 2
